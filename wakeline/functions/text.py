@@ -12,10 +12,9 @@ WHITE_SPACE = " \t\r\n\v\f"
 # Possessive quantifiers keep the match linear on fields of many kilobytes.
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
-# day/month/year hour:minute:second.fraction
-_DATE_AND_TIME = (
-    r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) ((?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{1,6})\z"
-)
+# Loggers write day/month/year and hour:minute:second.fraction.
+_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+_TIME = r"\A\d\d?:\d\d?:\d\d?\.\d{1,6}\z"
 
 
 def has_text(line: Column) -> Column:
@@ -49,6 +48,7 @@ def decimal_number(text: Column) -> Column:
 
 def logger_timestamp(date: Column, time: Column) -> Column:
     """The zoneless timestamp of a logger's date and time fields, if they name a real moment."""
-    text = F.concat(date, F.lit(" "), time)
-    iso_text = F.regexp_replace(text, _DATE_AND_TIME, "$3-$2-$1 $4")
-    return F.when(text.rlike(_DATE_AND_TIME), iso_text.try_cast("timestamp_ntz"))
+    day, year = F.substring_index(date, "/", 1), F.substring_index(date, "/", -1)
+    month = F.substring_index(F.substring_index(date, "/", 2), "/", -1)
+    iso_text = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
+    return F.when(date.rlike(_DATE) & time.rlike(_TIME), iso_text).try_cast("timestamp_ntz")

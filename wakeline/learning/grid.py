@@ -28,7 +28,7 @@ SETTINGS_SCHEMA = (
 class Settings:
     """One way to build and train a network. The defaults do well on logger tracks."""
 
-    activation: str = "tanh"
+    activation: str = "relu"
     alpha: float = 0.0005
     hidden_size: int = 50
     learning_rate_init: float = 0.01

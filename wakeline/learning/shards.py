@@ -18,7 +18,7 @@ from wakeline.schema import FEATURES, LABEL, LABELLED
 from wakeline.sources.scratch import cached
 
 # Smaller shards would take too few steps per pass; larger ones would strain a task's memory.
-MIN_SHARD_ROWS = 16_000
+MIN_SHARD_ROWS = 50_000
 MAX_SHARD_ROWS = 1_000_000
 
 # Results of shards are added up in a tree, no node of which has more inputs than this.

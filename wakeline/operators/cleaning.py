@@ -29,31 +29,36 @@ def is_moving(speed_limit: float = SPEED_LIMIT) -> Column:
     return (F.col("speed") != 0) & (F.col("speed") < speed_limit)
 
 
-def is_outlier(value: Column, mean: Column, sd: Column, sigmas: float = SIGMAS) -> Column:
+def is_outlier(value: str, mean: str = "mean", sd: str = "sd", sigmas: float = SIGMAS) -> Column:
     """The sigma rule. Its bounds are inclusive: a lone value passes, equal values all fail."""
-    outside = (value >= mean + sigmas * sd) | (value <= mean - sigmas * sd)
-    return F.coalesce(outside, F.lit(False))
+    reach = f"{sigmas}D * {sd}"
+    return F.expr(f"({value} >= {mean} + {reach} OR {value} <= {mean} - {reach}) IS TRUE")
 
 
-def with_outlier_flag(groups: OrderedGroups, value: Column, sigmas: float = SIGMAS) -> OrderedGroups:
-    """Add each group's ``mean`` and ``sd`` of any value, and the ``outlier`` flag. Nulls pass."""
+def with_outlier_flag(
+    groups: OrderedGroups, column: str, among: Column, sigmas: float = SIGMAS
+) -> OrderedGroups:
+    """Apply the sigma rule to any column of the rows that ``among`` selects in each group.
+
+    Adds their ``mean`` and ``sd``, and the ``outlier`` flag, which is false for the other rows.
+    """
+    value = F.when(among, F.col(column))
+    # Equal values must have a deviation of exactly 0, whatever merging partial sums leaves over.
+    sd = "sd * if(_least = _greatest, 0, 1)"
     return (
-        groups.with_columns(_value=value)
-        .with_totals(
-            mean=F.avg("_value"),
-            sd=F.stddev_samp("_value"),
-            _least=F.min("_value"),
-            _greatest=F.max("_value"),
+        groups.with_totals(
+            mean=F.avg(value), sd=F.stddev_samp(value), _least=F.min(value), _greatest=F.max(value)
+        )
+        .with_columns(
+            sd=F.expr(sd), outlier=value.isNotNull() & is_outlier(column, "mean", sd, sigmas)
         )
-        .with_columns(sd=F.expr("sd * if(_least = _greatest, 0, 1)"))
-        .with_columns(outlier=is_outlier(F.col("_value"), F.col("mean"), F.col("sd"), sigmas))
-        .drop("_value", "_least", "_greatest")
+        .drop("_least", "_greatest")
     )
 
 
 def with_speed_outliers(hops: OrderedGroups, speed_limit: float = SPEED_LIMIT) -> OrderedGroups:
     """Flag the outliers among each track's moving hops, as ``with_outlier_flag`` does."""
-    return with_outlier_flag(hops, F.when(is_moving(speed_limit), F.col("speed")))
+    return with_outlier_flag(hops, "speed", is_moving(speed_limit))
 
 
 def with_verdicts(
@@ -77,7 +82,7 @@ def with_verdicts(
     hops = hops.with_columns(**{name: by_speed})
     for column, level in (("speed", SPEED_OUTLIER), ("temp", TEMP_OUTLIER)):
         hops = (
-            with_outlier_flag(hops, F.when(passed == CLEAN, F.col(column)), sigmas)
+            with_outlier_flag(hops, column, passed == CLEAN, sigmas)
             .with_columns(**{name: F.when(F.col("outlier"), level).otherwise(passed)})
             .drop("mean", "sd", "outlier")
         )
@@ -174,16 +179,16 @@ def sigma_bounds(
     )
     spreads, reports = {}, []
     for name in columns:
-        value, mean, sd = F.col(name), F.col(f"{name}_mean"), F.col(f"{name}_sd")
-        spreads |= {f"{name}_mean": F.avg(value), f"{name}_sd": sample_sd(value)}
+        mean, sd = f"{name}_mean", f"{name}_sd"
+        spreads |= {mean: F.avg(name), sd: sample_sd(F.col(name))}
         report = named(
             column_name=F.lit(name),
-            n_values=F.count(value),
+            n_values=F.count(name),
             mean=F.max(mean),
             sd=F.max(sd),
             low=F.max(mean) - sigmas * F.max(sd),
             high=F.max(mean) + sigmas * F.max(sd),
-            n_outliers=F.count_if(is_outlier(value, mean, sd, sigmas)),
+            n_outliers=F.count_if(is_outlier(name, mean, sd, sigmas)),
         )
         reports.append(F.struct(*report))
     tracks = materialize(surface.groupBy(*TRACK).agg(*named(n_rows=F.count("*"), **spreads)))

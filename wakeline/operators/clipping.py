@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.statistics import sample_sd
 from wakeline.functions.values import named
 from wakeline.operators.cleaning import SIGMAS
-from wakeline.operators.kernels import map_sorted_groups
+from wakeline.operators.kernels import extend_sorted_groups
 from wakeline.operators.ordered import OrderedGroups, share
 
 
@@ -22,7 +22,7 @@ def clip_repeatedly(groups: OrderedGroups, column: str, sigmas: float = SIGMAS)
     Repetitions count from 1 and have no limit. Survivors get null.
     """
     kernel = partial(_clip_whole_groups, column, sigmas)
-    short = map_sorted_groups(groups.short, groups.keys, (), kernel, "removed_round bigint")
+    short = extend_sorted_groups(groups.short, groups.keys, (), kernel, "removed_round bigint")
     long = None if groups.long is None else _clip_long_groups(groups, column, sigmas)
     return replace(groups, short=short, long=long).rows
 

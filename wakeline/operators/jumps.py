@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from wakeline.functions.geodesy_arrays import geodesic_km
 from wakeline.operators.cleaning import SPEED_LIMIT
-from wakeline.operators.kernels import Kernel, map_sorted_groups
+from wakeline.operators.kernels import Kernel, extend_sorted_groups
 from wakeline.operators.kinematics import POSITION, positioned_tracks
 from wakeline.operators.ordered import PIECE, rows_before, share
 from wakeline.schema import TIME_ORDER, TRACK
@@ -33,7 +33,7 @@ def filter_jumps(fixes: DataFrame, speed_limit: float = SPEED_LIMIT) -> DataFram
     track's first fix is kept; a fix at its anchor's own time is not.
     """
     tracks, kernel = positioned_tracks(fixes), partial(_follow_anchors, speed_limit)
-    short = map_sorted_groups(tracks.short, TRACK, TIME_ORDER, kernel, _ADDED)
+    short = extend_sorted_groups(tracks.short, TRACK, TIME_ORDER, kernel, _ADDED)
     long = None if tracks.long is None else _filter_pieces(tracks.long, kernel)
     judged = replace(tracks, short=short, long=long)
     return judged.rows.select("seq", *TRACK, "anchor_seq", "speed", "kept")
@@ -44,7 +44,7 @@ def _filter_pieces(pieces: DataFrame, kernel: Kernel) -> DataFrame:
         """Filter the listed pieces, each with its entry put in front of it."""
         own = pieces.join(entries, _PIECE, "left_semi").withColumn("own", F.lit(True))
         front = entries.where("entry IS NOT NULL").selectExpr(*_PIECE, "entry.*", "false AS own")
-        return map_sorted_groups(own.unionByName(front), _PIECE, TIME_ORDER, kernel, _ADDED)
+        return extend_sorted_groups(own.unionByName(front), _PIECE, TIME_ORDER, kernel, _ADDED)
 
     def last_fixes(rows: DataFrame) -> DataFrame:
         """Per piece, the first fix at its latest time: any later one at that time is a repeat."""

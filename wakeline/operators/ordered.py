@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.values import named
 from wakeline.operators.skew import group_limit
+from wakeline.session import shuffle_partitions
 from wakeline.sources.scratch import materialize
 
 PIECE = "_piece"
-PIECES_PER_LIMIT = 4
+PIECES_PER_LIMIT = 8
 SAMPLES_PER_PIECE = 32
 
 
@@ -171,7 +172,7 @@ class OrderedGroups:
             own = aggregate.over(aggregate.value, in_piece)
             combined[name] = aggregate.combine(F.col(carry), own)
         carries = share(long.groupBy(*piece).agg(*named(**per_piece)).withColumns(carried))
-        long = long.join(carries, piece).withColumns(combined).drop(*carried)
+        long = dealt_by_piece(long).join(carries, piece).withColumns(combined).drop(*carried)
         return replace(self, short=short, long=long, long_is_costly=True)
 
     def merge_runs(self, run: str, **aggregates: Column) -> OrderedGroups:
@@ -222,13 +223,17 @@ class OrderedGroups:
         return _Cuts(rows.sparkSession.createDataFrame(found, cuts.schema), most) if most else None
 
     def _cut(self, rows: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
-        """Number each row's piece by a binary search among its group's cuts."""
-        place = f"struct({', '.join(self.order)})"
-        rows = rows.join(F.broadcast(cuts.table), list(self.keys), how).withColumn(PIECE, F.lit(0))
+        """Number each row's piece by a binary search among its group's cuts.
+
+        Each group counts from its own start, so dealing pieces to tasks by number spreads them.
+        """
+        rows = rows.join(F.broadcast(cuts.table), list(self.keys), how)
+        rows = rows.withColumns({"_place": F.struct(*self.order), PIECE: F.lit(0)})
         for step in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
-            passed = f"get(_cuts, {PIECE} + {step - 1}) < {place}"
+            passed = f"get(_cuts, {PIECE} + {step - 1}) < _place"
             rows = rows.withColumn(PIECE, F.expr(f"{PIECE} + if({passed}, {step}, 0)"))
-        return rows.drop("_cuts")
+        start = F.pmod(F.hash(*self.keys), F.lit(2**30))
+        return rows.withColumn(PIECE, start + F.col(PIECE)).drop("_cuts", "_place")
 
 
 @dataclass(frozen=True)
@@ -244,6 +249,11 @@ def rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def dealt_by_piece(long: DataFrame) -> DataFrame:
+    """Deal the pieces to the tasks in turn; hashing so few would leave some tasks idle."""
+    return long.repartitionById(shuffle_partitions(long.sparkSession), F.col(PIECE))
+
+
 def share(per_piece: DataFrame) -> DataFrame:
     """Compute a table of at most one row per piece now, once, and mark it for broadcast."""
     spark = per_piece.sparkSession

@@ -16,14 +16,14 @@ MIN_GROUP_LIMIT = 250_000
 MAX_GROUP_LIMIT = 4_000_000
 
 # No table has more groups over the limit than this, which bounds all that is broadcast about them.
-MAX_LONG_GROUPS = 250_000
+MAX_LONG_GROUPS = 125_000
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def group_limit(spark: SparkSession, total_rows: int, tasks: int | None = None) -> int:
-    """Return the most rows of one group that a task is given: about half a task's fair share."""
-    fair = total_rows // (2 * (tasks or shuffle_partitions(spark)))
+    """Return the most rows of one group that a task is given: a task's fair share of the table."""
+    fair = total_rows // (tasks or shuffle_partitions(spark))
     automatic = min(max(fair, MIN_GROUP_LIMIT), MAX_GROUP_LIMIT)
     limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(automatic)))
     return max(limit, total_rows // MAX_LONG_GROUPS, 1)

@@ -1,6 +1,5 @@
 """A Parquet table that grows in numbered batches, for jobs that must survive a stop."""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -32,7 +31,7 @@ class BatchTable:
 
     def _complete(self, kind: str, through: int | None = None) -> list[int]:
         markers = matching_paths(self.spark, self.path, f"{kind}-*/_SUCCESS")
-        numbers = (int(re.search(r"(\d+)/_SUCCESS\Z", marker)[1]) for marker in markers)
+        numbers = (int(marker.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers)
         return sorted(number for number in numbers if through is None or number <= through)
 
     def _save(self, rows: DataFrame, folder: str) -> None:

@@ -1,9 +1,13 @@
 """Paths on whatever file system the cluster uses: local, HDFS or an object store."""
 
 import re
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# By default, Spark gives no task less of a file than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -27,3 +31,17 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths in a folder that match a glob pattern."""
     file_system, location = hadoop_path(spark, f"{literal_pattern(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share out among the cores a table whose files are too small for a scan to split.
+
+    A few megabytes of compressed text can take one core many seconds to parse.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    paths = (hadoop_path(spark, unquote(file)) for file in files)
+    size = sum(file_system.getFileStatus(location).getLen() for file_system, location in paths)
+    return rows.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES // 2 else rows

@@ -19,6 +19,7 @@ from wakeline.functions.values import is_latitude, named
 from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.operators.skew import join_group_table
 from wakeline.schema import LINE, MEASURES, TRACK
+from wakeline.sources.folders import spread_if_small
 from wakeline.sources.scratch import materialize
 
 
@@ -53,7 +54,8 @@ FAILURES = {
 
 
 def _logger_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_logger_file() & has_text(F.col("line")))
+    with_text = lines.where(is_logger_file() & has_text(F.col("line")))
+    return with_text if lines.isStreaming else spread_if_small(with_text)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DICTIONARY = "parquet.enable.dictionary"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -48,7 +49,10 @@ def temporary_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table without lineage."""
     path = temporary_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(path)
+    # Dictionaries cost a third of the write and, in a table this short-lived, pay only for text.
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    options = {_DICTIONARY: False, **{f"{_DICTIONARY}#{name}": True for name in texts}}
+    rows.write.mode("append").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -21,12 +21,13 @@ from wakeline.streaming.job import StreamJob, TableJob
 
 LINEAR_ALPHA = 0.0005
 
-# Each batch is learned only briefly, so that it adjusts the network instead of replacing it.
+# Each batch is learned gently and briefly, so that it adjusts the network instead of replacing it.
+BATCH_SETTINGS = Settings(learning_rate_init=0.001)
 BATCH_TRAINING = EarlyStopping(patience=1, max_passes=50)
 
 _BATCH_SCORES = (
     "n_rows bigint, n_tracks bigint, mae_deg double, rmse_deg double, r2 double,"
-    " passes bigint, validation_r2 double"
+    " passes double, validation_r2 double"
 )
 
 
@@ -118,7 +119,7 @@ class NetworkLearning(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, settings: Settings = Settings()
+        self, spark: SparkSession, output_dir: str, settings: Settings = BATCH_SETTINGS
     ) -> None:
         super().__init__(spark, output_dir)
         self._settings = settings
