@@ -112,9 +112,10 @@ def logger_texts() -> dict[str, list[str]]:
     """The lines of each file in a landing folder, in the order in which the files landed."""
     plain = [logger_line(reading) for reading in swim(4, 300)]
     nested = [logger_line(reading, nest=True) for reading in swim(5, 60)]
+    untidy = [f"  {line}\r".replace(" Wet", "\t\vWet") for line in nested]
     return {
         "viaje1_newpeng03.csv": [*plain[:100], plain[99], "", plain[50], *plain[100:]],
-        "viaje2_newpeng3.csv": [" \t\r", *(f"  {line}\r".replace(" W", "\t\vW") for line in nested)],
+        "viaje2_newpeng3.csv": [" \t\r", *untidy],
         "viaje3_newpeng3.csv": plain[:30],
         "viaje4_newpeng3.csv": plain[30:60],
         "viaje1_newpeng4.csv": [plain[0], "TAG7", "TAG7 12/03/2023", plain[1][:60], *plain[2:9]],
@@ -185,8 +186,8 @@ def _predictions() -> list[tuple]:
         track = "peng1-trip1" if row_id < 70 else f"peng{row_id % 13}-trip2"
         truth = 0.0 if row_id == 80 else random.uniform(-1, 1)
         for run in (1, 2, 3) if row_id % 13 else (1,):
-            predicted = 1.4 * truth + random.gauss(0, 0.6)
-            rows.append((row_id, run, track, _or_missing(random, truth), _or_missing(random, predicted)))
+            values = truth, 1.4 * truth + random.gauss(0, 0.6)
+            rows.append((row_id, run, track, *(_or_missing(random, value) for value in values)))
     return [
         *rows,
         *rows[::9],
@@ -204,7 +205,7 @@ def _cv_scores() -> list[tuple]:
         for candidate in range(0, 243, 9)
         for fold in range(5)
     ]
-    tied = [(2, candidate, fold, (candidate + fold) % 5 / 10) for candidate in range(12) for fold in range(5)]
+    tied = [(2, n, fold, (n + fold) % 5 / 10) for n in range(12) for fold in range(5)]
     return [*rows[1:], *rows[3:30], *tied, (3, 243, 0, 0.9), (3, 1, 5, 0.9), (3, -1, 2**40, 0.9)]
 
 

@@ -28,7 +28,9 @@ def track(spark):
 
 
 def test_time_and_distance_look_back_to_different_fixes(track):
-    fixes = track((0, 0, 1.0, 0), (60, 0, 1.0, 1), (90, 5, 1.0, 9), (120, 0, 1.0, None), (180, 0, 1.0, 3))
+    fixes = track(
+        (0, 0, 1.0, 0), (60, 0, 1.0, 1), (90, 5, 1.0, 9), (120, 0, 1.0, None), (180, 0, 1.0, 3)
+    )
     hops = with_speeds(surface_tracks(fixes)).rows.select("seq", "delta_time", "speed")
     assert_same_rows(hops, [(1, 60.0, None), (4, 60.0, 2 * STEP_KM * 60)])
     consistent = consistent_hops(fixes).select("seq", "delta_time", "speed", "bearing")

@@ -93,8 +93,8 @@ def test_an_empty_folder_gives_empty_results(spark, tmp_path):
 
 
 def test_each_stage_can_be_read_by_track(spark, landing_dir, tmp_path):
-    listed = save_stages(spark, landing_dir, str(tmp_path))
-    sizes = dict(listed.where("file_name = 'viaje1_newpeng03.csv'").select("stage", "n_rows").collect())
+    listed = save_stages(spark, landing_dir, str(tmp_path)).where("file_name LIKE '%peng03.csv'")
+    sizes = dict(listed.select("stage", "n_rows").collect())
     columns = {}
     for stage, size in sizes.items():
         file_format = "csv" if stage == "final" else "parquet"
@@ -155,7 +155,8 @@ def test_an_archive_folder_is_composed_without_empty_columns(spark, same_as_tabl
     sparse = {"penguin1_trip1_final.csv": ["lon,lat,direction", "-61,,0.5", "-61,,"]}
     composed = compose_archive(spark, write_files(tmp_path / "b", sparse), str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/dataset").columns[-2:] == ["lon", "direction"]
-    assert_same_rows(composed.select("line_no", "lat", "direction"), [(2, None, 0.5), (3, None, None)])
+    values = composed.select("line_no", "lat", "direction")
+    assert_same_rows(values, [(2, None, 0.5), (3, None, None)])
 
 
 def test_command_line(spark, landing_dir, small_dir, tmp_path, capsys):

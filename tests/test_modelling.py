@@ -37,7 +37,8 @@ def lead_over_linear(predictions: pd.DataFrame, folder: str) -> float:
 def test_network_beats_the_linear_fit_and_is_saved(spark, feature_rows, medium_dir, tmp_path):
     fitted = modelling.fit_network(feature_rows, str(tmp_path))
     assert lead_over_linear(fitted.toPandas(), medium_dir) > 0.15
-    reloaded = score_rows(fitted.select(feature_rows.columns), spark.read.parquet(f"{tmp_path}/model"))
+    saved = spark.read.parquet(f"{tmp_path}/model")
+    reloaded = score_rows(fitted.select(feature_rows.columns), saved)
     assert_same_rows(reloaded.select(*PREDICTED), fitted.select(*PREDICTED), tolerance=0)
 
 
@@ -69,9 +70,9 @@ def test_a_handful_of_rows_still_gets_finite_predictions(spark, tmp_path, query,
 def test_training_stops_after_eleven_stale_epochs_and_can_be_resumed(spark, small_dir, tmp_path):
     curve = sorted(models.network_training_curve(spark, small_dir).collect())
     scores = [row.validation_r2 for row in curve]
-    stale = "".join("sp"[s >= best + 0.0001] for s, best in zip(scores[1:], accumulate(scores, max)))
+    stale = [score < best + 0.0001 for score, best in zip(scores[1:], accumulate(scores, max))]
     assert [row.epoch for row in curve] == list(range(1, len(curve) + 1))
-    assert stale.index("s" * 11) == len(stale) - 11
+    assert [end for end in range(11, len(stale) + 1) if all(stale[end - 11 : end])] == [len(stale)]
     assert [row.epoch for row in curve if row.is_best] == [scores.index(max(scores)) + 1]
     assert curve[-1].train_mse < curve[0].train_mse
 

@@ -13,7 +13,12 @@ from wakeline.operators.ordered import PIECE, Earlier, OrderedGroups
 from wakeline.operators.quantiles import with_quantiles
 from wakeline.operators.ranges import explode_range
 from wakeline.operators.ranks import values_at_ranks
-from wakeline.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, join_group_table
+from wakeline.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    GROUP_ROWS_SETTING,
+    GroupTable,
+    keep_groups,
+)
 
 
 def largest_task_share(rows) -> float:
@@ -60,15 +65,18 @@ def test_a_hot_group_with_a_stuck_clock_is_spread_over_the_tasks(spark):
 
 
 def test_a_large_group_table_is_joined_with_salt_instead_of_a_broadcast(spark, configure):
-    configure(BROADCAST_BYTES_SETTING, 1000)
+    configure(BROADCAST_BYTES_SETTING, 500)
     configure(GROUP_ROWS_SETTING, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(20_000).selectExpr("if(id % 2 = 0, -1, id div 100) k", "id")
     groups = rows.groupBy("k").agg(F.count("*").alias("n_rows"), F.max("k").alias("same"))
-    joined = join_group_table(rows, groups.where("k != 7"), ["k"], spread_by="id")
+    joined = GroupTable.store(groups.where("k != 7"), ["k"]).join(rows, spread_by="id")
     assert_same_rows(joined, rows.where("k != 7").selectExpr("*", "k AS same"))
     assert largest_task_share(joined) < 0.25
+    kept = keep_groups(rows, groups.where("k != 7"), ["k"], spread_by="id")
+    assert_same_rows(kept, rows.where("k != 7"))
+    assert largest_task_share(kept) < 0.25
 
 
 def test_weighted_quantiles_equal_numpy(spark, as_if_huge):

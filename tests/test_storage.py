@@ -8,7 +8,12 @@ import pytest
 from tests.comparison import assert_same_rows
 from wakeline.sources import batch_table
 from wakeline.sources.batch_table import BatchTable
-from wakeline.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from wakeline.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_for_their_scope(spark, shared_dir):
@@ -43,4 +48,5 @@ def test_upserts_count_only_when_complete_and_survive_snapshots(spark, tmp_path,
     assert table.last_batch() == 2
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 2)])
     assert_same_rows(table.read(through=0), [(0, 0), (1, 0)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-1", "batch-2"}
+    opened = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert opened == {"snapshot-1", "batch-2"}

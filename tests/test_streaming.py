@@ -72,7 +72,8 @@ def test_the_linear_model_counts_a_repeated_batch_once(spark, odd_dir, tmp_path)
     job = LinearRefit(spark, str(tmp_path))
     result = deliver_with_a_crash(job, scattered(spark, odd_dir, "feature_rows"))
     at_once = LinearRefit(spark, f"{tmp_path}/at_once")
-    assert_same_rows(result, at_once.catch_up(stream_table(spark, odd_dir, "feature_rows")))
+    at_once.catch_up(stream_table(spark, odd_dir, "feature_rows"))
+    assert_same_rows(result, at_once.result())
 
 
 def test_speeds_are_corrected_by_late_fixes(spark, odd_dir, tmp_path):

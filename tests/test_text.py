@@ -15,8 +15,9 @@ def parsed(spark, texts, column, name="text"):
 
 def test_only_plain_finite_decimals_are_numbers(spark):
     junk = ["1.2f", "1d", "1,2", "0x1p2", "nan", "inf", "1e999", "1e", ".", "", " 1", "1\n", "١"]
+    junk.append("9" * 400)
     expected = {"+0.40": 0.4, ".35": 0.35, "1.": 1, "1E1": 10, "-2e-1": -0.2, **dict.fromkeys(junk)}
-    assert parsed(spark, expected, decimal_number(F.col("text"))) == expected
+    assert parsed(spark, expected, decimal_number("text")) == expected
 
 
 def test_only_real_moments_are_timestamps(spark):
@@ -34,7 +35,7 @@ def test_only_real_moments_are_timestamps(spark):
         "01/01/2023 10:00:00": None,
         "01/01/2023 10:00:00.1234567": None,
     }
-    date, time = (F.split("text", " ")[part] for part in (0, 1))
+    date, time = (f"split(text, ' ')[{part}]" for part in (0, 1))
     assert parsed(spark, expected, logger_timestamp(date, time)) == expected
 
 
@@ -45,7 +46,7 @@ def test_fields_are_separated_by_ascii_white_space_only(spark):
         "a b c d\t": ["a b", "c d"],
         "": [],
     }
-    assert parsed(spark, expected, split_fields(F.col("text"))) == expected
+    assert parsed(spark, expected, split_fields("text")) == expected
 
 
 def test_the_track_comes_from_the_file_name(spark):

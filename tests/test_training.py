@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from tests.least_squares import linear_r2
 from tests.odd_tables import labelled_rows
 from wakeline.learning import shards
 from wakeline.learning.grid import CANDIDATES, GRID, Settings, setting_columns
@@ -59,7 +60,8 @@ def test_every_solver_learns_from_several_shards(rows, monkeypatch):
         train(training, fits)
         scores = held_out_scores(training, fits)
     assert training.shards == 3
-    assert min(scores[:3]) > 0.8 and max(scores[3:]) < 0.2
+    assert min(scores[:3]) > 0.9
+    assert scores[3:] == pytest.approx([linear_r2(rows.toPandas())] * 3, abs=0.05)
 
 
 def test_adding_in_a_tree_and_losing_the_cache_change_nothing(rows, monkeypatch):

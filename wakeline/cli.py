@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.analysis import analyse_files, save_stages
 from wakeline.plans.datasets import compose_archive
-from wakeline.plans.ingest import ingest_files, salvage_lines
+from wakeline.plans.ingest import check_files, ingest_files, salvage_lines
 from wakeline.plans.resume import ResumableAnalysis
 from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "resume": _resume,
     "upsert": _upsert,
     "stages": save_stages,
+    "check": check_files,
     "ingest": ingest_files,
     "salvage": salvage_lines,
     "compose": compose_archive,

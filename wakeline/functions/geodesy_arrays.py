@@ -11,15 +11,17 @@ from wakeline.functions.geodesy import (
 )
 
 
-def geodesic_km(lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray) -> np.ndarray:
+def geodesic_km(
+    lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray
+) -> np.ndarray:
     """WGS-84 distances in km between finite positions given as arrays of equal length."""
     dlon = np.radians(lon2 - lon1 - 360 * np.rint((lon2 - lon1) / 360))
     dlat, cos_sum = np.radians(lat2 - lat1), np.cos(np.radians(lat1 + lat2))
     reduced1, reduced2 = np.arctan((1 - FLATTENING) * np.tan(np.radians([lat1, lat2])))
     curve_east = np.sqrt(1 - ECCENTRICITY_2 * (1 - cos_sum) / 2)
     curve_north = curve_east**3 / (1 - ECCENTRICITY_2)
-    north2 = (2 * np.sin(dlat / 2) / curve_north * (1 + ECCENTRICITY_2 * cos_sum * dlat**2 / 8)) ** 2
-    east2 = 4 * np.cos(reduced1) * np.cos(reduced2) * np.sin(dlon / 2) ** 2
+    north = 2 * np.sin(dlat / 2) / curve_north * (1 + ECCENTRICITY_2 * cos_sum * dlat**2 / 8)
+    north2, east2 = north**2, 4 * np.cos(reduced1) * np.cos(reduced2) * np.sin(dlon / 2) ** 2
     chord = np.sqrt(north2 + east2)
     turn2 = ((north2 * curve_north + east2 * curve_east) / np.where(chord > 0, chord, 1)) ** 2
     length = chord * (1 + turn2 / 24 + 3 * turn2**2 / 640)

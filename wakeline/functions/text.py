@@ -1,54 +1,60 @@
-"""Strict parsing of the text that loggers write. Anything malformed becomes null."""
+"""Strict parsing of the text that loggers write. Anything malformed becomes null.
 
-import math
-import operator
-from functools import reduce
+Each function takes its text as a column name or an SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = " \t\r\n\v\f"
+# The ASCII white space characters other than the blank, as SQL escapes.
+_CONTROLS = (r"\t", r"\r", r"\n", r"\u000b", r"\u000c")
 
 # Possessive quantifiers keep the match linear on fields of many kilobytes.
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+_SURELY_FINITE = r"\A-?+\d{1,99}+(?:\.\d*+)?+\z"
 
 # Loggers write day/month/year and hour:minute:second.fraction.
 _DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 _TIME = r"\A\d\d?:\d\d?:\d\d?\.\d{1,6}\z"
 
 
-def has_text(line: Column) -> Column:
+def has_text(line: str) -> Column:
     """True unless the line is only ASCII white space."""
-    return line.rlike(r"\S")
+    return F.expr(rf"{line} RLIKE r'\S'")
 
 
-def trimmed(text: Column) -> Column:
-    """The text without ASCII white space at its ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The runs of characters between ASCII white space.
 
     Most lines are separated by blanks alone, and splitting those needs no regular expression.
     """
-    has_controls = reduce(operator.or_, (line.contains(mark) for mark in WHITE_SPACE[1:]))
-    pieces = F.when(has_controls, F.split(line, r"\s+")).otherwise(F.split(line, " "))
-    return F.array_remove(pieces, "")
+    has_controls = " OR ".join(f"contains({line}, '{control}')" for control in _CONTROLS)
+    pieces = rf"if({has_controls}, split({line}, r'\s+'), split({line}, ' '))"
+    return F.expr(f"array_remove({pieces}, '')")
+
+
+def trimmed(text: str) -> str:
+    """SQL for the text without ASCII white space at its ends."""
+    return f"btrim({text}, ' {''.join(_CONTROLS)}')"
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: str) -> Column:
     """The value of a plain, finite decimal number such as ``+0.40``, ``.35`` or ``1E1``.
 
     A bare cast would also accept ``1.2f``, ``0x1p2``, ``nan`` and ``inf``.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    value = f"try_cast({text} AS double)"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_SURELY_FINITE}' THEN {value}
+        WHEN {text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"""
+    )
 
 
-def logger_timestamp(date: Column, time: Column) -> Column:
+def logger_timestamp(date: str, time: str) -> Column:
     """The zoneless timestamp of a logger's date and time fields, if they name a real moment."""
-    day, year = F.substring_index(date, "/", 1), F.substring_index(date, "/", -1)
-    month = F.substring_index(F.substring_index(date, "/", 2), "/", -1)
-    iso_text = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time)
-    return F.when(date.rlike(_DATE) & time.rlike(_TIME), iso_text).try_cast("timestamp_ntz")
+    day, year = f"substring_index({date}, '/', 1)", f"substring_index({date}, '/', -1)"
+    month = f"substring_index(substring_index({date}, '/', 2), '/', -1)"
+    return F.expr(
+        f"""CASE WHEN {date} RLIKE r'{_DATE}' AND {time} RLIKE r'{_TIME}'
+        THEN try_cast(concat({year}, '-', {month}, '-', {day}, ' ', {time}) AS timestamp_ntz) END"""
+    )

@@ -1 +1 @@
-"""Direction models: linear, one-hidden-layer networks and boosted trees, all fitted by Spark jobs."""
+"""Direction models: linear ones, networks and boosted trees, all fitted by Spark jobs."""

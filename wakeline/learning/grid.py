@@ -49,6 +49,6 @@ def setting_columns(candidate: str = "candidate") -> list[Column]:
     """The settings that a candidate number stands for, one column each."""
     kinds = dict(field.split() for field in SETTINGS_SCHEMA.split(", "))
     return [
-        F.get(F.lit(list(values)), value_index(name, candidate).cast("int")).cast(kinds[name]).alias(name)
+        F.lit(list(values))[value_index(name, candidate)].cast(kinds[name]).alias(name)
         for name, values in GRID.items()
     ]

@@ -13,7 +13,7 @@ from wakeline.schema import TRACK
 
 
 def summarise_trips(clean: OrderedGroups) -> DataFrame:
-    """Per cleaned track: its span, path length, mean speed, reach from the start and temperature."""
+    """Per cleaned track: its span, path, mean speed, reach from the start and temperature."""
     with_start = clean.with_earlier(
         start_lon=Earlier.first(F.col("lon")), start_lat=Earlier.first(F.col("lat"))
     )

@@ -9,9 +9,8 @@ from wakeline.functions.statistics import sample_sd
 from wakeline.functions.values import at_surface, has_time, named, usable
 from wakeline.operators.kinematics import surface_tracks, with_speeds
 from wakeline.operators.ordered import OrderedGroups
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import GroupTable
 from wakeline.schema import MEASURES, TRACK
-from wakeline.sources.scratch import materialize
 
 # Speeds in km/h that no animal reaches: the limit in use, and a laxer one to compare it with.
 SPEED_LIMIT = 60
@@ -173,7 +172,7 @@ def compare_speed_limits(
 def sigma_bounds(
     fixes: DataFrame, columns: Sequence[str] = MEASURES, sigmas: float = SIGMAS
 ) -> DataFrame:
-    """Per track and column, the sigma rule's limits on surface readings and what it would remove."""
+    """Per track and column, the sigma rule's limits and the surface readings beyond them."""
     surface = fixes.where(at_surface()).select(
         *TRACK, "seq", *(usable(name).alias(name) for name in columns)
     )
@@ -191,9 +190,10 @@ def sigma_bounds(
             n_outliers=F.count_if(is_outlier(name, mean, sd, sigmas)),
         )
         reports.append(F.struct(*report))
-    tracks = materialize(surface.groupBy(*TRACK).agg(*named(n_rows=F.count("*"), **spreads)))
+    tracks = surface.groupBy(*TRACK).agg(*named(n_rows=F.count("*"), **spreads))
     return (
-        join_group_table(surface, tracks, TRACK, spread_by="seq")
+        GroupTable.store(tracks, TRACK)
+        .join(surface, spread_by="seq")
         .groupBy(*TRACK)
         .agg(F.array(*reports).alias("reports"))
         .select(*TRACK, F.inline("reports"))

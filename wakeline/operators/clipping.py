@@ -61,6 +61,10 @@ def _clip_long_groups(groups: OrderedGroups, column: str, sigmas: float) -> Data
     narrowed = F.struct(
         F.greatest(remaining.low, "low").alias("low"), F.least(remaining.high, "high").alias("high")
     )
+    clipped, longer = F.col("low").isNotNull(), F.array_append("intervals", narrowed)
+    next_state = named(
+        intervals=F.when(clipped, longer).otherwise(F.col("intervals")), open=clipped
+    )
     everything = "array(named_struct('low', double('-inf'), 'high', double('inf'))) AS intervals"
 
     state = share(rows.select(*keys).distinct().selectExpr("*", everything, "true AS open"))
@@ -72,11 +76,7 @@ def _clip_long_groups(groups: OrderedGroups, column: str, sigmas: float) -> Data
             .agg(*named(low=mean - reach, high=mean + reach, least=F.min(value), most=F.max(value)))
             .where("least <= low OR most >= high")
         )
-        clipped = F.col("low").isNotNull()
-        intervals = F.when(clipped, F.array_append("intervals", narrowed)).otherwise(F.col("intervals"))
-        state = share(
-            state.join(bounds, keys, "left").select(*keys, *named(intervals=intervals, open=clipped))
-        )
+        state = share(state.join(bounds, keys, "left").select(*keys, *next_state))
 
     survived = (value > remaining.low) & (value < remaining.high)
     passed = F.size(F.filter("intervals", lambda each: (value > each.low) & (value < each.high)))

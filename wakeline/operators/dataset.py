@@ -51,7 +51,7 @@ def part_of_split(rows: DataFrame, part: str) -> DataFrame:
 
 
 def with_consecutive_folds(rows: DataFrame, folds: int = FOLDS, order: str = "row_id") -> DataFrame:
-    """Add ``fold``: consecutive blocks of a unique column, the first ones one row longer if need be."""
+    """Add ``fold``: consecutive blocks of a unique column. The first may be one row longer."""
 
     def first_ranks(n: int) -> list[int]:
         return [fold * (n // folds) + min(fold, n % folds) for fold in range(1, folds)]

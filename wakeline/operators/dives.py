@@ -46,6 +46,5 @@ def find_dives(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) -> Ordere
 def numbered_dives(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) -> DataFrame:
     """The dives of each track, numbered from 1."""
     dives = find_dives(fixes, fishing_depth).with_earlier(earlier=Earlier.count())
-    return dives.rows.selectExpr(
-        *TRACK, "earlier + 1 AS dive_no", "start_time", "end_time", "n_fixes", "max_depth", "lon", "lat"
-    )
+    details = ("start_time", "end_time", "n_fixes", "max_depth", "lon", "lat")
+    return dives.rows.selectExpr(*TRACK, "earlier + 1 AS dive_no", *details)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.statistics import r2_score, sample_sd
 from wakeline.functions.values import all_finite, is_finite, named
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import GroupTable
 from wakeline.schema import DEGREES_PER_UNIT, LABEL
 from wakeline.session import side_by_side
-from wakeline.sources.scratch import materialize
 
 RUN = "test_number"
 RUN_TRACK = (RUN, "pengs_trips")
@@ -45,7 +44,8 @@ def error_degrees() -> Column:
 def degree_errors() -> dict[str, Column]:
     """Aggregates: the number of predictions, and their mean and root mean square error."""
     error = error_degrees()
-    return {"n_rows": F.count("*"), "mae_deg": F.avg(error), "rmse_deg": F.sqrt(F.avg(error * error))}
+    root_mean_square = F.sqrt(F.avg(error * error))
+    return {"n_rows": F.count("*"), "mae_deg": F.avg(error), "rmse_deg": root_mean_square}
 
 
 def r2() -> Column:
@@ -85,8 +85,8 @@ def with_errors(predictions: DataFrame, id_column: str = "row_id") -> DataFrame:
     """
     tracks, runs = side_by_side(
         predictions.sparkSession,
-        lambda: materialize(track_metrics(predictions)),
-        lambda: materialize(run_scores(predictions)),
+        lambda: GroupTable.store(track_metrics(predictions), RUN_TRACK),
+        lambda: GroupTable.store(run_scores(predictions), [RUN]),
     )
     own_errors = named(
         ae=absolute_error(),
@@ -94,8 +94,7 @@ def with_errors(predictions: DataFrame, id_column: str = "row_id") -> DataFrame:
         direction_pred_deg=F.col(PREDICTED) * DEGREES_PER_UNIT,
         ae_deg=absolute_error(DEGREES_PER_UNIT),
     )
-    rows = join_group_table(predictions, tracks, RUN_TRACK, spread_by=id_column)
-    rows = join_group_table(rows, runs, [RUN], spread_by=id_column)
+    rows = runs.join(tracks.join(predictions, spread_by=id_column), spread_by=id_column)
     others = (name for name in predictions.columns if name != RUN)
     return rows.select(RUN, *others, *own_errors, *TRACK_METRICS, "r2")
 

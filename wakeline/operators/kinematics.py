@@ -34,7 +34,7 @@ def surface_tracks(
 ) -> OrderedGroups:
     """The timed surface fixes of each track, in time order."""
     surface = fixes.where(has_time() & at_surface(fishing_depth))
-    return OrderedGroups.of(surface, TRACK, TIME_ORDER, tasks)
+    return OrderedGroups.of(surface, TRACK, TIME_ORDER, tasks=tasks)
 
 
 def positioned_tracks(fixes: DataFrame) -> OrderedGroups:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import named
-from wakeline.operators.skew import group_limit
+from wakeline.operators.skew import GroupSizes, group_limit
 from wakeline.session import shuffle_partitions
 from wakeline.sources.scratch import materialize
 
@@ -100,15 +100,21 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sizes: GroupSizes | None = None,
+        tasks: int | None = None,
     ) -> OrderedGroups:
         """Find the long groups of ``rows``, which is read more than once and should be a scan.
 
         Groups are long if they would unbalance ``tasks`` tasks, by default those of a shuffle.
+        Known ``sizes`` save counting the rows, and sampling them if no group can be long.
         """
-        total = rows.count()
+        total, largest = sizes or (rows.count(),) * 2
         groups = cls(tuple(keys), tuple(order), group_limit(rows.sparkSession, total, tasks), rows)
-        cuts = groups._sample_cuts(rows) if total > groups.limit else None
+        cuts = groups._sample_cuts(rows) if largest > groups.limit else None
         if cuts is None:
             return groups
         return replace(
@@ -122,10 +128,15 @@ class OrderedGroups:
         """All rows as one DataFrame."""
         return self.short if self.long is None else self.short.unionByName(self.long.drop(PIECE))
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        """Apply a step that treats each row alone and keeps the columns it does not know."""
-        long = None if self.long is None else step(self.long)
-        return replace(self, short=step(self.short), long=long)
+    def transform(
+        self, step: Callable[[DataFrame], DataFrame], costly: bool = False
+    ) -> OrderedGroups:
+        """Apply a step that treats each row alone and keeps the columns it does not know.
+
+        The result of a ``costly`` step is stored before it would be computed a second time.
+        """
+        short, long = step(self.short), None if self.long is None else step(self.long)
+        return replace(self, short=short, long=long, long_is_costly=self.long_is_costly or costly)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet a condition."""
@@ -158,7 +169,9 @@ class OrderedGroups:
     def with_earlier(self, **aggregates: Earlier) -> OrderedGroups:
         """Add to each row aggregates over the rows before it in its group."""
         in_group = rows_before(self.keys, self.order)
-        short = self.short.withColumns({n: a.over(a.value, in_group) for n, a in aggregates.items()})
+        short = self.short.withColumns(
+            {name: each.over(each.value, in_group) for name, each in aggregates.items()}
+        )
         if self.long is None:
             return replace(self, short=short)
 
@@ -199,7 +212,7 @@ class OrderedGroups:
         return replace(groups, long=long, long_is_costly=False)
 
     def stored_long(self) -> DataFrame:
-        """The long lane in a form that can be read again without repeating a shuffle."""
+        """The long lane in a form that can be read again without repeating costly work."""
         return materialize(self.long) if self.long_is_costly else self.long
 
     def _sample_cuts(self, rows: DataFrame) -> _Cuts | None:
@@ -244,7 +257,7 @@ class _Cuts:
     most: int
 
 
-def rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def rows_before(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     """The window frame of all rows before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -46,7 +46,8 @@ def _split(values: DataFrame, parents: Sequence[_Bucket]) -> list[_Bucket]:
         spare_bits = (parent.high - parent.low).bit_length() - BUCKET_BITS
         shift = max(spare_bits, 0) if parent.size > 2**BUCKET_BITS else 0
         inside.append(f"value BETWEEN {parent.low}L AND {parent.high}L")
-        cases.append(f"WHEN {inside[-1]} THEN ({index} AS parent, shiftright(value, {shift}) AS part)")
+        bucket = f"({index} AS parent, shiftright(value, {shift}) AS part)"
+        cases.append(f"WHEN {inside[-1]} THEN {bucket}")
     counted = (
         values.where(" OR ".join(inside))
         .selectExpr("value", f"CASE {' '.join(cases)} END AS bucket")

@@ -1,16 +1,21 @@
 """How large a group one task may be given, and joins that respect that limit."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.session import shuffle_partitions
+from wakeline.sources.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.wakeline.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.wakeline.maxBroadcastBytes"
 
-# A task gets through the lower limit in about a second, so splitting such a group cannot pay.
+# A task gets through the lower limit in a second or two, so cutting such a group cannot pay.
 # The upper limit keeps a group within a task's memory.
 MIN_GROUP_LIMIT = 250_000
 MAX_GROUP_LIMIT = 4_000_000
@@ -21,36 +26,79 @@ MAX_LONG_GROUPS = 125_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
+class GroupSizes(NamedTuple):
+    """Upper bounds on the rows of a table and on the rows of its largest group."""
+
+    total: int
+    largest: int
+
+
 def group_limit(spark: SparkSession, total_rows: int, tasks: int | None = None) -> int:
-    """Return the most rows of one group that a task is given: a task's fair share of the table."""
+    """Return the most rows of one group that a task is given: its fair share of the table."""
     fair = total_rows // (tasks or shuffle_partitions(spark))
     automatic = min(max(fair, MIN_GROUP_LIMIT), MAX_GROUP_LIMIT)
     limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(automatic)))
     return max(limit, total_rows // MAX_LONG_GROUPS, 1)
 
 
-def join_group_table(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, size: str = "n_rows"
-) -> DataFrame:
-    """Join each row to the one row that describes its group; rows of other groups go.
+def _fits_broadcast(table: DataFrame) -> str:
+    """An SQL aggregate that measures whether a table of flat columns may be broadcast."""
+    most = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
+    texts = (f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([str(8 * (len(table.columns) + 1)), *texts])
+    return f"zeroifnull(sum({row_bytes})) <= {int(most)}"
+
 
-    ``groups`` is read more than once and should be a stored table of flat columns. Its ``size``
-    column counts each group's rows and is left out of the result. It is broadcast if it measures
-    small enough. Otherwise the join is shuffled, and each long group is salted by ``spread_by``
-    in proportion to its size.
+@dataclass(frozen=True)
+class GroupTable:
+    """A stored and measured table that describes each group of a larger table in one row.
+
+    Its column ``n_rows`` counts the group's rows.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    row_bytes = F.lit(8 * (len(groups.columns) + 1))
-    for name in (name for name, kind in groups.dtypes if kind == "string"):
-        row_bytes += F.zeroifnull(F.octet_length(name))
-    total_bytes, total_rows = groups.agg(F.sum(row_bytes), F.sum(size)).first()
-    if (total_bytes or 0) <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(groups.drop(size)), keys)
-
-    salts = F.greatest(F.ceil(F.col(size) / group_limit(spark, total_rows)), F.lit(1))
-    long_groups = groups.select(*keys, salts.alias("_salts")).where("_salts > 1")
-    salted_rows = rows.join(F.broadcast(long_groups), keys, "left").withColumn(
-        "_salt", F.zeroifnull(F.pmod(F.xxhash64(spread_by), "_salts"))
-    )
-    salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_groups.drop(size), [*keys, "_salt"]).drop("_salts", "_salt")
+
+    rows: DataFrame
+    keys: Sequence[str]
+    sizes: GroupSizes
+    fits_broadcast: bool
+
+    @classmethod
+    def store(cls, summary: DataFrame, keys: Sequence[str]) -> GroupTable:
+        """Compute the summary once and measure it."""
+        rows = materialize(summary)
+        sizes = ("zeroifnull(sum(n_rows))", "zeroifnull(max(n_rows))")
+        total, largest, fits = rows.selectExpr(*sizes, _fits_broadcast(rows)).first()
+        return cls(rows, keys, GroupSizes(total, largest), fits)
+
+    def narrowed(self, rows: DataFrame) -> GroupTable:
+        """The table with only some of its rows or columns. The measurements still bound it."""
+        return replace(self, rows=rows)
+
+    def join(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add to each row the columns of its group, except ``n_rows``. Rows of other groups go.
+
+        A table too large to broadcast is joined by a shuffle, in which each long group is salted
+        by the column ``spread_by`` in proportion to its size.
+        """
+        keys = list(self.keys)
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.rows.drop("n_rows")), keys)
+
+        limit = group_limit(rows.sparkSession, self.sizes.total)
+        salts = F.expr(f"if(n_rows > {limit}, ceil(4 * n_rows / {limit}), 1)")
+        long_groups = self.rows.select(*keys, salts.alias("_salts")).where("_salts > 1")
+        salted_rows = rows.join(F.broadcast(long_groups), keys, "left").withColumn(
+            "_salt", F.zeroifnull(F.pmod(F.xxhash64(spread_by), "_salts"))
+        )
+        salted = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted_rows.join(salted.drop("n_rows"), [*keys, "_salt"]).drop("_salts", "_salt")
+
+
+def keep_groups(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """The rows of the groups that ``wanted`` lists: a semi join that no hot group can unbalance."""
+    wanted = wanted.select(*keys)
+    if wanted.selectExpr(_fits_broadcast(wanted)).first()[0]:
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return GroupTable.store(sizes.join(wanted, list(keys), "left_semi"), keys).join(rows, spread_by)

@@ -57,7 +57,8 @@ def largest_track(fixes: DataFrame) -> DataFrame:
 
 def renumber(fixes: DataFrame) -> DataFrame:
     """Number each track's fixes from 0 in time order, those without a time last."""
-    tracks = OrderedGroups.of(fixes.withColumn("untimed", ~has_time()), TRACK, ["untimed", *TIME_ORDER])
+    fixes = fixes.withColumn("untimed", ~has_time())
+    tracks = OrderedGroups.of(fixes, TRACK, ["untimed", *TIME_ORDER])
     return tracks.with_earlier(row_no=Earlier.count()).rows.select(
         "seq", track_label(), "row_no", "datetime", *(finite(name).alias(name) for name in MEASURES)
     )

@@ -11,6 +11,7 @@ from wakeline.sources.logger import (
     TYPED_COLUMNS,
     LoggerFiles,
     accepted_lines,
+    find_failures,
     judge_lines,
     rejected_lines,
 )
@@ -34,14 +35,20 @@ def write_folder_summary(listing: DataFrame, output_dir: str) -> DataFrame:
     return small_table(spark, [row.asDict()], totals.schema.toDDL())
 
 
-def failure_log(files: LoggerFiles, names: DataFrame) -> DataFrame:
-    """One dated entry for each file that cannot be analysed."""
-    return files.failures(names).select(F.current_date().alias("analysis_date"), "*")
+def dated(failures: DataFrame) -> DataFrame:
+    """Turn failures into log entries, which carry the date of the analysis."""
+    return failures.select(F.current_date().alias("analysis_date"), "*")
 
 
-def write_failure_log(files: LoggerFiles, names: DataFrame, output_dir: str) -> DataFrame:
+def write_failure_log(failures: DataFrame, output_dir: str) -> DataFrame:
     """Write the JSON log ``failures``. Files that can be analysed leave no entry."""
-    return write_table(failure_log(files, names), f"{output_dir}/failures", file_format="json")
+    return write_table(dated(failures), f"{output_dir}/failures", file_format="json")
+
+
+def check_files(spark: SparkSession, source: Landing | LineSource, output_dir: str) -> DataFrame:
+    """Log the files that cannot be analysed, without analysing the others."""
+    landing = Landing.of(spark, source)
+    return write_failure_log(find_failures(landing.all_lines(), landing.all_names()), output_dir)
 
 
 def ingest_files(spark: SparkSession, source: Landing | LineSource, output_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def ingest_files(spark: SparkSession, source: Landing | LineSource, output_dir:
     stored, _ = side_by_side(
         spark,
         lambda: write_by_track(files.fixes(), f"{output_dir}/fixes", LINE),
-        lambda: write_failure_log(files, landing.all_names(), output_dir),
+        lambda: write_failure_log(files.failures(landing.all_names()), output_dir),
     )
     return stored.select(*TYPED_COLUMNS)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import GroupTable
 from wakeline.plans.analysis import FINAL_COLUMNS, FINAL_SCHEMA, final_rows
-from wakeline.plans.ingest import failure_log
+from wakeline.plans.ingest import dated
 from wakeline.schema import TRACK
 from wakeline.session import side_by_side
 from wakeline.sources.batch_table import BATCH, BATCHES_PER_SNAPSHOT, BatchTable
@@ -55,7 +55,7 @@ class TrackStore:
             side_by_side(
                 self._spark,
                 lambda: self._rows.write(final_rows(files.only(newer)), number),
-                lambda: self._failures.upsert(failure_log(files, landing.listing), number),
+                lambda: self._failures.upsert(dated(files.failures(landing.listing)), number),
             )
             self._exports.upsert(newer, number)
         if number % BATCHES_PER_SNAPSHOT == 0:
@@ -63,8 +63,8 @@ class TrackStore:
 
     def _current(self, load: int) -> DataFrame:
         export = ["file_name", BATCH]
-        current = materialize(self._exports.read(through=load).select(*export, "n_rows"))
-        return join_group_table(self._rows.read(through=load), current, export, "line_no")
+        current = self._exports.read(through=load).select(*export, "n_rows")
+        return GroupTable.store(current, export).join(self._rows.read(through=load), "line_no")
 
     def rows(self) -> DataFrame:
         """The current final rows of all tracks."""

@@ -8,7 +8,7 @@ from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
 from wakeline.schema import LABELLED, TRACK
 from wakeline.sources.landing import Landing
-from wakeline.sources.logger import LoggerFiles, profile_files
+from wakeline.sources.logger import profile_files
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.tables import read_table
 
@@ -42,9 +42,7 @@ def logger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logger_failure_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The logger files that cannot be analysed, with the step, reason and line at fault."""
-    landing = _landing(spark, tables_dir)
-    files = LoggerFiles.parse(landing.all_lines())
-    log = ingest.write_failure_log(files, landing.all_names(), new_folder(spark, "failures"))
+    log = ingest.check_files(spark, _landing(spark, tables_dir), new_folder(spark, "check"))
     return log.select("file_name", "step", "reason", "line_no")
 
 

@@ -4,7 +4,7 @@ from wakeline.schema import FEATURES
 
 _SCORABLE = " AND ".join(f"isfinite({name})" for name in FEATURES)
 _SOUND_SCALER = " AND ".join(
-    f"isfinite(feature_mean.{name}) AND isfinite(feature_scale.{name}) AND feature_scale.{name} <> 0"
+    f"isfinite(feature_mean.{name}) AND isfinite(nullif(feature_scale.{name}, 0))"
     for name in FEATURES
 )
 _SOUND_WEIGHTS = " AND ".join(f"isfinite(u.w_{name})" for name in FEATURES)
@@ -29,7 +29,8 @@ MODEL_PREDICTIONS = f"""
 
 MODEL_LEADERBOARD = f"""
     SELECT *, row_number() OVER (ORDER BY round(rmse_deg, 6), model_id) AS place
-    FROM (SELECT model_id, count(*) AS n_rows, 180 * avg(abs(direction - direction_pred)) AS mae_deg,
+    FROM (SELECT model_id, count(*) AS n_rows,
+        180 * avg(abs(direction - direction_pred)) AS mae_deg,
         180 * sqrt(avg((direction - direction_pred) ** 2)) AS rmse_deg,
         CASE WHEN min(direction) < max(direction)
             THEN 1 - avg((direction - direction_pred) ** 2) / var_pop(direction) END AS r2

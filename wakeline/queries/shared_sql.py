@@ -21,7 +21,8 @@ def decimal(text: str) -> str:
 
 
 LABEL = "'peng' || peng_number || '-trip' || trip"
-ON_MAP = "lon > -61.4e0 AND lon <= -60.7e0 AND lat BETWEEN -63.2e0 AND -62.9e0"
+ON_MAP = """isfinite(lon) AND lon > -61.4e0 AND lon <= -60.7e0
+    AND isfinite(lat) AND lat BETWEEN -63.2e0 AND -62.9e0"""
 CELL = "floor(100 * lon)::BIGINT AS cell_x, floor(100 * lat)::BIGINT AS cell_y"
 
 
@@ -92,7 +93,8 @@ def box_numbers(source: str, keys: str) -> str:
     """Select the box plot numbers of the column ``value`` for each group of ``source``."""
     quartiles = ", ".join(
         f"""sorted[floor({p} * (n - 1))::INT + 1] + ({p} * (n - 1)) % 1
-        * (sorted[ceil({p} * (n - 1))::INT + 1] - sorted[floor({p} * (n - 1))::INT + 1]) AS {name}"""
+        * (sorted[ceil({p} * (n - 1))::INT + 1] - sorted[floor({p} * (n - 1))::INT + 1])
+        AS {name}"""
         for name, p in (("q1", "0.25e0"), ("median", "0.5e0"), ("q3", "0.75e0"))
     )
     return f"""

@@ -15,19 +15,19 @@ from wakeline.streaming.tracks import SurfaceMeans, TrackStatus
 def stream_logger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fixes from a stream of logger lines; bad lines go to a quarantine."""
     job = LineIngest(spark, new_folder(spark, "line-ingest"))
-    return job.catch_up(stream_table(spark, tables_dir, "logger_lines"))
+    return job.catch_up(stream_table(spark, tables_dir, "logger_lines")).result()
 
 
 def stream_five_minute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute means of each track's surface readings, from a stream of fixes."""
     job = SurfaceMeans(spark, new_folder(spark, "surface-means"))
-    return job.catch_up(stream_table(spark, tables_dir, "fixes"))
+    return job.catch_up(stream_table(spark, tables_dir, "fixes")).result()
 
 
 def stream_track_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each track's readings, last contact and last surface position, from a stream of fixes."""
     job = TrackStatus(spark, new_folder(spark, "track-status"))
-    return job.catch_up(stream_table(spark, tables_dir, "fixes"))
+    return job.catch_up(stream_table(spark, tables_dir, "fixes")).result()
 
 
 def stream_track_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,13 +40,13 @@ def stream_direction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the first usable stored network predicts for a stream of feature rows."""
     network = first_usable_network(read_table(spark, tables_dir, "saved_models"))
     job = DirectionScoring(spark, new_folder(spark, "direction-scoring"), network)
-    return job.catch_up(stream_table(spark, tables_dir, "feature_rows"))
+    return job.catch_up(stream_table(spark, tables_dir, "feature_rows")).result()
 
 
 def stream_error_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's errors and R2, from a stream of predictions with redeliveries."""
     job = ErrorMonitor(spark, new_folder(spark, "error-monitor"))
-    return job.catch_up(stream_table(spark, tables_dir, "predictions"))
+    return job.catch_up(stream_table(spark, tables_dir, "predictions")).result()
 
 
 def stream_linear_refit(spark: SparkSession, tables_dir: str) -> DataFrame:

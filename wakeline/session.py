@@ -21,6 +21,8 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Track stages do much work per byte, so even small partitions are worth a task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             **(settings or {}),
         }
     )

@@ -1,4 +1,4 @@
-"""Archived per-track CSV files. Each has its own header, so columns are matched by name per file."""
+"""Archived per-track CSV files. Each has its own header, by which its columns are found."""
 
 from collections.abc import Sequence
 
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from wakeline.functions.names import final_track, is_final_file, track_label
 from wakeline.functions.text import decimal_number, has_text, trimmed
 from wakeline.functions.values import named
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import GroupTable
 from wakeline.schema import LABELLED, LINE, TRACK
 from wakeline.sources.scratch import materialize
 
 
 def _final_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_final_file() & has_text(F.col("line")))
+    return lines.where(is_final_file() & has_text("line"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -23,12 +23,12 @@ def _headers(lines: DataFrame) -> DataFrame:
         *named(
             n_rows=F.count("*"),
             header_line=F.min("line_no"),
-            names=F.transform(F.split(F.min_by("line", "line_no"), ","), trimmed),
+            names=F.expr(f"transform(split(min_by(line, line_no), ','), n -> {trimmed('n')})"),
         )
     )
 
 
-def _cell_value(cell: Column) -> Column:
+def _cell_value(cell: str) -> Column:
     return decimal_number(trimmed(cell))
 
 
@@ -39,10 +39,11 @@ def read_final_files(lines: DataFrame, columns: Sequence[str] = LABELLED) -> Dat
     """
     lines = _final_lines(lines)
     places = {f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in columns}
-    files = materialize(_headers(lines).withColumns({**final_track(), **places}).drop("names"))
-    values = (_cell_value(F.get("cells", f"{name}_at")).alias(name) for name in columns)
+    files = _headers(lines).withColumns({**final_track(), **places}).drop("names")
+    values = (_cell_value(f"get(cells, {name}_at)").alias(name) for name in columns)
     return (
-        join_group_table(lines, files, ["file_name"], spread_by="line_no")
+        GroupTable.store(files, ["file_name"])
+        .join(lines, spread_by="line_no")
         .where("line_no > header_line")
         .withColumn("cells", F.split("line", ","))
         .select(*LINE, *TRACK, track_label(), *values)
@@ -58,7 +59,7 @@ def audit_columns(lines: DataFrame) -> DataFrame:
     files = materialize(_headers(lines))
     numbers = (
         lines.select("file_name", F.posexplode(F.split("line", ",")).alias("place", "cell"))
-        .where(_cell_value(F.col("cell")).isNotNull())
+        .where(_cell_value("cell").isNotNull())
         .groupBy("file_name", "place")
         .agg(F.count("*").alias("n_numbers"))
     )
@@ -69,7 +70,7 @@ def audit_columns(lines: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("place"))
     )
     # A name that looks like a number has been counted once in its own header line.
-    in_header = decimal_number(F.col("column_name")).isNotNull().cast("int")
+    in_header = decimal_number("column_name").isNotNull().cast("int")
     n_values = F.sum(F.zeroifnull("n_numbers") - in_header)
     data_lines = files.agg(F.sum(F.col("n_rows") - 1)).scalar()
     return (

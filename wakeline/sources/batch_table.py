@@ -76,5 +76,5 @@ class BatchTable:
         rows = self._load([*(f"snapshot-{n}" for n in snapshot), *(f"batch-{n}" for n in batches)])
         if not self.keys or len(snapshot) + len(batches) < 2:
             return rows
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+        return rows.withColumn("age", age).where("age = 1").drop("age")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import LOGGER_GLOB, is_logger_file
 from wakeline.operators.ordered import Earlier, OrderedGroups
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import keep_groups
 from wakeline.schema import TABLES
 from wakeline.sources.folders import literal_pattern
 from wakeline.sources.scratch import materialize
@@ -49,9 +49,7 @@ class Landing:
         """The lines of the listed files. In a folder, no other file is opened."""
         spark = self.listing.sparkSession
         if isinstance(self.source, DataFrame):
-            sizes = self.source.groupBy("file_name").agg(F.count("*").alias("n_rows"))
-            listed = materialize(sizes.join(self.listing, "file_name", "left_semi"))
-            return join_group_table(self.source, listed, ["file_name"], spread_by="line_no")
+            return keep_groups(self.source, self.listing, ["file_name"], spread_by="line_no")
         # Spark plans any file scan from a list of paths; this one is no longer than the folder's.
         names = (row.file_name for row in self.listing.toLocalIterator())
         paths = [literal_pattern(f"{self.source}/{name}") for name in names]

@@ -1,7 +1,7 @@
 """Raw logger exports: headerless lines of white-space separated fields, in two layouts.
 
 There are two ways to read them. ``LoggerFiles`` accepts or rejects each file as a whole, which the
-analysis needs because a lost line would distort the hops around it. ``judge_lines`` decides line
+analysis needs because a lost line would distort the hops next to it. ``judge_lines`` decides line
 by line, which salvages damaged files and works on streams.
 """
 
@@ -17,7 +17,7 @@ from wakeline.functions.names import is_logger_file, logger_track
 from wakeline.functions.text import decimal_number, has_text, logger_timestamp, split_fields
 from wakeline.functions.values import is_latitude, named
 from wakeline.operators.ordered import Earlier, OrderedGroups
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import GroupTable
 from wakeline.schema import LINE, MEASURES, TRACK
 from wakeline.sources.folders import spread_if_small
 from wakeline.sources.scratch import materialize
@@ -30,9 +30,13 @@ class Layout:
     width: int
     positions: Mapping[str, int]
 
-    def field(self, name: str) -> Column:
-        """The text of a field in the ``fields`` column; null if the line ends before it."""
-        return F.expr(f"get(fields, {self.positions[name] - 1})")
+    def field(self, name: str) -> str:
+        """SQL for the text of a field in the ``fields`` column; null if the line ends before it."""
+        return f"get(fields, {self.positions[name] - 1})"
+
+    def column(self, name: str) -> str:
+        """The name of a column that holds a value as this layout reads it."""
+        return f"{name}_{self.width}"
 
 
 # The two export layouts. Lines that name a nest have the marker as their second field.
@@ -53,20 +57,23 @@ FAILURES = {
 }
 
 
-def _logger_lines(lines: DataFrame) -> DataFrame:
-    with_text = lines.where(is_logger_file() & has_text(F.col("line")))
-    return with_text if lines.isStreaming else spread_if_small(with_text)
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line"))).selectExpr(
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """The logger files' lines with text, each with its ``fields`` and whether it ``names_nest``."""
+    lines = lines.where(is_logger_file() & has_text("line"))
+    lines = lines if lines.isStreaming else spread_if_small(lines)
+    return lines.withColumn("fields", split_fields("line")).selectExpr(
         "*", "size(fields) AS n_fields", f"get(fields, 1) <=> '{NEST_MARKER}' AS names_nest"
     )
 
 
-def _by_layout(value: Callable[[Layout], Column]) -> Column:
-    """The value for the layout that the ``names_nest`` column selects."""
-    return F.when(F.col("names_nest"), value(NEST)).otherwise(value(PLAIN))
+def _by_layout(value: Callable[[Layout], str | int]) -> Column:
+    """The SQL value for the layout that the ``names_nest`` column selects."""
+    return F.expr(f"if(names_nest, {value(NEST)}, {value(PLAIN)})")
+
+
+def _chosen(name: str) -> Column:
+    """Of a value that was read in both layouts, the reading that ``names_nest`` selects."""
+    return _by_layout(lambda layout: layout.column(name)).alias(name)
 
 
 @dataclass(frozen=True)
@@ -78,18 +85,19 @@ class LoggerFiles:
     """
 
     parsed: DataFrame
-    verdicts: DataFrame
+    verdicts: GroupTable
 
     @classmethod
     def parse(cls, lines: DataFrame) -> LoggerFiles:
-        """Parse a table of lines. The text is scanned once and never shuffled."""
-        parsed = materialize(_parse_in_both_layouts(_logger_lines(lines)))
-        return cls(parsed, materialize(_judge_files(parsed)))
+        """Parse a table of lines. The text is scanned once; all later steps read typed columns."""
+        parsed = materialize(_parse_in_both_layouts(lines))
+        return cls(parsed, GroupTable.store(_judge_files(parsed), ["file_name"]))
 
     @property
     def readable(self) -> DataFrame:
-        """The name, track and number of rows of each file that gives rows."""
-        return self.verdicts.where("reason IS NULL").select("file_name", *TRACK, "n_rows", "names_nest")
+        """The name, track, number of rows and layout of each file that gives rows."""
+        files = self.verdicts.rows.where("reason IS NULL")
+        return files.select("file_name", *TRACK, "n_rows", "names_nest")
 
     def latest_exports(self, listing: DataFrame) -> DataFrame:
         """Per track, its readable file that was uploaded last; ties go to the greatest name."""
@@ -98,38 +106,43 @@ class LoggerFiles:
         return exports.select(*TRACK, "latest.*")
 
     def only(self, files: DataFrame) -> LoggerFiles:
-        """The same parse, narrowed to the files that ``files`` names."""
-        verdicts = self.verdicts.join(files, "file_name", "left_semi")
-        return LoggerFiles(self.parsed, materialize(verdicts))
+        """The same parse, narrowed to the files that a stored table names."""
+        verdicts = self.verdicts.rows.join(files, "file_name", "left_semi")
+        return LoggerFiles(self.parsed, self.verdicts.narrowed(verdicts))
 
     def fixes(self) -> DataFrame:
         """One typed row per line of the readable files."""
         lines = self.parsed.drop("names_nest")
-        rows = join_group_table(lines, self.readable, ["file_name"], spread_by="line_no")
-
-        def chosen(name: str) -> Column:
-            return _by_layout(lambda layout: F.col(f"{name}_{layout.width}"))
-
-        values = {name: chosen(name) for name in ("datetime", *MEASURES)}
-        return rows.withColumns(values).select(*TYPED_COLUMNS)
-
-    def failures(self, listing: DataFrame | None = None) -> DataFrame:
-        """The step, reason, first line at fault and error message of each file that gives no rows.
-
-        Files without any line are known only from the ``listing``, which may repeat names.
-        """
-        verdicts = self.verdicts
-        if listing is not None:
-            names = listing.where(is_logger_file()).select("file_name").distinct()
-            verdicts = verdicts.join(names, "file_name", "full").withColumn(
-                "reason", F.expr("if(n_rows IS NULL, 'empty', reason)")
-            )
-        described = F.map_from_arrays(
-            F.lit(list(FAILURES)), F.lit([list(entry) for entry in FAILURES.values()])
-        )[F.col("reason")]
-        return verdicts.where("reason IS NOT NULL").select(
-            "file_name", described[0].alias("step"), "reason", "line_no", described[1].alias("error")
-        )
+        rows = self.verdicts.narrowed(self.readable).join(lines, spread_by="line_no")
+        return rows.select(*LINE, *TRACK, "name", *map(_chosen, ("datetime", *MEASURES)))
+
+    def failures(self, listing: DataFrame) -> DataFrame:
+        """The files that give no rows, as ``find_failures`` describes them."""
+        return _failures(self.verdicts.rows, listing)
+
+
+def find_failures(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """The step, reason, first line at fault and error message of each file that gives no rows.
+
+    Files without text are known only from the ``listing``, which may repeat names. This reads no
+    numbers and stores nothing, so it is the cheap way to check a folder.
+    """
+    return _failures(_judge_files(_parse_in_both_layouts(lines)), listing)
+
+
+def _failures(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
+    names = listing.where(is_logger_file()).select("file_name").distinct()
+    cases = (
+        f"WHEN '{reason}' THEN ('{step}' AS step, '{error}' AS error)"
+        for reason, (step, error) in FAILURES.items()
+    )
+    return (
+        verdicts.join(names, "file_name", "full")
+        .selectExpr("file_name", "if(n_rows IS NULL, 'empty', reason) AS reason", "line_no")
+        .where("reason IS NOT NULL")
+        .withColumn("about", F.expr(f"CASE reason {' '.join(cases)} END"))
+        .select("file_name", "about.step", "reason", "line_no", "about.error")
+    )
 
 
 def _parse_in_both_layouts(lines: DataFrame) -> DataFrame:
@@ -137,20 +150,15 @@ def _parse_in_both_layouts(lines: DataFrame) -> DataFrame:
 
     Numbers are read only under a layout that finds a valid timestamp, which is nearly always one.
     """
-    times = {
-        f"datetime_{layout.width}": logger_timestamp(layout.field("date"), layout.field("time"))
-        for layout in LAYOUTS
-    }
-    numbers = {
-        f"{name}_{layout.width}": F.when(F.col(time).isNotNull(), decimal_number(layout.field(name)))
-        for layout, time in zip(LAYOUTS, times)
-        for name in MEASURES
-    }
-    return (
-        _with_fields(lines)
-        .withColumns(times)
-        .select(*LINE, "n_fields", "names_nest", *times, *named(name=PLAIN.field("name"), **numbers))
-    )
+    times, values = {}, {"name": F.expr(PLAIN.field("name"))}
+    for layout in LAYOUTS:
+        time = layout.column("datetime")
+        times[time] = logger_timestamp(layout.field("date"), layout.field("time"))
+        is_timed = F.col(time).isNotNull()
+        for name in MEASURES:
+            values[layout.column(name)] = F.when(is_timed, decimal_number(layout.field(name)))
+    timed = _split_lines(lines).withColumns(times)
+    return timed.select(*LINE, "n_fields", "names_nest", *times, *named(**values))
 
 
 def _judge_files(parsed: DataFrame) -> DataFrame:
@@ -159,67 +167,54 @@ def _judge_files(parsed: DataFrame) -> DataFrame:
     Lines are first reduced to one row per file and number of fields, of which a file has few.
     """
 
-    def earliest_bad_time(layout: Layout) -> Column:
-        is_bad = f"n_fields >= {layout.positions['time']} AND datetime_{layout.width} IS NULL"
-        return F.expr(f"min(if({is_bad}, line_no, NULL))").alias(f"bad_time_{layout.width}")
+    def first_bad_time(layout: Layout) -> Column:
+        is_bad = f"n_fields >= {layout.positions['time']} AND {layout.column('datetime')} IS NULL"
+        return F.expr(f"min(if({is_bad}, line_no, NULL)) AS {layout.column('bad_time')}")
 
+    is_short = F.col("first_fields") < _by_layout(lambda layout: layout.positions["lon"])
+    faults = {
+        "short_first_line": F.when(is_short, F.min("line_no")),
+        "extra_fields": F.expr("min(if(n_fields > first_fields, line_no, NULL))"),
+        "bad_datetime": F.min(_chosen("bad_time")),
+    }
+    first_fault = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in faults)
     in_file = Window.partitionBy("file_name")
-    files = (
+    of_first_line = {
+        "first_fields": F.min_by("n_fields", "line_no").over(in_file),
+        "names_nest": F.min_by("names_nest", "line_no").over(in_file),
+    }
+    return (
         parsed.groupBy("file_name", "n_fields", "names_nest")
-        .agg(*named(n_rows=F.count("*"), line_no=F.min("line_no")), *map(earliest_bad_time, LAYOUTS))
-        .withColumns(
-            {
-                "first_fields": F.min_by("n_fields", "line_no").over(in_file),
-                "names_nest": F.min_by("names_nest", "line_no").over(in_file),
-            }
-        )
-        .groupBy("file_name", "first_fields", "names_nest")
-        .agg(
-            *named(
-                n_rows=F.sum("n_rows"),
-                extra_fields=F.expr("min(if(n_fields > first_fields, line_no, NULL))"),
-                bad_datetime=F.min(_by_layout(lambda layout: F.col(f"bad_time_{layout.width}"))),
-                first_line=F.min("line_no"),
-            )
+        .agg(*named(n_rows=F.count("*"), line_no=F.min("line_no")), *map(first_bad_time, LAYOUTS))
+        .withColumns(of_first_line)
+        .groupBy("file_name", *of_first_line)
+        .agg(*named(n_rows=F.sum("n_rows"), **logger_track(), **faults))
+        .selectExpr(
+            "file_name",
+            *TRACK,
+            "names_nest",
+            "n_rows",
+            f"CASE {first_fault} WHEN trip IS NULL THEN 'bad_name' END AS reason",
+            f"coalesce({', '.join(faults)}) AS line_no",
         )
-        .withColumns(logger_track())
-    )
-    is_short = F.col("first_fields") < _by_layout(lambda layout: F.lit(layout.positions["lon"]))
-    faults = {
-        "short_first_line": F.when(is_short, F.col("first_line")),
-        "extra_fields": F.col("extra_fields"),
-        "bad_datetime": F.col("bad_datetime"),
-    }
-    reason = F.coalesce(
-        *(F.when(line.isNotNull(), name) for name, line in faults.items()),
-        F.when(F.col("trip").isNull(), "bad_name"),
     )
-    verdict = named(reason=reason, line_no=F.coalesce(*faults.values()))
-    return files.select("file_name", *TRACK, "names_nest", "n_rows", *verdict)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Type each logger line by its own layout. Rejected lines get a ``reason`` and keep their text."""
-
-    def field(name: str) -> Column:
-        return _by_layout(lambda layout: layout.field(name))
-
+    """Type each line by its own layout. Rejected lines get a ``reason`` and keep their text."""
+    texts = {name: _by_layout(lambda layout: layout.field(name)) for name in PLAIN.positions}
+    values = {name: decimal_number(name) for name in MEASURES}
     reason = (
         F.when(F.col("trip").isNull(), "bad_name")
-        .when(F.col("n_fields") != _by_layout(lambda layout: F.lit(layout.width)), "field_count")
+        .when(F.col("n_fields") != _by_layout(lambda layout: layout.width), "field_count")
         .when(F.col("datetime").isNull(), "bad_datetime")
     )
+    verdict = named(reason=reason, line=F.when(reason.isNotNull(), F.col("line")))
     return (
-        _with_fields(_logger_lines(lines))
-        .withColumns({name: field(name) for name in PLAIN.positions})
-        .withColumns(
-            {
-                **logger_track(),
-                "datetime": logger_timestamp(F.col("date"), F.col("time")),
-                **{name: decimal_number(F.col(name)) for name in MEASURES},
-            }
-        )
-        .select(*TYPED_COLUMNS, *named(reason=reason, line=F.when(reason.isNotNull(), F.col("line"))))
+        _split_lines(lines)
+        .withColumns(texts)
+        .withColumns({**logger_track(), "datetime": logger_timestamp("date", "time"), **values})
+        .select(*TYPED_COLUMNS, *verdict)
     )
 
 
@@ -239,41 +234,36 @@ def profile_files(lines: DataFrame) -> DataFrame:
     Faults are counted for both layouts and the file's is picked afterwards, so that only flags and
     a hash of each line are shuffled.
     """
-
-    def faults(layout: Layout) -> dict[str, Column]:
+    flags = {}
+    for layout in LAYOUTS:
         depth, temp, lon, lat = (decimal_number(layout.field(name)) for name in MEASURES)
-        return {
-            "n_short": F.col("n_fields") < layout.width,
-            "n_long": F.col("n_fields") > layout.width,
-            "n_bad_depth": depth.isNull(),
-            "n_bad_temp": temp.isNull(),
-            "n_bad_position": lon.isNull() | ~is_latitude(lat).eqNullSafe(True),
+        flags |= {
+            layout.column("n_short"): F.col("n_fields") < layout.width,
+            layout.column("n_long"): F.col("n_fields") > layout.width,
+            layout.column("n_bad_depth"): depth.isNull(),
+            layout.column("n_bad_temp"): temp.isNull(),
+            layout.column("n_bad_position"): lon.isNull() | ~is_latitude(lat).eqNullSafe(True),
         }
-
-    def chosen(name: str) -> Column:
-        return _by_layout(lambda layout: F.col(f"{name}_{layout.width}")).alias(name)
-
-    flags = {f"{name}_{each.width}": flag for each in LAYOUTS for name, flag in faults(each).items()}
+    counts = named(
+        names_nest=F.min_by("names_nest", "line_no"),
+        n_lines=F.count("*"),
+        n_repeated=F.count_if(F.col("content") == F.col("previous")),
+        **{name: F.count_if(name) for name in flags},
+    )
     return (
         OrderedGroups.of(lines.where(is_logger_file()), ["file_name"], ["line_no"])
-        .transform(lambda rows: _with_fields(_logger_lines(rows)))
+        .transform(_split_lines, costly=True)
         .with_columns(content=F.xxhash64("fields"), **flags)
+        .keep("names_nest", "content", *flags)
         .with_earlier(previous=Earlier.last(F.col("content")))
         .rows.groupBy("file_name")
-        .agg(
-            *named(
-                names_nest=F.min_by("names_nest", "line_no"),
-                n_lines=F.count("*"),
-                n_repeated=F.count_if(F.col("content") == F.col("previous")),
-                **{name: F.count_if(name) for name in flags},
-            )
-        )
+        .agg(*counts)
         .select(
             "file_name",
-            _by_layout(lambda layout: F.lit(layout.width)).cast("bigint").alias("layout"),
+            _by_layout(lambda layout: layout.width).cast("bigint").alias("layout"),
             "n_lines",
-            *map(chosen, ("n_short", "n_long")),
+            *map(_chosen, ("n_short", "n_long")),
             "n_repeated",
-            *map(chosen, ("n_bad_depth", "n_bad_temp", "n_bad_position")),
+            *map(_chosen, ("n_bad_depth", "n_bad_temp", "n_bad_position")),
         )
     )

@@ -34,7 +34,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """Make a folder that goes when the enclosing ``scratch_scope``, or else the application, ends."""
+    """Make a folder that lasts as long as the enclosing ``scratch_scope`` or the application."""
     path = new_folder(spark, "intermediate")
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)

@@ -18,7 +18,9 @@ TRACK_FOLDER = ("folders", "folder")
 MAX_TRACK_FOLDERS = 1024
 
 
-def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
+) -> DataFrame:
     """Turn a few records, such as fitted parameters, into a DataFrame."""
     columns = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(records), to_arrow_schema(columns))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import named
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import GroupTable
 from wakeline.sources.scratch import materialize
 from wakeline.sources.sinks import small_table
 
@@ -60,7 +60,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], pattern: str = "*")
         .agg(*named(n_rows=F.count("*"), last_place=F.max("place")))
         .select(*block, "n_rows", (through_block - F.col("last_place")).alias("shift"))
     )
-    numbered = join_group_table(lines, materialize(blocks), block, spread_by="place")
+    numbered = GroupTable.store(blocks, block).join(lines, spread_by="place")
     return numbered.selectExpr("file_name", "place + shift AS line_no", "line")
 
 

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -77,10 +78,10 @@ class StreamJob(ABC):
         with _unless_set(stream.sparkSession, STATE_STORE):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived since the last run, stop, and return the result."""
+    def catch_up(self, stream: DataFrame) -> Self:
+        """Process what has arrived since the last run, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self.result()
+        return self
 
 
 class TableJob(StreamJob):

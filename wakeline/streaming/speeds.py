@@ -7,10 +7,9 @@ from wakeline.functions.clock import bin_number
 from wakeline.functions.values import at_surface, has_position, has_time, is_finite, named
 from wakeline.operators.kinematics import with_speeds
 from wakeline.operators.ordered import OrderedGroups
-from wakeline.operators.skew import join_group_table
+from wakeline.operators.skew import GroupSizes, GroupTable
 from wakeline.schema import TIME_ORDER, TRACK
 from wakeline.sources.batch_table import BATCH
-from wakeline.sources.scratch import materialize
 from wakeline.streaming.job import StreamJob
 
 SLOT_MINUTES = 6 * 60
@@ -59,12 +58,13 @@ class LiveSpeeds(StreamJob):
         arrived = self._history.write(rows, batch)
         touched = self._slots.write(arrived.groupBy(*SLOT).agg(*counts), batch)
         of_touched_tracks = self._slots.read(through=batch).join(touched, list(TRACK), "left_semi")
-        slots = materialize(_slots_to_measure(of_touched_tracks, batch))
+        slots = GroupTable.store(_slots_to_measure(of_touched_tracks, batch), SLOT)
 
-        batches = slots.select(F.explode("batches")).distinct().collect()
+        batches = slots.rows.select(F.explode("batches")).distinct().collect()
         history = self._history.read_batches(number for (number,) in batches)
-        fixes = join_group_table(history, slots.drop("batches"), SLOT, spread_by="seq")
-        hops = with_speeds(OrderedGroups.of(fixes, TRACK, TIME_ORDER)).rows.where("affected")
+        fixes = slots.narrowed(slots.rows.drop("batches")).join(history, spread_by="seq")
+        sizes = GroupSizes(slots.sizes.total, largest=slots.sizes.total)
+        hops = with_speeds(OrderedGroups.of(fixes, TRACK, TIME_ORDER, sizes)).rows.where("affected")
         speeds = hops.select("seq", *TRACK, "datetime", "delta_time", "delta_space", "speed")
         self._speeds.upsert(speeds, batch)
 
