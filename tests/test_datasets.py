@@ -53,7 +53,7 @@ def test_both_sets_are_scaled_by_the_training_rows(spark, folder):
 def test_the_unscaled_sets_are_stored_apart(spark, odd_dir, tmp_path):
     dataset = split_dataset(read_table(spark, odd_dir, "feature_rows"))
     total = write_unscaled(dataset, str(tmp_path)).count()
-    test = spark.read.parquet(f"{tmp_path}/unscaled/split=test")
+    test = spark.read.parquet(f"{tmp_path}/unscaled/version-1/split=test")
     assert test.where("lon < -60").count() == math.ceil(total / 4)
 
 

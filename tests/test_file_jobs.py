@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import archive_texts, at, logger_texts, numbered, write_tables
 from wakeline.cli import QUERIES, main
-from wakeline.plans.analysis import analyse_files, save_stages
+from wakeline.plans.analysis import FINAL_SCHEMA, analyse_files, save_stages
 from wakeline.plans.datasets import compose_archive
 from wakeline.plans.ingest import salvage_lines, write_animal_counts, write_folder_summary
 from wakeline.plans.resume import ResumableAnalysis
@@ -17,7 +17,7 @@ from wakeline.queries import datasets_sql, logger_sql
 from wakeline.schema import LABELLED, TRACK
 from wakeline.sources.batch_table import BatchTable
 from wakeline.sources.landing import Landing
-from wakeline.sources.sinks import TRACK_FOLDER, read_track
+from wakeline.sources.sinks import TRACK_FOLDER, read_result, read_track
 from wakeline.sources.text_files import list_files, read_lines
 
 
@@ -77,14 +77,15 @@ def test_a_folder_is_analysed_logged_and_replaced(spark, landing_dir, same_as_ta
     assert_same_rows(
         read_track(spark, f"{tmp_path}/final", 3, 2), final.where("peng_number = 3 AND trip = 2")
     )
-    log = spark.read.json(f"{tmp_path}/failures").dropna(subset=["analysis_date", "error"])
+    log = read_result(spark, f"{tmp_path}/failures", "json")
+    assert log.where("analysis_date IS NULL OR error IS NULL").isEmpty()
     entries = log.select("file_name", "step", "reason", "line_no")
     assert_matches_sql(entries, logger_sql.FAILURE_LOG, same_as_tables)
 
     one_file = {"viaje1_newpeng99.csv": logger_texts()["viaje3_newpeng3.csv"]}
     rerun = analyse_files(spark, write_files(tmp_path / "other", one_file), str(tmp_path))
     assert rerun.select(*TRACK).distinct().collect() == [(99, 1)]
-    assert written_text(tmp_path / "failures") == ""
+    assert read_result(spark, f"{tmp_path}/failures", "text").isEmpty()
     assert (tmp_path / "other" / "viaje1_newpeng99.csv").exists()
 
 
@@ -97,17 +98,17 @@ def test_each_stage_can_be_read_by_track(spark, landing_dir, tmp_path):
     sizes = dict(listed.select("stage", "n_rows").collect())
     columns = {}
     for stage, size in sizes.items():
-        file_format = "csv" if stage == "final" else "parquet"
-        track = read_track(spark, f"{tmp_path}/stages/{stage}", 3, 1, file_format)
+        stored_as = ("csv", FINAL_SCHEMA) if stage == "final" else ()
+        track = read_track(spark, f"{tmp_path}/stages/{stage}", 3, 1, *stored_as)
         columns[stage] = set(track.columns)
         assert track.count() == size > 0
     assert columns["step0"] < columns["step1"] == columns["step3"] < columns["step5"]
-    assert set(LABELLED) < columns["final"]
+    assert written_text(tmp_path / "stages" / "final").split()[0].endswith(",".join(LABELLED))
 
 
 def test_salvage_stores_every_line_on_one_side(spark, landing_dir, same_as_tables, tmp_path):
     rejected = salvage_lines(spark, landing_dir, str(tmp_path))
-    accepted = spark.read.parquet(f"{tmp_path}/accepted").drop(*TRACK_FOLDER)
+    accepted = read_result(spark, f"{tmp_path}/accepted").drop(*TRACK_FOLDER)
     assert_matches_sql(rejected, logger_sql.REJECTED_LINES, same_as_tables)
     assert_matches_sql(accepted, logger_sql.ACCEPTED_LINES, same_as_tables)
 
@@ -154,7 +155,7 @@ def test_an_archive_folder_is_composed_without_empty_columns(spark, same_as_tabl
 
     sparse = {"penguin1_trip1_final.csv": ["lon,lat,direction", "-61,,0.5", "-61,,"]}
     composed = compose_archive(spark, write_files(tmp_path / "b", sparse), str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/dataset").columns[-2:] == ["lon", "direction"]
+    assert read_result(spark, f"{tmp_path}/dataset").columns[-2:] == ["lon", "direction"]
     values = composed.select("line_no", "lat", "direction")
     assert_same_rows(values, [(2, None, 0.5), (3, None, None)])
 

@@ -10,6 +10,7 @@ from wakeline.learning.scoring import score_rows
 from wakeline.plans.modelling import fit_linear
 from wakeline.queries import models, streams
 from wakeline.schema import FEATURES
+from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
 
 ALPHAS = (0.00005, 0.0005, 0.005)
@@ -59,7 +60,7 @@ def test_streamed_fit_equals_least_squares(spark, odd_dir):
 def test_a_saved_linear_model_scores_like_the_fit(spark, odd_dir, tmp_path):
     table, rows = read_table(spark, odd_dir, "feature_rows"), complete_frame(odd_dir)
     fit_linear(table, str(tmp_path))
-    saved = spark.read.parquet(f"{tmp_path}/model").where("model_id = 3")
+    saved = read_result(spark, f"{tmp_path}/model").where("model_id = 3")
     predicted = score_rows(table, saved).toPandas().set_index("row_id").direction_pred
     weights = ridge(design_matrix(rows), rows.direction.to_numpy(), ALPHAS[2])
     assert predicted[rows.index].to_numpy() == pytest.approx(design_matrix(rows) @ weights)

@@ -1,6 +1,5 @@
 """The jobs that fit models: held-out accuracy, what they save, and taking up a stopped training."""
 
-import json
 import math
 from itertools import accumulate
 
@@ -18,7 +17,9 @@ from wakeline.plans import modelling
 from wakeline.plans.study import run_study
 from wakeline.queries import logger, logger_sql, models
 from wakeline.sources.landing import Landing
+from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
+from wakeline.sources.versions import current_version
 
 PREDICTED = ("row_id", "direction_pred")
 
@@ -37,17 +38,18 @@ def lead_over_linear(predictions: pd.DataFrame, folder: str) -> float:
 def test_network_beats_the_linear_fit_and_is_saved(spark, feature_rows, medium_dir, tmp_path):
     fitted = modelling.fit_network(feature_rows, str(tmp_path))
     assert lead_over_linear(fitted.toPandas(), medium_dir) > 0.15
-    saved = spark.read.parquet(f"{tmp_path}/model")
+    saved = read_result(spark, f"{tmp_path}/model")
     reloaded = score_rows(fitted.select(feature_rows.columns), saved)
     assert_same_rows(reloaded.select(*PREDICTED), fitted.select(*PREDICTED), tolerance=0)
 
 
-def test_trees_beat_the_linear_fit_and_are_saved(feature_rows, medium_dir, tmp_path):
+def test_trees_beat_the_linear_fit_and_are_saved(spark, feature_rows, medium_dir, tmp_path):
     fitted = modelling.fit_trees(feature_rows, str(tmp_path))
     assert lead_over_linear(fitted.toPandas(), medium_dir) > 0.15
-    reloaded = PipelineModel.load(f"{tmp_path}/model").transform(fitted.drop("direction_pred"))
+    saved = PipelineModel.load(current_version(spark, f"{tmp_path}/model"))
+    reloaded = saved.transform(fitted.drop("direction_pred"))
     assert_same_rows(reloaded.select(*PREDICTED), fitted.select(*PREDICTED), tolerance=0)
-    assert "max_depth" in next((tmp_path / "settings").glob("part-*")).read_text()
+    assert "max_depth" in read_result(spark, f"{tmp_path}/settings", "text").collect()[1].value
 
 
 def test_test_rows_influence_neither_scaler_nor_network(spark, odd_dir, tmp_path):
@@ -100,8 +102,8 @@ def test_search_scores_every_candidate_and_saves_the_best(spark, medium_dir, sha
     assert means[ranking.activation == "identity"].max() < baseline + 0.02
 
     (output_dir,) = set(shared_dir.glob("search-*")) - earlier
-    winner = json.loads(next(output_dir.glob("winners/part-*")).read_text())
-    (model,) = spark.read.parquet(f"{output_dir}/model").collect()
+    winner = read_result(spark, f"{output_dir}/winners", "json").first()
+    (model,) = read_result(spark, f"{output_dir}/model").collect()
     assert winner["best_candidate"] == means.argmax() and len(winner["all_scores"]) == 243
     assert (model.activation, len(model.units)) == (winner["activation"], winner["hidden_size"])
 
@@ -128,10 +130,11 @@ def test_the_whole_study(spark, medium_dir, tmp_path):
     assert results.r2_total.to_numpy() == pytest.approx(results.r2.mean())
     assert results.median_ae.max() < (data.direction - data.direction.mean()).abs().mean() / 2
 
-    evaluated = spark.read.parquet(f"{tmp_path}/tests/evaluated/test_number=4").toPandas()
+    all_runs = read_result(spark, f"{tmp_path}/tests/evaluated")
+    evaluated = all_runs.where("test_number = 4").toPandas()
     assert results.median_ae[4] == pytest.approx(evaluated.ae.median())
     assert results.r2[4] == pytest.approx(r2(evaluated.direction, evaluated.direction_pred))
-    stored = {str(marker.parent.relative_to(tmp_path)) for marker in tmp_path.rglob("_SUCCESS")}
+    stored = {str(version.parent.relative_to(tmp_path)) for version in tmp_path.rglob("version-1")}
     assert stored == {
         *("trips_per_animal", "summary", "failures", "final", "dataset", "unscaled", "scaled"),
         *("search/ranking", "search/winners", "search/model", "search/settings"),

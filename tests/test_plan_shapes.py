@@ -4,16 +4,18 @@ import re
 
 import pytest
 
+from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.queries import datasets, evaluation, tracks
+from wakeline.sources.logger import judge_lines, parse_in_both_layouts
 from wakeline.sources.sinks import read_track, write_by_track
 from wakeline.sources.tables import read_table
 
 
 @pytest.fixture
 def plan(capsys):
-    def explain(rows) -> str:
+    def explain(rows, mode: str = "formatted") -> str:
         capsys.readouterr()
-        rows.explain("formatted")
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -37,6 +39,19 @@ def test_no_filter_makes_the_distance_be_computed_twice(spark, small_dir, plan,
     assert plan(query(spark, small_dir)).count("aggregate(") == 1
 
 
+def test_the_search_for_a_piece_is_planned_once(spark, as_if_huge, plan):
+    groups = OrderedGroups.of(spark.range(5000).selectExpr("id % 2 k", "id"), ["k"], ["id"])
+    assert plan(groups.with_earlier(place=Earlier.count()).long).count("< _place") <= 8
+
+
+def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, small_dir, configure, plan):
+    configure("spark.sql.adaptive.enabled", "false")
+    lines = read_table(spark, small_dir, "logger_lines")
+    for parsed in (parse_in_both_layouts(lines), judge_lines(lines)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(parsed, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_only_the_needed_columns_are_read(spark, small_dir, plan):
     text = plan(tracks.track_clock_report(spark, small_dir))
     assert "struct<seq:bigint,peng_number:bigint,trip:bigint,datetime:timestamp_ntz>" in text

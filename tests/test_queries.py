@@ -55,11 +55,14 @@ STATEMENTS = {
     datasets.dataset_compose: datasets_sql.COMPOSED_DATASET,
     datasets.dataset_column_audit: datasets_sql.COLUMN_AUDIT,
     datasets.area_cut_overview: datasets_sql.AREA_CUT_OVERVIEW,
+    datasets.dataset_track_lines: datasets_sql.DATASET_LINE_PIECES,
     datasets.heading_map: datasets_sql.HEADING_MAP,
     datasets.scaler_fit: datasets_sql.FEATURE_STATISTICS,
     datasets.kfold_assign: datasets_sql.CONSECUTIVE_FOLDS,
     models.saved_model_scoring: models_sql.MODEL_PREDICTIONS,
     models.saved_model_leaderboard: models_sql.MODEL_LEADERBOARD,
+    models.saved_model_feature_reliance: models_sql.FEATURE_RELIANCE,
+    models.direction_persistence: models_sql.PERSISTENCE_ERRORS,
     models.trajectory_forecast: models_sql.TRACK_FORECASTS,
     evaluation.prediction_evaluation: evaluation_sql.EVALUATED_ROWS,
     evaluation.track_error_metrics: evaluation_sql.TRACK_METRICS,

@@ -1,4 +1,4 @@
-"""Intermediate tables and tables that grow in batches."""
+"""Intermediate tables, stored results and tables that grow in batches."""
 
 from pathlib import Path
 from urllib.parse import urlparse
@@ -14,6 +14,7 @@ from wakeline.sources.scratch import (
     scratch_scope,
     shared_folder,
 )
+from wakeline.sources.sinks import read_result, write_table
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_for_their_scope(spark, shared_dir):
@@ -35,18 +36,33 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     assert shared_folder(spark) == "hdfs:///shared"
 
 
+def failing_rows(spark):
+    return spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id")
+
+
+def test_a_result_is_replaced_only_by_a_complete_one_and_nothing_is_deleted(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, str(tmp_path))
+    first = write_table(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="disk full"):
+        write_table(failing_rows(spark), str(tmp_path))
+    assert read_result(spark, str(tmp_path)).count() == 2
+    write_table(spark.range(3), str(tmp_path))
+    assert read_result(spark, str(tmp_path)).count() == 3
+    assert first.count() == 2 and (tmp_path / "notes.txt").exists()
+
+
 def test_upserts_count_only_when_complete_and_survive_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
     table = BatchTable(spark, str(tmp_path), "id bigint", keys=["id"])
     assert table.last_batch() is None and table.read().isEmpty()
     for batch in (0, 1, 1, 2):
         table.upsert(spark.range(batch, batch + 2), batch)
-    unfinished = spark.range(9).selectExpr("id", "3L AS batch").write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{tmp_path}/batch-3"
-    )
+    with pytest.raises(Exception, match="disk full"):
+        table.upsert(failing_rows(spark), 3)
     assert table.last_batch() == 2
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 2)])
     assert_same_rows(table.read(through=0), [(0, 0), (1, 0)])
-    opened = {Path(file).parent.name for file in table.read().inputFiles()}
+    opened = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert opened == {"snapshot-1", "batch-2"}

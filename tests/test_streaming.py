@@ -10,6 +10,7 @@ from tests.odd_tables import at, labelled_rows, write_tables
 from wakeline.learning.network import first_usable_network
 from wakeline.queries import evaluation_sql, logger_sql, models_sql, streams, tracks_sql
 from wakeline.schema import TABLES
+from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.logger import LineIngest
@@ -91,7 +92,7 @@ def test_a_late_fix_rewrites_only_its_neighbours(spark, tmp_path):
     is_late = F.col("seq").isin(0, 100)
     result = deliver(job, [fixes.where(~is_late), fixes.where(is_late)])
     assert_matches_sql(result, tracks_sql.SPEEDS_WITHOUT_POSITIONS, folder)
-    rewritten = spark.read.parquet(f"{folder}/speeds/batch-1").collect()
+    rewritten = read_result(spark, f"{folder}/speeds/batch-1").collect()
     assert sorted(row.seq for row in rewritten) == [1, 3, 100, 101, 102]
 
 

@@ -11,7 +11,6 @@ _CONTROLS = (r"\t", r"\r", r"\n", r"\u000b", r"\u000c")
 
 # Possessive quantifiers keep the match linear on fields of many kilobytes.
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_SURELY_FINITE = r"\A-?+\d{1,99}+(?:\.\d*+)?+\z"
 
 # Loggers write day/month/year and hour:minute:second.fraction.
 _DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
@@ -44,10 +43,8 @@ def decimal_number(text: str) -> Column:
     A bare cast would also accept ``1.2f``, ``0x1p2``, ``nan`` and ``inf``.
     """
     value = f"try_cast({text} AS double)"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_SURELY_FINITE}' THEN {value}
-        WHEN {text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"""
-    )
+    if_finite = f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN {if_finite} END")
 
 
 def logger_timestamp(date: str, time: str) -> Column:

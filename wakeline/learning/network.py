@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -49,6 +49,11 @@ class Network:
         unscaled = Scaler(dict.fromkeys(FEATURES, 0.0), dict.fromkeys(FEATURES, 1.0))
         return cls(model_id, "identity", unscaled, np.zeros((1, len(UNIT_FIELDS))), 0.0)
 
+    def without(self, feature: str) -> Network:
+        """The model as it predicts with one feature held at its mean."""
+        is_kept = [name != f"w_{feature}" for name in UNIT_FIELDS]
+        return replace(self, units=self.units * is_kept)
+
     def to_record(self) -> dict[str, Any]:
         """The model as a row of a table of saved models."""
         return {

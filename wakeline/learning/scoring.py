@@ -1,16 +1,17 @@
-"""Using stored networks: scoring a data set, ranking the models and forecasting tracks."""
+"""Using stored networks: scoring a data set, comparing the models and forecasting tracks."""
 
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.statistics import explained_share
 from wakeline.functions.values import all_finite, is_finite, named
-from wakeline.learning.network import Network, usable_networks, with_predictions
+from wakeline.learning.network import Network, predictions_of, usable_networks, with_predictions
+from wakeline.operators.dataset import complete_rows
 from wakeline.operators.evaluation import PREDICTED, degree_errors
 from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.schema import DEGREES_PER_UNIT, FEATURES, LABEL, TRACK
@@ -52,6 +53,27 @@ def rank_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     return places.selectExpr(*errors.columns, "ahead + 1 AS place")
 
 
+def feature_reliance(rows: DataFrame, network: Network | None) -> DataFrame:
+    """Per feature, how much a network's error on the complete rows rises without it."""
+    variants = [network, *map(network.without, FEATURES)] if network else []
+
+    def rmse(variant: int) -> Column:
+        error = F.col(LABEL) - F.get("predictions", variant)
+        return DEGREES_PER_UNIT * F.sqrt(F.avg(error * error))
+
+    effects = (
+        named(feature=F.lit(name), rmse_deg=rmse(variant), rmse_rise_deg=rmse(variant) - rmse(0))
+        for variant, name in enumerate(FEATURES, 1)
+    )
+    return (
+        complete_rows(rows)
+        .withColumn("predictions", predictions_of(variants))
+        .agg(F.array(*map(F.struct, effects)).alias("effects"))
+        .select(F.inline("effects"))
+        .where("rmse_deg IS NOT NULL")
+    )
+
+
 def forecast_tracks(
     rows: DataFrame, network: Network | None, steps: int = FORECAST_STEPS
 ) -> DataFrame:

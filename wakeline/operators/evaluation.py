@@ -41,6 +41,12 @@ def error_degrees() -> Column:
     return DEGREES_PER_UNIT * absolute_error()
 
 
+def circular_error() -> Column:
+    """The error in degrees, measured the short way along the compass."""
+    turn = error_degrees() % 360
+    return F.least(turn, 360 - turn)
+
+
 def degree_errors() -> dict[str, Column]:
     """Aggregates: the number of predictions, and their mean and root mean square error."""
     error = error_degrees()
@@ -116,9 +122,8 @@ def first_values(predictions: DataFrame) -> DataFrame:
 
 
 def circular_errors(predictions: DataFrame) -> DataFrame:
-    """Per run, errors measured the short way around the compass, beside the plain ones."""
-    turn = error_degrees() % 360
-    circular = F.least(turn, 360 - turn)
+    """Per run, the circular errors beside the plain ones."""
+    circular = circular_error()
     return predictions.groupBy(RUN).agg(
         *named(
             n_rows=F.count("*"),

@@ -245,7 +245,8 @@ class OrderedGroups:
         for step in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
             passed = f"get(_cuts, {PIECE} + {step - 1}) < _place"
             rows = rows.withColumn(PIECE, F.expr(f"{PIECE} + if({passed}, {step}, 0)"))
-        start = F.pmod(F.hash(*self.keys), F.lit(2**30))
+        # The number must not be nullable, or joins on it would push a copy of the search down.
+        start = F.shiftrightunsigned(F.hash(*self.keys), 2)
         return rows.withColumn(PIECE, start + F.col(PIECE)).drop("_cuts", "_place")
 
 

@@ -19,7 +19,7 @@ class ResumableAnalysis:
     """Keeps the tables ``rows`` and ``ledger`` under an output folder, with one batch per run.
 
     A run counts once its batch of the ledger, which is written last, is complete. Rows of a run
-    that stopped before that are never read; the next run takes its number and writes over them.
+    that stopped before that are never read; the next run takes its number and replaces them.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:

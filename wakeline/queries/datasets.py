@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.values import finite, has_position, in_study_area
 from wakeline.operators import dataset
+from wakeline.operators.lines import line_pieces
 from wakeline.operators.maps import map_headings
+from wakeline.operators.ordered import OrderedGroups
 from wakeline.plans import datasets
-from wakeline.schema import TRACK
+from wakeline.schema import LABEL, TRACK
 from wakeline.session import side_by_side
 from wakeline.sources.archive import audit_columns
 from wakeline.sources.scratch import new_folder
@@ -33,6 +36,13 @@ def area_cut_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dataset.area_cut_report(_feature_rows(spark, tables_dir))
 
 
+def dataset_track_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data set's tracks after the area cut as map lines, for a last look before training."""
+    rows = _feature_rows(spark, tables_dir).where(in_study_area() & has_position())
+    blanked = rows.withColumns({name: finite(name) for name in ("time_travel", LABEL)})
+    return line_pieces(OrderedGroups.of(blanked, TRACK, ["row_id"]), "time_travel", shade=LABEL)
+
+
 def heading_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prevailing direction label per grid cell, and how consistent it is."""
     return map_headings(_feature_rows(spark, tables_dir))

@@ -41,6 +41,14 @@ AREA_CUT_OVERVIEW = f"""
         min({finite("lat")}) AS lat_min, max({finite("lat")}) AS lat_max
     FROM feature_rows GROUP BY ALL"""
 
+DATASET_LINE_PIECES = f"""
+    SELECT {LABEL} AS pengs_trips, (row_no - 1) // 1000 AS piece, count(*) AS n_points,
+        min({finite("time_travel")}) AS start_time, max({finite("time_travel")}) AS end_time,
+        list(struct_pack(lon, lat, direction := {finite("direction")}) ORDER BY row_no) AS points
+    FROM (SELECT *, row_number() OVER (PARTITION BY peng_number, trip ORDER BY row_id) AS row_no
+        FROM feature_rows WHERE isfinite(lon) AND lon > -61.4e0 AND abs(lat) <= 90)
+    GROUP BY ALL"""
+
 HEADING_MAP = f"""
     WITH cells AS (SELECT {CELL}, count(*) AS n_rows, avg(cos(radians(180 * direction))) AS c,
         avg(sin(radians(180 * direction))) AS s

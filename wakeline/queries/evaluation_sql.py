@@ -1,9 +1,6 @@
 """DuckDB statements of the queries on predictions."""
 
-from wakeline.queries.shared_sql import box_numbers
-
-_R2 = """CASE WHEN count(*) = 1 THEN NULL WHEN min(y) = max(y) THEN bool_and(y = p)::DOUBLE
-    ELSE 1 - avg((y - p) ** 2) / var_pop(y) END"""
+from wakeline.queries.shared_sql import R2, box_numbers
 
 
 def _metrics(y: str, p: str, suffix: str) -> str:
@@ -17,7 +14,7 @@ _EVALUATION = f"""
         WHERE isfinite(direction) AND isfinite(direction_pred)),
     tracks AS (SELECT test_number, pengs_trips, count(*) AS n_rows, {_metrics("y", "p", "")},
         {_metrics("180 * y", "180 * p", "_deg")} FROM usable GROUP BY ALL),
-    runs AS (SELECT test_number, count(*) AS n_rows, {_R2} AS r2 FROM usable GROUP BY ALL),
+    runs AS (SELECT test_number, count(*) AS n_rows, {R2} AS r2 FROM usable GROUP BY ALL),
     evaluated AS (SELECT test_number, row_id, pengs_trips, direction, direction_pred,
         abs(y - p) AS ae, 180 * y AS direction_deg, 180 * p AS direction_pred_deg,
         abs(180 * y - 180 * p) AS ae_deg, mae, mse, mape, rmse, mae_deg, mse_deg, mape_deg,
@@ -28,11 +25,11 @@ EVALUATED_ROWS = f"WITH {_EVALUATION} SELECT * FROM evaluated"
 
 TRACK_METRICS = f"WITH {_EVALUATION} SELECT * FROM tracks"
 
-RUN_SCORES = f"WITH {_EVALUATION} SELECT *, (SELECT {_R2} FROM usable) AS r2_total FROM runs"
+RUN_SCORES = f"WITH {_EVALUATION} SELECT *, (SELECT {R2} FROM usable) AS r2_total FROM runs"
 
 RUN_ERRORS = f"""WITH {_EVALUATION}
     SELECT test_number, count(*) AS n_rows, 180 * avg(abs(y - p)) AS mae_deg,
-        180 * sqrt(avg((y - p) ** 2)) AS rmse_deg, {_R2} AS r2
+        180 * sqrt(avg((y - p) ** 2)) AS rmse_deg, {R2} AS r2
     FROM usable GROUP BY ALL"""
 
 FIRST_VALUES = """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning import linear, scoring
+from wakeline.learning.baselines import persistence_errors
 from wakeline.learning.grid import setting_columns
 from wakeline.learning.network import first_usable_network
 from wakeline.operators.dataset import complete_rows
@@ -23,6 +24,11 @@ def _saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "saved_models")
 
 
+def direction_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each track's errors if every direction is predicted to repeat the one before it."""
+    return persistence_errors(_feature_rows(spark, tables_dir))
+
+
 def linear_direction_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coefficients of the linear direction model for each penalty of the grid."""
     return modelling.fit_linear(_feature_rows(spark, tables_dir), new_folder(spark, "linear"))
@@ -77,6 +83,12 @@ def saved_model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.rank_models(_feature_rows(spark, tables_dir), _saved_models(spark, tables_dir))
 
 
+def saved_model_feature_reliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the first usable stored network depends on each of its four inputs."""
+    network = first_usable_network(_saved_models(spark, tables_dir))
+    return scoring.feature_reliance(_feature_rows(spark, tables_dir), network)
+
+
 def trajectory_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next hour of every track, as the first usable stored network continues it."""
     network = first_usable_network(_saved_models(spark, tables_dir))

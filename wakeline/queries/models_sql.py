@@ -1,5 +1,6 @@
-"""DuckDB statements of the queries that use stored networks."""
+"""DuckDB statements of the queries on baselines and stored networks."""
 
+from wakeline.queries.shared_sql import LABEL, R2
 from wakeline.schema import FEATURES
 
 _SCORABLE = " AND ".join(f"isfinite({name})" for name in FEATURES)
@@ -43,6 +44,28 @@ FIRST_MODEL_PREDICTIONS = f"""
             THEN 180 * abs(direction - direction_pred) END AS ae_deg
     FROM feature_rows LEFT JOIN ({_USABLE} ORDER BY model_id LIMIT 1) ON true"""
 
+_RMSE = f"180 * sqrt(avg((direction - ({_PREDICTION})) ** 2))"
+_WITHOUT_EACH_FEATURE = " UNION ALL ".join(
+    f"""SELECT '{name}' AS feature, {_RMSE} AS rmse_deg
+    FROM (SELECT * REPLACE (feature_mean.{name} AS {name}) FROM complete)"""
+    for name in FEATURES
+)
+
+FEATURE_RELIANCE = f"""
+    WITH complete AS (SELECT * FROM feature_rows JOIN ({_USABLE} ORDER BY model_id LIMIT 1)
+        ON {_SCORABLE} AND isfinite(direction))
+    SELECT *, rmse_deg - (SELECT {_RMSE} FROM complete) AS rmse_rise_deg
+    FROM ({_WITHOUT_EACH_FEATURE}) WHERE rmse_deg IS NOT NULL"""
+
+PERSISTENCE_ERRORS = f"""
+    SELECT {LABEL} AS pengs_trips, count(*) AS n_rows, 180 * avg(abs(y - p)) AS mae_deg,
+        180 * sqrt(avg((y - p) ** 2)) AS rmse_deg,
+        180 * avg(abs(y - p - 2 * round((y - p) / 2))) AS circular_mae_deg, {R2} AS r2
+    FROM (SELECT *, direction AS y,
+        lag(direction) OVER (PARTITION BY peng_number, trip ORDER BY row_id) AS p
+        FROM feature_rows WHERE isfinite(direction))
+    WHERE p IS NOT NULL GROUP BY ALL"""
+
 TRACK_FORECASTS = f"""
     WITH RECURSIVE model AS ({_USABLE} ORDER BY model_id LIMIT 1),
     states AS (

@@ -24,6 +24,8 @@ LABEL = "'peng' || peng_number || '-trip' || trip"
 ON_MAP = """isfinite(lon) AND lon > -61.4e0 AND lon <= -60.7e0
     AND isfinite(lat) AND lat BETWEEN -63.2e0 AND -62.9e0"""
 CELL = "floor(100 * lon)::BIGINT AS cell_x, floor(100 * lat)::BIGINT AS cell_y"
+R2 = """CASE WHEN count(*) = 1 THEN NULL WHEN min(y) = max(y) THEN bool_and(y = p)::DOUBLE
+    ELSE 1 - avg((y - p) ** 2) / var_pop(y) END"""
 
 
 def with_geodesic(source: str, name: str = "delta_space") -> str:

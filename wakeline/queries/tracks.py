@@ -149,7 +149,7 @@ def temperature_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned tracks as map lines with depth, in pieces of a thousand points."""
-    return lines.line_pieces(_clean(spark, tables_dir))
+    return lines.line_pieces(_clean(spark, tables_dir), time="datetime", shade="depth")
 
 
 def track_lines_simplified(spark: SparkSession, tables_dir: str) -> DataFrame:

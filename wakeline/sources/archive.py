@@ -41,12 +41,14 @@ def read_final_files(lines: DataFrame, columns: Sequence[str] = LABELLED) -> Dat
     places = {f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in columns}
     files = _headers(lines).withColumns({**final_track(), **places}).drop("names")
     values = (_cell_value(f"get(cells, {name}_at)").alias(name) for name in columns)
+    # Filters on a generator's output stay above it, so they do not parse the line again.
+    parsed_once = F.inline(F.array(F.struct(*values)))
     return (
         GroupTable.store(files, ["file_name"])
         .join(lines, spread_by="line_no")
         .where("line_no > header_line")
         .withColumn("cells", F.split("line", ","))
-        .select(*LINE, *TRACK, track_label(), *values)
+        .select(*LINE, *TRACK, track_label(), parsed_once)
     )
 
 

@@ -6,18 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.sources.folders import matching_paths
-from wakeline.sources.sinks import small_table
+from wakeline.sources.sinks import small_table, write_table
+from wakeline.sources.versions import current_versions, folder_number
 
 BATCH = "batch"
 
-# Readers never have to open more batches than this on top of the latest snapshot.
+# Readers of an upserted table never open more batches than this on top of the latest snapshot.
 BATCHES_PER_SNAPSHOT = 64
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch is a folder that counts only once Spark has marked it as completely written.
+    """Each batch is a folder that counts only once it is completely written.
 
     Writing a batch again replaces it, so a job may repeat its last batch after a crash. With
     ``keys``, a batch is an upsert: of the rows that share a key, the latest batch's counts.
@@ -29,20 +29,16 @@ class BatchTable:
     schema: str
     keys: Sequence[str] = ()
 
-    def _complete(self, kind: str, through: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, self.path, f"{kind}-*/_SUCCESS")
-        numbers = (int(marker.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers)
-        return sorted(number for number in numbers if through is None or number <= through)
+    def _complete(self, kind: str, through: int | None = None) -> dict[int, str]:
+        stored = current_versions(self.spark, self.path, f"{kind}-*")
+        numbered = {folder_number(name): folder for name, folder in stored.items()}
+        return {n: folder for n, folder in numbered.items() if through is None or n <= through}
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
-
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        schema, paths = f"{self.schema}, {BATCH} bigint", [f"{self.path}/{f}" for f in folders]
-        if not paths:
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, {BATCH} bigint"
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def last_batch(self, through: int | None = None) -> int | None:
         """The number of the latest complete batch, or of the latest up to ``through``."""
@@ -51,8 +47,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch and return it as stored."""
-        self._save(rows.withColumn(BATCH, F.lit(batch).cast("bigint")), f"batch-{batch}")
-        return self.read_batches([batch])
+        numbered = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
+        return write_table(numbered, f"{self.path}/batch-{batch:d}").drop(BATCH)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store one batch, and now and then fold the table into a snapshot."""
@@ -62,19 +58,20 @@ class BatchTable:
 
     def write_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Let ``rows``, which keep their batch column, stand for all batches up to ``batch``."""
-        if batch not in self._complete("snapshot"):
-            self._save(rows, f"snapshot-{batch}")
+        write_table(rows, f"{self.path}/snapshot-{batch:d}")
 
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows of these batches as they were written."""
-        return self._load(f"batch-{batch}" for batch in batches).drop(BATCH)
+        folders = self._complete("batch")
+        return self._load([folders[batch] for batch in batches]).drop(BATCH)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a batch, by default the latest, with each row's batch number."""
-        snapshot = self._complete("snapshot", through)[-1:]
-        batches = [n for n in self._complete("batch", through) if not snapshot or n > snapshot[0]]
-        rows = self._load([*(f"snapshot-{n}" for n in snapshot), *(f"batch-{n}" for n in batches)])
-        if not self.keys or len(snapshot) + len(batches) < 2:
+        snapshots = self._complete("snapshot", through)
+        stored = self._complete("batch", through) | snapshots
+        folders = [folder for n, folder in stored.items() if n >= max(snapshots, default=n)]
+        rows = self._load(folders)
+        if not self.keys or len(folders) < 2:
             return rows
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return rows.withColumn("age", age).where("age = 1").drop("age")

@@ -90,7 +90,7 @@ class LoggerFiles:
     @classmethod
     def parse(cls, lines: DataFrame) -> LoggerFiles:
         """Parse a table of lines. The text is scanned once; all later steps read typed columns."""
-        parsed = materialize(_parse_in_both_layouts(lines))
+        parsed = materialize(parse_in_both_layouts(lines))
         return cls(parsed, GroupTable.store(_judge_files(parsed), ["file_name"]))
 
     @property
@@ -127,7 +127,7 @@ def find_failures(lines: DataFrame, listing: DataFrame) -> DataFrame:
     Files without text are known only from the ``listing``, which may repeat names. This reads no
     numbers and stores nothing, so it is the cheap way to check a folder.
     """
-    return _failures(_judge_files(_parse_in_both_layouts(lines)), listing)
+    return _failures(_judge_files(parse_in_both_layouts(lines)), listing)
 
 
 def _failures(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _failures(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def _parse_in_both_layouts(lines: DataFrame) -> DataFrame:
+def parse_in_both_layouts(lines: DataFrame) -> DataFrame:
     """Type each line before its file's layout is known.
 
     Numbers are read only under a layout that finds a valid timestamp, which is nearly always one.

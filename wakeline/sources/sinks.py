@@ -1,4 +1,4 @@
-"""Writers for results. Each replaces the table that an earlier run wrote under the same name."""
+"""Storing results and reading them back. A write replaces what was stored under the same path."""
 
 import datetime
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 
 from wakeline.schema import TRACK
 from wakeline.session import shuffle_partitions
+from wakeline.sources.versions import current_version, new_version
 
 # A table stored by track has the sub-folders folders=<count>/folder=<hash of the track>.
 TRACK_FOLDER = ("folders", "folder")
 MAX_TRACK_FOLDERS = 1024
 
+_OPTIONS = {"csv": {"header": "true"}}
+
 
 def small_table(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
@@ -31,16 +34,10 @@ def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
     """Write ``rows`` and return the stored table. CSV files get a header."""
-    options = {"header": "true"} if file_format == "csv" else {}
-    rows.write.save(
-        path,
-        file_format,
-        mode="overwrite",
-        partitionBy=list(partition_by),
-        partitionOverwriteMode="static",
-        **options,
-    )
-    stored = rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+    spark, options = rows.sparkSession, _OPTIONS.get(file_format, {})
+    with new_version(spark, path) as folder:
+        rows.write.save(folder, file_format, partitionBy=list(partition_by), **options)
+    stored = spark.read.load(folder, file_format, rows.schema, **options)
     return stored.select(rows.columns) if partition_by else stored
 
 
@@ -48,7 +45,15 @@ def write_report(spark: SparkSession, path: str, entries: Mapping[str, Any]) ->
     """Write a dated text report with one ``name: value`` line per entry."""
     dated = {"Analysis date": datetime.date.today(), **entries}
     text = "\n".join(f"{name}: {value}" for name, value in dated.items())
-    small_table(spark, [{"text": text}], "text string").write.mode("overwrite").text(path)
+    write_table(small_table(spark, [{"value": text}], "value string"), path, file_format="text")
+
+
+def read_result(
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: str | None = None
+) -> DataFrame:
+    """Read the current version of a stored result. Without a schema, CSV columns are text."""
+    options = _OPTIONS.get(file_format, {})
+    return spark.read.load(current_version(spark, path), file_format, schema, **options)
 
 
 def _folder_of(animal: Column, trip: Column, folders: Column) -> Column:
@@ -80,12 +85,16 @@ def write_by_track(
 
 
 def read_track(
-    spark: SparkSession, path: str, animal: int, trip: int, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    animal: int,
+    trip: int,
+    file_format: str = "parquet",
+    schema: str | None = None,
 ) -> DataFrame:
     """Read one track of a table stored by track, opening only the folder that holds it."""
-    options = {"header": "true", "inferSchema": "true"} if file_format == "csv" else {}
     return (
-        spark.read.load(path, file_format, **options)
+        read_result(spark, path, file_format, schema)
         .where(F.col("folder") == _folder_of(F.lit(animal), F.lit(trip), F.col("folders")))
         .where((F.col("peng_number") == animal) & (F.col("trip") == trip))
         .drop(*TRACK_FOLDER)
