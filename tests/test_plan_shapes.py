@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wakeline.operators.ordered import Earlier, OrderedGroups
+from wakeline.operators.ordered import PIECE, Earlier, OrderedGroups
 from wakeline.queries import datasets, evaluation, tracks
 from wakeline.sources.logger import judge_lines, parse_in_both_layouts
 from wakeline.sources.sinks import read_track, write_by_track
@@ -41,7 +41,9 @@ def test_no_filter_makes_the_distance_be_computed_twice(spark, small_dir, plan,
 
 def test_the_search_for_a_piece_is_planned_once(spark, as_if_huge, plan):
     groups = OrderedGroups.of(spark.range(5000).selectExpr("id % 2 k", "id"), ["k"], ["id"])
-    assert plan(groups.with_earlier(place=Earlier.count()).long).count("< _place") <= 8
+    n_cuts = groups.long.where("k = 0").select(PIECE).distinct().count() - 1
+    text = plan(groups.with_earlier(place=Earlier.count()).long)
+    assert text.count("< _place") == n_cuts.bit_length()
 
 
 def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, small_dir, configure, plan):

@@ -8,6 +8,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Track stages do much work per byte, so even small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs repeat their stages, whose generated code should stay compiled in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which is slower than doing without one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -16,16 +30,7 @@ def build_session(
 
     The library works on any session. Leave ``master`` out under ``spark-submit``.
     """
-    builder = SparkSession.builder.appName("wakeline").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            # Track stages do much work per byte, so even small partitions are worth a task.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("wakeline").config(map=DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -50,11 +50,12 @@ class BatchTable:
         numbered = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
         return write_table(numbered, f"{self.path}/batch-{batch:d}").drop(BATCH)
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store one batch, and now and then fold the table into a snapshot."""
-        self.write(rows, batch)
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Like ``write``, but now and then also fold the table into a snapshot."""
+        stored = self.write(rows, batch)
         if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
             self.write_snapshot(self.read(through=batch), batch)
+        return stored
 
     def write_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Let ``rows``, which keep their batch column, stand for all batches up to ``batch``."""

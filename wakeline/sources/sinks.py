@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakeline.schema import TRACK
-from wakeline.session import shuffle_partitions
 from wakeline.sources.versions import current_version, new_version
 
 # A table stored by track has the sub-folders folders=<count>/folder=<hash of the track>.
@@ -66,7 +65,7 @@ def in_track_folders(rows: DataFrame) -> DataFrame:
     A folder per track would mean millions of tiny files, so tracks share folders by hash.
     Rebalancing spreads the folder of a very long track over several tasks.
     """
-    folders = F.lit(min(shuffle_partitions(rows.sparkSession), MAX_TRACK_FOLDERS))
+    folders = F.lit(min(rows.sparkSession.sparkContext.defaultParallelism, MAX_TRACK_FOLDERS))
     folder = _folder_of(*map(F.col, TRACK), folders)
     return rows.withColumns({"folders": folders, "folder": folder}).hint("rebalance", "folder")
 

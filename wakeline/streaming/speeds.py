@@ -56,7 +56,7 @@ class LiveSpeeds(StreamJob):
         measured = is_finite("temp") & has_position()
         counts = named(n_rows=F.count("*"), n_measured=F.count_if(measured))
         arrived = self._history.write(rows, batch)
-        touched = self._slots.write(arrived.groupBy(*SLOT).agg(*counts), batch)
+        touched = self._slots.upsert(arrived.groupBy(*SLOT).agg(*counts), batch)
         of_touched_tracks = self._slots.read(through=batch).join(touched, list(TRACK), "left_semi")
         slots = GroupTable.store(_slots_to_measure(of_touched_tracks, batch), SLOT)
 
