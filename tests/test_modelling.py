@@ -142,6 +142,23 @@ def test_the_whole_study(spark, medium_dir, tmp_path):
     }
 
 
+def test_a_study_of_damaged_files_counts_its_rows_and_scores_every_run(spark, odd_dir):
+    sizes = f"""SELECT count(*), count(DISTINCT (peng_number, trip)), count(temp_gradient),
+        ceil(count(*) / 4)::INT FROM ({logger_sql.LATEST_TRACKS}) WHERE lon > -61.4"""
+    results = logger.study_end_to_end(spark, odd_dir).collect()
+    assert [row[1:5] for row in results] == run_sql(sizes, odd_dir)[1] * 10
+    assert results[0].r2_total == pytest.approx(np.mean([row.r2 for row in results]))
+
+
+def test_search_and_repeated_tests_leave_out_incomplete_rows(spark, odd_dir):
+    rows = complete_frame(odd_dir)
+    means = [row.mean_test_score for row in models.direction_model_tuning(spark, odd_dir).collect()]
+    assert len(means) == 243 and max(means) > linear_r2(rows) + 0.15
+    predictions = models.direction_model_repeated_tests(spark, odd_dir).toPandas()
+    assert sorted(predictions.row_id) == rows.query("lon > -61.4").index.repeat(10).tolist()
+    assert np.isfinite(predictions.direction_pred).all()
+
+
 def test_a_study_without_files_still_reports_its_runs(spark, empty_dir):
     results = logger.study_end_to_end(spark, empty_dir).select("test_number", "n_rows", "r2")
     assert_same_rows(results, [(run, 0, None) for run in range(1, 11)])

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from wakeline.operators.ordered import PIECE, Earlier, OrderedGroups
+from wakeline.operators.ordered import Earlier, OrderedGroups
+from wakeline.operators.pieces import PIECE
 from wakeline.queries import datasets, evaluation, tracks
 from wakeline.sources.logger import judge_lines, parse_in_both_layouts
 from wakeline.sources.sinks import read_track, write_by_track

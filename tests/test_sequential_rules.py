@@ -8,8 +8,8 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import at, write_tables
 from wakeline.functions.geodesy_arrays import geodesic_km
-from wakeline.operators.lines import thin_lines
 from wakeline.operators.ordered import OrderedGroups
+from wakeline.operators.thinning import thin_lines
 from wakeline.queries import tracks, tracks_sql
 
 POSITIONS = """SELECT peng_number, trip, seq, datetime, lon, lat FROM fixes

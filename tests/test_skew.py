@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wakeline.operators.kernels import extend_sorted_groups
-from wakeline.operators.ordered import PIECE, Earlier, OrderedGroups
+from wakeline.operators.ordered import Earlier, OrderedGroups
+from wakeline.operators.pieces import PIECE
 from wakeline.operators.quantiles import with_quantiles
 from wakeline.operators.ranges import explode_range
 from wakeline.operators.ranks import values_at_ranks
@@ -113,6 +114,17 @@ def test_kernels_see_whole_groups_across_arrow_batches(spark, configure):
     assert len(sized) == 300
 
 
+def test_kernels_get_bounded_tables_when_groups_end_with_their_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+
+    def with_table_size(table, starts):
+        return table.append_column("size", [np.full(len(starts), len(starts))])
+
+    rows = spark.range(500).selectExpr("id div 10 AS k", "id")
+    sized = extend_sorted_groups(rows, ["k"], ["id"], with_table_size, "size bigint")
+    assert {row.size for row in sized.collect()} == {10}
+
+
 def test_wide_ranges_are_complete(spark):
     numbers = explode_range(spark.range(1), "n", F.lit(-3), F.lit(200_000))
     summary = numbers.selectExpr("min(n)", "max(n)", "count(DISTINCT n)", "count(*)").first()

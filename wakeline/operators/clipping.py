@@ -13,7 +13,8 @@ from wakeline.functions.statistics import sample_sd
 from wakeline.functions.values import named
 from wakeline.operators.cleaning import SIGMAS
 from wakeline.operators.kernels import extend_sorted_groups
-from wakeline.operators.ordered import OrderedGroups, share
+from wakeline.operators.ordered import OrderedGroups
+from wakeline.operators.pieces import share
 
 
 def clip_repeatedly(groups: OrderedGroups, column: str, sigmas: float = SIGMAS) -> DataFrame:

@@ -18,8 +18,10 @@ from wakeline.functions.geodesy_arrays import geodesic_km
 from wakeline.operators.cleaning import SPEED_LIMIT
 from wakeline.operators.kernels import Kernel, extend_sorted_groups
 from wakeline.operators.kinematics import POSITION, positioned_tracks
-from wakeline.operators.ordered import PIECE, rows_before, share
+from wakeline.operators.ordered import rows_before
+from wakeline.operators.pieces import PIECE, share
 from wakeline.schema import TIME_ORDER, TRACK
+from wakeline.sources.scratch import materialize
 
 _ADDED = "anchor_seq bigint, speed double, kept boolean"
 _PIECE = [*TRACK, PIECE]
@@ -34,7 +36,7 @@ def filter_jumps(fixes: DataFrame, speed_limit: float = SPEED_LIMIT) -> DataFram
     """
     tracks, kernel = positioned_tracks(fixes), partial(_follow_anchors, speed_limit)
     short = extend_sorted_groups(tracks.short, TRACK, TIME_ORDER, kernel, _ADDED)
-    long = None if tracks.long is None else _filter_pieces(tracks.long, kernel)
+    long = None if tracks.long is None else _filter_pieces(materialize(tracks.long), kernel)
     judged = replace(tracks, short=short, long=long)
     return judged.rows.select("seq", *TRACK, "anchor_seq", "speed", "kept")
 

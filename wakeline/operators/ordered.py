@@ -7,10 +7,8 @@ hold a third of a table. ``OrderedGroups`` therefore keeps rows in two lanes:
 * *long* groups are cut into consecutive pieces at sampled rows. Windows run within each piece,
   and a table with one row per piece carries in what the earlier pieces contribute.
 
-Results are the same in both lanes. The cuts follow the data, so a stuck clock or a gap in the
-numbering cannot produce an oversized piece. A table has at most about
-``PIECES_PER_LIMIT * MAX_LONG_GROUPS`` pieces, which bounds every table that is broadcast here.
-Without a long group, the plan is the plain window plan.
+Results are the same in both lanes. Without a long group, the plan is the plain window plan and
+stays lazy. With one, each step that looks across rows runs a job on the long lane at once.
 """
 
 from __future__ import annotations
@@ -18,19 +16,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import named
+from wakeline.operators.pieces import PIECE, Cuts, dealt_by_piece, share
 from wakeline.operators.skew import GroupSizes, group_limit
-from wakeline.session import shuffle_partitions
 from wakeline.sources.scratch import materialize
 
-PIECE = "_piece"
-PIECES_PER_LIMIT = 8
-SAMPLES_PER_PIECE = 32
-
 
 @dataclass(frozen=True)
 class Earlier:
@@ -113,15 +106,12 @@ class OrderedGroups:
         Known ``sizes`` save counting the rows, and sampling them if no group can be long.
         """
         total, largest = sizes or (rows.count(),) * 2
-        groups = cls(tuple(keys), tuple(order), group_limit(rows.sparkSession, total, tasks), rows)
-        cuts = groups._sample_cuts(rows) if largest > groups.limit else None
-        if cuts is None:
-            return groups
-        return replace(
-            groups,
-            short=rows.join(F.broadcast(cuts.table.select(*keys)), list(keys), "left_anti"),
-            long=groups._cut(rows, cuts, "inner"),
-        )
+        limit = group_limit(rows.sparkSession, total, tasks)
+        groups = cls(tuple(keys), tuple(order), limit, short=rows)
+        if largest > limit and (cuts := Cuts.sample(rows, keys, order, limit)):
+            long = cuts.with_pieces(cuts.rows_of_cut_groups(rows))
+            return replace(groups, short=cuts.rows_of_other_groups(rows), long=long)
+        return groups
 
     @property
     def rows(self) -> DataFrame:
@@ -207,68 +197,14 @@ class OrderedGroups:
         if self.long is None:
             return groups
         long = self.stored_long()
-        cuts = groups._sample_cuts(long)
-        long = long.withColumn(PIECE, F.lit(0)) if cuts is None else groups._cut(long, cuts, "left")
-        return replace(groups, long=long, long_is_costly=False)
+        cuts = Cuts.sample(long, self.keys, order, self.limit)
+        return replace(groups, long=cuts.with_pieces(long), long_is_costly=False)
 
     def stored_long(self) -> DataFrame:
         """The long lane in a form that can be read again without repeating costly work."""
         return materialize(self.long) if self.long_is_costly else self.long
 
-    def _sample_cuts(self, rows: DataFrame) -> _Cuts | None:
-        """Choose where to cut the long groups from a hash sample of all rows."""
-        piece_rows = max(self.limit // PIECES_PER_LIMIT, 1)
-        stride = max(piece_rows // SAMPLES_PER_PIECE, 1)
-        group = Window.partitionBy(*self.keys)
-        sample = rows.where(F.pmod(F.xxhash64(*self.keys, *self.order), F.lit(stride)) == 0).select(
-            *self.keys,
-            F.struct(*self.order).alias("cut"),
-            F.row_number().over(group.orderBy(*self.order)).alias("number"),
-            (F.count("*").over(group) * stride).alias("group_rows"),
-        )
-        cuts = (
-            sample.where(f"group_rows > {self.limit} AND number % {piece_rows // stride} = 0")
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-        )
-        found = cuts.toArrow()
-        most = pc.max(pc.list_value_length(found["_cuts"])).as_py()
-        return _Cuts(rows.sparkSession.createDataFrame(found, cuts.schema), most) if most else None
-
-    def _cut(self, rows: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
-        """Number each row's piece by a binary search among its group's cuts.
-
-        Each group counts from its own start, so dealing pieces to tasks by number spreads them.
-        """
-        rows = rows.join(F.broadcast(cuts.table), list(self.keys), how)
-        rows = rows.withColumns({"_place": F.struct(*self.order), PIECE: F.lit(0)})
-        for step in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
-            passed = f"get(_cuts, {PIECE} + {step - 1}) < _place"
-            rows = rows.withColumn(PIECE, F.expr(f"{PIECE} + if({passed}, {step}, 0)"))
-        # The number must not be nullable, or joins on it would push a copy of the search down.
-        start = F.shiftrightunsigned(F.hash(*self.keys), 2)
-        return rows.withColumn(PIECE, start + F.col(PIECE)).drop("_cuts", "_place")
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted cuts of each long group, and the most that one group has."""
-
-    table: DataFrame
-    most: int
-
 
 def rows_before(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     """The window frame of all rows before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def dealt_by_piece(long: DataFrame) -> DataFrame:
-    """Deal the pieces to the tasks in turn; hashing so few would leave some tasks idle."""
-    return long.repartitionById(shuffle_partitions(long.sparkSession), F.col(PIECE))
-
-
-def share(per_piece: DataFrame) -> DataFrame:
-    """Compute a table of at most one row per piece now, once, and mark it for broadcast."""
-    spark = per_piece.sparkSession
-    return F.broadcast(spark.createDataFrame(per_piece.toArrow(), per_piece.schema))

@@ -13,13 +13,13 @@ from wakeline.operators import (
     lines,
     maps,
     resample,
+    thinning,
     timing,
 )
 from wakeline.operators.clipping import clip_repeatedly
 from wakeline.operators.features import with_features
 from wakeline.operators.jumps import filter_jumps
 from wakeline.operators.ordered import OrderedGroups
-from wakeline.operators.skew import MAX_LONG_GROUPS
 from wakeline.schema import LABELLED, MEASURES, TRACK
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.sinks import write_by_track
@@ -154,9 +154,8 @@ def track_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_lines_simplified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned fix, marked if it is a corner of the track's thinned map line."""
-    # A fixed number of tasks makes the cuts, and so the corners, the same on every cluster.
-    surface = kinematics.surface_tracks(_fixes(spark, tables_dir), tasks=MAX_LONG_GROUPS)
-    return lines.thin_lines(cleaning.clean(surface)).select("seq", *TRACK, "lon", "lat", "kept")
+    surface = kinematics.surface_tracks(_fixes(spark, tables_dir), tasks=thinning.NOMINAL_TASKS)
+    return thinning.thin_lines(cleaning.clean(surface)).select("seq", *TRACK, "lon", "lat", "kept")
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
