@@ -108,7 +108,7 @@ def test_each_stage_can_be_read_by_track(spark, landing_dir, tmp_path):
 
 def test_salvage_stores_every_line_on_one_side(spark, landing_dir, same_as_tables, tmp_path):
     rejected = salvage_lines(spark, landing_dir, str(tmp_path))
-    accepted = read_result(spark, f"{tmp_path}/accepted").drop(*TRACK_FOLDER)
+    accepted = read_result(spark, f"{tmp_path}/accepted").drop(TRACK_FOLDER)
     assert_matches_sql(rejected, logger_sql.REJECTED_LINES, same_as_tables)
     assert_matches_sql(accepted, logger_sql.ACCEPTED_LINES, same_as_tables)
 

@@ -2,11 +2,13 @@
 
 import re
 
+import pandas as pd
 import pytest
 
 from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.operators.pieces import PIECE
 from wakeline.queries import datasets, evaluation, tracks
+from wakeline.schema import TRACK
 from wakeline.sources.logger import judge_lines, parse_in_both_layouts
 from wakeline.sources.sinks import read_track, write_by_track
 from wakeline.sources.tables import read_table
@@ -75,3 +77,5 @@ def test_reading_a_track_prunes_folders_and_row_groups(spark, small_dir, plan, t
     write_by_track(read_table(spark, small_dir, "fixes"), str(tmp_path), ["seq"])
     text = plan(read_track(spark, str(tmp_path), 2, 1))
     assert re.search(r"PartitionFilters: .*folder#", text) and "EqualTo(peng_number,2)" in text
+    files = [pd.read_parquet(file) for file in tmp_path.rglob("*.parquet")]
+    assert files and all(f.set_index([*TRACK, "seq"]).index.is_monotonic_increasing for f in files)

@@ -71,6 +71,7 @@ def test_adding_in_a_tree_and_losing_the_cache_change_nothing(rows, monkeypatch)
         train(training, [direct], EarlyStopping(max_passes=2))
         training.packed.unpersist(blocking=True)
         monkeypatch.setattr(shards, "FAN_IN", 2)
+        monkeypatch.setattr(shards, "MAX_FETCHED_BYTES", 0)
         train(training, [in_tree], EarlyStopping(max_passes=2))
     assert in_tree.state == pytest.approx(direct.state, abs=1e-6)
 

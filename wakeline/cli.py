@@ -57,6 +57,9 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wakeline", description=__doc__)
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
@@ -76,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "queries":
         print("\n".join(f"{name:32}{_summary(query)}" for name, query in QUERIES.items()))
         return
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(each.split("=", 1) for each in options.set))
     if options.command in JOBS:
         JOBS[options.command](spark, options.folder, options.output_dir).show()
     elif options.save:

@@ -21,8 +21,9 @@ from wakeline.sources.scratch import cached
 MIN_SHARD_ROWS = 50_000
 MAX_SHARD_ROWS = 1_000_000
 
-# Results of shards are added up in a tree, no node of which has more inputs than this.
+# The executors add up the shards' results, this many at a time, until few bytes are left to fetch.
 FAN_IN = 32
+MAX_FETCHED_BYTES = 4 * 2**20
 
 _PARTIAL = "stack int, part int, sums binary"
 
@@ -60,7 +61,8 @@ class ShardedRows:
                     yield _partial(index, row["shard"], sums)
 
         partials, parts = self.packed.mapInArrow(run, _PARTIAL), self.shards
-        while parts > FAN_IN:
+        bytes_per_part = sum(8 * stack.state.size for stack in stacks)
+        while parts > 1 and parts * bytes_per_part > MAX_FETCHED_BYTES:
             parts = math.ceil(parts / FAN_IN)
             nodes = partials.withColumn("node", F.col("part") % parts).groupBy("stack", "node")
             partials = nodes.applyInArrow(_add_partials, _PARTIAL)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 12
+BUCKET_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ def values_at_ranks(
 ) -> list[int]:
     """Return the values of a bigint expression at the ranks, from 0, that ``ranks_of(n)`` names.
 
-    Each scan counts the rows in a few thousand buckets and narrows the search to those that hold
-    a wanted rank, so two to four scans do for most tables. Ranks outside the table are left out.
+    Each scan counts the rows in a thousand buckets and narrows the search to those that hold
+    a wanted rank, so two to five scans do for most tables. Ranks outside the table are left out.
     """
     values = rows.select(value.alias("value"))
     buckets = _split(values, [_Bucket(-(2**63), 2**63 - 1, 2**63, 0)])

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from wakeline.schema import TRACK
 from wakeline.sources.versions import current_version, new_version
 
-# A table stored by track has the sub-folders folders=<count>/folder=<hash of the track>.
-TRACK_FOLDER = ("folders", "folder")
-MAX_TRACK_FOLDERS = 1024
+# A table stored by track is partitioned by this column. With n folders, its values are n to 2n - 1,
+# so a reader finds a track's folder without being told which n the writer chose.
+TRACK_FOLDER = "track_folder"
+FOLDER_COUNTS = tuple(2**power for power in range(11))
 
 _OPTIONS = {"csv": {"header": "true"}}
 
@@ -55,8 +56,8 @@ def read_result(
     return spark.read.load(current_version(spark, path), file_format, schema, **options)
 
 
-def _folder_of(animal: Column, trip: Column, folders: Column) -> Column:
-    return F.pmod(F.xxhash64(animal.cast("bigint"), trip.cast("bigint")), folders).cast("int")
+def _folder_of(animal: str | int, trip: str | int, folders: int) -> Column:
+    return F.expr(f"{folders} + int(pmod(xxhash64(bigint({animal}), bigint({trip})), {folders}))")
 
 
 def in_track_folders(rows: DataFrame) -> DataFrame:
@@ -65,9 +66,9 @@ def in_track_folders(rows: DataFrame) -> DataFrame:
     A folder per track would mean millions of tiny files, so tracks share folders by hash.
     Rebalancing spreads the folder of a very long track over several tasks.
     """
-    folders = F.lit(min(rows.sparkSession.sparkContext.defaultParallelism, MAX_TRACK_FOLDERS))
-    folder = _folder_of(*map(F.col, TRACK), folders)
-    return rows.withColumns({"folders": folders, "folder": folder}).hint("rebalance", "folder")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    folder = _folder_of(*TRACK, max(count for count in FOLDER_COUNTS if count <= cores))
+    return rows.withColumn(TRACK_FOLDER, folder).hint("rebalance", TRACK_FOLDER)
 
 
 def write_by_track(
@@ -75,12 +76,12 @@ def write_by_track(
 ) -> DataFrame:
     """Write ``rows`` so that ``read_track`` finds one track without scanning the others.
 
-    Returns the stored table with its folder columns. Rows that still carry these columns are
+    Returns the stored table with its folder column. Rows that still carry that column are
     already in place and are written again without a shuffle.
     """
-    placed = rows if set(TRACK_FOLDER) <= set(rows.columns) else in_track_folders(rows)
-    ordered = placed.sortWithinPartitions(*TRACK_FOLDER, *TRACK, *order)
-    return write_table(ordered, path, TRACK_FOLDER, file_format)
+    placed = rows if TRACK_FOLDER in rows.columns else in_track_folders(rows)
+    ordered = placed.sortWithinPartitions(TRACK_FOLDER, *TRACK, *order)
+    return write_table(ordered, path, [TRACK_FOLDER], file_format)
 
 
 def read_track(
@@ -94,7 +95,7 @@ def read_track(
     """Read one track of a table stored by track, opening only the folder that holds it."""
     return (
         read_result(spark, path, file_format, schema)
-        .where(F.col("folder") == _folder_of(F.lit(animal), F.lit(trip), F.col("folders")))
+        .where(F.col(TRACK_FOLDER).isin([_folder_of(animal, trip, n) for n in FOLDER_COUNTS]))
         .where((F.col("peng_number") == animal) & (F.col("trip") == trip))
-        .drop(*TRACK_FOLDER)
+        .drop(TRACK_FOLDER)
     )
