@@ -7,9 +7,11 @@ import pytest
 
 from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.operators.pieces import PIECE
+from wakeline.operators.skew import BROADCAST_BYTES_SETTING
+from wakeline.plans.analysis import final_rows
 from wakeline.queries import datasets, evaluation, tracks
 from wakeline.schema import TRACK
-from wakeline.sources.logger import judge_lines, parse_in_both_layouts
+from wakeline.sources.logger import LoggerFiles, judge_lines, parse_in_both_layouts
 from wakeline.sources.sinks import read_track, write_by_track
 from wakeline.sources.tables import read_table
 
@@ -35,6 +37,15 @@ def test_cleaning_and_features_take_one_scan_one_shuffle_and_one_sort(spark, sma
     assert "Python" not in text and "Join" not in text
 
 
+def test_lines_are_shuffled_once_even_if_files_are_too_many_to_broadcast(
+    spark, small_dir, configure, plan
+):
+    configure(BROADCAST_BYTES_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = plan(final_rows(LoggerFiles.parse(read_table(spark, small_dir, "logger_lines"))))
+    assert [count(operator, text) for operator in ("Scan", "Exchange")] == [2, 2]
+
+
 @pytest.mark.parametrize(
     "query", [tracks.speed_outlier_flags, tracks.clean_fixes, tracks.iterated_sigma_clipping]
 )

@@ -57,8 +57,8 @@ def test_upserts_count_only_when_complete_and_survive_snapshots(spark, tmp_path,
     monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
     table = BatchTable(spark, str(tmp_path), "id bigint", keys=["id"])
     assert table.last_batch() is None and table.read().isEmpty()
-    for batch in (0, 1, 1, 2):
-        table.upsert(spark.range(batch, batch + 2), batch)
+    for batch, first_id in ((0, 0), (1, 7), (1, 1), (2, 2)):
+        table.upsert(spark.range(first_id, first_id + 2), batch)
     with pytest.raises(Exception, match="disk full"):
         table.upsert(failing_rows(spark), 3)
     assert table.last_batch() == 2

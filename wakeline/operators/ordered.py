@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.values import named
 from wakeline.operators.pieces import PIECE, Cuts, dealt_by_piece, share
-from wakeline.operators.skew import GroupSizes, group_limit
+from wakeline.operators.skew import GroupSizes, GroupTable, group_limit
 from wakeline.sources.scratch import materialize
 
 
@@ -89,6 +89,7 @@ class OrderedGroups:
     limit: int
     short: DataFrame
     long: DataFrame | None = None
+    long_keys: DataFrame | None = None
     long_is_costly: bool = False
 
     @classmethod
@@ -109,8 +110,9 @@ class OrderedGroups:
         limit = group_limit(rows.sparkSession, total, tasks)
         groups = cls(tuple(keys), tuple(order), limit, short=rows)
         if largest > limit and (cuts := Cuts.sample(rows, keys, order, limit)):
-            long = cuts.with_pieces(cuts.rows_of_cut_groups(rows))
-            return replace(groups, short=cuts.rows_of_other_groups(rows), long=long)
+            short = rows.join(cuts.groups, list(keys), "left_anti")
+            long = cuts.with_pieces(cuts.rows_of_groups(rows))
+            return replace(groups, short=short, long=long, long_keys=cuts.groups)
         return groups
 
     @property
@@ -145,6 +147,18 @@ class OrderedGroups:
         wanted = {*self.keys, *self.order, *names}
         return self.drop(*(name for name in self.short.columns if name not in wanted))
 
+    def join(self, table: GroupTable) -> OrderedGroups:
+        """Like ``table.join``, but without a shuffle of its own.
+
+        Short groups need no salt, so a table too large to broadcast shares the windows' shuffle.
+        """
+        keys, columns = list(self.keys), table.rows.drop("n_rows")
+        short = self.short.join(F.broadcast(columns) if table.fits_broadcast else columns, keys)
+        if self.long is None:
+            return replace(self, short=short)
+        long = self.long.join(share(columns.join(self.long_keys, keys, "left_semi")), keys)
+        return replace(self, short=short, long=long)
+
     def with_totals(self, **aggregates: Column) -> OrderedGroups:
         """Add to each row aggregates over its whole group; each is one aggregate function."""
         group = Window.partitionBy(*self.keys)

@@ -83,16 +83,17 @@ class Cuts:
     def __bool__(self) -> bool:
         return self.fetched.num_rows > 0
 
-    def rows_of_cut_groups(self, rows: DataFrame) -> DataFrame:
+    @property
+    def groups(self) -> DataFrame:
+        """The keys of the long groups, marked for broadcast."""
+        return self.table.select(*self.keys)
+
+    def rows_of_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of the long groups. The range of their keys lets the scan skip other data."""
         for key in self.keys:
             span = pc.min_max(self.fetched[key]).as_py()
             rows = rows.where(F.col(key).between(span["min"], span["max"]))
-        return rows.join(self.table.select(*self.keys), self.keys, "left_semi")
-
-    def rows_of_other_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that stay whole."""
-        return rows.join(self.table.select(*self.keys), self.keys, "left_anti")
+        return rows.join(self.groups, self.keys, "left_semi")
 
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """Number each row's piece by a binary search among its group's cuts.

@@ -54,7 +54,8 @@ class BatchTable:
         """Like ``write``, but now and then also fold the table into a snapshot."""
         stored = self.write(rows, batch)
         if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self.write_snapshot(self.read(through=batch), batch)
+            # A snapshot with this very number can only stem from an attempt that was stopped.
+            self.write_snapshot(self._merge(batch, snapshots_through=batch - 1), batch)
         return stored
 
     def write_snapshot(self, rows: DataFrame, batch: int) -> None:
@@ -68,7 +69,10 @@ class BatchTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a batch, by default the latest, with each row's batch number."""
-        snapshots = self._complete("snapshot", through)
+        return self._merge(through, snapshots_through=through)
+
+    def _merge(self, through: int | None, snapshots_through: int | None) -> DataFrame:
+        snapshots = self._complete("snapshot", snapshots_through)
         stored = self._complete("batch", through) | snapshots
         folders = [folder for n, folder in stored.items() if n >= max(snapshots, default=n)]
         rows = self._load(folders)

@@ -116,6 +116,16 @@ class LoggerFiles:
         rows = self.verdicts.narrowed(self.readable).join(lines, spread_by="line_no")
         return rows.select(*LINE, *TRACK, "name", *map(_chosen, ("datetime", *MEASURES)))
 
+    def fixes_by_file(self) -> OrderedGroups:
+        """The same rows, each file alone and in the order of its lines, whatever its clock says."""
+        lines = self.parsed.drop("names_nest")
+        return (
+            OrderedGroups.of(lines, ["file_name"], ["line_no"], self.verdicts.sizes)
+            .join(self.verdicts.narrowed(self.readable))
+            .with_columns(**{name: _chosen(name) for name in ("datetime", *MEASURES)})
+            .keep(*TYPED_COLUMNS)
+        )
+
     def failures(self, listing: DataFrame) -> DataFrame:
         """The files that give no rows, as ``find_failures`` describes them."""
         return _failures(self.verdicts.rows, listing)
