@@ -16,6 +16,7 @@ from wakeline.learning.scoring import score_rows
 from wakeline.plans import modelling
 from wakeline.plans.study import run_study
 from wakeline.queries import logger, logger_sql, models
+from wakeline.schema import TRACK
 from wakeline.sources.landing import Landing
 from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
@@ -62,6 +63,19 @@ def test_test_rows_influence_neither_scaler_nor_network(spark, odd_dir, tmp_path
     assert_same_rows(*(each.where(~is_test).select(*PREDICTED) for each in (refitted, fitted)))
 
 
+def test_holding_out_tracks_keeps_each_on_one_side(spark, tmp_path):
+    folder = write_tables(tmp_path, feature_rows=labelled_rows(2000, missing=0.04))
+    rows = read_table(spark, folder, "feature_rows")
+    fitted = modelling.fit_network(rows, str(tmp_path), split_by=TRACK).toPandas()
+    assert fitted.groupby(list(TRACK)).split.nunique().max() == 1
+    test = fitted[fitted.split == "test"]
+    by_rows, by_tracks = sorted(models.track_holdout_evaluation(spark, folder).collect())
+    assert (by_rows.n_rows, by_tracks.n_rows) == (math.ceil(len(fitted) / 4), len(test))
+    assert by_tracks.r2 == pytest.approx(r2(test.direction, test.direction_pred))
+    assert lead_over_linear(fitted, folder) > 0.15
+    assert min(by_rows.r2, by_tracks.r2) > linear_r2(complete_frame(folder))
+
+
 @pytest.mark.parametrize("query", [models.network_direction_fit, models.boosted_trees_direction])
 @pytest.mark.parametrize("size", [1, 3])
 def test_a_handful_of_rows_still_gets_finite_predictions(spark, tmp_path, query, size):

@@ -6,7 +6,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.statistics import sample_sd
@@ -57,29 +57,35 @@ def _clip_long_groups(groups: OrderedGroups, column: str, sigmas: float) -> Data
     """
     keys, value = list(groups.keys), F.col(column)
     rows = groups.stored_long().where(value.isNotNull())
-    remaining = F.element_at("intervals", -1)
-    mean, reach = F.avg(value), sigmas * sample_sd(value)
-    narrowed = F.struct(
-        F.greatest(remaining.low, "low").alias("low"), F.least(remaining.high, "high").alias("high")
-    )
-    clipped, longer = F.col("low").isNotNull(), F.array_append("intervals", narrowed)
-    next_state = named(
-        intervals=F.when(clipped, longer).otherwise(F.col("intervals")), open=clipped
-    )
     everything = "array(named_struct('low', double('-inf'), 'high', double('inf'))) AS intervals"
+    state = share(groups.long_keys.selectExpr("*", everything, "true AS open"))
+    while not state.where("open").isEmpty():
+        state = share(_clip_once(rows, state, keys, value, sigmas))
 
-    state = share(rows.select(*keys).distinct().selectExpr("*", everything, "true AS open"))
-    while not (open_groups := state.where("open")).isEmpty():
-        bounds = (
-            rows.join(open_groups.select(*keys, remaining.alias("inside")), keys)
-            .where((value > F.col("inside.low")) & (value < F.col("inside.high")))
-            .groupBy(*keys)
-            .agg(*named(low=mean - reach, high=mean + reach, least=F.min(value), most=F.max(value)))
-            .where("least <= low OR most >= high")
-        )
-        state = share(state.join(bounds, keys, "left").select(*keys, *next_state))
-
-    survived = (value > remaining.low) & (value < remaining.high)
-    passed = F.size(F.filter("intervals", lambda each: (value > each.low) & (value < each.high)))
-    removed = F.when(~survived, passed.cast("bigint"))
+    survived = _is_inside(value, F.element_at("intervals", -1))
+    n_inside = F.size(F.filter("intervals", partial(_is_inside, value))).cast("bigint")
+    removed = F.when(~survived, n_inside)
     return rows.join(state, keys).withColumn("removed_round", removed).drop("intervals", "open")
+
+
+def _is_inside(value: Column, interval: Column) -> Column:
+    return (value > interval["low"]) & (value < interval["high"])
+
+
+def _clip_once(
+    rows: DataFrame, state: DataFrame, keys: list[str], value: Column, sigmas: float
+) -> DataFrame:
+    """Give a narrower interval to each ``open`` group that still has outliers; close the others."""
+    current = F.element_at("intervals", -1)
+    mean, reach = F.avg(value), sigmas * sample_sd(value)
+    bounds = (
+        rows.join(state.where("open").select(*keys, current.alias("current")), keys)
+        .where(_is_inside(value, F.col("current")))
+        .groupBy(*keys)
+        .agg(*named(low=mean - reach, high=mean + reach, least=F.min(value), most=F.max(value)))
+        .where("least <= low OR most >= high")
+    )
+    narrowed = named(low=F.greatest(current["low"], "low"), high=F.least(current["high"], "high"))
+    clipped, longer = F.col("low").isNotNull(), F.array_append("intervals", F.struct(*narrowed))
+    intervals = F.when(clipped, longer).otherwise(F.col("intervals"))
+    return state.join(bounds, keys, "left").select(*keys, *named(intervals=intervals, open=clipped))

@@ -38,6 +38,7 @@ def with_split(
     """Add ``split``: ``TEST`` for exactly ceil(n * test_share) random rows, else ``TRAIN``.
 
     The rows are neither shuffled nor sorted: only the draw of the last test row is looked up.
+    Rows that share their ``ids`` stay together, which can make the test set larger.
     """
     draw = random_order("split", ids, seed)
     last_draw = values_at_ranks(rows, draw, lambda n: [math.ceil(n * test_share) - 1])

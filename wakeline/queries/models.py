@@ -45,6 +45,12 @@ def network_direction_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling.fit_network(rows, new_folder(spark, "network")).select(*_PREDICTION)
 
 
+def track_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A network's errors on unseen rows of known tracks, beside its errors on unseen tracks."""
+    rows = _feature_rows(spark, tables_dir)
+    return modelling.compare_holdouts(rows, new_folder(spark, "holdouts"))
+
+
 def network_training_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A network's training error and validation score, epoch by epoch until it stops early."""
     rows = _feature_rows(spark, tables_dir)

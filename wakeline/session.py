@@ -28,7 +28,7 @@ def build_session(
 ) -> SparkSession:
     """Return a session for the command line and for scripts.
 
-    The library works on any session. Leave ``master`` out under ``spark-submit``.
+    The library does not depend on its settings. Leave ``master`` out under ``spark-submit``.
     """
     builder = SparkSession.builder.appName("wakeline").config(map=DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

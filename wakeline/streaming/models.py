@@ -1,5 +1,8 @@
 """Scoring, monitoring and learning on arriving rows."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ LINEAR_ALPHA = 0.0005
 BATCH_SETTINGS = Settings(learning_rate_init=0.001)
 BATCH_TRAINING = EarlyStopping(patience=1, max_passes=50)
 
+_PREDICTION_ID = [RUN, "row_id"]
 _BATCH_SCORES = (
     "n_rows bigint, n_tracks bigint, mae_deg double, rmse_deg double, r2 double,"
     " passes double, validation_r2 double"
@@ -52,6 +56,11 @@ class DirectionScoring(TableJob):
         )
 
 
+def _without_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out copies before the shuffle, which a stream's ``dropDuplicates`` does not do."""
+    return (batch.drop_duplicates(_PREDICTION_ID) for batch in batches)
+
+
 class ErrorMonitor(TableJob):
     """The errors and R2 of each test run so far. A redelivered prediction never counts again."""
 
@@ -63,7 +72,8 @@ class ErrorMonitor(TableJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(all_finite([LABEL, PREDICTED]))
-            .dropDuplicates([RUN, "row_id"])
+            .mapInPandas(_without_copies, stream.schema)
+            .dropDuplicates(_PREDICTION_ID)
             .groupBy(RUN)
             .agg(*named(**degree_errors(), r2=r2()))
         )
