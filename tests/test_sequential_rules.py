@@ -1,6 +1,7 @@
 """The jump filter against a plain loop, and line thinning against its promises."""
 
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import at, write_tables
 from wakeline.functions.geodesy_arrays import geodesic_km
+from wakeline.operators import jumps
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.thinning import thin_lines
 from wakeline.queries import tracks, tracks_sql
@@ -51,6 +53,14 @@ def test_a_stray_anchor_holds_across_several_pieces(spark, tmp_path, as_if_huge)
     assert_same_rows(tracks.iterated_speed_filter(spark, folder), expected)
 
 
+def test_a_stuck_clock_takes_no_pass_per_piece(spark, tmp_path, as_if_huge):
+    fixes = [(i, 1, 1, at(60 * min(i, 3)), 0.0, 1.0, -61.0, -63.0) for i in range(400)]
+    folder = write_tables(tmp_path, fixes=fixes)
+    with patch.object(jumps, "share", wraps=jumps.share) as passes:
+        assert_same_rows(tracks.iterated_speed_filter(spark, folder), filtered_one_by_one(folder))
+    assert passes.call_count <= 4
+
+
 def widest_offset(points: np.ndarray) -> float:
     """How far the points stray from the segment between the first and the last of them."""
     span, away = points[-1] - points[0], points - points[0]

@@ -2,7 +2,7 @@
 
 The rule is sequential, but all that one piece of a long track needs from the earlier pieces is a
 single fix, its *entry*. So the pieces run side by side from guessed entries, and those whose guess
-proves wrong run again until every entry is the last kept fix of the piece before.
+proves wrong run again until every entry is the last kept fix before its piece.
 """
 
 from dataclasses import replace
@@ -57,9 +57,10 @@ def _filter_pieces(pieces: DataFrame, kernel: Kernel) -> DataFrame:
     guessed = last_fixes(pieces).withColumnRenamed("new_exit", "exit")
     state = share(guessed.withColumns({"entry": entry, "stale": F.lit(True)}))
     while not (stale := state.where("stale")).isEmpty():
+        # A piece that keeps nothing has no exit, so an anchor crosses many such pieces at once.
         state = share(
-            state.join(last_fixes(run(stale).where("kept")), _PIECE, "left")
-            .withColumn("exit", F.coalesce("new_exit", "exit"))
+            state.join(last_fixes(run(stale).where("kept AND own")), _PIECE, "left")
+            .withColumn("exit", F.expr("if(stale, new_exit, exit)"))
             .withColumns({"entry": entry, "stale": ~entry.eqNullSafe(F.col("entry"))})
             .drop("new_exit")
         )
