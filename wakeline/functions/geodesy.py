@@ -1,7 +1,7 @@
 """Distances and bearings between positions given as (longitude, latitude) in degrees.
 
-Distances are geodesics on the WGS-84 ellipsoid, good to about one part in a billion between any
-two points. Nearly all hops are short and take a closed form: the straight chord, lengthened by
+Distances are geodesics on the WGS-84 ellipsoid, good to at least eight digits between any two
+points. Nearly all hops are short and take a closed form: the straight chord, lengthened by
 the curvature of the surface along it. For the rare long hop the starting azimuth is found by
 bisection, which also converges near the antipode (Karney, "Algorithms for geodesics", 2013), and
 the length comes from the series of Vincenty (1975).
