@@ -41,7 +41,7 @@ def group_limit(spark: SparkSession, total_rows: int, tasks: int | None = None)
     return max(limit, total_rows // MAX_LONG_GROUPS, 1)
 
 
-def _fits_broadcast(table: DataFrame) -> str:
+def _size_check(table: DataFrame) -> str:
     """An SQL aggregate that measures whether a table of flat columns may be broadcast."""
     most = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
     texts = (f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string")
@@ -49,6 +49,11 @@ def _fits_broadcast(table: DataFrame) -> str:
     return f"zeroifnull(sum({row_bytes})) <= {int(most)}"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table of flat columns is small enough to be broadcast."""
+    return table.selectExpr(_size_check(table)).first()[0]
+
+
 @dataclass(frozen=True)
 class GroupTable:
     """A stored and measured table that describes each group of a larger table in one row.
@@ -66,7 +71,7 @@ class GroupTable:
         """Compute the summary once and measure it."""
         rows = materialize(summary)
         sizes = ("zeroifnull(sum(n_rows))", "zeroifnull(max(n_rows))")
-        total, largest, fits = rows.selectExpr(*sizes, _fits_broadcast(rows)).first()
+        total, largest, fits = rows.selectExpr(*sizes, _size_check(rows)).first()
         return cls(rows, keys, GroupSizes(total, largest), fits)
 
     def narrowed(self, rows: DataFrame) -> GroupTable:
@@ -98,7 +103,7 @@ def keep_groups(
 ) -> DataFrame:
     """The rows of the groups that ``wanted`` lists: a semi join that no hot group can unbalance."""
     wanted = wanted.select(*keys)
-    if wanted.selectExpr(_fits_broadcast(wanted)).first()[0]:
+    if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), list(keys), "left_semi")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     return GroupTable.store(sizes.join(wanted, list(keys), "left_semi"), keys).join(rows, spread_by)
