@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-7
 # Column generation ends when no plan can save more than this share of the bins.
 _GAP = 1e-4
 
@@ -30,60 +30,75 @@ def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndar
     return best[capacity - lengths] + np.eye(len(lengths))
 
 
+def _fullest_bin(lengths: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
+    """A pattern of the longest item left and, by subset sums, the others that fit best with it."""
+    pattern = np.zeros(len(lengths), np.int64)
+    longest = np.flatnonzero(left)[-1]
+    pattern[longest] = 1
+    room = capacity - int(lengths[longest])
+    items = np.repeat(np.arange(len(lengths)), np.minimum(left - pattern, room // lengths))[::-1]
+    # Bit s of reachable[i] is set if some of the first i items add up to s.
+    reachable = [1]
+    for length in lengths[items].tolist():
+        reachable.append((reachable[-1] | reachable[-1] << length) % (2 << room))
+    filled = reachable.pop().bit_length() - 1
+    for item, without in zip(items[::-1].tolist(), reversed(reachable)):
+        if not without >> filled & 1:
+            pattern[item] += 1
+            filled -= int(lengths[item])
+    return pattern
+
+
+def _first_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Use one fullest pattern after another, each until one of its lengths runs out."""
+    left, patterns = demand.copy(), []
+    for _ in lengths:
+        pattern = _fullest_bin(lengths, np.ceil(left).astype(np.int64), capacity)
+        held = np.flatnonzero(pattern)
+        scarcest = held[(left[held] / pattern[held]).argmin()]
+        left -= left[scarcest] / pattern[scarcest] * pattern
+        left[held] = left[held].clip(min=_TOLERANCE)
+        left[scarcest] = 0
+        patterns.append(pattern)
+    return np.array(patterns, float)
+
+
 def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return patterns, as rows of counts, and fractional uses that meet the demand in fewest bins.
 
-    ``lengths`` ascend. The revised simplex method starts from one pattern per length. Its dual
-    prices go to the knapsack, whose patterns enter the basis while they are worth more than a bin.
+    ``lengths`` ascend. The revised simplex method sends its dual prices to the knapsack, whose
+    patterns enter the basis while they are worth more than a bin. It ends when a lower bound, the
+    total length or Farley's, shows that no plan is noticeably better.
     """
-    patterns = np.diag((capacity // lengths).astype(float))
-    inverse = np.linalg.inv(patterns)
     # Slightly uneven demands keep the simplex method from cycling among tied bases.
-    uses = inverse @ (demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand)))
-    material_bound = demand @ lengths / capacity
-    while uses.sum() > material_bound * (1 + _GAP):
+    demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
+    patterns = _first_basis(lengths, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    uses = (inverse @ demand).clip(min=0)
+    bound = demand @ lengths / capacity
+    while True:
         prices = inverse.sum(axis=0)
         columns = _knapsack(lengths, prices, capacity)
         worth = columns @ prices
-        if worth.max() <= 1 + _GAP:
-            break
-        while worth.max() > 1 + _GAP:
-            entering = columns[worth.argmax()]
+        bound = max(bound, uses.sum() / worth.max())
+        if uses.sum() <= max(bound * (1 + _GAP), np.ceil(bound)):
+            return patterns.astype(np.int64), uses
+
+        for entering in columns[np.argsort(-worth)]:
             held = np.flatnonzero(entering)
-            direction = inverse[:, held] @ entering[held]
+            direction = (inverse[:, held] * entering[held]).sum(axis=1)
+            if direction.sum() <= 1 + _GAP / 2:
+                continue
             shrinking = np.flatnonzero(direction > _TOLERANCE)
             leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
             step = uses[leaving] / direction[leaving]
             pivot_row = inverse[leaving] / direction[leaving]
-
             touched = np.flatnonzero(np.abs(direction) > _TOLERANCE**1.5)
             inverse[touched] -= np.outer(direction[touched], pivot_row)
             uses = (uses - step * direction).clip(min=0)
             inverse[leaving], uses[leaving], patterns[leaving] = pivot_row, step, entering
-            prices += (1 - direction.sum()) * pivot_row
-            worth = columns @ prices
-    return patterns.astype(np.int64), uses
-
-
-def _fullest_bin(lengths: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
-    """A pattern of the longest item left and, by subset sums, the others that fit best with it."""
-    pattern = np.zeros(len(lengths), np.int64)
-    longest = np.flatnonzero(left)[-1]
-    pattern[longest] = 1
-    room = capacity - int(lengths[longest])
-    items = np.repeat(np.arange(len(lengths)), np.minimum(left - pattern, room // lengths))[::-1]
-    # Bit s of reachable[i] is set if some of the first i items add up to s.
-    reachable = [1]
-    for length in lengths[items].tolist():
-        reachable.append((reachable[-1] | reachable[-1] << length) % (2 << room))
-    filled = reachable.pop().bit_length() - 1
-    for item, without in zip(items[::-1].tolist(), reversed(reachable)):
-        if not without >> filled & 1:
-            pattern[item] += 1
-            filled -= int(lengths[item])
-    return pattern
 
 
 def plan_bins(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
