@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,18 @@ def documents(spark: SparkSession, rows: Iterable[Row], clashing: bool = False)
         }
     )
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES if clashing))
+
+
+def assert_matches_sql(actual: DataFrame, statement: str, tables_dir: str) -> None:
+    """Fail unless a result has the columns and rows of a DuckDB statement on ``documents``."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tables_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(statement)
+        assert actual.columns == expected.columns
+        assert sorted(map(tuple, actual.collect())) == sorted(expected.fetchall())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan by which the rows were computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]

@@ -7,8 +7,15 @@ sizes and checksums, which are small enough to store and to compare between runs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.llm.attention import AttentionModel
+from wakeline.llm.domains import DomainModel
 from wakeline.llm.exact_dedup import mark_copies
+from wakeline.llm.frames import store
+from wakeline.llm.jaccard_join import jaccard_groups
+from wakeline.llm.mixing import classify, fit_mixture, with_rates
 from wakeline.llm.packing import cut_pieces, place_pieces
+from wakeline.llm.quality_classifier import fit_quality_model, score_quality
+from wakeline.llm.quality_rules import BASE_COUNTS, apply_quality_rules
 from wakeline.llm.repeated_spans import remove_repeated_spans
 from wakeline.llm.secret_scan import STRONG_PARTS, find_secrets
 from wakeline.llm.token_store import write_token_store
@@ -24,6 +31,21 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_if_small(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def trained_quality_model(spark: SparkSession, tables_dir: str) -> AttentionModel:
+    """The classifier learned from two thirds of ``labels``; the rest is held out to test it."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~_is_held_out())
+    return fit_quality_model(read_documents(spark, tables_dir), labels)
+
+
+def language_classifier(docs: DataFrame) -> DomainModel:
+    """A classifier whose domains are the languages that the documents are labelled with."""
+    return DomainModel.fit(docs.select("text", F.col("lang").alias("domain")))
+
+
 def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when all passages of 200 bytes that occur twice are removed."""
     return remove_repeated_spans(read_documents(spark, tables_dir), min_bytes=200).select(
@@ -59,6 +81,38 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mark_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group and links at a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_groups(read_documents(spark, tables_dir), width=3, similarity=0.9)
+
+
+def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language shares, and its rate in a mix that lifts the small languages."""
+    docs = read_documents(spark, tables_dir)
+    model = language_classifier(docs)
+    members = store(classify(docs, model, F.col("source")))
+    posteriors = F.map_from_arrays(F.lit(list(model.domains)), "posteriors").alias("posteriors")
+    rated = with_rates(members, fit_mixture(members, model))
+    return rated.select("doc_id", "source", "n_tokens", posteriors, "rate", "copies")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's learned quality score, and whether its label was held out of training."""
+    model = trained_quality_model(spark, tables_dir)
+    return score_quality(read_documents(spark, tables_dir), model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's counts, and its verdict by the thresholds of its language and source."""
+    judged = apply_quality_rules(read_documents(spark, tables_dir))
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "failed_rules")
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to a token store, read it back and sum up each one's ids."""
     encoder = DocumentEncoder(spark, tokenizer_file(TOKENIZER), end_id=2)
