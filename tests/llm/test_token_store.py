@@ -13,12 +13,13 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose
+from wakeline.llm import tokenization
 from wakeline.llm.queries import read_documents, stored_tokens
 from wakeline.llm.token_store import Codec, TokenStore, write_token_store
 from wakeline.llm.tokenization import ID_TYPE, DocumentEncoder, tokenizer_file
 
 WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-FRAGMENTS = [*WHITE_SPACE, " ", " ", "a", "Bc", "é", "à", "語", "😀", "'s", "'", "12", "<|endoftext|>"]
+FRAGMENTS = [*WHITE_SPACE, *" \n.,a" * 4, *"é\0à語😀'", "Bc", "'s", "12", "lengthy", "<|endoftext|>"]
 
 
 def encoded(encoder, texts):
@@ -36,6 +37,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, t
     assert encoded(encoder, texts) == [[*plain_ids(text), encoder.end_id] for text in texts]
 
 
+def test_a_full_word_table_starts_anew(spark, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenization, "_TABLE_SLOTS", 256)
+    small = DocumentEncoder(spark, tokenizer_file("byte_bpe_50k.json"), 3)
+    for text in (prose(seed % 3, 150 * (seed % 4)) for seed in range(12)):
+        assert encoded(small, [text]) == [[*plain_ids(text), 3]]
+
+
 def test_a_tokenizer_that_normalises_is_given_whole_texts(spark):
     path, texts = tokenizer_file("word_bpe_49k.json"), ["Two  Words here", "", prose(1, 50)]
     whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)

@@ -13,7 +13,8 @@ import xxhash
 BLOCK_BYTES = 2**20
 
 _LONG_SPAN = 32
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Mask n keeps the first n bytes of a little-endian number.
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 # 2^64 divided by the golden ratio, the usual odd multiplier for hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,7 +121,9 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The concatenation of ``range(start, start + size)`` over all pairs."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    numbers = np.repeat(starts - offsets[:-1], sizes)
+    numbers += np.arange(offsets[-1])
+    return numbers
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -154,11 +157,11 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every byte of each span."""
     view = eight_bytes(data)
-    hashes = mix((view[starts] & _LOW_BYTES[lengths.clip(max=8)]) + lengths.astype("u8") * GOLDEN)
+    hashes = mix((view[starts] & LOW_BYTES[lengths.clip(max=8)]) + lengths.astype("u8") * GOLDEN)
     longer = np.flatnonzero(lengths > 8)
     for depth in range(8, _LONG_SPAN, 8):
         left = lengths[longer] - depth
-        chunk = view[starts[longer] + depth] & _LOW_BYTES[left.clip(max=8)]
+        chunk = view[starts[longer] + depth] & LOW_BYTES[left.clip(max=8)]
         hashes[longer] = mix(hashes[longer] ^ chunk)
         longer = longer[left > 8]
     raw = memoryview(data)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -15,10 +16,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wakeline.llm.arrays import (
+    GOLDEN,
+    LOW_BYTES,
     Texts,
     binary_array,
+    eight_bytes,
     in_range,
     is_space,
+    mix,
     offsets_of,
     ranges,
     text_blocks,
@@ -27,9 +32,9 @@ from wakeline.llm.arrays import (
 # Ids are passed around as binary strings of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 2 * 2**20
-_CACHE_BYTES = 96 * 2**20
-_CACHE_ENTRY_OVERHEAD = 130
+# A table of known words starts anew when it is full, at about 100 MB.
+_TABLE_SLOTS = 2**21
+_TABLE_IDS = 12 * 2**20
 _ENCODE_BATCH = 4096
 
 
@@ -47,25 +52,61 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
-        and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
+        and not any(
+            re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"]
             for token in definition.get("added_tokens", ())
         )
     )
 
 
 def _word_ends(texts: Texts) -> np.ndarray:
-    """The borders of the texts, and the places where ASCII white space follows a visible sign."""
+    """The borders of the texts, and places within them where byte-level BPE always splits."""
     data = texts.data
+    is_letter = in_range(data | np.uint8(32), b"az")
     is_end = np.zeros(len(data) + 1, bool)
     is_end[1:-1] = is_space(data[1:]) & (data[:-1] > ord(" "))
     # In UTF-8, all other white space begins with C2 (two bytes) or E1 to E3 (three bytes).
     is_end[2:] &= data[:-1] != 0xC2
     is_end[3:] &= ~in_range(data[:-2], b"\xe1\xe3")
+    is_end[1:-1] |= is_end[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+    is_end[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_end[texts.offsets] = True
     return np.flatnonzero(is_end)
 
 
+class _WordTable:
+    """A hash table in arrays, from words of up to 15 bytes to their ``ids``.
+
+    A word's key is two numbers that hold its bytes and its length. Its value is the place of its
+    first id, times 2^32, plus the number of its ids; 0 stands for an unknown word.
+    """
+
+    def __init__(self) -> None:
+        self.ids = np.zeros(1, ID_TYPE)
+        self.room = _TABLE_SLOTS * 3 // 4
+        self._slots = np.zeros((_TABLE_SLOTS, 3), np.uint64)
+
+    def find(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probe linearly for each key; return its slot, or the free one for it, and the value."""
+        slots = (mix(low + high * GOLDEN) & np.uint64(_TABLE_SLOTS - 1)).view(np.int64)
+        rows = self._slots.take(slots, axis=0)
+        pending = np.flatnonzero((rows[:, 0] != low) | (rows[:, 1] != high))
+        while len(pending := pending[rows[pending, 2] != 0]):
+            slots[pending] = (slots[pending] + 1) % _TABLE_SLOTS
+            rows[pending] = met = self._slots.take(slots[pending], axis=0)
+            pending = pending[(met[:, 0] != low[pending]) | (met[:, 1] != high[pending])]
+        return slots, rows[:, 2].astype(np.int64)
+
+    def insert(self, low: np.ndarray, high: np.ndarray, values: np.ndarray) -> None:
+        """Add as many distinct new keys as there is room for."""
+        rows = np.column_stack([low, high, values.view("u8")])[: self.room]
+        self.room -= len(rows)
+        while len(rows):
+            slots, firsts = np.unique(self.find(rows[:, 0], rows[:, 1])[0], return_index=True)
+            self._slots[slots] = rows[firsts]
+            rows = np.delete(rows, firsts, axis=0)
+
+
 class _Encoder:
     """A tokenizer that, where this gives the same ids, encodes each distinct word only once."""
 
@@ -75,30 +116,41 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def _lookup(self, words: Sequence[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        for places in batched((at for at, ids in enumerate(found) if ids is None), _ENCODE_BATCH):
-            new = [words[at].decode(errors="replace") for at in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                found[at] = self._known[words[at]] = array("I", encoding.ids).tobytes()
-                self._known_bytes += len(words[at]) + len(found[at]) + _CACHE_ENTRY_OVERHEAD
-        return found
+        self._known = _WordTable()
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode words, add their ids to those of the table, and return their values."""
+        ids, sizes = array("I"), []
+        for some in batched(words.to_numpy(zero_copy_only=False), _ENCODE_BATCH):
+            strings = [word.decode(errors="replace") for word in some]
+            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                sizes.append(len(encoding))
+        offsets = len(self._known.ids) + offsets_of(sizes)
+        self._known.ids = np.concatenate([self._known.ids, ids], dtype=ID_TYPE)
+        return offsets[:-1] << 32 | np.diff(offsets)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        if not self._known.room or len(self._known.ids) > _TABLE_IDS:
+            self._known = _WordTable()
         cuts = _word_ends(texts) if self._by_word else np.unique(texts.offsets)
-        words = binary_array(texts.data, cuts).dictionary_encode()
-        encoded = self._lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        numbers = words.indices.to_numpy()
-        places = ranges(offsets_of(sizes)[numbers], sizes[numbers])
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[places].astype(ID_TYPE, copy=False)
-        return ids, offsets_of(sizes[numbers])[np.searchsorted(cuts, texts.offsets)]
+        starts, lengths, view = cuts[:-1], np.diff(cuts), eight_bytes(texts.data)
+        low = view[starts] & LOW_BYTES.take(lengths, mode="clip")
+        high = lengths.clip(max=16).view("u8") << np.uint64(56)
+        longer = np.flatnonzero(lengths > 8)
+        high[longer] |= view[starts[longer] + 8] & LOW_BYTES[lengths[longer].clip(max=15) - 8]
+        _, values = self._known.find(low, high)
+
+        unknown = np.flatnonzero(values == 0)
+        new = binary_array(texts.data, cuts).take(unknown).dictionary_encode()
+        values[unknown] = self._learn(new.dictionary)[new.indices]
+        once = unknown[np.unique(new.indices, return_index=True)[1]]
+        once = once[lengths[once] < 16]
+        self._known.insert(low[once], high[once], values[once])
+
+        sizes = values & (2**32 - 1)
+        ids = self._known.ids.take(ranges(values >> 32, sizes))
+        return ids, offsets_of(sizes)[np.searchsorted(cuts, texts.offsets)]
 
 
 class DocumentEncoder:
@@ -120,6 +172,6 @@ class DocumentEncoder:
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = _Encoder(state["definition"], self._by_word)
-        for rows, texts in text_blocks(strings, _BLOCK_BYTES):
+        for rows, texts in text_blocks(strings):
             ids, offsets = state["encoder"].encode(texts)
             yield rows, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
