@@ -9,10 +9,10 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wakeline.learning.network import UNIT_FIELDS
-from wakeline.schema import FEATURES, TABLES
+from wakeline.schema import FEATURES, TABLES, unit_fields
 
 NAN, INF = math.nan, math.inf
+UNIT_FIELDS = unit_fields(FEATURES)
 
 # Half an hour before the clocks go forward in New York, where one test puts the session.
 START = datetime(2023, 3, 12, 1, 30)

@@ -4,14 +4,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tests.least_squares import linear_r2
 from tests.odd_tables import labelled_rows
 from wakeline.learning import shards
-from wakeline.learning.grid import CANDIDATES, GRID, Settings, setting_columns
+from wakeline.learning.grid import CANDIDATES, GRID, Settings, candidates_of, setting_columns
 from wakeline.learning.shards import sharded
 from wakeline.learning.solvers import Shard, Stack, check_and_train
-from wakeline.learning.training import EarlyStopping, Fit, held_out_scores, train
+from wakeline.learning.training import EarlyStopping, Fit, held_out_scores, train, training_jobs
 from wakeline.operators.dataset import Scaler
 from wakeline.schema import TABLES
 
@@ -19,11 +20,11 @@ from wakeline.schema import TABLES
 def two_networks(activation: str = "tanh", solver: str = "adam") -> tuple[Stack, Shard]:
     random, column = np.random.default_rng(0), np.ones((2, 1))
     state = np.stack([random.normal(size=(2, 19)), np.zeros((2, 19)), np.zeros((2, 19))])
-    matrix = random.normal(size=(6, 500))
-    matrix[4] = 1
+    matrix = random.normal(size=(7, 500))
+    matrix[4], matrix[6] = 1, np.arange(500) % 5
     held_out = np.array([[0], [3]])
     stack = Stack(activation, 3, solver, 0.3 * column, 0.01 * column, held_out, 0 * column, state)
-    return stack, Shard(matrix)
+    return stack, Shard(matrix, 50)
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +48,8 @@ def test_gradients_equal_finite_differences(activation):
 def test_a_held_out_fold_has_no_influence_on_its_network(solver):
     stack, shard = two_networks(solver=solver)
     altered = shard.matrix.copy()
-    altered[-1, 3::5] = 9
-    before, after = (check_and_train(stack, each, 0, 2) for each in (shard, Shard(altered)))
+    altered[-2, 3::5] = 9
+    before, after = (check_and_train(stack, s, range(2)) for s in (shard, Shard(altered, 50)))
     assert (before[1] == after[1]).all() and not np.allclose(before[0], after[0])
 
 
@@ -85,11 +86,46 @@ def test_a_diverging_fit_gets_no_score_and_harms_no_other(rows):
     assert score > 0.8 and no_score is None
 
 
-def test_large_shards_are_checked_within_a_pass_but_only_after_the_first(rows):
-    fit = Fit.start(Settings())
+def test_a_fit_that_diverges_after_a_good_check_gets_neither_score_nor_model(rows):
+    fit = Fit.start(Settings(solver="sgd"), held_out=0)
     with sharded(rows, Scaler.fit(rows)) as training:
-        train(training, [fit], EarlyStopping(patience=9, max_passes=2, rows_per_check=1000))
-    assert [check.passes for check in fit.curve] == [1, 1.25, 1.5, 1.75, 2]
+        for _ in training_jobs(training, [fit], EarlyStopping()):
+            if fit.curve:
+                fit.settings = replace(fit.settings, learning_rate_init=50)
+        assert fit.best_r2 > 0 and held_out_scores(training, [fit]) == [None]
+    with pytest.raises(FloatingPointError):
+        fit.network(training.scaler)
+
+
+def test_a_fit_is_the_same_alone_on_one_core_as_among_rivals_on_many(rows, monkeypatch):
+    def curves(cores: int, candidates: list[Settings]) -> dict[Settings, list]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits = [Fit.start(settings, held_out=2) for settings in candidates]
+        with sharded(rows.repartition(cores), scaler, networks=len(fits)) as training:
+            train(training, fits, EarlyStopping(max_passes=25))
+            scores = held_out_scores(training, fits)
+        return {fit.settings: [*fit.curve, score] for fit, score in zip(fits, scores)}
+
+    scaler = Scaler.fit(rows)
+    alone, in_grid = curves(1, [CANDIDATES[n] for n in (7, 122, 171)]), curves(8, CANDIDATES)
+    assert alone == {settings: in_grid[settings] for settings in alone}
+    assert [check.passes for check in alone[CANDIDATES[122]][:-1]] == [10, 20, 25]
+
+
+def test_folds_are_even_and_a_tenth_of_each_validates(rows):
+    def count(_, shard):
+        trains = np.arange(shard.size) >= shard.n_validation
+        return np.tile(np.bincount(5 * trains + shard.matrix[-1].astype(int)).astype(float), 2)
+
+    with sharded(rows, Scaler.fit(rows)) as training:
+        (counts,) = training.sum_over_shards(count, [two_networks()[0]])
+    assert training.shards > 1 and counts[0].tolist() == [80] * 5 + [720] * 5
+
+
+@pytest.mark.parametrize("grid", [{"depth": [1]}, {"solver": ["newton"]}, {"alpha": []}], ids=str)
+def test_impossible_grids_are_refused(grid):
+    with pytest.raises(ValueError):
+        candidates_of(grid)
 
 
 def test_candidate_numbers_mean_the_same_in_python_and_in_columns(spark):

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Grid = Mapping[str, Sequence[str | float]]
+
 # The values tried for each setting; alpha is the L2 penalty. Candidates are numbered from 0 in
 # this order, the last setting changing fastest.
 GRID = {
@@ -35,20 +38,36 @@ class Settings:
     solver: str = "adam"
 
 
-CANDIDATES = tuple(Settings(*values) for values in product(*GRID.values()))
+def completed(grid: Grid) -> Grid:
+    """A grid in the order of ``GRID``, without repeats; a setting left out has its default."""
+    if unknown := set(grid) - set(GRID):
+        raise ValueError(f"There are no settings {sorted(unknown)}.")
+    whole = {n: tuple(dict.fromkeys(grid.get(n, [getattr(Settings(), n)]))) for n in GRID}
+    for name, values in whole.items():
+        if not values or name in ("activation", "solver") and set(values) - set(GRID[name]):
+            raise ValueError(f"{list(values)} are no possible values of {name}.")
+    return whole
+
+
+def candidates_of(grid: Grid) -> tuple[Settings, ...]:
+    """Every combination of a grid's values, in the order of their numbers."""
+    return tuple(Settings(*values) for values in product(*completed(grid).values()))
+
+
+CANDIDATES = candidates_of(GRID)
 
 
-def value_index(setting: str, candidate: str = "candidate") -> Column:
+def value_index(setting: str, candidate: str = "candidate", grid: Grid = GRID) -> Column:
     """The place, in a setting's list, of the value that a candidate number stands for."""
-    names = list(GRID)
-    period = math.prod(len(GRID[name]) for name in names[names.index(setting) + 1 :])
-    return F.expr(f"{candidate} div {period} % {len(GRID[setting])}")
+    grid, names = completed(grid), list(GRID)
+    period = math.prod(len(grid[name]) for name in names[names.index(setting) + 1 :])
+    return F.expr(f"{candidate} div {period} % {len(grid[setting])}")
 
 
-def setting_columns(candidate: str = "candidate") -> list[Column]:
+def setting_columns(candidate: str = "candidate", grid: Grid = GRID) -> list[Column]:
     """The settings that a candidate number stands for, one column each."""
     kinds = dict(field.split() for field in SETTINGS_SCHEMA.split(", "))
     return [
-        F.lit(list(values))[value_index(name, candidate)].cast(kinds[name]).alias(name)
-        for name, values in GRID.items()
+        F.lit(list(values))[value_index(name, candidate, grid)].cast(kinds[name]).alias(name)
+        for name, values in completed(grid).items()
     ]

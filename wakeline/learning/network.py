@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.dataset import Scaler
 from wakeline.operators.evaluation import PREDICTED
-from wakeline.schema import FEATURES, TABLES
+from wakeline.schema import FEATURES, model_columns, unit_fields
 from wakeline.sources.sinks import small_table, write_table
 
 # Each activation overwrites its argument.
@@ -23,12 +23,10 @@ ACTIVATIONS = {
     "relu": lambda inputs: np.maximum(inputs, 0, out=inputs),
 }
 
-UNIT_FIELDS = (*(f"w_{name}" for name in FEATURES), "bias", "w_out")
-
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """A model with its own scaler. ``units`` has one row of ``UNIT_FIELDS`` per hidden unit."""
+    """A model with its own scaler. ``units`` has one row of ``unit_fields`` per hidden unit."""
 
     model_id: int
     activation: str
@@ -40,28 +38,30 @@ class Network:
     def from_row(cls, row: Row) -> Network:
         """Read a usable row of a table of saved models."""
         scaler = Scaler(row.feature_mean.asDict(), row.feature_scale.asDict())
-        units = np.array([[unit[name] for name in UNIT_FIELDS] for unit in row.units])
+        fields = unit_fields(scaler.features)
+        units = np.array([[unit[name] for name in fields] for unit in row.units])
         return cls(row.model_id, row.activation, scaler, units, row.output_bias)
 
     @classmethod
-    def untrained(cls, model_id: int) -> Network:
+    def untrained(cls, model_id: int, features: Sequence[str] = FEATURES) -> Network:
         """The model for when there is no row to learn from: it always predicts 0."""
-        unscaled = Scaler(dict.fromkeys(FEATURES, 0.0), dict.fromkeys(FEATURES, 1.0))
-        return cls(model_id, "identity", unscaled, np.zeros((1, len(UNIT_FIELDS))), 0.0)
+        unscaled = Scaler(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+        return cls(model_id, "identity", unscaled, np.zeros((1, len(unit_fields(features)))), 0.0)
 
     def without(self, feature: str) -> Network:
         """The model as it predicts with one feature held at its mean."""
-        is_kept = [name != f"w_{feature}" for name in UNIT_FIELDS]
+        is_kept = [name != f"w_{feature}" for name in unit_fields(self.scaler.features)]
         return replace(self, units=self.units * is_kept)
 
     def to_record(self) -> dict[str, Any]:
         """The model as a row of a table of saved models."""
+        fields = unit_fields(self.scaler.features)
         return {
             "model_id": self.model_id,
             "activation": self.activation,
             "feature_mean": dict(self.scaler.mean),
             "feature_scale": dict(self.scaler.scale),
-            "units": [dict(zip(UNIT_FIELDS, unit)) for unit in self.units.tolist()],
+            "units": [dict(zip(fields, unit)) for unit in self.units.tolist()],
             "output_bias": self.output_bias,
         }
 
@@ -74,25 +74,31 @@ class Network:
         mean, scale = self.scaler.mean, self.scaler.scale
         predicted = np.full(len(features[0]), self.output_bias)
         with np.errstate(all="ignore"):
-            scaled = [(raw - mean[name]) / scale[name] for name, raw in zip(FEATURES, features)]
+            scaled = [(raw - mean[name]) / scale[name] for name, raw in zip(mean, features)]
             for *weights, bias, w_out in self.units:
                 inputs = sum((weight * values for weight, values in zip(weights, scaled)), bias)
                 predicted += w_out * ACTIVATIONS[self.activation](inputs)
         return predicted
 
 
-def is_usable() -> Column:
+def model_features(models: DataFrame) -> list[str]:
+    """The input columns of the networks in a table of saved models."""
+    return models.schema["feature_mean"].dataType.names
+
+
+def is_usable(features: Sequence[str] = FEATURES) -> Column:
     """True for a saved model with a known activation, a unit, finite numbers and no zero scale."""
 
     def finite(*numbers: str) -> str:
         return " AND ".join(f"abs({number}) < double('inf')" for number in numbers)
 
-    scales = [f"feature_scale.{name}" for name in FEATURES]
+    scales = [f"feature_scale.{name}" for name in features]
+    in_unit = (f"unit.{name}" for name in unit_fields(features))
     conditions = [
-        finite("output_bias", *scales, *(f"feature_mean.{name}" for name in FEATURES)),
+        finite("output_bias", *scales, *(f"feature_mean.{name}" for name in features)),
         *(f"{scale} != 0" for scale in scales),
         "array_size(units) > 0",
-        f"forall(units, unit -> {finite(*('unit.' + name for name in UNIT_FIELDS))})",
+        f"forall(units, unit -> {finite(*in_unit)})",
     ]
     is_sound = F.col("activation").isin(*ACTIVATIONS) & F.expr(" AND ".join(conditions))
     return is_sound.eqNullSafe(True)
@@ -100,12 +106,12 @@ def is_usable() -> Column:
 
 def usable_networks(models: DataFrame, page_size: int) -> Iterator[list[Network]]:
     """The usable models by rising ``model_id``, fetched in pages of bounded size."""
-    rest = models.where(is_usable())
+    rest = usable = models.where(is_usable(model_features(models)))
     while page := [Network.from_row(row) for row in rest.orderBy("model_id").take(page_size)]:
         yield page
         if len(page) < page_size:
             return
-        rest = models.where(is_usable() & (F.col("model_id") > page[-1].model_id))
+        rest = usable.where(F.col("model_id") > page[-1].model_id)
 
 
 def first_usable_network(models: DataFrame) -> Network | None:
@@ -116,7 +122,8 @@ def first_usable_network(models: DataFrame) -> Network | None:
 def save_networks(spark: SparkSession, networks: Sequence[Network], path: str) -> DataFrame:
     """Store models with their scalers as a table of saved models, and return that table."""
     records = (network.to_record() for network in networks)
-    return write_table(small_table(spark, records, TABLES["saved_models"]), path)
+    columns = model_columns(networks[0].scaler.features if networks else FEATURES)
+    return write_table(small_table(spark, records, columns), path)
 
 
 def predictions_of(networks: Sequence[Network]) -> Column:
@@ -130,7 +137,7 @@ def predictions_of(networks: Sequence[Network]) -> Column:
 
     if not networks:
         return F.array().cast("array<double>")
-    return F.arrow_udf(predict, "array<double>")(F.struct(*FEATURES))
+    return F.arrow_udf(predict, "array<double>")(F.struct(*networks[0].scaler.features))
 
 
 def with_predictions(rows: DataFrame, networks: Sequence[Network]) -> DataFrame:

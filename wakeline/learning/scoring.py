@@ -1,40 +1,34 @@
-"""Using stored networks: scoring a data set, comparing the models and forecasting tracks."""
+"""Using stored networks: scoring a data set and comparing the models."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.statistics import explained_share
 from wakeline.functions.values import all_finite, is_finite, named
-from wakeline.learning.network import Network, predictions_of, usable_networks, with_predictions
+from wakeline.learning.network import (
+    Network,
+    model_features,
+    predictions_of,
+    usable_networks,
+    with_predictions,
+)
 from wakeline.operators.dataset import complete_rows
 from wakeline.operators.evaluation import PREDICTED, degree_errors
 from wakeline.operators.ordered import Earlier, OrderedGroups
-from wakeline.schema import DEGREES_PER_UNIT, FEATURES, LABEL, TRACK
+from wakeline.schema import DEGREES_PER_UNIT, FEATURES, LABEL
 from wakeline.sources.scratch import materialize
-from wakeline.sources.sinks import small_table
 
 # No more models than this travel with a task; further ones get a scan of their own.
 MODELS_PER_SCAN = 256
 
-FORECAST_STEPS = 12
-STEP_DEGREES = 0.005
-STEP_SECONDS = 300.0
-_FORECAST = (
-    "peng_number bigint, trip bigint, step bigint, direction_pred double,"
-    " lon double, lat double, time_travel double"
-)
-
 
 def score_rows(
     rows: DataFrame, models: DataFrame, models_per_scan: int = MODELS_PER_SCAN
 ) -> DataFrame:
     """Predict every row that has finite features with every usable model, without a shuffle."""
-    scorable = rows.where(all_finite(FEATURES))
+    scorable = rows.where(all_finite(model_features(models)))
     pages = list(usable_networks(models, models_per_scan)) or [[]]
     return reduce(DataFrame.union, (with_predictions(scorable, page) for page in pages))
 
@@ -72,33 +66,3 @@ def feature_reliance(rows: DataFrame, network: Network | None) -> DataFrame:
         .select(F.inline("effects"))
         .where("rmse_deg IS NOT NULL")
     )
-
-
-def forecast_tracks(
-    rows: DataFrame, network: Network | None, steps: int = FORECAST_STEPS
-) -> DataFrame:
-    """Continue each track from its last row with finite features, feeding back each new position.
-
-    A predicted direction points backwards with its axes swapped, so each step moves against it.
-    """
-
-    def roll_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tracks in batches:
-            lon, lat, gradient, time = (tracks[name].to_numpy() for name in FEATURES)
-            for step in range(1, steps + 1):
-                predicted = network.predict([lon, lat, gradient, time])
-                angle = np.radians(DEGREES_PER_UNIT * predicted)
-                lat = lat - STEP_DEGREES * np.sin(angle) / np.cos(np.radians(lon))
-                lon, time = lon - STEP_DEGREES * np.cos(angle), time + STEP_SECONDS
-                yield tracks[list(TRACK)].assign(
-                    step=step, direction_pred=predicted, lon=lon, lat=lat, time_travel=time
-                )
-
-    if network is None:
-        return small_table(rows.sparkSession, [], _FORECAST)
-    return (
-        rows.where(all_finite(FEATURES))
-        .groupBy(*TRACK)
-        .agg(*(F.max_by(name, "row_id").alias(name) for name in FEATURES))
-        .mapInPandas(roll_out, _FORECAST)
-    )

@@ -6,20 +6,25 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.learning.solvers import INPUTS, Shard, Stack
-from wakeline.operators.dataset import ROW_ID, Scaler, random_order, standardise
-from wakeline.schema import FEATURES, LABEL, LABELLED
+from wakeline.learning.solvers import Shard, Stack
+from wakeline.operators.dataset import FOLDS, ROW_ID, Scaler, random_order, standardise
+from wakeline.operators.ranks import values_at_ranks
+from wakeline.schema import LABEL
 from wakeline.sources.scratch import cached
 
-# Smaller shards would take too few steps per pass; larger ones would strain a task's memory.
-MIN_SHARD_ROWS = 50_000
-MAX_SHARD_ROWS = 1_000_000
+# The number of shards follows from the number of rows alone, so every cluster trains alike. Even
+# the smallest set is divided, so that weights are averaged at every size.
+MIN_SHARDS = 2
+MAX_SHARD_ROWS = 250_000
+
+VALIDATION_EVERY = 10
 
 # The executors add up the shards' results, this many at a time, until few bytes are left to fetch.
 FAN_IN = 32
@@ -33,12 +38,13 @@ class ShardedRows:
     """Cached, standardised training rows with one packed shard per partition.
 
     If there are fewer shards than cores, each shard is held in several ``lanes``, and the lanes
-    share out the networks. So a large set is parallel over rows and a small one over networks.
+    share out the networks; that changes no result. Other rows have another ``fingerprint``.
     """
 
     packed: DataFrame
     scaler: Scaler
     n_rows: int
+    fingerprint: int
     shards: int
     lanes: int
 
@@ -52,8 +58,7 @@ class ShardedRows:
             load[lane_of[index]] += _cost(stacks[index])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                shard = Shard(np.frombuffer(row["matrix"], np.float32).reshape(INPUTS + 1, -1))
+            for row, shard in _unpack(batches):
                 for index in (index for index, lane in lane_of.items() if lane == row["lane"]):
                     # A diverging network overflows; that shows in its score and harms no other.
                     with np.errstate(all="ignore"):
@@ -72,41 +77,73 @@ class ShardedRows:
         return totals
 
 
+def _zone_starts(n_rows: int) -> list[int]:
+    """The ranks at which each fold's validation rows, and then its training rows, begin."""
+    n_validation, starts = n_rows // VALIDATION_EVERY, []
+    for fold in range(FOLDS):
+        first = fold * n_rows // FOLDS
+        starts += [first, first + (n_validation + fold) // FOLDS]
+    return starts
+
+
 @contextmanager
 def sharded(
-    complete: DataFrame, scaler: Scaler, ids: Sequence[str] = ROW_ID, networks: int = 1
+    complete: DataFrame,
+    scaler: Scaler,
+    ids: Sequence[str] = ROW_ID,
+    networks: int = 1,
+    label: str = LABEL,
 ) -> Iterator[ShardedRows]:
     """Shuffle complete rows once into shards, for training this many ``networks`` side by side.
 
-    A row's shard and its place in it depend only on its ids, so a lost shard is rebuilt exactly.
+    The inputs are the scaler's features. A row's shard, its place there, its fold and whether it
+    serves for validation all come from hashes of its ids, so a lost shard is rebuilt exactly.
     """
-    n_rows, cores = complete.count(), complete.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.ceil(n_rows / MIN_SHARD_ROWS), cores)
-    shards = max(worthwhile, math.ceil(n_rows / MAX_SHARD_ROWS), 1)
-    lanes = max(min(cores // shards, networks), 1)
+    content = F.zeroifnull(F.bit_xor(F.xxhash64(*ids, *scaler.features, label)))
+    n_rows, fingerprint = complete.agg(F.count("*"), content).first()
+    shards = max(math.ceil(n_rows / MAX_SHARD_ROWS), MIN_SHARDS)
+    lanes = max(min(complete.sparkSession.sparkContext.defaultParallelism // shards, networks), 1)
+    lot = random_order("fold", ids)
+    pack = partial(_pack, zone_starts=values_at_ranks(complete, lot, _zone_starts))
+    draw, values = random_order("shard", ids), F.array(*scaler.features, label)
     packed = (
         standardise(complete, scaler)
-        .withColumn("draw", random_order("shard", ids))
         .select(
-            "draw",
-            F.pmod("draw", F.lit(shards)).cast("int").alias("shard"),
+            F.pmod(draw, F.lit(shards)).cast("int").alias("shard"),
             F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-            *(F.col(name).cast("float") for name in LABELLED),
+            draw.alias("draw"),
+            lot.alias("lot"),
+            values.cast("array<float>").alias("values"),
         )
         .repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
-        .mapInArrow(_pack, "shard int, lane int, matrix binary")
+        .mapInArrow(pack, "shard int, lane int, size long, n_validation long, matrix binary")
     )
     with cached(packed):
-        yield ShardedRows(packed, scaler, n_rows, shards, lanes)
+        yield ShardedRows(packed, scaler, n_rows, fingerprint, shards, lanes)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], zone_starts: list[int]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
-        rows = pa.Table.from_batches(batches).sort_by("draw")
-        columns = [*(rows[name] for name in FEATURES), np.ones(len(rows)), rows[LABEL]]
-        matrix = np.array([np.asarray(column) for column in columns], np.float32)
-        place = rows.select(["shard", "lane"]).slice(0, 1)
-        yield from place.append_column("matrix", pa.array([matrix.tobytes()])).to_batches()
+        rows = pa.concat_batches(batches)
+        fold, trains = divmod(np.searchsorted(zone_starts, rows["lot"], "right") - 1, 2)
+        *features, labels = rows["values"].flatten().to_numpy().reshape(len(rows), -1).T
+        matrix = np.array([*features, np.ones(len(rows)), labels, fold], np.float32)
+        shard = {
+            "shard": rows["shard"][:1],
+            "lane": rows["lane"][:1],
+            "size": [len(rows)],
+            "n_validation": [len(rows) - trains.sum()],
+            "matrix": [matrix[:, np.lexsort((rows["draw"], trains))].tobytes()],
+        }
+        yield pa.record_batch(shard)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, int], Shard]]:
+    """Each packed shard's numbers, and a view of its matrix."""
+    for batch in batches:
+        for row, packed in zip(batch.drop_columns("matrix").to_pylist(), batch["matrix"]):
+            matrix = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, row["size"])
+            yield row, Shard(matrix, row["n_validation"])
 
 
 def _cost(stack: Stack) -> float:

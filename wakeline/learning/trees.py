@@ -17,7 +17,7 @@ from wakeline.session import side_by_side
 from wakeline.sources.scratch import cached
 
 DEPTHS = (4, 6)
-MAX_TREES = 12
+MAX_TREES = 1000
 STEP_SIZE = 0.25
 
 # One in this many training rows is set aside to choose the settings.

@@ -41,7 +41,8 @@ def with_split(
     Rows that share their ``ids`` stay together, which can make the test set larger.
     """
     draw = random_order("split", ids, seed)
-    last_draw = values_at_ranks(rows, draw, lambda n: [math.ceil(n * test_share) - 1])
+    expected = (test_share - 0.5) * 2**64
+    last_draw = values_at_ranks(rows, draw, lambda n: [math.ceil(n * test_share) - 1], expected)
     is_test = draw <= last_draw[0] if last_draw else F.lit(False)
     return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
@@ -114,6 +115,11 @@ class Scaler:
     mean: Mapping[str, float | None]
     scale: Mapping[str, float | None]
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The names of the features, in the order in which a model takes them."""
+        return tuple(self.mean)
+
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """Measure the training rows."""

@@ -1,6 +1,6 @@
 """Finding the values at exact ranks of a whole table without sorting it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,34 +20,48 @@ class _Bucket:
 
 
 def values_at_ranks(
-    rows: DataFrame, value: Column, ranks_of: Callable[[int], Sequence[int]]
+    rows: DataFrame,
+    value: Column,
+    ranks_of: Callable[[int], Sequence[int]],
+    near: float | None = None,
 ) -> list[int]:
     """Return the values of a bigint expression at the ranks, from 0, that ``ranks_of(n)`` names.
 
     Each scan counts the rows in a thousand buckets and narrows the search to those that hold
     a wanted rank, so two to five scans do for most tables. Ranks outside the table are left out.
+    If the values are expected ``near`` some number, the first buckets grow finer towards it, and
+    one or two scans do.
     """
     values = rows.select(value.alias("value"))
-    buckets = _split(values, [_Bucket(-(2**63), 2**63 - 1, 2**63, 0)])
+    everything = _Bucket(-(2**63), 2**63 - 1, 2**63, 0)
+    first_cut = _even_parts(everything) if near is None else _parts_around(near)
+    buckets = _split(values, {everything: first_cut})
     total = sum(bucket.size for bucket in buckets)
     ranks = [rank for rank in ranks_of(total) if 0 <= rank < total]
     while True:
         holders = [next(b for b in buckets if 0 <= rank - b.below < b.size) for rank in ranks]
-        mixed = {bucket for bucket in holders if bucket.low < bucket.high}
+        mixed = {bucket: _even_parts(bucket) for bucket in holders if bucket.low < bucket.high}
         if not mixed:
             return [bucket.low for bucket in holders]
-        buckets = [*(set(holders) - mixed), *_split(values, list(mixed))]
+        buckets = [*(set(holders) - set(mixed)), *_split(values, mixed)]
 
 
-def _split(values: DataFrame, parents: Sequence[_Bucket]) -> list[_Bucket]:
-    """Divide each bucket into about ``2 ** BUCKET_BITS`` at most, with one scan for all."""
+def _even_parts(parent: _Bucket) -> str:
+    spare_bits = (parent.high - parent.low).bit_length() - BUCKET_BITS
+    return f"shiftright(value, {max(spare_bits, 0) if parent.size > 2**BUCKET_BITS else 0})"
+
+
+def _parts_around(centre: float) -> str:
+    distance = f"(double(value) - ({centre!r}D))"
+    return f"floor({2**BUCKET_BITS} * sign({distance}) * ln(1 + abs({distance})))"
+
+
+def _split(values: DataFrame, parents: Mapping[_Bucket, str]) -> list[_Bucket]:
+    """Divide each bucket by its SQL expression, which never falls as the value rises."""
     cases, inside = [], []
-    for index, parent in enumerate(parents):
-        spare_bits = (parent.high - parent.low).bit_length() - BUCKET_BITS
-        shift = max(spare_bits, 0) if parent.size > 2**BUCKET_BITS else 0
+    for index, (parent, part) in enumerate(parents.items()):
         inside.append(f"value BETWEEN {parent.low}L AND {parent.high}L")
-        bucket = f"({index} AS parent, shiftright(value, {shift}) AS part)"
-        cases.append(f"WHEN {inside[-1]} THEN {bucket}")
+        cases.append(f"WHEN {inside[-1]} THEN ({index} AS parent, {part} AS part)")
     counted = (
         values.where(" OR ".join(inside))
         .selectExpr("value", f"CASE {' '.join(cases)} END AS bucket")

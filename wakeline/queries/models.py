@@ -1,10 +1,11 @@
 """Queries that fit and use direction models: the tables ``feature_rows`` and ``saved_models``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wakeline.learning import linear, scoring
+from wakeline.learning import forecasts, linear, scoring
 from wakeline.learning.baselines import persistence_errors
-from wakeline.learning.grid import setting_columns
+from wakeline.learning.grid import GRID
 from wakeline.learning.network import first_usable_network
 from wakeline.operators.dataset import complete_rows
 from wakeline.plans import modelling
@@ -14,6 +15,16 @@ from wakeline.sources.scratch import new_folder
 from wakeline.sources.tables import read_table
 
 _PREDICTION = ("row_id", "split", "direction", "direction_pred")
+_SCORES = ("fold_scores", "mean_test_score", "std_test_score", "rank_test_score")
+
+_NARROW_GRID = {
+    "activation": ("identity", "tanh"),
+    "alpha": (0.001,),
+    "hidden_size": (2, 20),
+    "learning_rate_init": (0.005,),
+    "solver": ("adam",),
+}
+_WIDENED_GRID = _NARROW_GRID | {"activation": ("identity", "tanh", "relu")}
 
 
 def _feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +77,16 @@ def boosted_trees_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def direction_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cross-validation scores and rank of every candidate of the grid."""
     search = modelling.tune_network(_feature_rows(spark, tables_dir), new_folder(spark, "search"))
-    scores = ("fold_scores", "mean_test_score", "std_test_score", "rank_test_score")
-    return search.ranking.select("candidate", *setting_columns(), *scores)
+    return search.ranking.select("candidate", *GRID, *_SCORES)
+
+
+def custom_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scores of a small grid that a second run widens, with the run that fitted each."""
+    rows, output_dir = _feature_rows(spark, tables_dir), new_folder(spark, "custom-search")
+    modelling.tune_network(rows, output_dir, _NARROW_GRID)
+    ranking = modelling.tune_network(rows, output_dir, _WIDENED_GRID).ranking
+    has_enough_rows = complete_rows(rows).count() >= modelling.MIN_SCORED_ROWS
+    return ranking.where(F.lit(has_enough_rows)).select(*GRID, "run_number", *_SCORES)
 
 
 def direction_model_repeated_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,4 +117,10 @@ def saved_model_feature_reliance(spark: SparkSession, tables_dir: str) -> DataFr
 def trajectory_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next hour of every track, as the first usable stored network continues it."""
     network = first_usable_network(_saved_models(spark, tables_dir))
-    return scoring.forecast_tracks(_feature_rows(spark, tables_dir), network)
+    return forecasts.forecast_tracks(_feature_rows(spark, tables_dir), network)
+
+
+def trajectory_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the first usable stored network's forecasts stray from the recorded tracks."""
+    network = first_usable_network(_saved_models(spark, tables_dir))
+    return forecasts.backtest_forecasts(_feature_rows(spark, tables_dir), network)

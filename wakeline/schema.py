@@ -4,6 +4,8 @@ A *fix* is one logger reading. A *track* is one trip of one animal. Missing valu
 nulls; NaN and infinities in the input are treated as missing.
 """
 
+from collections.abc import Sequence
+
 TRACK = ("peng_number", "trip")
 TIME_ORDER = ("datetime", "seq")
 LINE = ("file_name", "line_no")
@@ -17,11 +19,25 @@ LABELLED = (*FEATURES, LABEL)
 DEGREES_PER_UNIT = 180.0
 
 _TEXT_LINES = "file_name string, line_no bigint, line string"
-_PER_FEATURE = "struct<lon: double, lat: double, temp_gradient: double, time_travel: double>"
-_HIDDEN_UNIT = (
-    "struct<w_lon: double, w_lat: double, w_temp_gradient: double, w_time_travel: double,"
-    " bias: double, w_out: double>"
-)
+
+
+def unit_fields(features: Sequence[str]) -> tuple[str, ...]:
+    """The names of the numbers that make up a hidden unit of a network with these inputs."""
+    return (*(f"w_{name}" for name in features), "bias", "w_out")
+
+
+def model_columns(features: Sequence[str]) -> str:
+    """The columns of a table of saved networks with these inputs."""
+
+    def numbers(names: Sequence[str]) -> str:
+        return f"struct<{', '.join(f'`{name}`: double' for name in names)}>"
+
+    return (
+        f"model_id bigint, activation string, feature_mean {numbers(features)},"
+        f" feature_scale {numbers(features)}, units array<{numbers(unit_fields(features))}>,"
+        " output_bias double"
+    )
+
 
 TABLES = {
     "fixes": (
@@ -40,8 +56,5 @@ TABLES = {
         " direction double, direction_pred double"
     ),
     "cv_scores": "search_id bigint, candidate bigint, fold bigint, score double",
-    "saved_models": (
-        f"model_id bigint, activation string, feature_mean {_PER_FEATURE},"
-        f" feature_scale {_PER_FEATURE}, units array<{_HIDDEN_UNIT}>, output_bias double"
-    ),
+    "saved_models": model_columns(FEATURES),
 }

@@ -1,8 +1,5 @@
 """Scoring, monitoring and learning on arriving rows."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +21,14 @@ from wakeline.streaming.job import StreamJob, TableJob
 
 LINEAR_ALPHA = 0.0005
 
-# Each batch is learned gently and briefly, so that it adjusts the network instead of replacing it.
+# Each batch is learned gently and only while its score rises clearly. The last small gains come
+# from memorising the batch's few tracks, at the cost of what earlier batches taught.
 BATCH_SETTINGS = Settings(learning_rate_init=0.001)
-BATCH_TRAINING = EarlyStopping(patience=1, max_passes=50)
+BATCH_STOPPING = EarlyStopping(patience=1, tolerance=0.02)
 
-_PREDICTION_ID = [RUN, "row_id"]
 _BATCH_SCORES = (
     "n_rows bigint, n_tracks bigint, mae_deg double, rmse_deg double, r2 double,"
-    " passes double, validation_r2 double"
+    " passes bigint, validation_r2 double"
 )
 
 
@@ -56,11 +53,6 @@ class DirectionScoring(TableJob):
         )
 
 
-def _without_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out copies before the shuffle, which a stream's ``dropDuplicates`` does not do."""
-    return (batch.drop_duplicates(_PREDICTION_ID) for batch in batches)
-
-
 class ErrorMonitor(TableJob):
     """The errors and R2 of each test run so far. A redelivered prediction never counts again."""
 
@@ -72,8 +64,7 @@ class ErrorMonitor(TableJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(all_finite([LABEL, PREDICTED]))
-            .mapInPandas(_without_copies, stream.schema)
-            .dropDuplicates(_PREDICTION_ID)
+            .dropDuplicates([RUN, "row_id"])
             .groupBy(RUN)
             .agg(*named(**degree_errors(), r2=r2()))
         )
@@ -129,10 +120,14 @@ class NetworkLearning(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, settings: Settings = BATCH_SETTINGS
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        settings: Settings = BATCH_SETTINGS,
+        stopping: EarlyStopping = BATCH_STOPPING,
     ) -> None:
         super().__init__(spark, output_dir)
-        self._settings = settings
+        self._settings, self._stopping = settings, stopping
         self._state = SavedState(spark, f"{output_dir}/state")
         self._scores = self.table("scores", _BATCH_SCORES)
 
@@ -153,9 +148,9 @@ class NetworkLearning(StreamJob):
             if not score.n_rows:
                 return
             with sharded(rows, scaler) as training:
-                train(training, [fit], BATCH_TRAINING)
-        learned = fit.best_check._asdict() if fit.curve else {}
-        record = small_table(self.spark, [score.asDict() | learned], _BATCH_SCORES)
+                train(training, [fit], self._stopping)
+        fit.raise_if_diverged()
+        record = small_table(self.spark, [score.asDict() | fit.best_check._asdict()], _BATCH_SCORES)
         side_by_side(
             self.spark,
             lambda: self._state.save(fit, scaler, batch),
