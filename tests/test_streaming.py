@@ -9,7 +9,8 @@ from tests.least_squares import complete_frame, linear_r2
 from tests.odd_tables import at, labelled_rows, write_tables
 from wakeline.learning.network import first_usable_network
 from wakeline.queries import evaluation_sql, logger_sql, models_sql, streams, tracks_sql
-from wakeline.schema import TABLES
+from wakeline.schema import TABLES, TRACK
+from wakeline.sources.batch_table import BatchTable
 from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
 from wakeline.streaming.job import StreamJob
@@ -96,10 +97,24 @@ def test_a_late_fix_rewrites_only_its_neighbours(spark, tmp_path):
     assert sorted(row.seq for row in rewritten) == [1, 3, 100, 101, 102]
 
 
+def test_a_late_fix_reads_only_its_own_partitions(spark, tmp_path, monkeypatch):
+    rows = [(i, i % 12, 1, at(10 * i), 0.0, 1.0, i / 1e4, 0.0) for i in range(3000)]
+    folder, opened, load = write_tables(tmp_path, fixes=rows), [], BatchTable._load
+    fixes, job = read_table(spark, folder, "fixes"), LiveSpeeds(spark, folder, slot_minutes=1)
+    deliver(job, [fixes.where("seq != 1500")])
+    monkeypatch.setattr(BatchTable, "_load", lambda t, dirs: opened.extend(dirs) or load(t, dirs))
+    result = deliver(job, [fixes.where("seq = 1500")])
+    assert_matches_sql(result, tracks_sql.SPEEDS_WITHOUT_POSITIONS, folder)
+    for table in ("history", "slots"):
+        (read,) = (path for path in opened if f"/{table}/batch-0/" in path)
+        assert "/part=" in read and len(list(tmp_path.glob(f"{table}/batch-0/*/part=*"))) > 4
+
+
 def test_the_network_predicts_unseen_tracks_better_than_a_line(spark, medium_dir):
     first, *later = sorted(streams.stream_network_learning(spark, medium_dir).collect())
     rows = complete_frame(medium_dir)
     assert first.r2 is None and sum(batch.n_rows for batch in [first, *later]) == len(rows)
+    assert sum(batch.n_tracks for batch in [first, *later]) == len(rows.groupby(list(TRACK)))
     assert later[-1].r2 > linear_r2(rows)
 
 

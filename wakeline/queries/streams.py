@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning.network import first_usable_network
+from wakeline.schema import TRACK
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.tables import read_table
 from wakeline.streaming.logger import LineIngest
@@ -58,4 +59,5 @@ def stream_linear_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_network_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the network predicts each replayed batch of tracks before it learns from it."""
     job = NetworkLearning(spark, new_folder(spark, "network-learning"))
-    return replay(job, read_table(spark, tables_dir, "feature_rows"), arrival="row_id")
+    rows = read_table(spark, tables_dir, "feature_rows")
+    return replay(job, rows, arrival="row_id", together=TRACK)

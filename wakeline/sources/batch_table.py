@@ -1,13 +1,14 @@
 """A Parquet table that grows in numbered batches, for jobs that must survive a stop."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.sources.folders import matching_paths
 from wakeline.sources.sinks import small_table, write_table
-from wakeline.sources.versions import current_versions, folder_number
+from wakeline.sources.versions import current_version, current_versions, folder_number
 
 BATCH = "batch"
 
@@ -22,12 +23,16 @@ class BatchTable:
     Writing a batch again replaces it, so a job may repeat its last batch after a crash. With
     ``keys``, a batch is an upsert: of the rows that share a key, the latest batch's counts.
     A snapshot stands in for all batches up to its number, whose folders are then never read again.
+    With ``part``, an SQL expression, each batch has a folder per value, sorted by ``order``, and
+    readers can name the parts that they need.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    part: str | None = None
+    order: Sequence[str] = ()
 
     def _complete(self, kind: str, through: int | None = None) -> dict[int, str]:
         stored = current_versions(self.spark, self.path, f"{kind}-*")
@@ -38,7 +43,14 @@ class BatchTable:
         schema = f"{self.schema}, {BATCH} bigint"
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _save(self, rows: DataFrame, name: str) -> DataFrame:
+        if self.part is None:
+            return write_table(rows, f"{self.path}/{name}")
+        placed = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+        ordered = placed.sortWithinPartitions("part", *self.order)
+        return write_table(ordered, f"{self.path}/{name}", ["part"]).drop("part")
 
     def last_batch(self, through: int | None = None) -> int | None:
         """The number of the latest complete batch, or of the latest up to ``through``."""
@@ -48,7 +60,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch and return it as stored."""
         numbered = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
-        return write_table(numbered, f"{self.path}/batch-{batch:d}").drop(BATCH)
+        return self._save(numbered, f"batch-{batch:d}").drop(BATCH)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Like ``write``, but now and then also fold the table into a snapshot."""
@@ -60,21 +72,34 @@ class BatchTable:
 
     def write_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Let ``rows``, which keep their batch column, stand for all batches up to ``batch``."""
-        write_table(rows, f"{self.path}/snapshot-{batch:d}")
+        self._save(rows, f"snapshot-{batch:d}")
+
+    def _folder(self, batch: int) -> str:
+        return current_version(self.spark, f"{self.path}/batch-{batch:d}")
 
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows of these batches as they were written."""
-        folders = self._complete("batch")
-        return self._load([folders[batch] for batch in batches]).drop(BATCH)
+        return self._load([self._folder(batch) for batch in batches]).drop(BATCH)
+
+    def read_parts(self, parts: Mapping[int, Iterable[int]]) -> DataFrame:
+        """The rows that some batches have in some of their parts. Nothing else is even listed."""
+        folders = {batch: self._folder(batch) for batch in parts}
+        paths = [f"{folders[batch]}/part={part}" for batch in parts for part in parts[batch]]
+        return self._load(paths).drop(BATCH)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as of a batch, by default the latest, with each row's batch number."""
-        return self._merge(through, snapshots_through=through)
+    def read(self, through: int | None = None, parts: Iterable[int] | None = None) -> DataFrame:
+        """The table or some of its parts as of a batch, with each row's batch number."""
+        return self._merge(through, through, parts)
 
-    def _merge(self, through: int | None, snapshots_through: int | None) -> DataFrame:
+    def _merge(
+        self, through: int | None, snapshots_through: int | None, parts: Iterable[int] | None = None
+    ) -> DataFrame:
         snapshots = self._complete("snapshot", snapshots_through)
         stored = self._complete("batch", through) | snapshots
         folders = [folder for n, folder in stored.items() if n >= max(snapshots, default=n)]
+        if parts is not None:
+            pattern = f"part={{{','.join(map(str, parts))}}}"
+            folders = [part for f in folders for part in matching_paths(self.spark, f, pattern)]
         rows = self._load(folders)
         if not self.keys or len(folders) < 2:
             return rows

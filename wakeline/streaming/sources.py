@@ -4,7 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from wakeline.functions.values import named
+from wakeline.operators.skew import GroupTable
 from wakeline.schema import TABLES
 from wakeline.sources.folders import is_folder, literal_pattern
 from wakeline.streaming.job import StreamJob
@@ -15,12 +19,15 @@ BYTES_PER_CORE = 128 * 2**20
 REPLAY_DELIVERIES = 3
 
 
+def _bounded_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    most = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", most)
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream ``<tables_dir>/<name>.parquet``: one file, or a folder in which files arrive."""
     path = f"{tables_dir}/{name}.parquet"
-    reader = spark.readStream.schema(TABLES[name]).option(
-        "maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    )
+    reader = _bounded_reader(spark, TABLES[name])
     if is_folder(spark, path):
         return reader.parquet(path)
     # A file source takes a single file only as the match of a pattern.
@@ -32,15 +39,28 @@ def deliver(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     inbox = f"{job.output_dir}/inbox"
     for rows in deliveries:
         rows.write.mode("append").parquet(inbox)
-        job.catch_up(job.spark.readStream.schema(rows.schema).parquet(inbox))
+        job.catch_up(_bounded_reader(job.spark, rows.schema).parquet(inbox))
     return job.result()
 
 
 def replay(
-    job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = REPLAY_DELIVERIES
+    job: StreamJob,
+    rows: DataFrame,
+    arrival: str,
+    together: Sequence[str] = (),
+    deliveries: int = REPLAY_DELIVERIES,
 ) -> DataFrame:
-    """Backfill a job from history, in deliveries of similar size in the order of ``arrival``."""
+    """Backfill a job from history, in deliveries of similar size in the order of ``arrival``.
+
+    Rows that agree in the columns ``together`` are delivered with the first of them.
+    """
+    if together:
+        groups = rows.groupBy(*together).agg(*named(n_rows=F.count("*"), due=F.min(arrival)))
+        timed = GroupTable.store(groups, together).join(rows, spread_by=arrival)
+    else:
+        timed = rows.withColumn("due", F.col(arrival))
     shares = [part / deliveries for part in range(1, deliveries)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((F.col(arrival) > end).cast("int") for end in ends), F.lit(0))
-    return deliver(job, [rows.where(delivery == number) for number in range(len(ends) + 1)])
+    ends = timed.agg(F.percentile_approx("due", shares, 100)).first()[0] or []
+    delivery = sum(((F.col("due") > end).cast("int") for end in ends), F.lit(0))
+    parts = (timed.where(delivery == number) for number in range(len(ends) + 1))
+    return deliver(job, [part.select(rows.columns) for part in parts])

@@ -1,5 +1,7 @@
 """Keeping speeds current while fixes arrive out of order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,18 @@ from wakeline.operators.kinematics import with_speeds
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.skew import GroupSizes, GroupTable
 from wakeline.schema import TIME_ORDER, TRACK
+from wakeline.session import side_by_side
 from wakeline.sources.batch_table import BATCH
+from wakeline.sources.scratch import cached
 from wakeline.streaming.job import StreamJob
 
 SLOT_MINUTES = 6 * 60
 SLOT = (*TRACK, "slot")
 
+# Stored fixes are partitioned by a hash of their track and by periods of this many slots.
+TRACK_BUCKETS = 8
+SLOTS_PER_PERIOD = 128
+
 # A hop depends on no fix beyond this many fully measured ones before it: the previous one, and
 # one more to tell that the previous one was not the track's first.
 REACH = 2
@@ -36,16 +44,24 @@ class LiveSpeeds(StreamJob):
     A late fix can land anywhere in its track, so all surface fixes are kept in ``history``, not in
     per-track state that one task would have to hold. The small table ``slots`` counts them per
     track, stretch of time and batch. From it each batch finds the slots that its fixes can affect,
-    measures only those again, and opens only the earlier batches that hold them.
+    and measures only those again. It opens only its own tracks' buckets of ``slots``, and of
+    ``history`` only the batches, buckets and periods that hold those slots. Raise ``track_buckets``
+    with the number of tracks; like ``slot_minutes``, it must stay the same for one output folder.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, slot_minutes: int = SLOT_MINUTES
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        slot_minutes: int = SLOT_MINUTES,
+        track_buckets: int = TRACK_BUCKETS,
     ) -> None:
         super().__init__(spark, output_dir)
         self._slot_minutes = slot_minutes
-        self._history = self.table("history", _HISTORY)
-        self._slots = self.table("slots", _SLOTS)
+        bucket = f"pmod(xxhash64({', '.join(TRACK)}), {track_buckets})"
+        bucket_and_period = f"{bucket} + {track_buckets} * (slot div {SLOTS_PER_PERIOD})"
+        self._history = replace(self.table("history", _HISTORY), part=bucket_and_period, order=SLOT)
+        self._slots = replace(self.table("slots", _SLOTS), part=bucket, order=SLOT)
         self._speeds = self.table("speeds", _SPEEDS, ["seq"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -55,13 +71,19 @@ class LiveSpeeds(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         measured = is_finite("temp") & has_position()
         counts = named(n_rows=F.count("*"), n_measured=F.count_if(measured))
-        arrived = self._history.write(rows, batch)
-        touched = self._slots.upsert(arrived.groupBy(*SLOT).agg(*counts), batch)
-        of_touched_tracks = self._slots.read(through=batch).join(touched, list(TRACK), "left_semi")
+        with cached(rows):
+            _, touched = side_by_side(
+                self.spark,
+                lambda: self._history.write(rows, batch),
+                lambda: self._slots.upsert(rows.groupBy(*SLOT).agg(*counts), batch),
+            )
+        buckets = touched.selectExpr(f"collect_set({self._slots.part})").first()[0]
+        of_touched_tracks = self._slots.read(batch, buckets).join(touched, list(TRACK), "left_semi")
         slots = GroupTable.store(_slots_to_measure(of_touched_tracks, batch), SLOT)
 
-        batches = slots.rows.select(F.explode("batches")).distinct().collect()
-        history = self._history.read_batches(number for (number,) in batches)
+        homes = slots.rows.selectExpr("explode(batches) AS home", f"{self._history.part} AS part")
+        parts = dict(homes.groupBy("home").agg(F.collect_set("part")).collect())
+        history = self._history.read_parts(parts)
         fixes = slots.narrowed(slots.rows.drop("batches")).join(history, spread_by="seq")
         sizes = GroupSizes(slots.sizes.total, largest=slots.sizes.total)
         hops = with_speeds(OrderedGroups.of(fixes, TRACK, TIME_ORDER, sizes)).rows.where("affected")
