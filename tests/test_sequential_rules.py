@@ -11,6 +11,7 @@ from tests.odd_tables import at, write_tables
 from wakeline.functions.geodesy_arrays import geodesic_km
 from wakeline.operators import jumps
 from wakeline.operators.ordered import OrderedGroups
+from wakeline.operators.skew import GROUP_ROWS_SETTING
 from wakeline.operators.thinning import thin_lines
 from wakeline.queries import tracks, tracks_sql
 
@@ -69,15 +70,12 @@ def widest_offset(points: np.ndarray) -> float:
 
 
 def assert_well_thinned(lines: list[list[tuple[float, float, bool]]]) -> None:
-    n_kept = n_needless = 0
     for line in lines:
         points, corners = np.array(line)[:, :2], np.flatnonzero([kept for *_, kept in line])
         assert (corners[0], corners[-1]) == (0, len(line) - 1)
         assert all(widest_offset(points[a : b + 1]) <= 0.001 for a, b in zip(corners, corners[1:]))
         skipping_one = (widest_offset(points[a : b + 1]) for a, b in zip(corners, corners[2:]))
-        n_needless += sum(offset <= 0.001 for offset in skipping_one)
-        n_kept += len(corners)
-    assert n_needless <= n_kept / 5
+        assert all(offset > 0.001 for offset in skipping_one)
 
 
 @pytest.mark.parametrize("setup", [["medium_dir"], ["odd_dir"], ["odd_dir", "as_if_huge"]], ids=str)
@@ -92,10 +90,24 @@ def test_thinned_tracks_stay_close_and_keep_few_needless_points(spark, request,
     assert_well_thinned([[(x, y, kept[seq]) for *_, seq, x, y in line] for _, line in by_track])
 
 
-def test_cutting_a_long_straight_track_leaves_no_corners_behind(spark, as_if_huge):
+def test_cutting_a_long_straight_track_leaves_no_corners_behind(spark):
     rows = spark.range(300).selectExpr(
         "1 AS k", "id", "least(id, 140) / 100D AS lon", "greatest(id - 140, 0) / 100D AS lat"
     )
-    thinned = thin_lines(OrderedGroups.of(rows, ["k"], ["id"]))
+    thinned = thin_lines(OrderedGroups.of(rows, ["k"], ["id"]), stretch_rows=64)
     assert thinned.count() == 300
     assert sorted(row.id for row in thinned.where("kept").collect()) == [0, 140, 299]
+
+
+def test_thinning_does_not_depend_on_how_tasks_share_a_track(spark, configure):
+    rows = spark.range(400).selectExpr(
+        "int(id < 30) AS k", "id", "id / 2e3 AS lon", "sin(id / 25) / 100 AS lat"
+    )
+
+    def thinned() -> list:
+        return sorted(thin_lines(OrderedGroups.of(rows, ["k"], ["id"]), stretch_rows=99).collect())
+
+    whole = thinned()
+    configure(GROUP_ROWS_SETTING, 60)
+    assert thinned() == whole
+    assert_well_thinned([[row[2:] for row in whole if row.k == k] for k in (0, 1)])

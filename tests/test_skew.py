@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from wakeline.operators.kernels import extend_sorted_groups
 from wakeline.operators.ordered import Earlier, OrderedGroups
-from wakeline.operators.pieces import PIECE
+from wakeline.operators.pieces import PIECE, share
 from wakeline.operators.quantiles import with_quantiles
 from wakeline.operators.ranges import explode_range
 from wakeline.operators.ranks import values_at_ranks
@@ -91,13 +91,21 @@ def test_weighted_quantiles_equal_numpy(spark, as_if_huge):
     assert_same_rows(ranked.rows.select("k", *(f"all_{q}" for q in shares)).distinct(), expected)
 
 
-def test_values_at_ranks_equal_a_sort(spark):
+def test_a_table_about_pieces_is_broadcast_only_while_it_is_small(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 2000)
+    for rows, width, is_stored in ((10, 9, False), (100, 9, True), (10, 900, True)):
+        shared = share(spark.range(rows).selectExpr(f"repeat('x', {width}) AS name"))
+        assert (shared.count(), bool(shared.inputFiles())) == (rows, is_stored)
+
+
+@pytest.mark.parametrize("near", [None, 4000.0, -(2.0**62)])
+def test_values_at_ranks_equal_a_sort(spark, near):
     random = Random(2)
     values = [-(2**63), 2**63 - 1, *range(9000), *[5] * 5000]
     values += [random.getrandbits(40) - 2**39 for _ in range(6000)]
     rows = spark.createDataFrame([(value,) for value in values], "v bigint")
     ranks = [0, 1, 2500, 5000, 12_000, len(values) - 1]
-    found = values_at_ranks(rows, F.col("v"), lambda n: [-1, *ranks, n])
+    found = values_at_ranks(rows, F.col("v"), lambda n: [-1, *ranks, n], near)
     assert found == [sorted(values)[rank] for rank in ranks]
 
 

@@ -29,12 +29,10 @@ def surface_readings(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) ->
     return surface.select("seq", track_label(), "datetime", "depth", *blanked)
 
 
-def surface_tracks(
-    fixes: DataFrame, fishing_depth: float = FISHING_DEPTH, tasks: int | None = None
-) -> OrderedGroups:
+def surface_tracks(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) -> OrderedGroups:
     """The timed surface fixes of each track, in time order."""
     surface = fixes.where(has_time() & at_surface(fishing_depth))
-    return OrderedGroups.of(surface, TRACK, TIME_ORDER, tasks=tasks)
+    return OrderedGroups.of(surface, TRACK, TIME_ORDER)
 
 
 def positioned_tracks(fixes: DataFrame) -> OrderedGroups:

@@ -20,9 +20,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import named
-from wakeline.operators.pieces import PIECE, Cuts, dealt_by_piece, share
+from wakeline.operators.pieces import (
+    PIECE,
+    Cuts,
+    dealt_by_piece,
+    sample_places,
+    sample_stride,
+    share,
+)
 from wakeline.operators.skew import GroupSizes, GroupTable, group_limit
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -99,17 +106,15 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         sizes: GroupSizes | None = None,
-        tasks: int | None = None,
     ) -> OrderedGroups:
         """Find the long groups of ``rows``, which is read more than once and should be a scan.
 
-        Groups are long if they would unbalance ``tasks`` tasks, by default those of a shuffle.
-        Known ``sizes`` save counting the rows, and sampling them if no group can be long.
+        One scan draws a sample that gives both the table's size and the cuts. Known ``sizes`` save
+        that scan if no group can be long.
         """
-        total, largest = sizes or (rows.count(),) * 2
-        limit = group_limit(rows.sparkSession, total, tasks)
+        limit, cuts = _limit_and_cuts(rows, keys, order, sizes)
         groups = cls(tuple(keys), tuple(order), limit, short=rows)
-        if largest > limit and (cuts := Cuts.sample(rows, keys, order, limit)):
+        if cuts:
             short = rows.join(cuts.groups, list(keys), "left_anti")
             long = cuts.with_pieces(cuts.rows_of_groups(rows))
             return replace(groups, short=short, long=long, long_keys=cuts.groups)
@@ -219,6 +224,18 @@ class OrderedGroups:
         return materialize(self.long) if self.long_is_costly else self.long
 
 
+def _limit_and_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: GroupSizes | None
+) -> tuple[int, Cuts | None]:
+    if sizes:
+        limit = group_limit(rows.sparkSession, sizes.total)
+        return limit, Cuts.sample(rows, keys, order, limit) if sizes.largest > limit else None
+    least_limit = group_limit(rows.sparkSession, 0)
+    with cached(sample_places(rows, [*keys, *order], least_limit)) as sample:
+        total = sample.count() * sample_stride(least_limit)
+        return _limit_and_cuts(sample, keys, order, GroupSizes(total, total))
+
+
 def rows_before(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     """The window frame of all rows before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

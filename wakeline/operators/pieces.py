@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import MAX_LONG_GROUPS
+from wakeline.operators.skew import MAX_LONG_GROUPS, broadcast_limit
 from wakeline.session import shuffle_partitions
+from wakeline.sources.scratch import materialize
 
 PIECE = "_piece"
 
@@ -27,18 +28,36 @@ SAMPLES_PER_PIECE = 32
 # Twice the pieces that the group limit allows for, to leave room for chance in the sample.
 MAX_PIECES = 2 * PIECES_PER_LIMIT * MAX_LONG_GROUPS
 
-
-def _fetch(per_piece: DataFrame) -> pa.Table:
-    fetched = per_piece.limit(MAX_PIECES + 1).toArrow()
-    if fetched.num_rows > MAX_PIECES:
-        raise ValueError("Too many pieces: the order columns must be unique within each group.")
-    return fetched
+# A generous size for a value in a table about pieces, be it a file name or a struct of numbers.
+_BYTES_PER_VALUE = 64
 
 
 def share(per_piece: DataFrame) -> DataFrame:
-    """Compute a table of at most one row per piece now, once, and mark it for broadcast."""
+    """Compute a table of at most one row per piece now, and mark it for broadcast if it is small.
+
+    No more rows are fetched than could fit. A larger table is stored, and joined by a shuffle.
+    """
     spark = per_piece.sparkSession
-    return F.broadcast(spark.createDataFrame(_fetch(per_piece), per_piece.schema))
+    most_bytes = broadcast_limit(spark)
+    if most_rows := most_bytes // (_BYTES_PER_VALUE * len(per_piece.columns)):
+        fetched = per_piece.limit(most_rows).toArrow()
+        if fetched.num_rows < most_rows and fetched.nbytes <= most_bytes:
+            return F.broadcast(spark.createDataFrame(fetched, per_piece.schema))
+    return materialize(per_piece)
+
+
+def _piece_rows(limit: int) -> int:
+    return max(limit // PIECES_PER_LIMIT, 1)
+
+
+def sample_stride(limit: int) -> int:
+    """One in how many rows is sampled: a power of two, so a finer sample contains a coarser one."""
+    return 2 ** (max(_piece_rows(limit) // SAMPLES_PER_PIECE, 1).bit_length() - 1)
+
+
+def sample_places(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
+    """A hash sample of the keys and order columns that is fine enough for any limit from this."""
+    return rows.select(*columns).where(F.xxhash64(*columns) % sample_stride(limit) == 0)
 
 
 def dealt_by_piece(long: DataFrame) -> DataFrame:
@@ -61,11 +80,10 @@ class Cuts:
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> Cuts:
         """Choose the cuts from a hash sample of the rows. Only the sample is shuffled."""
-        piece_rows = max(limit // PIECES_PER_LIMIT, 1)
-        stride = max(piece_rows // SAMPLES_PER_PIECE, 1)
+        piece_rows, stride = _piece_rows(limit), sample_stride(limit)
         group = Window.partitionBy(*keys)
         cuts = (
-            rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
+            sample_places(rows, [*keys, *order], limit)
             .select(
                 *keys,
                 F.struct(*order).alias("place"),
@@ -76,7 +94,9 @@ class Cuts:
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
         )
-        fetched = _fetch(cuts)
+        fetched = cuts.limit(MAX_PIECES + 1).toArrow()
+        if fetched.num_rows > MAX_PIECES:
+            raise ValueError("Too many pieces: the order columns must be unique within each group.")
         table = rows.sparkSession.createDataFrame(fetched, cuts.schema)
         return cls(list(keys), order, F.broadcast(table), fetched)
 

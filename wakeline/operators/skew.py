@@ -33,20 +33,24 @@ class GroupSizes(NamedTuple):
     largest: int
 
 
-def group_limit(spark: SparkSession, total_rows: int, tasks: int | None = None) -> int:
+def group_limit(spark: SparkSession, total_rows: int) -> int:
     """Return the most rows of one group that a task is given: its fair share of the table."""
-    fair = total_rows // (tasks or shuffle_partitions(spark))
+    fair = total_rows // shuffle_partitions(spark)
     automatic = min(max(fair, MIN_GROUP_LIMIT), MAX_GROUP_LIMIT)
     limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(automatic)))
     return max(limit, total_rows // MAX_LONG_GROUPS, 1)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the size in bytes of the largest table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def _size_check(table: DataFrame) -> str:
     """An SQL aggregate that measures whether a table of flat columns may be broadcast."""
-    most = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
     texts = (f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string")
     row_bytes = " + ".join([str(8 * (len(table.columns) + 1)), *texts])
-    return f"zeroifnull(sum({row_bytes})) <= {int(most)}"
+    return f"zeroifnull(sum({row_bytes})) <= {broadcast_limit(table.sparkSession)}"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
