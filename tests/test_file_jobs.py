@@ -8,12 +8,14 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import archive_texts, at, logger_texts, numbered, write_tables
 from wakeline.cli import QUERIES, main
-from wakeline.plans.analysis import FINAL_SCHEMA, analyse_files, save_stages
+from wakeline.plans.analysis import FINAL_COLUMNS, FINAL_SCHEMA, analyse_files, save_stages
 from wakeline.plans.datasets import compose_archive
 from wakeline.plans.ingest import salvage_lines, write_animal_counts, write_folder_summary
 from wakeline.plans.resume import ResumableAnalysis
+from wakeline.plans.season import report_trips
+from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
-from wakeline.queries import datasets_sql, logger_sql
+from wakeline.queries import datasets_sql, logger_sql, tracks
 from wakeline.schema import LABELLED, TRACK
 from wakeline.sources.batch_table import BatchTable
 from wakeline.sources.landing import Landing
@@ -61,6 +63,13 @@ def test_the_listing_has_every_file_even_an_empty_one(spark, landing_dir):
     assert str(listed["viaje1_newpeng03.csv"]) == "1970-01-01 00:00:01"
 
 
+def test_files_older_than_the_listed_ones_are_not_opened(spark, tmp_path):
+    # The oldest file only pretends to be compressed, so opening it would fail.
+    folder = write_files(tmp_path, {"old.gz": ["made up"], "a": ["1"], "b": ["2"], "c": ["3"]})
+    listing = list_files(spark, folder).where("file_name IN ('a', 'c')")
+    assert_same_rows(read_lines(spark, folder, listing=listing), [("a", 1, "1"), ("c", 1, "3")])
+
+
 def test_inventory_is_written_as_csv_and_text(spark, landing_dir, tmp_path):
     listing = list_files(spark, landing_dir)
     write_animal_counts(listing, str(tmp_path))
@@ -93,7 +102,7 @@ def test_an_empty_folder_gives_empty_results(spark, tmp_path):
     assert analyse_files(spark, write_files(tmp_path / "in", {}), str(tmp_path)).isEmpty()
 
 
-def test_each_stage_can_be_read_by_track(spark, landing_dir, tmp_path):
+def test_stages_can_be_read_by_track_and_composed(spark, landing_dir, same_as_tables, tmp_path):
     listed = save_stages(spark, landing_dir, str(tmp_path)).where("file_name LIKE '%peng03.csv'")
     sizes = dict(listed.select("stage", "n_rows").collect())
     columns = {}
@@ -102,8 +111,13 @@ def test_each_stage_can_be_read_by_track(spark, landing_dir, tmp_path):
         track = read_track(spark, f"{tmp_path}/stages/{stage}", 3, 1, *stored_as)
         columns[stage] = set(track.columns)
         assert track.count() == size > 0
-    assert columns["step0"] < columns["step1"] == columns["step3"] < columns["step5"]
-    assert written_text(tmp_path / "stages" / "final").split()[0].endswith(",".join(LABELLED))
+    assert columns["step0"] < columns["step1"] == columns["step2"] < columns["step5"]
+    assert columns["step3"] == columns["step2"] | {"outlier"}
+    assert written_text(tmp_path / "stages" / "final").split()[0] == ",".join(FINAL_COLUMNS)
+
+    composed = compose_archive(spark, str(tmp_path), str(tmp_path)).select(*FINAL_COLUMNS)
+    in_area = f"SELECT * FROM ({logger_sql.FINAL_ROWS}) WHERE lon > -61.4"
+    assert_matches_sql(composed, in_area, same_as_tables)
 
 
 def test_salvage_stores_every_line_on_one_side(spark, landing_dir, same_as_tables, tmp_path):
@@ -160,6 +174,35 @@ def test_an_archive_folder_is_composed_without_empty_columns(spark, same_as_tabl
     assert_same_rows(values, [(2, None, 0.5), (3, None, None)])
 
 
+def test_the_readings_of_a_folder_feed_the_queries_on_fixes(
+    spark, landing_dir, same_as_tables, tmp_path
+):
+    trips = report_trips(spark, landing_dir, str(tmp_path))
+    assert_matches_sql(trips, logger_sql.TRIP_REPORTS, same_as_tables)
+    n_fixes, n_clean = trips.groupBy().sum("n_fixes", "n_clean").first()
+    stored = read_result(spark, f"{tmp_path}/fixes").collect()
+    assert sorted(row.seq for row in stored) == list(range(n_fixes))
+    assert tracks.clean_fixes(spark, str(tmp_path)).count() == n_clean > 0
+    assert read_track(spark, f"{tmp_path}/lines", 3, 1).count() == 1
+
+
+def test_from_a_folder_to_charts_a_tuned_model_and_its_scores(
+    spark, landing_dir, same_as_tables, tmp_path
+):
+    run_study(spark, landing_dir, str(tmp_path), {"hidden_size": [3, 4]})
+    contents = read_result(spark, f"{tmp_path}/charts/contents")
+    of_tracks = contents.where("chart RLIKE '^(trip|speed|temperature|map)_'")
+    assert_matches_sql(of_tracks, logger_sql.TRACK_CHART_CONTENTS, same_as_tables)
+    best = read_result(spark, f"{tmp_path}/charts/top_candidates").collect()
+    assert sorted(row.hidden_size for row in best) == [3, 4]
+
+    main(["tune", f"{tmp_path}/dataset", f"{tmp_path}/tuned", "--grid", '{"hidden_size": [7]}'])
+    main(["score", landing_dir, f"{tmp_path}/tuned/model", f"{tmp_path}/scored"])
+    assert len(read_result(spark, f"{tmp_path}/tuned/model").first().units) == 7
+    n_complete = read_result(spark, f"{tmp_path}/dataset").dropna().count()
+    assert read_result(spark, f"{tmp_path}/scored/predictions").count() == n_complete
+
+
 def test_command_line(spark, landing_dir, small_dir, tmp_path, capsys):
     main(["ingest", landing_dir, str(tmp_path)])
     assert read_track(spark, f"{tmp_path}/fixes", 3, 3).count() == 30

@@ -9,10 +9,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.least_squares import complete_frame, linear_r2, r2
 from tests.odd_tables import labelled_rows, write_tables
+from wakeline.learning import search
+from wakeline.learning.grid import Settings
 from wakeline.learning.scoring import score_rows
+from wakeline.learning.training import EarlyStopping
 from wakeline.plans import modelling
 from wakeline.plans.study import run_study
 from wakeline.queries import logger, logger_sql, models
@@ -98,6 +101,60 @@ def test_training_stops_after_eleven_stale_epochs_and_can_be_resumed(spark, smal
     assert sorted(modelling.train_with_curve(rows, str(tmp_path)).collect()) == curve
 
 
+def test_training_beats_the_linear_fit_and_keeps_its_best_epoch(spark, tmp_path):
+    folder = write_tables(tmp_path, feature_rows=labelled_rows(2000))
+    rows = read_table(spark, folder, "feature_rows")
+    best = modelling.train_with_curve(rows, f"{folder}/whole").where("is_best").first()
+    assert best.validation_r2 > linear_r2(complete_frame(folder))
+    paused = modelling.train_with_curve(rows, f"{folder}/paused", max_jobs=best.epoch + 1)
+    assert max(paused.collect()) == best
+    assert_same_rows(*(read_result(spark, f"{folder}/{n}/model") for n in ("whole", "paused")))
+
+
+def test_a_diverged_network_is_not_saved(spark, feature_rows, tmp_path):
+    reckless = Settings(solver="sgd", learning_rate_init=50)
+    with pytest.raises(FloatingPointError, match="diverged"):
+        modelling.fit_network(feature_rows, str(tmp_path), reckless)
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_widened_search_fits_only_the_new_candidates(spark, medium_dir):
+    ranking = models.custom_grid_search(spark, medium_dir).orderBy("rank_test_score").collect()
+    baseline = linear_r2(complete_frame(medium_dir))
+    assert [row.rank_test_score for row in ranking] == [1, 2, 3, 4, 5, 6]
+    assert all(row.run_number == 1 + (row.activation == "relu") for row in ranking)
+    assert ranking[0].hidden_size == 20 and ranking[0].mean_test_score > baseline + 0.15
+    assert all(r.mean_test_score < baseline + 0.02 for r in ranking if r.activation == "identity")
+
+
+def test_a_stopped_search_on_other_columns_goes_on_from_stored_fits(spark, tmp_path, monkeypatch):
+    rows = spark.range(600).selectExpr("id", "sin(id) AS x", "cos(3 * id) AS y", "x * y AS product")
+    grid, save, saved = {"activation": ["identity", "tanh"]}, search.GridSearch._save, []
+
+    def tune(table):
+        columns, stopping = (["y", "x"], "product", ["id"]), EarlyStopping(patience=1)
+        return modelling.tune_network(table, str(tmp_path), grid, *columns, stopping)
+
+    def save_and_stop_once(self, fits, run_number):
+        save(self, fits, run_number)
+        saved.append(len(fits))
+        if len(saved) == 1:
+            raise InterruptedError
+
+    monkeypatch.setattr(search, "SAVE_SECONDS", 0)
+    monkeypatch.setattr(search.GridSearch, "_save", save_and_stop_once)
+    with pytest.raises(InterruptedError):
+        tune(rows)
+    ranking = tune(rows).ranking.collect()
+    assert_same_rows(tune(rows).ranking, ranking, tolerance=0)
+    assert saved[0] < sum(saved) == 10
+    scored = score_rows(rows, read_result(spark, f"{tmp_path}/model")).toPandas()
+    assert r2(scored["product"], scored.direction_pred) > 0.9
+
+    tune(rows.withColumn("product", F.col("x")))
+    assert sum(saved) == 20
+
+
 def test_under_twenty_rows_there_is_no_curve(spark, tmp_path):
     folder = write_tables(tmp_path, feature_rows=labelled_rows(19))
     assert models.network_training_curve(spark, folder).isEmpty()
@@ -149,12 +206,26 @@ def test_the_whole_study(spark, medium_dir, tmp_path):
     assert results.median_ae[4] == pytest.approx(evaluated.ae.median())
     assert results.r2[4] == pytest.approx(r2(evaluated.direction, evaluated.direction_pred))
     stored = {str(version.parent.relative_to(tmp_path)) for version in tmp_path.rglob("version-1")}
-    assert stored == {
+    contents = read_result(spark, f"{tmp_path}/charts/contents")
+    charts = {row.chart: row[1:] for row in contents.collect()}
+    assert {name for name in stored if not name.startswith("search/fits/")} == {
         *("trips_per_animal", "summary", "failures", "final", "dataset", "unscaled", "scaled"),
         *("search/ranking", "search/winners", "search/model", "search/settings"),
         *("tests/model", "tests/settings", "tests/evaluated", "tests/score", "results"),
+        *(f"charts/{name}" for name in (*charts, "temperature_densities", "contents")),
     }
 
+    of_models = {"top_candidates", "scatter", "error_boxes", "error_bars", "run_boxes"}
+    of_tracks = contents.where(~F.col("chart").isin(of_models))
+    assert_matches_sql(of_tracks, logger_sql.TRACK_CHART_CONTENTS, medium_dir)
+    assert charts["error_boxes"] == all_runs.selectExpr("count(*)", "min(ae)", "max(ae)").first()
+    assert charts["scatter"][0] == 10 * len(evaluated) and charts["top_candidates"][0] >= 10
+    assert charts["error_bars"] == charts["run_boxes"]
+    assert charts["error_bars"][0] == 10 * evaluated.pengs_trips.nunique()
+    boxes = read_result(spark, f"{tmp_path}/charts/speed_boxes").toPandas()
+    lines = read_result(spark, f"{tmp_path}/charts/map_after_cut").toPandas()
+    assert (boxes.n_values.sum(), lines.n_points.sum()) == (charts["speed_boxes"][0], len(data))
+
 
 def test_a_study_of_damaged_files_counts_its_rows_and_scores_every_run(spark, odd_dir):
     sizes = f"""SELECT count(*), count(DISTINCT (peng_number, trip)), count(temp_gradient),

@@ -30,6 +30,10 @@ STATEMENTS = {
     logger.stage_snapshots: logger_sql.SNAPSHOT_SIZES,
     logger.trajectory_analysis_resume: logger_sql.LEDGER_AFTER_RESTART,
     logger.track_store_upsert: logger_sql.LATEST_TRACKS,
+    logger.stage_dataset_handover: logger_sql.NUMBERED_DATASET,
+    logger.stage_map_lines: logger_sql.STAGE_LINES,
+    logger.logger_trip_report: logger_sql.TRIP_REPORTS,
+    logger.logger_direction_scoring: logger_sql.TRACK_PREDICTION_ERRORS,
     tracks.surface_fixes: tracks_sql.SURFACE_FIXES,
     tracks.track_speeds: tracks_sql.SPEEDS,
     tracks.track_hops_consistent: tracks_sql.CONSISTENT_HOPS,
@@ -92,6 +96,7 @@ STATEMENTS = {
 SKEW_AWARE = [
     logger.logger_file_profile,
     logger.trajectory_analysis,
+    logger.stage_map_lines,
     tracks.track_speeds,
     tracks.track_hops_consistent,
     tracks.speed_limit_sweep,
@@ -142,6 +147,9 @@ def test_time_zone_and_ansi_mode_change_no_result(spark, odd_dir, configure, que
         logger.survey_summary,
         logger.trajectory_analysis,
         logger.trajectory_analysis_resume,
+        logger.stage_dataset_handover,
+        logger.logger_trip_report,
+        logger.logger_direction_scoring,
         tracks.longest_track_extract,
         datasets.dataset_compose,
         datasets.scaler_fit,

@@ -2,18 +2,26 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.learning.grid import GRID
 from wakeline.plans.analysis import analyse_files, save_stages
+from wakeline.plans.charts import map_stages
 from wakeline.plans.datasets import compose_archive
 from wakeline.plans.ingest import check_files, ingest_files, salvage_lines
+from wakeline.plans.modelling import tune_network
 from wakeline.plans.resume import ResumableAnalysis
+from wakeline.plans.season import report_trips, score_files
 from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
 from wakeline.queries import datasets, evaluation, logger, models, searches, streams, tracks
+from wakeline.schema import FEATURES, LABEL, LINE
 from wakeline.session import build_session
+from wakeline.sources.sinks import read_result
+from wakeline.sources.versions import is_stored
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -43,6 +51,8 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "resume": _resume,
     "upsert": _upsert,
     "stages": save_stages,
+    "maps": map_stages,
+    "trips": report_trips,
     "check": check_files,
     "ingest": ingest_files,
     "salvage": salvage_lines,
@@ -50,6 +60,11 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
 }
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a job has stored, or any Parquet table."""
+    return read_result(spark, path) if is_stored(spark, path) else spark.read.parquet(path)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0].replace("``", "'")
 
@@ -65,6 +80,17 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         command.add_argument("folder", help="the folder of input files")
         command.add_argument("output_dir", help="the folder under which the results are stored")
+    tune = commands.add_parser("tune", help=_summary(tune_network))
+    tune.add_argument("table", help="labelled rows, such as the table 'dataset' of another job")
+    tune.add_argument("output_dir", help="the folder for the scores and the model")
+    tune.add_argument("--grid", type=json.loads, default=GRID, help="JSON: each setting's values")
+    tune.add_argument("--features", nargs="+", default=FEATURES, help="the input columns")
+    tune.add_argument("--label", default=LABEL, help="the column to predict")
+    tune.add_argument("--ids", nargs="+", default=LINE, help="the columns that identify a row")
+    score = commands.add_parser("score", help=_summary(score_files))
+    score.add_argument("folder", help="the folder of input files")
+    score.add_argument("models", help="saved models, such as the table 'model' of another job")
+    score.add_argument("output_dir", help="the folder under which the results are stored")
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     query.add_argument("tables_dir", help="the folder that holds <table>.parquet")
@@ -82,6 +108,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(each.split("=", 1) for each in options.set))
     if options.command in JOBS:
         JOBS[options.command](spark, options.folder, options.output_dir).show()
+    elif options.command == "tune":
+        settings = options.grid, options.features, options.label, options.ids
+        tune_network(_read(spark, options.table), options.output_dir, *settings).ranking.show()
+    elif options.command == "score":
+        score_files(spark, options.folder, _read(spark, options.models), options.output_dir).show()
     elif options.save:
         QUERIES[options.name](spark, options.tables_dir).write.parquet(options.save)
     else:

@@ -51,6 +51,17 @@ def check_files(spark: SparkSession, source: Landing | LineSource, output_dir: s
     return write_failure_log(find_failures(landing.all_lines(), landing.all_names()), output_dir)
 
 
+def read_latest_exports(landing: Landing, output_dir: str) -> LoggerFiles:
+    """Parse the listed files, log the unreadable ones, and keep the latest export of each track."""
+    files = LoggerFiles.parse(landing.listed_lines())
+    latest, _ = side_by_side(
+        landing.listing.sparkSession,
+        lambda: files.one_per_track(landing.listing),
+        lambda: write_failure_log(files.failures(landing.listing), output_dir),
+    )
+    return latest
+
+
 def ingest_files(spark: SparkSession, source: Landing | LineSource, output_dir: str) -> DataFrame:
     """Store the rows of all readable files by track in ``fixes``, and log the other files."""
     landing = Landing.of(spark, source)

@@ -40,7 +40,8 @@ def dataset_track_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data set's tracks after the area cut as map lines, for a last look before training."""
     rows = _feature_rows(spark, tables_dir).where(in_study_area() & has_position())
     blanked = rows.withColumns({name: finite(name) for name in ("time_travel", LABEL)})
-    return line_pieces(OrderedGroups.of(blanked, TRACK, ["row_id"]), "time_travel", shade=LABEL)
+    tracks = OrderedGroups.of(blanked, TRACK, ["row_id"])
+    return line_pieces(tracks, "time_travel", shade=LABEL).drop(*TRACK)
 
 
 def heading_map(spark: SparkSession, tables_dir: str) -> DataFrame:

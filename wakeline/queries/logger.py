@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.plans import analysis, ingest
+from wakeline.plans import analysis, charts, ingest, season
+from wakeline.plans.datasets import compose_archive
 from wakeline.plans.resume import ResumableAnalysis
 from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
@@ -10,6 +11,7 @@ from wakeline.schema import LABELLED, TRACK
 from wakeline.sources.landing import Landing
 from wakeline.sources.logger import profile_files
 from wakeline.sources.scratch import new_folder
+from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
 
 
@@ -66,6 +68,31 @@ def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.save_stages(spark, _lines(spark, tables_dir), new_folder(spark, "analysis"))
 
 
+def stage_dataset_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study's data set, composed from nothing but each track's saved final stage."""
+    output_dir = new_folder(spark, "handover")
+    analysis.save_stages(spark, _landing(spark, tables_dir), output_dir, one_per_track=True)
+    dataset = compose_archive(spark, output_dir, output_dir)
+    return dataset.select(*TRACK, "row_no", "pengs_trips", *LABELLED)
+
+
+def stage_map_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each track's map line before, during and after cleaning, jumps and strays included."""
+    lines = charts.map_stages(spark, _landing(spark, tables_dir), new_folder(spark, "maps"))
+    return lines.select("pengs_trips", "stage", "piece", "n_points", "n_west", "points")
+
+
+def logger_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's readings, dives, cleaned path and median speed, straight from its raw file."""
+    return season.report_trips(spark, _landing(spark, tables_dir), new_folder(spark, "trips"))
+
+
+def logger_direction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the first usable stored network predicts each track of the raw files."""
+    landing, models = _landing(spark, tables_dir), read_table(spark, tables_dir, "saved_models")
+    return season.score_files(spark, landing, models, new_folder(spark, "season"))
+
+
 def trajectory_analysis_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after one run on the older half of the files and a restart on all of them."""
     landing, output_dir = _landing(spark, tables_dir), new_folder(spark, "resumed-analysis")
@@ -86,3 +113,10 @@ def track_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def study_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole study, from raw files to a tuned network, with one row per test run."""
     return run_study(spark, _landing(spark, tables_dir), new_folder(spark, "study"))
+
+
+def study_chart_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The charts of the whole study: how many values each depicts, and their range."""
+    output_dir = new_folder(spark, "study")
+    run_study(spark, _landing(spark, tables_dir), output_dir)
+    return read_result(spark, f"{output_dir}/charts/contents")

@@ -1,6 +1,8 @@
 """DuckDB statements of the queries on raw logger files."""
 
-from wakeline.queries.shared_sql import cleaning_steps, decimal
+from wakeline.queries import tracks_sql
+from wakeline.queries.models_sql import PREDICTION, SCORABLE, USABLE
+from wakeline.queries.shared_sql import LABEL, cleaning_steps, decimal
 
 _TRACK_NAME = r"'(?s)^viaje([0-9]{1,18})_newpeng([0-9]{1,18})([_.].*)?\.csv$'"
 _TRACK = f"""TRY_CAST(regexp_extract(file_name, {_TRACK_NAME}, 2) AS BIGINT) AS peng_number,
@@ -111,9 +113,75 @@ LEDGER_AFTER_RESTART = f"""WITH {_ANALYSIS}
         (SELECT count(*) FROM clean WHERE clean.file_name = listed.file_name) AS n_rows
     FROM listed"""
 
-LATEST_TRACKS = f"""WITH {_ANALYSIS},
-    winners AS (SELECT file_name FROM listed SEMI JOIN ingested USING (file_name)
-        QUALIFY row_number() OVER (PARTITION BY peng_number, trip
-            ORDER BY uploaded_at DESC, file_name DESC) = 1)
+_WINNERS = """winners AS (SELECT file_name FROM listed SEMI JOIN ingested USING (file_name)
+    QUALIFY row_number() OVER (PARTITION BY peng_number, trip
+        ORDER BY uploaded_at DESC, file_name DESC) = 1)"""
+
+LATEST_TRACKS = f"""WITH {_ANALYSIS}, {_WINNERS}
     SELECT peng_number, trip, line_no, file_name, {_LABELLED}
     FROM features SEMI JOIN winners USING (file_name)"""
+
+NUMBERED_DATASET = f"""
+    SELECT peng_number, trip,
+        row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_no,
+        {LABEL} AS pengs_trips, {_LABELLED}
+    FROM ({LATEST_TRACKS}) QUALIFY lon > -61.4e0"""
+
+_MAPPED_ROWS = " UNION ALL ".join(
+    f"""SELECT {LABEL} AS pengs_trips, '{stage}' AS stage, lon, lat, depth,
+        row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_no
+    FROM {_STAGES[stage]} SEMI JOIN winners USING (file_name)"""
+    for stage in ("step1", "step2", "final")
+)
+
+STAGE_LINES = f"""WITH {_ANALYSIS}, {_WINNERS}
+    SELECT pengs_trips, stage, row_no // 1000 AS piece, count(*) AS n_points,
+        count(*) FILTER (lon <= -61.4e0) AS n_west,
+        list(struct_pack(lon, lat, depth) ORDER BY row_no) AS points
+    FROM ({_MAPPED_ROWS}) GROUP BY ALL"""
+
+TRIP_REPORTS = f"""WITH {_FILES}, {_WINNERS},
+    fixes AS MATERIALIZED (SELECT line_no AS seq, * EXCLUDE (line_no, name)
+        FROM ingested SEMI JOIN winners USING (file_name))
+    SELECT peng_number, trip, file_name, n_fixes, coalesce(n_dives, 0) AS n_dives,
+        coalesce(dive_micros / 1e6, 0) AS dive_seconds, coalesce(n_clean, 0) AS n_clean,
+        coalesce(n_bins, 0) AS n_bins, path_km, reach_km, median AS median_speed
+    FROM (SELECT peng_number, trip, file_name, count(*) AS n_fixes FROM fixes GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT peng_number, trip, count(*) AS n_dives,
+        sum(epoch_us(end_time) - epoch_us(start_time)) AS dive_micros
+        FROM ({tracks_sql.DIVES}) GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT peng_number, trip, n_fixes AS n_clean, path_km, reach_km
+        FROM ({tracks_sql.TRIP_SUMMARIES}))
+    NATURAL LEFT JOIN (SELECT peng_number, trip, count(*) AS n_bins
+        FROM ({tracks_sql.FIVE_MINUTE_MEANS}) GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT peng_number, trip, median
+        FROM ({tracks_sql.SPEED_BOXES}) WHERE stage = 'step3')"""
+
+TRACK_PREDICTION_ERRORS = f"""WITH {_ANALYSIS}, {_WINNERS},
+    model AS ({USABLE} ORDER BY model_id LIMIT 1),
+    errors AS (SELECT file_name, line_no,
+        CASE WHEN lon > -61.4e0 AND {SCORABLE} THEN 180 * (direction - ({PREDICTION})) END AS error
+        FROM features JOIN model ON true)
+    SELECT peng_number, trip, file_name, model_id, count(line_no) AS n_rows,
+        count(error) AS n_scored, avg(abs(error)) AS mae_deg, sqrt(avg(error ** 2)) AS rmse_deg
+    FROM listed JOIN winners USING (file_name) LEFT JOIN errors USING (file_name)
+    JOIN model ON true GROUP BY ALL"""
+
+_CHARTED_VALUES = {
+    "trip_bars": f"SELECT n_files FROM ({FILES_PER_ANIMAL})",
+    "speed_boxes": " UNION ALL ".join(
+        f"SELECT speed FROM {table} SEMI JOIN winners USING (file_name)"
+        for table in ("speeds", "moving", "steady")
+    ),
+    "temperature_histograms": "SELECT temp FROM survivors",
+    "map_before_cut": "SELECT lon FROM survivors",
+    "map_after_cut": "SELECT lon FROM survivors WHERE lon > -61.4e0",
+}
+
+TRACK_CHART_CONTENTS = f"""WITH {_ANALYSIS}, {_WINNERS},
+    survivors AS (SELECT * FROM clean SEMI JOIN winners USING (file_name))
+    """ + " UNION ALL ".join(
+    f"""SELECT '{chart}' AS chart, count(v) AS n_values, min(v)::DOUBLE AS low,
+        max(v)::DOUBLE AS high FROM ({values}) charted(v)"""
+    for chart, values in _CHARTED_VALUES.items()
+)

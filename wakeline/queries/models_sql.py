@@ -3,7 +3,7 @@
 from wakeline.queries.shared_sql import LABEL, R2
 from wakeline.schema import FEATURES
 
-_SCORABLE = " AND ".join(f"isfinite({name})" for name in FEATURES)
+SCORABLE = " AND ".join(f"isfinite({name})" for name in FEATURES)
 _SOUND_SCALER = " AND ".join(
     f"isfinite(feature_mean.{name}) AND isfinite(nullif(feature_scale.{name}, 0))"
     for name in FEATURES
@@ -13,20 +13,20 @@ _UNIT_INPUT = " + ".join(
     f"({name} - feature_mean.{name}) / feature_scale.{name} * u.w_{name}" for name in FEATURES
 )
 
-_USABLE = f"""SELECT * FROM saved_models
+USABLE = f"""SELECT * FROM saved_models
     WHERE activation IN ('identity', 'tanh', 'relu') AND isfinite(output_bias) AND {_SOUND_SCALER}
         AND len(units) > 0 AND len(units) = len([
             u FOR u IN units IF isfinite(u.bias) AND isfinite(u.w_out) AND {_SOUND_WEIGHTS}])"""
 
-_PREDICTION = f"""output_bias + list_sum([u.w_out * CASE activation
+PREDICTION = f"""output_bias + list_sum([u.w_out * CASE activation
     WHEN 'tanh' THEN tanh(u.bias + {_UNIT_INPUT})
     WHEN 'relu' THEN greatest(u.bias + {_UNIT_INPUT}, 0)
     ELSE u.bias + {_UNIT_INPUT} END FOR u IN units])"""
 
 MODEL_PREDICTIONS = f"""
-    SELECT model_id, row_id, {_PREDICTION} AS direction_pred,
+    SELECT model_id, row_id, {PREDICTION} AS direction_pred,
         180 * direction_pred AS direction_pred_deg
-    FROM feature_rows JOIN ({_USABLE}) ON {_SCORABLE}"""
+    FROM feature_rows JOIN ({USABLE}) ON {SCORABLE}"""
 
 MODEL_LEADERBOARD = f"""
     SELECT *, row_number() OVER (ORDER BY round(rmse_deg, 6), model_id) AS place
@@ -39,12 +39,12 @@ MODEL_LEADERBOARD = f"""
         WHERE isfinite(direction) GROUP BY ALL)"""
 
 FIRST_MODEL_PREDICTIONS = f"""
-    SELECT row_id, model_id, CASE WHEN {_SCORABLE} THEN {_PREDICTION} END AS direction_pred,
+    SELECT row_id, model_id, CASE WHEN {SCORABLE} THEN {PREDICTION} END AS direction_pred,
         CASE WHEN isfinite(direction) AND isfinite(direction_pred)
             THEN 180 * abs(direction - direction_pred) END AS ae_deg
-    FROM feature_rows LEFT JOIN ({_USABLE} ORDER BY model_id LIMIT 1) ON true"""
+    FROM feature_rows LEFT JOIN ({USABLE} ORDER BY model_id LIMIT 1) ON true"""
 
-_RMSE = f"180 * sqrt(avg((direction - ({_PREDICTION})) ** 2))"
+_RMSE = f"180 * sqrt(avg((direction - ({PREDICTION})) ** 2))"
 _WITHOUT_EACH_FEATURE = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, {_RMSE} AS rmse_deg
     FROM (SELECT * REPLACE (feature_mean.{name} AS {name}) FROM complete)"""
@@ -52,8 +52,8 @@ _WITHOUT_EACH_FEATURE = " UNION ALL ".join(
 )
 
 FEATURE_RELIANCE = f"""
-    WITH complete AS (SELECT * FROM feature_rows JOIN ({_USABLE} ORDER BY model_id LIMIT 1)
-        ON {_SCORABLE} AND isfinite(direction))
+    WITH complete AS (SELECT * FROM feature_rows JOIN ({USABLE} ORDER BY model_id LIMIT 1)
+        ON {SCORABLE} AND isfinite(direction))
     SELECT *, rmse_deg - (SELECT {_RMSE} FROM complete) AS rmse_rise_deg
     FROM ({_WITHOUT_EACH_FEATURE}) WHERE rmse_deg IS NOT NULL"""
 
@@ -67,15 +67,15 @@ PERSISTENCE_ERRORS = f"""
     WHERE p IS NOT NULL GROUP BY ALL"""
 
 TRACK_FORECASTS = f"""
-    WITH RECURSIVE model AS ({_USABLE} ORDER BY model_id LIMIT 1),
+    WITH RECURSIVE model AS ({USABLE} ORDER BY model_id LIMIT 1),
     states AS (
         SELECT peng_number, trip, 0::BIGINT AS step, 0e0 AS direction_pred, lon, lat, time_travel,
             temp_gradient
-        FROM feature_rows WHERE {_SCORABLE}
+        FROM feature_rows WHERE {SCORABLE}
         QUALIFY row_id = max(row_id) OVER (PARTITION BY peng_number, trip)
         UNION ALL
         SELECT peng_number, trip, step + 1, predicted, lon - 0.005 * cos(pi() * predicted),
             lat - 0.005 * sin(pi() * predicted) / cos(radians(lon)), time_travel + 300,
             temp_gradient
-        FROM (SELECT *, {_PREDICTION} AS predicted FROM states JOIN model ON step < 12))
+        FROM (SELECT *, {PREDICTION} AS predicted FROM states JOIN model ON step < 12))
     SELECT * EXCLUDE (temp_gradient) FROM states WHERE step > 0"""

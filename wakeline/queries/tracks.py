@@ -149,13 +149,13 @@ def temperature_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned tracks as map lines with depth, in pieces of a thousand points."""
-    return lines.line_pieces(_clean(spark, tables_dir), time="datetime", shade="depth")
+    return lines.line_pieces(_clean(spark, tables_dir), time="datetime", shade="depth").drop(*TRACK)
 
 
 def track_lines_simplified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned fix, marked if it is a corner of the track's thinned map line."""
-    surface = kinematics.surface_tracks(_fixes(spark, tables_dir), tasks=thinning.NOMINAL_TASKS)
-    return thinning.thin_lines(cleaning.clean(surface)).select("seq", *TRACK, "lon", "lat", "kept")
+    thinned = thinning.thin_lines(_clean(spark, tables_dir))
+    return thinned.select("seq", *TRACK, "lon", "lat", "kept")
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

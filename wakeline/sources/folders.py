@@ -33,6 +33,14 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that ``rows`` are computed from. Nothing is read."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(at) for at in range(leaves.size()))
+    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return max((table.sizeInBytes() for table in tables), default=0)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share out among the cores a table whose files are too small for a scan to split.
 

@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.names import LOGGER_GLOB, is_logger_file
 from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.operators.skew import keep_groups
-from wakeline.schema import TABLES
-from wakeline.sources.folders import literal_pattern
 from wakeline.sources.scratch import materialize
-from wakeline.sources.sinks import small_table
 from wakeline.sources.text_files import LineSource, as_lines, list_files, read_lines
 
 
@@ -46,14 +43,10 @@ class Landing:
         return as_lines(self.listing.sparkSession, self.source, LOGGER_GLOB)
 
     def listed_lines(self) -> DataFrame:
-        """The lines of the listed files. In a folder, no other file is opened."""
-        spark = self.listing.sparkSession
+        """The lines of the listed files."""
         if isinstance(self.source, DataFrame):
             return keep_groups(self.source, self.listing, ["file_name"], spread_by="line_no")
-        # Spark plans any file scan from a list of paths; this one is no longer than the folder's.
-        names = (row.file_name for row in self.listing.toLocalIterator())
-        paths = [literal_pattern(f"{self.source}/{name}") for name in names]
-        return read_lines(spark, paths) if paths else small_table(spark, [], TABLES["logger_lines"])
+        return read_lines(self.listing.sparkSession, self.source, LOGGER_GLOB, self.listing)
 
     def in_upload_order(self, parts: int) -> list[Landing]:
         """Cut the logger files into consecutive parts by upload time, then name, for a backfill.

@@ -110,6 +110,10 @@ class LoggerFiles:
         verdicts = self.verdicts.rows.join(files, "file_name", "left_semi")
         return LoggerFiles(self.parsed, self.verdicts.narrowed(verdicts))
 
+    def one_per_track(self, listing: DataFrame) -> LoggerFiles:
+        """The same parse, narrowed to the ``latest_exports``."""
+        return self.only(materialize(self.latest_exports(listing)))
+
     def fixes(self) -> DataFrame:
         """One typed row per line of the readable files."""
         lines = self.parsed.drop("names_nest")
@@ -126,6 +130,19 @@ class LoggerFiles:
             .keep(*TYPED_COLUMNS)
         )
 
+    def sequenced_fixes(self) -> DataFrame:
+        """The same rows as a table of fixes, whose ``seq`` counts through file after file."""
+        files = materialize(self.readable.selectExpr("file_name", "n_rows", "0 AS all_files"))
+        sizes = self.verdicts.sizes._replace(largest=self.verdicts.sizes.total)
+        in_order = OrderedGroups.of(files, ["all_files"], ["file_name"], sizes)
+        starts = in_order.with_earlier(first_seq=Earlier.sum(F.col("n_rows"))).rows
+        return (
+            self.fixes_by_file()
+            .join(self.verdicts.narrowed(starts))
+            .with_earlier(place=Earlier.count())
+            .rows.selectExpr("first_seq + place AS seq", *TRACK, "datetime", *MEASURES)
+        )
+
     def failures(self, listing: DataFrame) -> DataFrame:
         """The files that give no rows, as ``find_failures`` describes them."""
         return _failures(self.verdicts.rows, listing)

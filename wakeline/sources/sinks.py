@@ -11,12 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakeline.schema import TRACK
+from wakeline.sources.folders import input_bytes
 from wakeline.sources.versions import current_version, new_version
 
 # A table stored by track is partitioned by this column. With n folders, its values are n to 2n - 1,
 # so a reader finds a track's folder without being told which n the writer chose.
 TRACK_FOLDER = "track_folder"
-FOLDER_COUNTS = tuple(2**power for power in range(11))
+FOLDER_COUNTS = tuple(2**power for power in range(21))
+MIN_FOLDERS = 8
+INPUT_BYTES_PER_FOLDER = 256 * 2**20
 
 _OPTIONS = {"csv": {"header": "true"}}
 
@@ -63,11 +66,12 @@ def _folder_of(animal: str | int, trip: str | int, folders: int) -> Column:
 def in_track_folders(rows: DataFrame) -> DataFrame:
     """Bring together the rows that belong in the same folder of a table stored by track.
 
-    A folder per track would mean millions of tiny files, so tracks share folders by hash.
-    Rebalancing spreads the folder of a very long track over several tasks.
+    A folder per track would mean millions of tiny files, so tracks share folders by hash, and the
+    folders grow in number with the input. Rebalancing spreads that of a very long track over
+    several tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    folder = _folder_of(*TRACK, max(count for count in FOLDER_COUNTS if count <= cores))
+    wanted = max(input_bytes(rows) // INPUT_BYTES_PER_FOLDER, MIN_FOLDERS)
+    folder = _folder_of(*TRACK, max(count for count in FOLDER_COUNTS if count <= wanted))
     return rows.withColumn(TRACK_FOLDER, folder).hint("rebalance", TRACK_FOLDER)
 
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schema import TABLES
+from wakeline.sources.versions import current_version, is_stored
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet``, a file or a folder, or a job's result so named."""
+    path = f"{tables_dir}/{name}"
+    files = current_version(spark, path) if is_stored(spark, path) else f"{path}.parquet"
+    return spark.read.schema(TABLES[name]).parquet(files)

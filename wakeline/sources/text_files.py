@@ -1,14 +1,12 @@
 """Folders of text files as tables: one row per file, or one numbered row per line."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import micros
 from wakeline.functions.values import named
-from wakeline.operators.skew import GroupTable
+from wakeline.operators.skew import GroupTable, keep_groups
 from wakeline.sources.scratch import materialize
-from wakeline.sources.sinks import small_table
 
 # A table of lines, or the folder of text files that it stands for.
 LineSource = DataFrame | str
@@ -18,42 +16,60 @@ def _files(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.option("pathGlobFilter", pattern)
 
 
-def _file_name() -> Column:
+def _file_name(reported: Column | str = "_metadata.file_name") -> Column:
     """Spark reports names percent-encoded; a plus sign in them is a plus sign, not a blank."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _indexed_names(files: DataFrame) -> DataFrame:
+    """The names in a scan's file index, which Spark deals straight to its tasks."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    return table.select(_file_name(F.substring_index("value", "/", -1)))
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The ``file_name`` and ``uploaded_at`` (modification time, UTC) of the files in a folder.
 
-    No content is read. Scans skip empty files, so those come from Spark's own listing, undated.
+    No content is read. Scans skip empty files, so those come from Spark's file index, undated.
     """
     files = _files(spark, pattern).format("binaryFile").load(folder)
     in_utc = "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-    dated = files.select(*named(file_name=_file_name(), uploaded_at=F.expr(in_utc)))
-    names = ({"file_name": unquote(path.rpartition("/")[2])} for path in files.inputFiles())
-    return small_table(spark, names, "file_name string").join(dated, "file_name", "left")
+    dated = files.select(_file_name(), F.expr(in_utc).alias("uploaded_at"))
+    return _indexed_names(files).join(dated, "file_name", "left")
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
-    """The ``file_name``, ``line_no`` (from 1) and ``line`` of every line in a folder or in files.
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", listing: DataFrame | None = None
+) -> DataFrame:
+    """The ``file_name``, ``line_no`` (from 1) and ``line`` of every line in a folder.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     lines of the file's earlier blocks, so no file passes through one task.
+
+    A ``listing``, some rows of ``list_files``, selects files. Files older than all of them are not
+    opened, and a join leaves out the other unlisted ones.
     """
     block = ["file_name", "block"]
-    scanned = _files(spark, pattern).text(paths, lineSep="\n")
+    scanned = _files(spark, pattern).text(folder, lineSep="\n")
+    if listing is not None:
+        oldest = listing.agg(F.min(F.zeroifnull(micros("uploaded_at")))).first()[0]
+        scanned = scanned.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
     # Stored first, because the places depend on how this particular scan was split.
     lines = materialize(
         scanned.select(
+            _file_name(),
             *named(
-                file_name=_file_name(),
                 block=F.col("_metadata.file_block_start"),
                 place=F.monotonically_increasing_id(),
                 line=F.col("value"),
-            )
+            ),
         )
     )
+    if listing is not None:
+        lines = keep_groups(lines, listing, ["file_name"], spread_by="place")
     through_block = F.sum("n_rows").over(Window.partitionBy("file_name").orderBy("block"))
     blocks = (
         lines.groupBy(*block)

@@ -36,6 +36,11 @@ def current_versions(spark: SparkSession, folder: str, pattern: str) -> dict[str
     return {version.split("/")[-2]: version for version in versions}
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """True if a complete version of a result lies at this path."""
+    return bool(matching_paths(spark, path, f"version-*/{_COMPLETE}"))
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder that holds the current files of a result, for any Spark reader."""
     markers = matching_paths(spark, path, f"version-*/{_COMPLETE}")
