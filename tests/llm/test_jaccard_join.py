@@ -2,7 +2,7 @@
 
 import random
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -25,10 +25,15 @@ def by_all_pairs(rows, width, percent):
         words = words_of((text or "").translate(LOWER))
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[at : at + width]) for at in starts})
-    partners = [
-        [j for j, b in enumerate(sets) if a and j != i and 100 * len(a & b) >= percent * len(a | b)]
-        for i, a in enumerate(sets)
-    ]
+    holders = defaultdict(list)
+    for i, own in enumerate(sets):
+        for shingle in own:
+            holders[shingle].append(i)
+    partners = []
+    for i, own in enumerate(sets):
+        common = Counter(j for shingle in own for j in holders[shingle] if j != i)
+        unions = {j: len(own) + len(sets[j]) - n for j, n in common.items()}
+        partners.append([j for j, n in common.items() if 100 * n >= percent * unions[j]])
     for i, (doc_id, _) in enumerate(rows):
         group, frontier = {i}, {i}
         while frontier := {j for k in frontier for j in partners[k]} - group:
@@ -108,8 +113,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_dropping_keeps_the_least_id_of_each_group_unchanged(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(9, text), (4, text + " more"), (None, text), (7, other), (7, other), (1, ""), (2, None)]
-    docs = documents(spark, [*rows, (None, prose(3, 50))], clashing=True)
+    rows = [(9, text), (4, text + " more"), (None, text), (7, other), (7, other)]
+    docs = documents(spark, [*rows, (1, ""), (2, None), (None, prose(3, 50))], clashing=True)
     kept = drop_near_duplicates(docs).orderBy("doc_id").collect()
     assert [row.doc_id for row in kept] == [None, 1, 2, 4, 7] and set(kept) <= set(docs.collect())
 

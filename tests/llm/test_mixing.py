@@ -35,6 +35,11 @@ def test_targets_out_of_reach_leave_the_rates_at_their_bounds(spark):
     assert fitted_rates(spark, [[1.0, 0.0], [0.1, 0.9]], **settings) == pytest.approx([0, 3])
 
 
+def test_a_stray_domain_does_not_shrink_the_whole_mix(spark):
+    rates = fitted_rates(spark, [[1.0, 0.0]] * 9999 + [[0.0, 1.0]])
+    assert rates[0] == pytest.approx(0.9, abs=0.01) and rates[-1] == 1
+
+
 def test_weights_for_an_unknown_domain_are_refused(spark):
     with pytest.raises(ValueError, match="must name domains"):
         fitted_rates(spark, [[1.0, 0.0]], weights={"c": 1})
@@ -52,13 +57,14 @@ def test_the_mix_repeats_a_scarce_domain_and_needs_no_shuffle(spark):
     docs = documents(spark, texts, clashing=True)
     model = DomainModel.fit(docs.selectExpr("text", "if(doc_id % 10 = 0, 'x', 'a') AS domain"), 200)
     members = store(classify(docs, model))
-    mixed = mix_documents(docs, fit_mixture(members, model, {"a": 1, "x": 1}, 100_000, max_rate=4.0))
+    mixture = fit_mixture(members, model, {"a": 1, "x": 1}, 100_000, max_rate=4.0)
+    mixed = mix_documents(docs, mixture)
     assert "Exchange" not in final_plan(mixed) and set(mixed.collect()) <= set(docs.collect())
     drawn = Counter(row.doc_id % 10 == 0 for row in mixed.collect())
     assert [drawn[True], drawn[False]] == pytest.approx([500, 500], rel=0.12)
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (3, "")], []], ids=["odd", "blank", "none"])
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (3, "")], []], ids=len)
 def test_odd_blank_and_empty_tables(spark, rows):
     docs = documents(spark, rows, clashing=True)
     model = language_classifier(docs)
@@ -72,6 +78,6 @@ def test_odd_blank_and_empty_tables(spark, rows):
 
 def test_the_query_meets_square_root_shares(spark, medium_dir):
     rows = mixture_rates(spark, medium_dir).collect()
-    tokens = np.array([[row.n_tokens * p for _, p in sorted(row.posteriors.items())] for row in rows])
+    tokens = np.array([[r.n_tokens * p for _, p in sorted(r.posteriors.items())] for r in rows])
     expected, wanted = np.array([row.rate for row in rows]) @ tokens, np.sqrt(tokens.sum(axis=0))
     assert expected / expected.sum() == pytest.approx(wanted / wanted.sum(), abs=0.002)

@@ -54,7 +54,7 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_crowded_buckets_are_split_without_changing_the_result(spark, monkeypatch):
     monkeypatch.setattr(repeated_spans, "_CROWDED_FLOOR", 2)
     passage, line = prose(1, 70), prose(2, 25)
-    rows = [(n, f"{prose(n, 30)} {passage} {prose(n % 90 + 500, 40)} {line} {n}") for n in range(150)]
+    rows = [(n, f"{prose(n, 30)} {passage} {prose(n % 90 + 500, 40)} {line}") for n in range(150)]
     assert_as_counted(spark, rows + [(n, prose(3, 90)) for n in range(200, 280)], 200)
 
 

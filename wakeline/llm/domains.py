@@ -1,4 +1,4 @@
-"""A classifier that says how much a text belongs to each domain: softmax regression on its words."""
+"""How much a text belongs to each domain, by softmax regression on its words."""
 
 from __future__ import annotations
 

@@ -156,7 +156,8 @@ def _link_sets(texts: DataFrame, width: int, similarity: float) -> tuple[DataFra
     linked = store(
         sets.join(roots, "key", "left")
         .join(partners, "key", "left")
-        .selectExpr("digest", "first", "nvl(root, key) root", "nvl(n_links, 0) + copies - 1 n_links")
+        .withColumn("n_links", F.expr("zeroifnull(n_links) + copies - 1"))
+        .selectExpr("digest", "first", "coalesce(root, key) AS root", "n_links")
     )
     firsts = store(linked.groupBy("root").agg(F.min("first").alias("first")))
     return summaries, linked.drop("first").join(firsts, "root")

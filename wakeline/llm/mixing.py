@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flatten
 from wakeline.llm.domains import DomainModel
-from wakeline.llm.frames import store, uniform_hash
+from wakeline.llm.frames import uniform_hash
 
 # Soft members of a scarce domain bring other domains along, so all of it cannot be had in the mix.
 _USABLE_SUPPLY = 0.9
+# A domain with under this share of the greatest weight runs short rather than shrink the mix.
+_MINOR_WEIGHT = 0.05
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -88,9 +90,9 @@ def fit_mixture(
 
     ``weights`` are relative, and a domain left out gets none. By default they follow the square
     root of each domain's supply, which lifts the small ones. ``total_tokens`` defaults to nine
-    tenths of what the scarcest domain allows. Descent ends when the totals miss their targets by
-    less than ``tolerance`` of the total, or have stopped moving because they are as close as the
-    rates can bring them.
+    tenths of what the scarcest of the weighty domains allows. Descent ends when the totals miss
+    their targets by less than ``tolerance`` of the total, or have stopped moving because they are
+    as close as the rates can bring them.
     """
     n_domains = len(model.domains)
     supply, _ = _totals(members, Mixture(model, np.zeros(n_domains), np.zeros(n_domains), 1.0, 1.0))
@@ -105,7 +107,8 @@ def fit_mixture(
 
     shares = shares / shares.sum()
     if total_tokens is None:
-        total_tokens = _USABLE_SUPPLY * max_rate * (supply[shares > 0] / shares[shares > 0]).min()
+        weighty = shares >= _MINOR_WEIGHT * shares.max()
+        total_tokens = _USABLE_SUPPLY * max_rate * (supply[weighty] / shares[weighty]).min()
     first_rate = min(total_tokens / supply.sum(), max_rate)
     ahead = first_rate * supply
     mixture = Mixture(model, total_tokens * shares, ahead, first_rate, max_rate)

@@ -19,8 +19,8 @@ words AS (
                '[^\x20\x09-\x0D]+') AS w
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
     FROM words WHERE len(w) > 0),
 sizes AS (
     SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),

@@ -70,13 +70,14 @@ def _summarise(batches: Batches, width: int) -> Batches:
             shingles, offsets = shingle_sets(texts, width)
             salts = np.repeat(mix(batch["key"][rows].to_numpy().view("u8")), np.diff(offsets))
             probed = (shingles + salts) >> np.uint64(64 - _PROBE_BITS) == 0
+            probe_offsets = offsets_of(sums(probed, offsets))
             digests = (xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist()))
             columns = {
                 "key": batch["key"][rows],
                 "doc_id": batch["doc_id"][rows],
                 "size": np.diff(offsets),
                 "digest": pa.array(digests, pa.binary()),
-                "probes": list_array(shingles[probed].view("i8"), offsets_of(sums(probed, offsets))),
+                "probes": list_array(shingles[probed].view("i8"), probe_offsets),
             }
             yield pa.record_batch(columns)
 
