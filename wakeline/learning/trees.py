@@ -54,7 +54,7 @@ def fit_boosted_trees(
             labelCol=LABEL,
             predictionCol=PREDICTED,
             maxDepth=depth,
-            maxIter=max_trees,
+            maxIter=max_trees if validates else 1,
             stepSize=STEP_SIZE,
             seed=SEED,
         )
@@ -68,7 +68,7 @@ def fit_boosted_trees(
         n_rows, n_held_out = rows.agg(F.count("*"), F.count_if("held_out")).first()
         if not n_rows:
             return None
-        # A handful of rows may all fall on one side; they are then fitted and judged together.
+        # A handful of rows may all fall on one side; a single tree then fits and judges them.
         fits = (partial(fit, depth, 0 < n_held_out < n_rows) for depth in depths)
         candidates = side_by_side(train.sparkSession, *fits)
     return min(candidates, key=lambda candidate: candidate.validation_mse)
