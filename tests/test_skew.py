@@ -13,7 +13,7 @@ from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.operators.pieces import PIECE, share
 from wakeline.operators.quantiles import with_quantiles
 from wakeline.operators.ranges import explode_range
-from wakeline.operators.ranks import values_at_ranks
+from wakeline.operators.ranks import first_rows, values_at_ranks
 from wakeline.operators.skew import (
     BROADCAST_BYTES_SETTING,
     GROUP_ROWS_SETTING,
@@ -109,6 +109,11 @@ def test_values_at_ranks_equal_a_sort(spark, near):
     assert found == [sorted(values)[rank] for rank in ranks]
 
 
+def test_many_first_rows_of_a_group_are_found_in_salted_parts(spark):
+    first = first_rows(spark.range(90_000).selectExpr("id % 2 k", "id"), "k", ["id"], 1500)
+    assert_same_rows(first, [(n % 2, n, n // 2 + 1) for n in range(3000)])
+
+
 def test_kernels_see_whole_groups_across_arrow_batches(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 

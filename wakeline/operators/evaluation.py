@@ -6,11 +6,12 @@ finite and free of copies.
 
 import sys
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.statistics import r2_score, sample_sd
 from wakeline.functions.values import all_finite, is_finite, named
+from wakeline.operators.ranks import first_rows
 from wakeline.operators.skew import GroupTable
 from wakeline.schema import DEGREES_PER_UNIT, LABEL
 from wakeline.session import side_by_side
@@ -162,11 +163,6 @@ def error_stability(predictions: DataFrame) -> DataFrame:
 
 def worst_tracks(predictions: DataFrame, places: int = WORST_TRACKS) -> DataFrame:
     """The tracks that each run predicts worst. Each task passes on only its own worst few."""
-    worst_first = Window.partitionBy(RUN).orderBy(F.round("mae_deg", 6).desc(), "pengs_trips")
-    return (
-        predictions.groupBy(*RUN_TRACK)
-        .agg(*named(**degree_errors()))
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= places)
-        .select(RUN, F.col("place").cast("bigint"), "pengs_trips", "n_rows", "mae_deg")
-    )
+    errors = predictions.groupBy(*RUN_TRACK).agg(*named(**degree_errors()))
+    worst = first_rows(errors, RUN, [F.round("mae_deg", 6).desc(), "pengs_trips"], places)
+    return worst.select(RUN, F.col("place").cast("bigint"), "pengs_trips", "n_rows", "mae_deg")

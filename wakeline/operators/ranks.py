@@ -1,11 +1,13 @@
-"""Finding the values at exact ranks of a whole table without sorting it."""
+"""Finding values and rows by their rank without sorting a whole table or group."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.session import shuffle_partitions
+
 BUCKET_BITS = 10
 
 
@@ -73,3 +75,20 @@ def _split(values: DataFrame, parents: Mapping[_Bucket, str]) -> list[_Bucket]:
         buckets.append(_Bucket(low, high, size, below[index]))
         below[index] += size
     return buckets
+
+
+def first_rows(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place`` from 1.
+
+    For a small count Spark has each task pass on only its own first rows. For a larger one, the
+    group is first thinned in salted parts, so that it still never reaches one task whole.
+    """
+
+    def first_by(table: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return table.withColumn("place", place).where(F.col("place") <= count)
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_by(rows, key, F.xxhash64(*rows.columns) % shuffle_partitions(spark))
+    return first_by(rows, key)
