@@ -52,7 +52,7 @@ def _meetings(indexed: DataFrame) -> DataFrame:
     )
     lists = postings.groupBy("signature").agg(F.expr("min(key) leader"), F.expr("count(*) n_sets"))
     leaders = store(lists.where("n_sets > 1").drop("n_sets"))
-    return store(postings.join(broadcast_if_small(leaders), "signature"))
+    return store(postings.join(leaders, "signature"))
 
 
 def _families(meetings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import (
@@ -30,13 +30,14 @@ from wakeline.llm.arrays import (
     sums,
     text_blocks,
 )
+from wakeline.session import shuffle_partitions
 
 # In a counted shingle, the bits from here up hold its frequency in quarter octaves and the bits
 # below identify it. So counted shingles sort from rare to frequent.
 FREQUENCY_SHIFT = 55
 
 _POSTINGS_PER_CELL = 2**19
-_POSTING_BLOCK_BYTES = 4 * 2**20
+_POSTING_BLOCK_BYTES = 2 * 2**20
 # A cell tells its shingles apart by this many of their high bytes; its number stands for the rest.
 _NAME_BYTES = 6
 # One posting in 2^12 is looked at to learn which shingles would overfill a cell.
@@ -123,7 +124,7 @@ class Cells:
         firsts = np.flatnonzero(run_starts(cell[order]))
         offsets = np.append(firsts, len(cell))
         columns = {
-            "cell": cell[order[firsts]].astype(np.int64),
+            "cell": cell[order[firsts]].astype(np.int32),
             "keys": binary_array(keys[order], offsets),
             "shingles": binary_array(shingles.take(order, axis=0), offsets),
         }
@@ -170,6 +171,11 @@ def _count_cell(cell: int, parcels: pa.Table, cells: Cells) -> pa.Table:
     return pa.table(cells.parcels(keys % cells.count, keys, counted[which[shared]]))
 
 
+def _by_cell(rows: DataFrame) -> GroupedData:
+    """Deal the cells to the tasks in turn; hashing so few would load the tasks unevenly."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "cell").groupBy("cell")
+
+
 def with_shared_shingles(
     texts: DataFrame,
     wanted: DataFrame,
@@ -195,8 +201,8 @@ def with_shared_shingles(
         ascending = (np.sort(shingles[start:end]) for start, end in bounds)
         return finish(rows.drop_columns("cell"), [each[run_starts(each)] for each in ascending])
 
-    parcel_columns = "cell long, keys binary, shingles binary"
+    parcel_columns = "cell int, keys binary, shingles binary"
     postings = texts.mapInArrow(partial(_post, width=width, cells=cells), parcel_columns)
-    shared = postings.groupBy("cell").applyInArrow(count_cell, parcel_columns)
-    by_cell = wanted.withColumn("cell", F.pmod("key", F.lit(cells.count))).groupBy("cell")
-    return by_cell.cogroup(shared.groupBy("cell")).applyInArrow(gather, result_columns)
+    shared = _by_cell(postings).applyInArrow(count_cell, parcel_columns)
+    homes = wanted.withColumn("cell", F.pmod("key", F.lit(cells.count)).cast("int"))
+    return _by_cell(homes).cogroup(_by_cell(shared)).applyInArrow(gather, result_columns)
