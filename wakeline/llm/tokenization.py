@@ -59,6 +59,12 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
+def _largest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else [len(vocabulary) - 1]
+    return max([*ids, *(token["id"] for token in definition.get("added_tokens", ()))])
+
+
 def _word_ends(texts: Texts) -> np.ndarray:
     """The borders of the texts, and places within them where byte-level BPE always splits."""
     data = texts.data
@@ -161,9 +167,9 @@ class DocumentEncoder:
 
     def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
         definition = Path(path).read_text(encoding="utf-8")
-        self.end_id = end_id
-        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._by_word = _encodes_words_apart(json.loads(definition))
+        parsed = json.loads(definition)
+        self.end_id, self.largest_id = end_id, max(end_id, _largest_id(parsed))
+        self._by_word = _encodes_words_apart(parsed)
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, strings: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
