@@ -23,6 +23,8 @@ from wakeline.sources.sinks import small_table
 
 SEQUENCE_LENGTH = 2048
 
+_SHARDS_PER_TASK = 4
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -77,12 +79,24 @@ def _places(plan: Counter[Pattern]) -> Iterator[dict[str, int]]:
         first_sequence += n_sequences
 
 
-def _ranked(sized: DataFrame, counts: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0, shard after shard, so no task sorts a whole size."""
-    earlier_shards = Window.partitionBy("size").orderBy("shard")
-    before = F.sum("count").over(earlier_shards) - F.col("count")
+def _ranked(sized: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Number the pieces of each size from 0, shard after shard, so no task sorts a frequent size.
+
+    There is one shard per size and a few more per task, which bounds what is broadcast about them.
+    """
+    n_shards = _SHARDS_PER_TASK * shuffle_partitions(sized.sparkSession)
+    shard_rows = sum(histogram.values()) // n_shards + 1
+    sizes = range(max(histogram, default=0) + 1)
+    shards_of_size = F.lit(np.array([histogram.get(size, 0) // shard_rows + 1 for size in sizes]))
+    sharded = sized.withColumn("shard", F.pmod("draw", shards_of_size[F.col("size").cast("int")]))
+
+    taken, starts = Counter(), []
+    for size, shard, count in sorted(sharded.groupBy("size", "shard").count().collect()):
+        starts.append({"size": size, "shard": shard, "before": taken[size]})
+        taken[size] += count
+    firsts = small_table(sized.sparkSession, starts, "size long, shard long, before long")
     in_shard = Window.partitionBy("size", "shard").orderBy("draw")
-    return sized.join(counts.withColumn("before", before), ["size", "shard"]).withColumn(
+    return sharded.join(F.broadcast(firsts), ["size", "shard"]).withColumn(
         "rank", F.col("before") + F.row_number().over(in_shard) - 1
     )
 
@@ -105,11 +119,10 @@ def place_pieces(
         pieces.drop("sequence_id", "offset").select(
             piece.alias("piece"), size.alias("size"), F.xxhash64(piece).alias("draw")
         )
-    ).withColumn("shard", F.pmod("draw", F.lit(shuffle_partitions(spark))))
+    )
 
-    counts = store(sized.groupBy("size", "shard").count())
     fitting = F.when(F.col("size").between(1, capacity), F.col("size"))
-    histogram = dict(counts.groupBy(fitting).sum("count").collect())
+    histogram = dict(sized.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"Every piece needs a length from 1 to {sequence_length}.")
     # The plan has a few patterns per size, however many pieces there are.
@@ -122,7 +135,7 @@ def place_pieces(
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     return (
-        _ranked(sized, counts)
+        _ranked(sized, histogram)
         .join(F.broadcast(places), "size")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("sequence_id", sequence_id)
