@@ -12,6 +12,7 @@ from wakeline.operators.skew import fits_broadcast
 from wakeline.sources.scratch import temporary_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -67,8 +68,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, limit Arrow batches to 4 MiB from now on.
+
+    Spark's default suits short rows. A task holds several copies of a batch outside the JVM's heap,
+    which for whole texts comes to hundreds of megabytes. Results are lazy, so the limit must stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def per_text(kernel: Callable[[Texts], pa.Array], result_type: str) -> Column:
     """A column that ``kernel`` computes from ``text``, one block of texts at a time."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flatten
 from wakeline.llm.components import connected_components
-from wakeline.llm.frames import broadcast_if_small, has_unique_ids, row_key, store, whole_text
+from wakeline.llm.frames import (
+    broadcast_if_small,
+    has_unique_ids,
+    row_key,
+    store,
+    use_small_batches,
+    whole_text,
+)
 from wakeline.llm.prefixes import local_roots, overlaps, signatures
 from wakeline.llm.shingles import Cells, summarise_sets, with_shared_shingles
 
@@ -131,6 +138,7 @@ def _link_sets(texts: DataFrame, width: int, similarity: float) -> tuple[DataFra
     threshold = Fraction(similarity).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the similarity must lie above 0 and up to 1.")
+    use_small_batches(texts.sparkSession)
     summaries = store(summarise_sets(texts, width))
     first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     sets = store(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import binary_array, offsets_of, owners, ranges
 from wakeline.llm.cutting_stock import Pattern, plan_bins
-from wakeline.llm.frames import store, whole_text
+from wakeline.llm.frames import store, use_small_batches, whole_text
 from wakeline.llm.tokenization import ID_TYPE, DocumentEncoder
 from wakeline.session import shuffle_partitions
 from wakeline.sources.sinks import small_table
@@ -55,6 +55,7 @@ def cut_pieces(
     and ``ids``. A null or empty text is one piece, the end id. Repeated rows and rows without an
     id give pieces like any other.
     """
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
         partial(_cut, encoder=encoder, sequence_length=sequence_length),
         "doc_id long, start long, length long, doc_tokens long, ids binary",

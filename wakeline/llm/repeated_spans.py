@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Texts, flatten, owners, run_starts, size_bounded
-from wakeline.llm.frames import has_unique_ids, row_key, store, whole_text
+from wakeline.llm.frames import has_unique_ids, row_key, store, use_small_batches, whole_text
 from wakeline.llm.suffix_sort import (
     DIGIT_BYTES,
     Runs,
@@ -225,6 +225,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {DIGIT_BYTES}.")
+    use_small_batches(docs.sparkSession)
     key = row_key(has_unique_ids(docs)).alias("key")
     texts = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
 

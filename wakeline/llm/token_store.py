@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import binary_array, offsets_of, run_starts, size_bounded
-from wakeline.llm.frames import broadcast_if_small, uniform_hash, whole_text
+from wakeline.llm.frames import broadcast_if_small, uniform_hash, use_small_batches, whole_text
 from wakeline.llm.tokenization import ID_TYPE, DocumentEncoder
 from wakeline.sources.folders import hadoop_path
 from wakeline.sources.sinks import small_table
@@ -150,6 +150,7 @@ def write_token_store(
     store to share its dictionary.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     codec = codec or train_codec(docs, encoder)
     shards = _qualified(spark, f"{folder}/shards")
     file_system, location = hadoop_path(spark, shards)
