@@ -49,9 +49,28 @@ def _fullest_bin(lengths: np.ndarray, left: np.ndarray, capacity: int) -> np.nda
     return pattern
 
 
-def _first_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Use one fullest pattern after another, each until one of its lengths runs out."""
-    left, patterns = demand.copy(), []
+def _direction(inverse: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """A pattern as a combination of those in the basis."""
+    held = np.flatnonzero(pattern)
+    return (inverse[:, held] * pattern[held]).sum(axis=1)
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the basis inverse for a pattern with this direction that replaces another."""
+    pivot_row = inverse[leaving] / direction[leaving]
+    touched = np.flatnonzero(np.abs(direction) > _TOLERANCE**1.5)
+    inverse[touched] -= np.outer(direction[touched], pivot_row)
+    inverse[leaving] = pivot_row
+
+
+def _first_basis(
+    lengths: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Use one fullest pattern after another, each until one of its lengths runs out.
+
+    The inverse is built by pivots, since LAPACK's threads can stall for minutes on a busy machine.
+    """
+    left, patterns, inverse = demand.copy(), np.eye(len(lengths)), np.eye(len(lengths))
     for _ in lengths:
         pattern = _fullest_bin(lengths, np.ceil(left).astype(np.int64), capacity)
         held = np.flatnonzero(pattern)
@@ -59,8 +78,9 @@ def _first_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.n
         left -= left[scarcest] / pattern[scarcest] * pattern
         left[held] = left[held].clip(min=_TOLERANCE)
         left[scarcest] = 0
-        patterns.append(pattern)
-    return np.array(patterns, float)
+        patterns[scarcest] = pattern
+        _pivot(inverse, _direction(inverse, pattern), scarcest)
+    return patterns, inverse
 
 
 def solve_relaxation(
@@ -74,31 +94,27 @@ def solve_relaxation(
     """
     # Slightly uneven demands keep the simplex method from cycling among tied bases.
     demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
-    patterns = _first_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
-    uses = (inverse @ demand).clip(min=0)
+    patterns, inverse = _first_basis(lengths, demand, capacity)
+    uses = _direction(inverse, demand).clip(min=0)
     bound = demand @ lengths / capacity
     while True:
         prices = inverse.sum(axis=0)
         columns = _knapsack(lengths, prices, capacity)
-        worth = columns @ prices
+        worth = (columns * prices).sum(axis=1)
         bound = max(bound, uses.sum() / worth.max())
         if uses.sum() <= max(bound * (1 + _GAP), np.ceil(bound)):
             return patterns.astype(np.int64), uses
 
         for entering in columns[np.argsort(-worth)]:
-            held = np.flatnonzero(entering)
-            direction = (inverse[:, held] * entering[held]).sum(axis=1)
+            direction = _direction(inverse, entering)
             if direction.sum() <= 1 + _GAP / 2:
                 continue
             shrinking = np.flatnonzero(direction > _TOLERANCE)
             leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
             step = uses[leaving] / direction[leaving]
-            pivot_row = inverse[leaving] / direction[leaving]
-            touched = np.flatnonzero(np.abs(direction) > _TOLERANCE**1.5)
-            inverse[touched] -= np.outer(direction[touched], pivot_row)
+            _pivot(inverse, direction, leaving)
             uses = (uses - step * direction).clip(min=0)
-            inverse[leaving], uses[leaving], patterns[leaving] = pivot_row, step, entering
+            uses[leaving], patterns[leaving] = step, entering
 
 
 def plan_bins(histogram: dict[int, int], capacity: int) -> Counter[Pattern]:
