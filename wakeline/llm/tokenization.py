@@ -32,10 +32,11 @@ from wakeline.llm.arrays import (
 # Ids are passed around as binary strings of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A table of known words starts anew when it is full, at about 100 MB.
-_TABLE_SLOTS = 2**21
-_TABLE_IDS = 12 * 2**20
-_ENCODE_BATCH = 4096
+# A table of known words starts anew when it is full, at about 50 MB.
+_TABLE_SLOTS = 3 * 2**19
+_TABLE_IDS = 8 * 2**20
+_BLOCK_BYTES = 2**18
+_ENCODE_BATCH = 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -87,14 +88,14 @@ class _WordTable:
     first id, times 2^32, plus the number of its ids; 0 stands for an unknown word.
     """
 
-    def __init__(self) -> None:
-        self.ids = np.zeros(1, ID_TYPE)
+    def __init__(self, id_type: np.dtype) -> None:
+        self.ids, self.n_ids = np.empty(2 * _TABLE_IDS, id_type), 1
         self.room = _TABLE_SLOTS * 3 // 4
         self._slots = np.zeros((_TABLE_SLOTS, 3), np.uint64)
 
     def find(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probe linearly for each key; return its slot, or the free one for it, and the value."""
-        slots = (mix(low + high * GOLDEN) & np.uint64(_TABLE_SLOTS - 1)).view(np.int64)
+        slots = (mix(low + high * GOLDEN) % np.uint64(_TABLE_SLOTS)).view(np.int64)
         rows = self._slots.take(slots, axis=0)
         pending = np.flatnonzero((rows[:, 0] != low) | (rows[:, 1] != high))
         while len(pending := pending[rows[pending, 2] != 0]):
@@ -103,6 +104,15 @@ class _WordTable:
             pending = pending[(met[:, 0] != low[pending]) | (met[:, 1] != high[pending])]
         return slots, rows[:, 2].astype(np.int64)
 
+    def keep(self, ids: array, sizes: list[int]) -> np.ndarray:
+        """Take in the ids of some words, laid end to end, and return the words' values."""
+        offsets = self.n_ids + offsets_of(sizes)
+        self.n_ids = offsets[-1]
+        if self.n_ids > len(self.ids):
+            self.ids = np.resize(self.ids, self.n_ids)
+        self.ids[offsets[0] : self.n_ids] = ids
+        return offsets[:-1] << 32 | np.diff(offsets)
+
     def insert(self, low: np.ndarray, high: np.ndarray, values: np.ndarray) -> None:
         """Add as many distinct new keys as there is room for."""
         rows = np.column_stack([low, high, values.view("u8")])[: self.room]
@@ -116,13 +126,13 @@ class _WordTable:
 class _Encoder:
     """A tokenizer that, where this gives the same ids, encodes each distinct word only once."""
 
-    def __init__(self, definition: str, by_word: bool) -> None:
+    def __init__(self, definition: str, by_word: bool, largest_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known = _WordTable()
+        self._known = _WordTable(np.min_scalar_type(largest_id))
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode words, add their ids to those of the table, and return their values."""
@@ -132,13 +142,11 @@ class _Encoder:
             for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
                 ids.extend(encoding.ids)
                 sizes.append(len(encoding))
-        offsets = len(self._known.ids) + offsets_of(sizes)
-        self._known.ids = np.concatenate([self._known.ids, ids], dtype=ID_TYPE)
-        return offsets[:-1] << 32 | np.diff(offsets)
+        return self._known.keep(ids, sizes)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        if not self._known.room or len(self._known.ids) > _TABLE_IDS:
-            self._known = _WordTable()
+        if not self._known.room or self._known.n_ids > _TABLE_IDS:
+            self._known = _WordTable(self._known.ids.dtype)
         cuts = _word_ends(texts) if self._by_word else np.unique(texts.offsets)
         starts, lengths, view = cuts[:-1], np.diff(cuts), eight_bytes(texts.data)
         low = view[starts] & LOW_BYTES.take(lengths, mode="clip")
@@ -155,7 +163,7 @@ class _Encoder:
         self._known.insert(low[once], high[once], values[once])
 
         sizes = values & (2**32 - 1)
-        ids = self._known.ids.take(ranges(values >> 32, sizes))
+        ids = self._known.ids.take(ranges(values >> 32, sizes)).astype(ID_TYPE)
         return ids, offsets_of(sizes)[np.searchsorted(cuts, texts.offsets)]
 
 
@@ -177,7 +185,7 @@ class DocumentEncoder:
         # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
         state = self._shared.value
         if "encoder" not in state:
-            state["encoder"] = _Encoder(state["definition"], self._by_word)
-        for rows, texts in text_blocks(strings):
+            state["encoder"] = _Encoder(state["definition"], self._by_word, self.largest_id)
+        for rows, texts in text_blocks(strings, _BLOCK_BYTES):
             ids, offsets = state["encoder"].encode(texts)
             yield rows, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
