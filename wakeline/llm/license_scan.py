@@ -1,17 +1,22 @@
 """Finding the licence of every file: its own notice, or else the nearest licence file above it.
 
-Notices and templates are sparse TF-IDF vectors of words and word pairs. Their cosines come from a
-join on the term, so a notice meets only the templates with which it has a term in common.
+Notices and templates are sparse TF-IDF vectors of words and word pairs. Spark brings equal notices
+together, and a task looks each one's terms up in an inverted index of the templates. So terms never
+become rows, and a task holds those of one notice at a time.
 """
 
+import math
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.frames import broadcast_if_small, store, whole_text
+from wakeline.llm.frames import broadcast_if_small, store, use_small_batches, whole_text
 from wakeline.llm.license_templates import PROPRIETARY, TEMPLATES
-from wakeline.sources.sinks import small_table
 
 LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([._-].*)?$"
 
@@ -19,6 +24,10 @@ LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([._-].*)?$"
 _CUE = "(?i)licen[sc]e|rights reserved|permission|redistribut|public domain"
 # Paragraphs end at a line without letters or digits, such as an empty line of a comment.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+# A word is a run of letters, or a version number.
+_WORD = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)?")
+
+_MATCH = pa.struct({"template": pa.int32(), "license": pa.string(), "cosine": pa.float64()})
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
@@ -28,54 +37,60 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.when(text.rlike(_CUE), F.array_distinct(F.filter(pieces, lambda p: p.rlike(_CUE))))
 
 
-def _term_frequencies(passages: DataFrame, *identity: str) -> DataFrame:
-    """One row for each word and word pair of a ``passage``, with its damped frequency ``tf``."""
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
-    return (
-        passages.select(*identity, words.alias("words"))
-        .selectExpr(*identity, f"explode(concat(words, array_compact({pairs}))) AS term")
-        .groupBy(*identity, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
-    )
+def _term_frequencies(passage: str) -> dict[str, float]:
+    """The damped frequency of each word and word pair."""
+    words = _WORD.findall(passage.lower())
+    counts = Counter([*words, *map(" ".join, pairwise(words))])
+    return {term: 1 + math.log(count) for term, count in counts.items()}
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+class _TemplateIndex:
     """For each term of the templates, its ``idf`` and its weights in their unit vectors."""
-    records = (
-        {"template": number, "license": name, "passage": wording}
-        for number, (name, wording) in enumerate(templates)
-    )
-    wordings = small_table(spark, records, "template int, license string, passage string")
-    n_with_term = F.count("*").over(Window.partitionBy("term"))
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    return store(
-        _term_frequencies(wordings, "template", "license")
-        .withColumn("idf", 1 + F.log((1 + len(templates)) / (1 + n_with_term)))
-        .withColumn("weight", F.col("tf") * F.col("idf"))
-        .withColumn("weight", F.col("weight") / norm)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
-    )
 
-
-def template_cosines(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
+        self.licenses = [name for name, _ in templates]
+        spread = Counter(term for _, wording in templates for term in _term_frequencies(wording))
+        self.idf = {t: 1 + math.log((1 + len(templates)) / (1 + n)) for t, n in spread.items()}
+        self.postings = defaultdict(list)
+        for number, (_, wording) in enumerate(templates):
+            for term, weight in self._known_weights(wording).items():
+                self.postings[term].append((number, weight))
+
+    def _known_weights(self, passage: str) -> dict[str, float]:
+        """The part of a passage's unit vector that lies on terms of the templates."""
+        weights = _term_frequencies(passage)
+        known = {term: tf * self.idf[term] for term, tf in weights.items() if term in self.idf}
+        norm = math.hypot(*(weights | known).values())
+        return {term: weight / norm for term, weight in known.items()}
+
+    def matches(self, passage: str, min_cosine: float) -> list[tuple[int, str, float]]:
+        """The number, licence and cosine of the templates that reach ``min_cosine``."""
+        products = defaultdict(float)
+        for term, own in self._known_weights(passage).items():
+            for number, weight in self.postings[term]:
+                products[number] += own * weight
+        cosines = ((number, round(product, 9)) for number, product in products.items())
+        return [(n, self.licenses[n], cosine) for n, cosine in cosines if cosine >= min_cosine]
+
+
+def template_cosines(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float = 0.0
+) -> DataFrame:
     """For rows of ``digest`` and ``passage``, the ``cosine`` to each template that shares a term.
 
     The inverse document frequency is taken over the templates, so that it stresses what tells
-    licences apart. A term of no template, such as an author's name, has the lowest, 1.
+    licences apart. A term of no template, such as an author's name, has the lowest, 1. Cosines
+    under ``min_cosine`` give no row, nor does a null passage or one without words.
     """
-    index = F.broadcast(_template_index(passages.sparkSession, templates))
-    terms = _term_frequencies(passages, "digest").join(index, "term", "left")
-    terms = terms.withColumn("own", F.expr("tf * coalesce(idf, 1)"))
-    norms = terms.groupBy("digest").agg(F.expr("sqrt(sum(own * own)) AS norm"))
-    products = (
-        terms.selectExpr("digest", "own", "inline(postings)")
-        .groupBy("digest", "template", "license")
-        .agg(F.expr("sum(own * weight) AS product"))
-    )
-    cosine = F.expr("round(product / norm, 9) AS cosine")
-    return products.join(norms, "digest").select("digest", "template", "license", cosine)
+    use_small_batches(passages.sparkSession)
+    index = _TemplateIndex(templates)
+
+    @F.arrow_udf("array<struct<template: int, license: string, cosine: double>>")
+    def matches(texts: pa.Array) -> pa.Array:
+        found = [index.matches(text.as_py() or "", min_cosine) for text in texts]
+        return pa.array(found, pa.list_(_MATCH))
+
+    return passages.select("digest", F.inline(matches("passage")))
 
 
 def _best(*more: str) -> Column:
@@ -90,8 +105,8 @@ def _own_licenses(
     """The best match of each file that has one. A notice in many files is compared only once."""
     notices = scanned.select("row", F.explode("passages").alias("passage"))
     notices = notices.withColumn("digest", F.unhex(F.md5("passage")))
-    cosines = template_cosines(notices.drop("row").dropDuplicates(["digest"]), templates)
-    matches = cosines.where(F.col("cosine") >= min_cosine).groupBy("digest").agg(_best())
+    cosines = template_cosines(notices.drop("row").distinct(), templates, min_cosine)
+    matches = cosines.groupBy("digest").agg(_best())
     matched = notices.join(broadcast_if_small(store(matches.select("digest", "best.*"))), "digest")
     return store(matched.groupBy("row").agg(_best()).select("row", "best.*"))
 
@@ -123,7 +138,7 @@ def scan_licenses(
 
     Returns ``doc_id``, ``path``, ``license``, the ``cosine`` of the match, ``origin`` (``notice``,
     ``license_file``, ``inherited`` or ``none``) and ``declared_in``, the path of the deciding file.
-    ``templates`` are pairs of licence and wording; they are broadcast.
+    ``templates`` are pairs of licence and wording; every task holds their index.
 
     A file's own notice comes first, whether at its top or anywhere else. A licence file that
     matches no template still shields its folder from those above, as ``NOASSERTION``. Of several
