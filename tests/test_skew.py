@@ -19,6 +19,7 @@ from wakeline.operators.skew import (
     GROUP_ROWS_SETTING,
     GroupTable,
     keep_groups,
+    look_up,
 )
 
 
@@ -142,3 +143,15 @@ def test_wide_ranges_are_complete(spark):
     numbers = explode_range(spark.range(1), "n", F.lit(-3), F.lit(200_000))
     summary = numbers.selectExpr("min(n)", "max(n)", "count(DISTINCT n)", "count(*)").first()
     assert summary == (-3, 200_000, 200_004, 200_004)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_look_up_spreads_identical_rows_and_null_keys(spark, configure, as_if_huge, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(3000, numPartitions=32).selectExpr(key)
+    table = spark.range(2000).selectExpr("id AS key", "-id AS value")
+    joined = look_up(rows, table, "key", how).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in joined) == Counter(rows.join(table, "key", how).collect())
+    assert max(Counter((row.key, row.task) for row in joined).values()) < 1000 / 3

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.session import shuffle_partitions
@@ -48,8 +48,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def _size_check(table: DataFrame) -> str:
     """An SQL aggregate that measures whether a table of flat columns may be broadcast."""
-    texts = (f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string")
-    row_bytes = " + ".join([str(8 * (len(table.columns) + 1)), *texts])
+    varying = (name for name, kind in table.dtypes if kind in ("string", "binary"))
+    lengths = (f"zeroifnull(octet_length({name}))" for name in varying)
+    row_bytes = " + ".join([str(8 * (len(table.columns) + 1)), *lengths])
     return f"zeroifnull(sum({row_bytes})) <= {broadcast_limit(table.sparkSession)}"
 
 
@@ -111,3 +112,38 @@ def keep_groups(
         return rows.join(F.broadcast(wanted), list(keys), "left_semi")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     return GroupTable.store(sizes.join(wanted, list(keys), "left_semi"), keys).join(rows, spread_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join in which the rows of a hot key, or of a null one, go to many tasks.
+
+    ``sizes`` may give ``n_rows`` per key if that is known; otherwise the keys of ``rows`` are
+    counted first. A row's salt is its partition's number, so even identical rows are spread.
+    """
+    if sizes is None:
+        total, sizes = rows.count(), rows.groupBy(key).agg(F.count("*").alias("n_rows"))
+    else:
+        total = sizes.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
+    limit = group_limit(rows.sparkSession, total)
+    if total <= limit:
+        return rows.join(table, key, how)
+
+    long_groups = sizes.where(f"n_rows > {limit}").dropna(subset=key)
+    salts = materialize(long_groups.selectExpr(key, f"ceil(4 * n_rows / {limit}) AS _salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(salts), key, "left").withColumn("_salt", salt).drop("_salts")
+
+    n_salts, partition = F.coalesce("_salts", F.lit(1)), F.spark_partition_id()
+    one = F.when(F.isnull(key), partition).otherwise(partition % n_salts)
+    every = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return salted(rows, one).join(salted(table, every), [key, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a stored table of flat columns: broadcast if its measured size allows, else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
