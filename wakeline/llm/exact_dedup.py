@@ -8,10 +8,13 @@ through; only the others are shuffled and compared, by SHA-256.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.frames import broadcast_if_small, store, whole_text
+from wakeline.llm.frames import store, whole_text
+from wakeline.operators.skew import GroupTable, broadcast_limit
 
 # A hash sets one bit in each 16-bit lane of a single 64-bit word, so a probe is one lookup.
 _LANES = 4
+# A broadcast row holds a word's number, its bits and a header.
+_BYTES_PER_WORD = 24
 
 
 def _word(text_hash: Column, n_words: int) -> Column:
@@ -33,11 +36,24 @@ def _bits_set_twice(hashed: DataFrame) -> DataFrame:
     return store(words.where(F.bit_count("twice") >= _LANES))
 
 
+def _folded(words: DataFrame, n_words: int) -> tuple[DataFrame, int]:
+    """The filter within the broadcast limit, and the number of places that its words are dealt to.
+
+    Words laid on top of each other keep all their bits, so folding can only add suspects.
+    """
+    most = max(broadcast_limit(words.sparkSession) // _BYTES_PER_WORD, 1)
+    if n_words <= most or words.count() <= most:
+        return words, n_words
+    places = words.groupBy((F.col("word") % most).alias("word"))
+    return store(places.agg(F.bit_or("twice").alias("twice"))), most
+
+
 def probe_for_repeats(docs: DataFrame, payload: Column, bits_per_row: int = 32) -> DataFrame:
     """Return ``payload``, ``doc_id``, ``text_sha256`` and ``suspect``, which no repeat escapes.
 
-    With 32 bits per row, about two unique rows in a thousand are suspected too. The filter is
-    broadcast while its measured size allows, and is otherwise joined by a shuffle.
+    The probe never shuffles. With 32 bits per row, about two unique rows in a thousand are
+    suspected too. A filter beyond the broadcast limit is folded to fit, and then suspects more: at
+    the default limit, about four in a hundred once there are twenty million groups of copies.
     """
     n_words = docs.count() * bits_per_row // 64 + 1
     hashed = docs.select(
@@ -46,7 +62,9 @@ def probe_for_repeats(docs: DataFrame, payload: Column, bits_per_row: int = 32)
         F.sha2(whole_text(), 256).alias("text_sha256"),
         F.xxhash64(whole_text()).alias("text_hash"),
     ).withColumn("word", _word(F.col("text_hash"), n_words))
-    probed = hashed.join(broadcast_if_small(_bits_set_twice(hashed)), "word", "left")
+    words, n_places = _folded(_bits_set_twice(hashed), n_words)
+    placed = hashed.withColumn("word", F.col("word") % n_places)
+    probed = placed.join(F.broadcast(words), "word", "left")
     hits = (F.zeroifnull("twice").bitwiseAND(bit) != 0 for bit in _bits("text_hash"))
     return probed.select("payload", "doc_id", "text_sha256", F.least(*hits).alias("suspect"))
 
@@ -58,12 +76,13 @@ def _marked(docs: DataFrame, payload: Column, bits_per_row: int) -> DataFrame:
     )
     # Once stored, the row numbers are stable, and they tell repeated rows apart.
     suspects = store(probed.where("suspect").withColumn("row", F.monotonically_increasing_id()))
-    groups = suspects.groupBy("text_sha256").agg(
-        F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
-    )
-    compared = suspects.join(store(groups), "text_sha256").withColumns(
-        {"keep_id": F.col("last.doc_id"), "kept": F.col("row") == F.col("last.row")}
+    groups = (
+        suspects.groupBy("text_sha256")
+        .agg(F.expr("max(struct(doc_id keep_id, row keep_row)) last"), F.expr("count(*) n_rows"))
+        .selectExpr("text_sha256", "last.*", "n_rows", "n_rows AS group_size")
     )
+    compared = GroupTable.store(groups, ["text_sha256"]).join(suspects, spread_by="row")
+    compared = compared.withColumn("kept", F.col("row") == F.col("keep_row"))
     return unique.unionByName(compared.select(unique.columns))
 
 
