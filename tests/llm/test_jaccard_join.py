@@ -106,6 +106,12 @@ def test_hot_shingles_and_families_of_many_blocks(spark, monkeypatch):
     assert_as_all_pairs(spark, variants(9, 400), 3, 90)
 
 
+def test_salted_joins_give_the_same_groups(spark, configure, as_if_huge):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    copies = [(7 * n + 1, [prose(90, 90), ""][n % 2]) for n in range(200)]
+    assert_as_all_pairs(spark, variants(4, 400) + copies, 3, 90)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     longer = [(None, prose(8, 61)), (20, prose(9, 61)), (21, prose(10, 199_990))]
     assert_as_all_pairs(spark, odd_rows() + longer, 1, 60, clashing=True)

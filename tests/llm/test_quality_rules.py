@@ -51,7 +51,10 @@ def test_counts_of_odd_and_repetitive_rows(spark):
     assert_as_loops(apply_quality_rules(documents(spark, rows, clashing=True)), rows)
 
 
-def test_the_same_text_passes_where_it_is_normal_and_fails_elsewhere(spark):
+@pytest.mark.parametrize("salted", [False, True])
+def test_the_same_text_passes_where_it_is_normal_and_fails_elsewhere(spark, request, salted):
+    if salted:
+        request.getfixturevalue("as_if_huge")
     rows = [(n, prose(n, 80), "en", "news") for n in range(400)]
     rows += [(n, tagged(n), "en", None) for n in range(400, 460)]
     rows += [(n, tagged(n), "de", "tags") for n in range(460, 520)]

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.frames import broadcast_if_small, store
+from wakeline.llm.frames import store
+from wakeline.operators.skew import look_up
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return broadcast_if_small(store(edges.groupBy("node").agg(F.min("parent").alias("least"))))
+    return store(edges.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its parent on to that parent's least parent."""
     onward = _least_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(onward, "parent", "left")
+    moved = look_up(edges, onward, "parent", "left")
     return moved.selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and all its parents on the least of these."""
-    hung = edges.join(_least_parents(edges), "node")
+    hung = look_up(edges, _least_parents(edges), "node")
     return hung.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 

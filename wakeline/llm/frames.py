@@ -50,11 +50,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and release the shuffle files that took.
-
-    An aggregate is also stored before it is joined back to rows with hot keys: adaptive execution
-    splits a skewed join only if both sides come straight from a shuffle.
-    """
+    """Compute ``rows`` once into the shared folder and release the shuffle files that took."""
     spark = rows.sparkSession
     path = temporary_folder(spark)
     with _releasing_shuffles(spark):

@@ -31,6 +31,7 @@ from wakeline.llm.frames import (
 )
 from wakeline.llm.prefixes import local_roots, overlaps, signatures
 from wakeline.llm.shingles import Cells, summarise_sets, with_shared_shingles
+from wakeline.operators.skew import look_up, salted_join
 
 # A set joins the family of the least set that leads at least this share of its signatures.
 _FAMILY_SHARE = 1 / 8
@@ -57,9 +58,9 @@ def _meetings(indexed: DataFrame) -> DataFrame:
     postings = indexed.selectExpr(
         "key", "size", "size(signatures) AS n_signatures", "explode(signatures) AS signature"
     )
-    lists = postings.groupBy("signature").agg(F.expr("min(key) leader"), F.expr("count(*) n_sets"))
-    leaders = store(lists.where("n_sets > 1").drop("n_sets"))
-    return store(postings.join(leaders, "signature"))
+    lists = postings.groupBy("signature").agg(F.expr("min(key) leader"), F.expr("count(*) n_rows"))
+    leaders = store(lists.where("n_rows > 1"))
+    return store(salted_join(postings, leaders.drop("n_rows"), "signature", sizes=leaders))
 
 
 def _families(meetings: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _families(meetings: DataFrame) -> DataFrame:
 def _candidate_families(meetings: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of families, a family with itself too, in which sets of fitting sizes meet."""
     present = (
-        meetings.join(families.drop("size"), "key")
+        meetings.join(families, "key")
         .groupBy("signature", "family")
         .agg(F.expr("min(size) least"), F.expr("max(size) most"), F.expr("count(*) n_sets"))
     )
@@ -89,19 +90,19 @@ def _candidate_families(meetings: DataFrame, families: DataFrame, threshold: Fra
 def _candidate_blocks(indexed: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of blocks of sets, such that every two similar sets face each other in exactly one."""
     meetings = _meetings(indexed)
-    families = broadcast_if_small(_families(meetings))
+    families = _families(meetings)
     load = f"sum(greatest(size / {_BLOCK_TOKENS}, 1 / {_BLOCK_SETS}))"
-    sizes = families.groupBy("family").agg(F.expr(f"ceil({load}) AS n_parts"))
-    sizes = broadcast_if_small(store(sizes))
+    sizes = store(families.groupBy("family").agg(F.expr(f"ceil({load}) AS n_parts")))
+    place = ("key", "family", "pmod(xxhash64(key), n_parts) AS part")
+    places = broadcast_if_small(store(look_up(families, sizes, "family").selectExpr(*place)))
     blocks = store(
-        indexed.join(families.drop("size"), "key")
-        .join(sizes, "family")
-        .groupBy("family", F.expr("pmod(xxhash64(key), n_parts) AS part"))
+        indexed.join(places, "key")
+        .groupBy("family", "part")
         .agg(F.collect_list(F.struct("key", "size", "copies", "tokens")).alias("sets"))
     )
 
-    pairs = _candidate_families(meetings, families, threshold)
-    parts = sizes.selectExpr("family", "explode(sequence(0L, n_parts - 1)) AS part")
+    pairs = _candidate_families(meetings, places, threshold)
+    parts = broadcast_if_small(sizes.selectExpr("family", "explode(sequence(0L, n_parts - 1))"))
     for side in "ab":
         pairs = pairs.join(parts.toDF(f"family_{side}", f"part_{side}"), f"family_{side}")
     pairs = pairs.where("family_a < family_b OR part_a <= part_b")
@@ -168,7 +169,7 @@ def _link_sets(texts: DataFrame, width: int, similarity: float) -> tuple[DataFra
         .selectExpr("digest", "first", "coalesce(root, key) AS root", "n_links")
     )
     firsts = store(linked.groupBy("root").agg(F.min("first").alias("first")))
-    return summaries, linked.drop("first").join(firsts, "root")
+    return summaries, salted_join(linked.drop("first"), firsts, "root")
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -185,7 +186,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     key = row_key(has_unique_ids(docs)).alias("key")
     texts = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
     summaries, sets = _link_sets(texts, width, similarity)
-    return summaries.join(sets, "digest", "left").selectExpr(
+    return salted_join(summaries, sets, "digest", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(first.doc_id, doc_id) AS component_id",
@@ -202,7 +203,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     key = row_key(unique_ids).alias("key")
     texts = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
     summaries, sets = _link_sets(texts, width, similarity)
-    losers = store(summaries.join(sets, "digest").where("key <> first.key").select("key"))
+    losers = store(salted_join(summaries, sets, "digest").where("key <> first.key").select("key"))
     rows = docs.select(key, F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(losers), "key", "left_anti")
     return (kept if unique_ids else kept.dropDuplicates(["key"])).select("row.*")

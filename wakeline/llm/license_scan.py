@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.frames import broadcast_if_small, store, use_small_batches, whole_text
 from wakeline.llm.license_templates import PROPRIETARY, TEMPLATES
+from wakeline.operators.skew import look_up
 
 LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([._-].*)?$"
 
@@ -107,7 +108,7 @@ def _own_licenses(
     notices = notices.withColumn("digest", F.unhex(F.md5("passage")))
     cosines = template_cosines(notices.drop("row").distinct(), templates, min_cosine)
     matches = cosines.groupBy("digest").agg(_best())
-    matched = notices.join(broadcast_if_small(store(matches.select("digest", "best.*"))), "digest")
+    matched = look_up(notices, store(matches.select("digest", "best.*")), "digest")
     return store(matched.groupBy("row").agg(_best()).select("row", "best.*"))
 
 
@@ -125,10 +126,11 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
         .selectExpr("folder", "explode(sequence(1, size(split(folder, '/')))) AS depth")
         .withColumn("ancestor", F.expr("substring_index(folder, '/', depth)"))
     )
-    declared = broadcast_if_small(store(declared.select("ancestor", "best.*")))
+    declared = store(declared.select("ancestor", "best.*"))
     nearest = F.min_by(F.struct("license", "cosine", "path"), -F.col("depth")).alias("nearest")
-    found = ancestors.join(declared, "ancestor").groupBy("folder").agg(nearest)
-    return store(found.select("folder", "nearest.*"))
+    found = look_up(ancestors, declared, "ancestor").groupBy("folder").agg(nearest)
+    names = ("folder", "above_license", "above_cosine", "above_path")
+    return store(found.select("folder", "nearest.*").toDF(*names))
 
 
 def scan_licenses(
@@ -161,17 +163,12 @@ def scan_licenses(
     )
     own = broadcast_if_small(_own_licenses(scanned, templates, min_cosine))
     matched = scanned.drop("passages").join(own, "row", "left")
-    above = broadcast_if_small(_inherited_licenses(matched))
-    return (
-        matched.alias("own")
-        .join(above.alias("above"), "folder", "left")
-        .selectExpr(
-            "doc_id",
-            "own.path",
-            "coalesce(own.license, above.license) AS license",
-            "coalesce(own.cosine, above.cosine) AS cosine",
-            """CASE WHEN own.license IS NOT NULL THEN if(is_license_file, 'license_file', 'notice')
-                    WHEN above.license IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin""",
-            "if(own.license IS NULL, above.path, own.path) AS declared_in",
-        )
+    return look_up(matched, _inherited_licenses(matched), "folder", "left").selectExpr(
+        "doc_id",
+        "path",
+        "coalesce(license, above_license) AS license",
+        "coalesce(cosine, above_cosine) AS cosine",
+        """CASE WHEN license IS NOT NULL THEN if(is_license_file, 'license_file', 'notice')
+                WHEN above_license IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin""",
+        "if(license IS NULL, above_path, path) AS declared_in",
     )

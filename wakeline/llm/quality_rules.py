@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Texts, binary_array, in_range, in_repeated_window, is_space, sums
-from wakeline.llm.frames import broadcast_if_small, per_text, store
+from wakeline.llm.frames import per_text, store
+from wakeline.operators.skew import look_up
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -155,11 +156,12 @@ def judge(measured: DataFrame, bounds: DataFrame, signals: Sequence[Signal] = SI
         return F.expr(f"CASE WHEN base_failed THEN NULL WHEN {outside} THEN '{signal.name}' END")
 
     failed = F.array_compact(F.array(*map(failure, signals)))
-    same_group = F.expr("doc.lang <=> bounds.lang AND doc.source <=> bounds.source")
-    bounds = broadcast_if_small(bounds).alias("bounds")
-    joined = measured.alias("doc").join(bounds, same_group, "left")
+    # As JSON, a null language or source is a key like any other.
+    group = F.to_json(F.struct("lang", "source"))
+    bounds = bounds.withColumn("_group", group).drop("lang", "source")
+    joined = look_up(measured.withColumn("_group", group), bounds, "_group", "left")
     kept = ~F.col("base_failed") & (F.size(failed) == 0)
-    return joined.select("doc.*", kept.alias("kept"), failed.alias("failed_rules"))
+    return joined.withColumns({"kept": kept, "failed_rules": failed}).drop(*bounds.columns)
 
 
 def apply_quality_rules(docs: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
