@@ -60,6 +60,7 @@ def test_the_mix_repeats_a_scarce_domain_and_needs_no_shuffle(spark):
     mixture = fit_mixture(members, model, {"a": 1, "x": 1}, 100_000, max_rate=4.0)
     mixed = mix_documents(docs, mixture)
     assert "Exchange" not in final_plan(mixed) and set(mixed.collect()) <= set(docs.collect())
+    assert final_plan(mixed).count("ArrowEvalPython") == 1
     drawn = Counter(row.doc_id % 10 == 0 for row in mixed.collect())
     assert [drawn[True], drawn[False]] == pytest.approx([500, 500], rel=0.12)
 

@@ -90,17 +90,17 @@ class DomainModel:
         start = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
         return cls(domains, adam(start, gradient, _STEPS, _LEARNING_RATE))
 
+    def predict(self, texts: Texts) -> pa.StructArray:
+        """For each text, a struct of ``n_tokens`` (its words) and ``posteriors``."""
+        words = texts.lowered().words()
+        parts = size_bounded(np.arange(len(texts) + 1), _TEXTS_AT_ONCE)
+        offsets = (words.offsets[part.start : part.stop + 1] for part in parts)
+        profiles = (_word_profiles(words.hashes, each) for each in offsets)
+        shares = np.concatenate([_posteriors(self.weights, each) for each in profiles])
+        lists = list_array(shares.reshape(-1), np.arange(len(texts) + 1) * len(self.domains))
+        n_tokens = pa.array(np.diff(words.offsets))
+        return pa.StructArray.from_arrays([n_tokens, lists], ["n_tokens", "posteriors"])
+
     def membership(self) -> Column:
-        """For the column ``text``, a struct of ``n_tokens`` (its words) and ``posteriors``."""
-
-        def classify(texts: Texts) -> pa.Array:
-            words = texts.lowered().words()
-            parts = size_bounded(np.arange(len(texts) + 1), _TEXTS_AT_ONCE)
-            offsets = (words.offsets[part.start : part.stop + 1] for part in parts)
-            profiles = (_word_profiles(words.hashes, each) for each in offsets)
-            shares = np.concatenate([_posteriors(self.weights, each) for each in profiles])
-            lists = list_array(shares.reshape(-1), np.arange(len(texts) + 1) * len(self.domains))
-            n_tokens = pa.array(np.diff(words.offsets))
-            return pa.StructArray.from_arrays([n_tokens, lists], ["n_tokens", "posteriors"])
-
-        return per_text(classify, "struct<n_tokens: long, posteriors: array<double>>")
+        """The result of ``predict`` for the column ``text``."""
+        return per_text(self.predict, "struct<n_tokens: long, posteriors: array<double>>")

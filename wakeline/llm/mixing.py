@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import flatten
+from wakeline.llm.arrays import Texts, flatten
 from wakeline.llm.domains import DomainModel
-from wakeline.llm.frames import uniform_hash
+from wakeline.llm.frames import per_text, uniform_hash
 
 # Soft members of a scarce domain bring other domains along, so all of it cannot be had in the mix.
 _USABLE_SUPPLY = 0.9
@@ -70,9 +70,13 @@ def _totals(members: DataFrame, mixture: Mixture) -> tuple[np.ndarray, np.ndarra
     return totals[0], totals[1]
 
 
+def _draw(seed: int) -> Column:
+    return uniform_hash(F.lit("mixture"), F.lit(seed), "doc_id", "text")
+
+
 def classify(docs: DataFrame, model: DomainModel, *carried: Column, seed: int = 0) -> DataFrame:
     """The ``carried`` columns, ``doc_id``, ``n_tokens``, ``posteriors`` and a random ``draw``."""
-    draw = uniform_hash(F.lit("mixture"), F.lit(seed), "doc_id", "text").alias("draw")
+    draw = _draw(seed).alias("draw")
     classified = docs.select(*carried, "doc_id", draw, model.membership().alias("membership"))
     return classified.select("*", "membership.*").drop("membership")
 
@@ -143,5 +147,11 @@ def mix_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
     A text without words counts for nothing and gets the rate of the classifier's prior. If no text
     has a word, nothing is kept.
     """
-    members = classify(docs, mixture.model, F.struct("*").alias("row"), seed=seed)
-    return with_rates(members, mixture).selectExpr("inline(array_repeat(row, int(copies)))")
+
+    # One kernel does both steps: a second one would double every executor's Python workers.
+    def rates(texts: Texts) -> pa.Array:
+        return pa.array(mixture.replay(mixture.model.predict(texts).field("posteriors"))[1])
+
+    copies = F.floor(per_text(rates, "double") + _draw(seed)).alias("copies")
+    rated = docs.select(F.struct("*").alias("row"), copies)
+    return rated.selectExpr("inline(array_repeat(row, int(copies)))")
