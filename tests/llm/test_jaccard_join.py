@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import assert_matches_sql, documents, odd_rows, prose, words_of
-from wakeline.llm import jaccard_join, shingles
+from wakeline.llm import set_blocks, shingles
 from wakeline.llm.components import connected_components
 from wakeline.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from wakeline.llm.prefixes import signatures
@@ -102,7 +102,7 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, percent):
 def test_hot_shingles_and_families_of_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(shingles, "_POSTINGS_PER_CELL", 400)
     monkeypatch.setattr(shingles, "_PROBE_BITS", 2)
-    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 8)
+    monkeypatch.setattr(set_blocks, "BLOCK_SETS", 8)
     assert_as_all_pairs(spark, variants(9, 400), 3, 90)
 
 

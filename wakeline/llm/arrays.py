@@ -92,6 +92,11 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.Array:
+    """An Arrow array whose element i lists row i of a matrix."""
+    return list_array(matrix.reshape(-1), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow array of lists of numbers; a null list is empty."""
     sizes = lists.value_lengths().fill_null(0).to_numpy()

@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import flatten
 from wakeline.llm.components import connected_components
 from wakeline.llm.frames import (
     broadcast_if_small,
@@ -29,14 +28,13 @@ from wakeline.llm.frames import (
     use_small_batches,
     whole_text,
 )
-from wakeline.llm.prefixes import local_roots, overlaps, signatures
+from wakeline.llm.prefixes import signatures
+from wakeline.llm.set_blocks import block_count, local_roots, overlaps
 from wakeline.llm.shingles import Cells, summarise_sets, with_shared_shingles
 from wakeline.operators.skew import look_up, salted_join
 
 # A set joins the family of the least set that leads at least this share of its signatures.
 _FAMILY_SHARE = 1 / 8
-_BLOCK_TOKENS = 2**18
-_BLOCK_SETS = 512
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -91,8 +89,7 @@ def _candidate_blocks(indexed: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of blocks of sets, such that every two similar sets face each other in exactly one."""
     meetings = _meetings(indexed)
     families = _families(meetings)
-    load = f"sum(greatest(size / {_BLOCK_TOKENS}, 1 / {_BLOCK_SETS}))"
-    sizes = store(families.groupBy("family").agg(F.expr(f"ceil({load}) AS n_parts")))
+    sizes = store(families.groupBy("family").agg(block_count().alias("n_parts")))
     place = ("key", "family", "pmod(xxhash64(key), n_parts) AS part")
     places = broadcast_if_small(store(look_up(families, sizes, "family").selectExpr(*place)))
     blocks = store(
@@ -117,7 +114,7 @@ def _verify_pair(a: pa.Array, b: pa.Array, same: bool, threshold: Fraction) -> n
     (keys_a, sizes_a, copies_a), (keys_b, sizes_b, copies_b) = (
         [block.field(name).to_numpy() for name in ("key", "size", "copies")] for block in (a, b)
     )
-    common = overlaps(flatten(a.field("tokens")), flatten(b.field("tokens")))
+    common = overlaps(a.field("tokens"), b.field("tokens"))
     union = sizes_a[:, None] + sizes_b - common
     linked = threshold.denominator * common >= threshold.numerator * union
     if same:

@@ -1,4 +1,4 @@
-"""Prefix signatures made of token combinations, after Wang et al. (SIGMOD 2016), and verification.
+"""Prefix signatures made of token combinations, after Wang et al. (SIGMOD 2016).
 
 Tokens are counted shingles, ordered from rare to frequent. A rare token is a signature alone. The
 frequent ones are indexed in pairs and the most frequent in triples, each formed within a *lane* of
@@ -14,14 +14,12 @@ from itertools import combinations
 
 import numpy as np
 
-from wakeline.llm.arrays import mix, owners
+from wakeline.llm.arrays import mix
 from wakeline.llm.shingles import FREQUENCY_SHIFT
 
 # Tokens in more documents than these are indexed in pairs and in triples.
 CLASS_FREQUENCIES = (16, 1024)
 
-_MATRIX_CELLS = 2**22
-
 
 def _lanes_and_arity(level_size: int, threshold: Fraction) -> tuple[int, int]:
     """How sets of at least this size are indexed. Tiny ones cannot spare tokens for combining."""
@@ -54,36 +52,3 @@ def signatures(shared: np.ndarray, size: int, threshold: Fraction) -> list[int]:
             to_cover -= len(earlier) >= arity - 1
             earlier.append(token)
     return sorted(found)
-
-
-def overlaps(
-    left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]
-) -> np.ndarray:
-    """The intersection sizes between two blocks of sets, each given as tokens and offsets."""
-    common = np.intersect1d(left[0], right[0])
-    result = np.zeros((len(left[1]) - 1, len(right[1]) - 1), np.int64)
-
-    def incidence(tokens: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(columns, tokens) % len(columns)
-        present = columns[place] == tokens
-        matrix = np.zeros((len(offsets) - 1, len(columns)), np.float32)
-        matrix[owners(offsets)[present], place[present]] = 1
-        return matrix
-
-    step = _MATRIX_CELLS // max(result.shape)
-    for first in range(0, len(common), step):
-        columns = common[first : first + step]
-        result += (incidence(*left, columns) @ incidence(*right, columns).T).astype(np.int64)
-    return result
-
-
-def local_roots(linked: np.ndarray) -> np.ndarray:
-    """Number a matrix's rows, then its columns; return for each the least that links reach."""
-    rows, columns = np.nonzero(linked)
-    columns = columns + len(linked)
-    roots = np.arange(sum(linked.shape))
-    while (roots[rows] != roots[columns]).any():
-        np.minimum.at(roots, columns, roots[rows])
-        np.minimum.at(roots, rows, roots[columns])
-        roots = roots[roots]
-    return roots

@@ -12,6 +12,7 @@ from wakeline.llm.domains import DomainModel
 from wakeline.llm.exact_dedup import mark_copies
 from wakeline.llm.frames import store
 from wakeline.llm.jaccard_join import jaccard_groups
+from wakeline.llm.minhash_dedup import minhash_groups
 from wakeline.llm.mixing import classify, fit_mixture, with_rates
 from wakeline.llm.packing import cut_pieces, place_pieces
 from wakeline.llm.quality_classifier import fit_quality_model, score_quality
@@ -86,6 +87,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_groups(read_documents(spark, tables_dir), width=3, similarity=0.9)
 
 
+def minhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group at a similarity of 0.85 on three-word shingles, found by MinHash."""
+    return minhash_groups(read_documents(spark, tables_dir), width=3, similarity=0.85)
+
+
 def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's language shares, and its rate in a mix that lifts the small languages."""
     docs = read_documents(spark, tables_dir)

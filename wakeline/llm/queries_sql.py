@@ -10,7 +10,7 @@ FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
-NEAR_DUPLICATE_GROUPS = r"""
+_SIMILAR_GROUPS = r"""
 WITH RECURSIVE
 words AS (
     SELECT doc_id,
@@ -29,7 +29,7 @@ common AS (
     FROM shingles x JOIN shingles y ON x.s = y.s AND x.doc_id <> y.doc_id GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
-    WHERE 100 * common.n >= 90 * (x.n + y.n - common.n)),
+    WHERE 100 * common.n >= {percent} * (x.n + y.n - common.n)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
@@ -40,3 +40,10 @@ SELECT doc_id,
        (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes
 """
+
+NEAR_DUPLICATE_GROUPS = _SIMILAR_GROUPS.format(percent=90)
+
+KEPT_NEAR_DUPLICATES = f"""
+SELECT doc_id, n_shingles, component_id, doc_id = component_id AS kept
+FROM ({_SIMILAR_GROUPS.format(percent=85)})
+"""
