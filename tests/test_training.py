@@ -13,8 +13,9 @@ from wakeline.learning.grid import CANDIDATES, GRID, Settings, candidates_of, se
 from wakeline.learning.shards import sharded
 from wakeline.learning.solvers import Shard, Stack, check_and_train
 from wakeline.learning.training import EarlyStopping, Fit, held_out_scores, train, training_jobs
-from wakeline.operators.dataset import Scaler
+from wakeline.operators.dataset import Scaler, complete_rows
 from wakeline.schema import TABLES
+from wakeline.sources.tables import read_table
 
 
 def two_networks(activation: str = "tanh", solver: str = "adam") -> tuple[Stack, Shard]:
@@ -65,6 +66,21 @@ def test_every_solver_learns_from_several_shards(rows, monkeypatch):
     assert scores[3:] == pytest.approx([linear_r2(rows.toPandas())] * 3, abs=0.05)
 
 
+def test_scores_on_two_and_on_sixty_four_shards_agree(spark, medium_dir, configure):
+    complete = complete_rows(read_table(spark, medium_dir, "feature_rows"))
+
+    def scores(n_shards: int) -> list[float]:
+        configure(shards.MIN_SHARDS_SETTING, n_shards)
+        fits = [Fit.start(Settings(solver=solver), held_out=0) for solver in GRID["solver"]]
+        with sharded(complete, Scaler.fit(complete), networks=len(fits)) as training:
+            assert training.shards == n_shards
+            # Several shards per task only make the test quicker.
+            train(replace(training, packed=training.packed.coalesce(8)), fits)
+            return held_out_scores(training, fits)
+
+    assert scores(64) == pytest.approx(scores(2), abs=0.03)
+
+
 def test_adding_in_a_tree_and_losing_the_cache_change_nothing(rows, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 800)
     direct, in_tree = Fit.start(Settings()), Fit.start(Settings())

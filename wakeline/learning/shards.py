@@ -14,16 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.learning.solvers import Shard, Stack
-from wakeline.operators.dataset import FOLDS, ROW_ID, Scaler, random_order, standardise
+from wakeline.operators.dataset import (
+    FOLDS,
+    ROW_ID,
+    Scaler,
+    random_fold_starts,
+    random_order,
+    standardise,
+)
 from wakeline.operators.ranks import values_at_ranks
 from wakeline.schema import LABEL
 from wakeline.sources.scratch import cached
 
 # The number of shards follows from the number of rows alone, so every cluster trains alike. Even
-# the smallest set is divided, so that weights are averaged at every size.
+# the smallest set is divided, so that weights are averaged at every size. The setting asks for more
+# shards, to put more cores to work on few networks.
+MIN_SHARDS_SETTING = "spark.wakeline.minTrainingShards"
 MIN_SHARDS = 2
 MAX_SHARD_ROWS = 250_000
 
+# A shard of this size takes steps enough in a pass, however many others there are.
+AMPLE_SHARD_ROWS = 125_000
+
 VALIDATION_EVERY = 10
 
 # The executors add up the shards' results, this many at a time, until few bytes are left to fetch.
@@ -48,6 +60,11 @@ class ShardedRows:
     shards: int
     lanes: int
 
+    @property
+    def fineness(self) -> float:
+        """How many times smaller the shards are than those that the solvers' steps are made for."""
+        return max(self.shards / max(MIN_SHARDS, self.n_rows / AMPLE_SHARD_ROWS), 1.0)
+
     def sum_over_shards(
         self, kernel: Callable[[Stack, Shard], np.ndarray], stacks: Sequence[Stack]
     ) -> list[np.ndarray]:
@@ -80,8 +97,7 @@ class ShardedRows:
 def _zone_starts(n_rows: int) -> list[int]:
     """The ranks at which each fold's validation rows, and then its training rows, begin."""
     n_validation, starts = n_rows // VALIDATION_EVERY, []
-    for fold in range(FOLDS):
-        first = fold * n_rows // FOLDS
+    for fold, first in enumerate(random_fold_starts(n_rows)):
         starts += [first, first + (n_validation + fold) // FOLDS]
     return starts
 
@@ -101,8 +117,10 @@ def sharded(
     """
     content = F.zeroifnull(F.bit_xor(F.xxhash64(*ids, *scaler.features, label)))
     n_rows, fingerprint = complete.agg(F.count("*"), content).first()
-    shards = max(math.ceil(n_rows / MAX_SHARD_ROWS), MIN_SHARDS)
-    lanes = max(min(complete.sparkSession.sparkContext.defaultParallelism // shards, networks), 1)
+    spark = complete.sparkSession
+    wanted = int(spark.conf.get(MIN_SHARDS_SETTING, "0"))
+    shards = max(math.ceil(n_rows / MAX_SHARD_ROWS), wanted, MIN_SHARDS)
+    lanes = max(min(spark.sparkContext.defaultParallelism // shards, networks), 1)
     lot = random_order("fold", ids)
     pack = partial(_pack, zone_starts=values_at_ranks(complete, lot, _zone_starts))
     draw, values = random_order("shard", ids), F.array(*scaler.features, label)

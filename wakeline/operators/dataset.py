@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +52,23 @@ def part_of_split(rows: DataFrame, part: str) -> DataFrame:
     return rows.where(F.col("split") == part)
 
 
+def _block_number(order: Column, starts: Sequence[int]) -> Column:
+    """How many of the starts a row has reached."""
+    return sum(((order >= start).cast("bigint") for start in starts), F.lit(0).cast("bigint"))
+
+
+def random_fold_starts(n_rows: int) -> list[int]:
+    """The rank, in the random order for folds, at which each fold begins."""
+    return [fold * n_rows // FOLDS for fold in range(FOLDS)]
+
+
+def with_random_folds(rows: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame:
+    """Add ``fold``: the random folds of nearly equal size on which networks are searched."""
+    lot = random_order("fold", ids)
+    starts = values_at_ranks(rows, lot, random_fold_starts)
+    return rows.withColumn("fold", _block_number(lot, starts[1:]))
+
+
 def with_consecutive_folds(rows: DataFrame, folds: int = FOLDS, order: str = "row_id") -> DataFrame:
     """Add ``fold``: consecutive blocks of a unique column. The first may be one row longer."""
 
@@ -59,8 +76,7 @@ def with_consecutive_folds(rows: DataFrame, folds: int = FOLDS, order: str = "ro
         return [fold * (n // folds) + min(fold, n % folds) for fold in range(1, folds)]
 
     starts = values_at_ranks(rows, F.col(order), first_ranks)
-    begun = ((F.col(order) >= start).cast("bigint") for start in starts)
-    return rows.withColumn("fold", sum(begun, F.lit(0).cast("bigint")))
+    return rows.withColumn("fold", _block_number(F.col(order), starts))
 
 
 def empty_columns(rows: DataFrame) -> list[str]:
@@ -120,6 +136,11 @@ class Scaler:
         """The names of the features, in the order in which a model takes them."""
         return tuple(self.mean)
 
+    @classmethod
+    def identity(cls, features: Collection[str]) -> Scaler:
+        """The scaler that leaves these features as they are."""
+        return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """Measure the training rows."""
