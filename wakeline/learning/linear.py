@@ -36,15 +36,15 @@ class Moments:
     high: np.ndarray
 
     @staticmethod
-    def aggregates() -> list[Column]:
+    def aggregates(columns: Sequence[str] = LABELLED) -> list[Column]:
         """The aggregate columns over complete rows from which ``from_row`` reads."""
-        pairs = (sorted((a, b)) for a in LABELLED for b in LABELLED)
+        pairs = (sorted((a, b)) for a in columns for b in columns)
         return named(
             n_rows=F.count("*"),
-            mean=F.array(*map(F.avg, LABELLED)),
+            mean=F.array(*map(F.avg, columns)),
             covariance=F.array(*(F.covar_pop(*pair) for pair in pairs)),
-            low=F.array(*map(F.min, LABELLED)),
-            high=F.array(*map(F.max, LABELLED)),
+            low=F.array(*map(F.min, columns)),
+            high=F.array(*map(F.max, columns)),
         )
 
     @classmethod
@@ -90,15 +90,15 @@ class LinearModel:
     def fit(cls, moments: Moments, alpha: float, scaler: Scaler | None = None) -> LinearModel:
         """Minimise the sum of squared errors plus ``alpha`` times the sum of squared weights."""
         scaler = scaler or moments.scaler()
-        varies = moments.low < moments.high
-        scale = np.array([*(scaler.scale[name] for name in FEATURES), 1])
-        origin = np.array([*(scaler.mean[name] for name in FEATURES), 0])
+        features, varies = scaler.features, moments.low < moments.high
+        scale = np.array([*(scaler.scale[name] for name in features), 1])
+        origin = np.array([*(scaler.mean[name] for name in features), 0])
         mean = (np.where(varies, moments.mean, moments.low) - origin) / scale
         sums = moments.n_rows * moments.covariance * np.outer(varies / scale, varies / scale)
-        weights = np.linalg.solve(sums[:-1, :-1] + alpha * np.eye(len(FEATURES)), sums[:-1, -1])
+        weights = np.linalg.solve(sums[:-1, :-1] + alpha * np.eye(len(features)), sums[:-1, -1])
         residual = np.append(-weights, 1)
         r2 = float(1 - residual @ sums @ residual / sums[-1, -1]) if varies[-1] else None
-        by_feature = dict(zip(FEATURES, weights.tolist()))
+        by_feature = dict(zip(features, weights.tolist()))
         return cls(alpha, moments.n_rows, scaler, by_feature, float(residual @ mean), r2)
 
     def prediction(self) -> Column:

@@ -45,8 +45,8 @@ class Network:
     @classmethod
     def untrained(cls, model_id: int, features: Sequence[str] = FEATURES) -> Network:
         """The model for when there is no row to learn from: it always predicts 0."""
-        unscaled = Scaler(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
-        return cls(model_id, "identity", unscaled, np.zeros((1, len(unit_fields(features)))), 0.0)
+        units = np.zeros((1, len(unit_fields(features))))
+        return cls(model_id, "identity", Scaler.identity(features), units, 0.0)
 
     def without(self, feature: str) -> Network:
         """The model as it predicts with one feature held at its mean."""
@@ -126,8 +126,11 @@ def save_networks(spark: SparkSession, networks: Sequence[Network], path: str) -
     return write_table(small_table(spark, records, columns), path)
 
 
-def predictions_of(networks: Sequence[Network]) -> Column:
-    """An array with each network's prediction from a row's features, computed on Arrow batches."""
+def predictions_of(networks: Sequence[Network], inputs: Sequence[Column] = ()) -> Column:
+    """An array with each network's prediction from a row's features, computed on Arrow batches.
+
+    The features are the columns that the networks name, unless ``inputs`` gives them.
+    """
 
     def predict(features: pa.Array) -> pa.Array:
         arrays = [values.to_numpy(zero_copy_only=False) for values in features.flatten()]
@@ -137,7 +140,7 @@ def predictions_of(networks: Sequence[Network]) -> Column:
 
     if not networks:
         return F.array().cast("array<double>")
-    return F.arrow_udf(predict, "array<double>")(F.struct(*networks[0].scaler.features))
+    return F.arrow_udf(predict, "array<double>")(F.struct(*inputs or networks[0].scaler.features))
 
 
 def with_predictions(rows: DataFrame, networks: Sequence[Network]) -> DataFrame:

@@ -1,12 +1,13 @@
 """Gradient-boosted regression trees, as an alternative to the networks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,34 @@ class BoostedTrees:
     validation_mse: float
 
 
+@dataclass(frozen=True)
+class ValidatedRows:
+    """Cached training rows, of which those ``held_out`` decide when boosting stops."""
+
+    rows: DataFrame
+    n_rows: int
+    n_held_out: int
+
+    @property
+    def validates(self) -> bool:
+        """False if a handful of rows all fell on one side; a single tree then fits them."""
+        return 0 < self.n_held_out < self.n_rows
+
+    def boost(self, booster: GBTRegressor) -> GBTRegressionModel:
+        """Add trees until the validation error levels off."""
+        if self.validates:
+            return booster.fit(self.rows, {booster.validationIndicatorCol: "held_out"})
+        return booster.fit(self.rows, {booster.maxIter: 1})
+
+
+@contextmanager
+def validated(rows: DataFrame, ids: Sequence[str]) -> Iterator[ValidatedRows]:
+    """Set some rows aside, by a hash of their ids."""
+    held_out = F.pmod(random_order("trees", ids), F.lit(VALIDATION_EVERY)) == 0
+    with cached(rows.withColumn("held_out", held_out)) as marked:
+        yield ValidatedRows(marked, *marked.agg(F.count("*"), F.count_if("held_out")).first())
+
+
 def fit_boosted_trees(
     train: DataFrame,
     ids: Sequence[str] = ROW_ID,
@@ -46,29 +75,24 @@ def fit_boosted_trees(
     The rows must be complete. Without any there is no model.
     """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    held_out = F.pmod(random_order("trees", ids), F.lit(VALIDATION_EVERY)) == 0
-    rows = assembler.transform(train).select("features", LABEL, held_out.alias("held_out"))
 
-    def fit(depth: int, validates: bool) -> BoostedTrees:
+    def fit(training: ValidatedRows, depth: int) -> BoostedTrees:
         booster = GBTRegressor(
             labelCol=LABEL,
             predictionCol=PREDICTED,
             maxDepth=depth,
-            maxIter=max_trees if validates else 1,
+            maxIter=max_trees,
             stepSize=STEP_SIZE,
             seed=SEED,
         )
-        trees = (booster.setValidationIndicatorCol("held_out") if validates else booster).fit(rows)
-        judged = trees.transform(rows.where("held_out") if validates else rows)
+        trees, rows = training.boost(booster), training.rows
+        judged = trees.transform(rows.where("held_out") if training.validates else rows)
         error = judged.agg(F.avg(absolute_error() ** 2)).first()[0]
         model = PipelineModel([assembler, trees])
         return BoostedTrees(model, depth, trees.getNumTrees, STEP_SIZE, error)
 
-    with cached(rows):
-        n_rows, n_held_out = rows.agg(F.count("*"), F.count_if("held_out")).first()
-        if not n_rows:
+    with validated(assembler.transform(train).select(*ids, "features", LABEL), ids) as training:
+        if not training.n_rows:
             return None
-        # A handful of rows may all fall on one side; a single tree then fits and judges them.
-        fits = (partial(fit, depth, 0 < n_held_out < n_rows) for depth in depths)
-        candidates = side_by_side(train.sparkSession, *fits)
+        candidates = side_by_side(train.sparkSession, *(partial(fit, training, d) for d in depths))
     return min(candidates, key=lambda candidate: candidate.validation_mse)

@@ -11,6 +11,7 @@ from wakeline.operators.dataset import complete_rows
 from wakeline.plans import modelling
 from wakeline.plans.datasets import split_dataset
 from wakeline.plans.reports import write_model_predictions
+from wakeline.plans.selection import select_model
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.tables import read_table
 
@@ -89,6 +90,14 @@ def custom_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.where(F.lit(has_enough_rows)).select(*GRID, "run_number", *_SCORES)
 
 
+def model_family_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a linear model, boosted trees and networks predict for unseen folds, and their ranks."""
+    selection = select_model(_feature_rows(spark, tables_dir), new_folder(spark, "selection"))
+    # The ranking has one row per candidate.
+    ranks = F.broadcast(selection.ranking.select("candidate", "mean_test_score", "rank_test_score"))
+    return selection.predictions.join(ranks, "candidate")
+
+
 def direction_model_repeated_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predictions of ten networks that differ only in their starting weights."""
     dataset = split_dataset(_feature_rows(spark, tables_dir))
