@@ -12,20 +12,27 @@ from tests.odd_tables import odd_rows, write_tables
 from wakeline.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from wakeline.schema import TABLES
 from wakeline.session import build_session
-from wakeline.sources.scratch import shared_folder
+from wakeline.sources import scratch
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
-def shared_dir(spark: SparkSession) -> Path:
-    return Path(urlparse(shared_folder(spark)).path)
+def shared_dir(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A part of the shared folder that only this test writes to."""
+    folder = scratch.temporary_folder(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: folder)
+    return Path(urlparse(folder).path)
 
 
 @pytest.fixture

@@ -41,6 +41,7 @@ STATEMENTS = {
     tracks.clean_fixes: tracks_sql.CLEAN_FIXES,
     tracks.movement_features: tracks_sql.MOVEMENT_FEATURES,
     tracks.cleaning_funnel: tracks_sql.CLEANING_FUNNEL,
+    tracks.stored_track_table: tracks_sql.TRACED_FIXES,
     tracks.speed_limit_sweep: tracks_sql.SPEED_LIMIT_SWEEP,
     tracks.sigma_bounds_by_column: tracks_sql.SIGMA_BOUNDS,
     tracks.iterated_sigma_clipping: tracks_sql.REPEATED_CLIPPING,
@@ -52,6 +53,7 @@ STATEMENTS = {
     tracks.temperature_histogram: tracks_sql.TEMPERATURE_HISTOGRAM,
     tracks.track_lines: tracks_sql.LINE_PIECES,
     tracks.trip_summary: tracks_sql.TRIP_SUMMARIES,
+    tracks.colony_outings: tracks_sql.OUTINGS,
     tracks.animal_daily_activity: tracks_sql.DAILY_ACTIVITY,
     tracks.dive_segments: tracks_sql.DIVES,
     tracks.fishing_map: tracks_sql.FISHING_MAP,
@@ -110,6 +112,7 @@ SKEW_AWARE = [
     tracks.track_lines,
     tracks.trip_summary,
     tracks.dive_segments,
+    tracks.stored_track_table,
     datasets.dataset_compose,
     evaluation.prediction_evaluation,
     evaluation.error_box_stats,
@@ -151,11 +154,14 @@ def test_time_zone_and_ansi_mode_change_no_result(spark, odd_dir, configure, que
         logger.logger_trip_report,
         logger.logger_direction_scoring,
         tracks.longest_track_extract,
+        tracks.stored_track_table,
+        tracks.colony_outings,
         datasets.dataset_compose,
         datasets.scaler_fit,
         datasets.kfold_assign,
         models.saved_model_scoring,
         models.trajectory_forecast,
+        streams.stream_five_minute_means,
         streams.stream_track_speeds,
         streams.stream_direction_scoring,
     ]

@@ -1,6 +1,6 @@
 """Time steps, distances, speeds and bearings along tracks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import km_per_hour, micros, seconds
@@ -48,32 +48,44 @@ def _with_distance_and_speed(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_speeds(surface: OrderedGroups) -> OrderedGroups:
+def with_speeds(fixes: OrderedGroups, is_surface: Column | None = None) -> OrderedGroups:
     """Keep the complete surface fixes and add the hop that leads to each.
 
     ``delta_time`` (s) reaches back to the previous surface fix. A fix is complete if it has that,
     a temperature and a position. ``delta_space`` (km) reaches back to the previous *complete* fix,
     which lies at ``lon_shift`` and ``lat_shift``. ``speed`` (km/h) is therefore overstated after
     an incomplete fix; ``consistent_hops`` measures time and distance between the same two fixes.
+
+    If ``is_surface`` is given, ``fixes`` may hold other readings too. Then all rows stay, and all
+    but the complete surface fixes get nulls.
     """
-    measured = is_finite("temp") & has_position()
+
+    def of_surface(value: Column) -> Column:
+        return value if is_surface is None else F.when(is_surface, value)
+
+    measured = of_surface(is_finite("temp") & has_position())
     measured_count = F.when(measured, 1).otherwise(0)
-    looked_back = surface.with_earlier(
-        _previous_time=Earlier.last(micros()),
+    looked_back = fixes.with_earlier(
+        _previous_time=Earlier.last(of_surface(micros())),
         _previous_lon=Earlier.last(F.when(measured, F.col("lon"))),
         _previous_lat=Earlier.last(F.when(measured, F.col("lat"))),
         _measured=Earlier.sum(measured_count),
-        _first_measured=Earlier.first(measured_count),
+        _first_measured=Earlier.first(of_surface(measured_count)),
     )
     # A track's first fix has no time step, so it is incomplete even if it is fully measured.
+    complete = measured & F.col("_previous_time").isNotNull()
     follows_complete = F.col("_measured") > F.col("_first_measured")
+    hop = {
+        "delta_micros": micros() - F.col("_previous_time"),
+        "lon_shift": F.when(follows_complete, F.col("_previous_lon")),
+        "lat_shift": F.when(follows_complete, F.col("_previous_lat")),
+    }
+    if is_surface is None:
+        looked_back = looked_back.where(complete)
+    else:
+        hop = {name: F.when(complete, value) for name, value in hop.items()}
     return (
-        looked_back.where(measured & F.col("_previous_time").isNotNull())
-        .with_columns(
-            delta_micros=micros() - F.col("_previous_time"),
-            lon_shift=F.when(follows_complete, F.col("_previous_lon")),
-            lat_shift=F.when(follows_complete, F.col("_previous_lat")),
-        )
+        looked_back.with_columns(**hop)
         .drop("_previous_time", "_previous_lon", "_previous_lat", "_measured", "_first_measured")
         .transform(_with_distance_and_speed)
     )

@@ -29,6 +29,7 @@ from wakeline.operators.pieces import (
     share,
 )
 from wakeline.operators.skew import GroupSizes, GroupTable, group_limit
+from wakeline.sources.folders import reads_buckets
 from wakeline.sources.scratch import cached, materialize
 
 
@@ -115,9 +116,10 @@ class OrderedGroups:
         limit, cuts = _limit_and_cuts(rows, keys, order, sizes)
         groups = cls(tuple(keys), tuple(order), limit, short=rows)
         if cuts:
-            short = rows.join(cuts.groups, list(keys), "left_anti")
             long = cuts.with_pieces(cuts.rows_of_groups(rows))
-            return replace(groups, short=short, long=long, long_keys=cuts.groups)
+            # Below a window, a bucket is scanned by one task. In a job of its own, it is split.
+            long = materialize(long) if reads_buckets(rows) else long
+            return replace(groups, short=cuts.other_rows(rows), long=long, long_keys=cuts.groups)
         return groups
 
     @property

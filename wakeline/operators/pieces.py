@@ -7,8 +7,10 @@ bounded, and with it every table that is broadcast about them.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +33,9 @@ MAX_PIECES = 2 * PIECES_PER_LIMIT * MAX_LONG_GROUPS
 # A generous size for a value in a table about pieces, be it a file name or a struct of numbers.
 _BYTES_PER_VALUE = 64
 
+# No more long groups than this are named in the filter of a scan.
+_MAX_SKIPPED_GROUPS = 32
+
 
 def share(per_piece: DataFrame) -> DataFrame:
     """Compute a table of at most one row per piece now, and mark it for broadcast if it is small.
@@ -115,6 +120,15 @@ class Cuts:
             rows = rows.where(F.col(key).between(span["min"], span["max"]))
         return rows.join(self.groups, self.keys, "left_semi")
 
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the other groups. The scan can skip data of nothing but the longest ones."""
+        by_length = pc.array_sort_indices(pc.list_value_length(self.fetched["_cuts"]), "descending")
+        longest = self.fetched.select(self.keys).take(by_length[:_MAX_SKIPPED_GROUPS])
+        for group in longest.to_pylist():
+            differences = (F.col(key) != value for key, value in group.items())
+            rows = rows.where(reduce(operator.or_, differences))
+        return rows.join(self.groups, self.keys, "left_anti")
+
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """Number each row's piece by a binary search among its group's cuts.
 

@@ -17,9 +17,12 @@ from wakeline.operators import (
     timing,
 )
 from wakeline.operators.clipping import clip_repeatedly
+from wakeline.operators.fates import trace_fixes
 from wakeline.operators.features import with_features
 from wakeline.operators.jumps import filter_jumps
 from wakeline.operators.ordered import OrderedGroups
+from wakeline.plans.outings import cut_outings
+from wakeline.plans.track_table import store_track_table
 from wakeline.schema import LABELLED, MEASURES, TRACK
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.sinks import write_by_track
@@ -83,6 +86,12 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.count_removals(_fixes(spark, tables_dir))
 
 
+def stored_track_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the analysis makes of each reading, traced from a table stored by track and time."""
+    fixes, output_dir = _fixes(spark, tables_dir), new_folder(spark, "track-table")
+    return trace_fixes(store_track_table(fixes, output_dir, name="wakeline_fixes"))
+
+
 def speed_limit_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What cleaning leaves of each track with a speed limit of 60 and of 72 km/h."""
     return cleaning.compare_speed_limits(_fixes(spark, tables_dir))
@@ -163,6 +172,12 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.summarise_trips(_clean(spark, tables_dir))
 
 
+def colony_outings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outing from the colony that the logger records hold."""
+    outings = cut_outings(_fixes(spark, tables_dir), new_folder(spark, "outings"))
+    return outings.drop("outing_trip")
+
+
 def animal_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each animal's trips, surface and fishing readings, depth and distance per day."""
     return activity.daily_activity(_fixes(spark, tables_dir))

@@ -76,6 +76,37 @@ CLEANING_FUNNEL = f"""WITH {_STEPS}
         FROM fixes f LEFT JOIN speeds USING (seq))
     GROUP BY ALL"""
 
+TRACED_FIXES = f"""WITH {_STEPS}
+    SELECT seq, f.peng_number, f.trip,
+        row_number() OVER (PARTITION BY f.peng_number, f.trip ORDER BY f.datetime NULLS LAST, seq)
+            - 1 AS row_no,
+        (CASE {_FATE} END)[3:] AS fate, speed, temp_gradient, time_travel, direction
+    FROM fixes f LEFT JOIN speeds USING (seq)
+        LEFT JOIN (SELECT seq, temp_gradient, time_travel, direction FROM features) USING (seq)"""
+
+_FROM_COLONY = """SELECT seq, lon, lat, -60.76e0 AS lon_shift, -62.94e0 AS lat_shift
+    FROM speeds WHERE speed < 60"""
+
+OUTINGS = f"""WITH {_STEPS},
+    ranged AS (SELECT fixes.*, range_km,
+        datetime > lag(datetime) OVER {_ALONG} + INTERVAL 6 HOURS AS resumes
+        FROM fixes LEFT JOIN ({with_geodesic(_FROM_COLONY, "range_km")}) USING (seq)
+        WHERE datetime IS NOT NULL),
+    stretched AS (SELECT *, count(*) FILTER (resumes) OVER {_ALONG} AS stretch FROM ranged),
+    placed AS (SELECT *, row_number() OVER so_far AS place, count(*) OVER whole AS n_places,
+        coalesce(last_value(range_km IGNORE NULLS) OVER so_far,
+            first_value(range_km IGNORE NULLS) OVER whole) > 2 AS away
+        FROM stretched
+        WINDOW so_far AS (PARTITION BY {_TRACK}, stretch ORDER BY datetime, seq),
+            whole AS (PARTITION BY {_TRACK}, stretch ORDER BY datetime, seq
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+    islands AS (SELECT *, place - row_number() OVER {_ALONG} AS island FROM placed WHERE away)
+    SELECT {_TRACK},
+        row_number() OVER (PARTITION BY {_TRACK} ORDER BY stretch, island) AS outing_no,
+        min(datetime) AS start_time, max(datetime) AS end_time, count(*) AS n_fixes,
+        max(range_km) AS reach_km, min(place) > 1 AND max(place) < max(n_places) AS whole
+    FROM islands GROUP BY {_TRACK}, stretch, island"""
+
 SPEED_LIMIT_SWEEP = " UNION ALL ".join(
     f"""(WITH {cleaning_steps(_TIMED_SURFACE, _TRACK, "datetime, seq", limit)}
     SELECT f.peng_number, f.trip, {limit}::BIGINT AS speed_limit, count(m.seq) AS n_moving,

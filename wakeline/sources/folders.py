@@ -16,6 +16,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists and is a folder."""
     file_system, location = hadoop_path(spark, path)
@@ -33,12 +39,21 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the largest stored table that ``rows`` are computed from. Nothing is read."""
+def _stored_sources(rows: DataFrame) -> list[JavaObject]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(at) for at in range(leaves.size()))
-    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
-    return max((table.sizeInBytes() for table in tables), default=0)
+    return [source for source in sources if source.nodeName() == "LogicalRelation"]
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that ``rows`` are computed from. Nothing is read."""
+    return max((source.relation().sizeInBytes() for source in _stored_sources(rows)), default=0)
+
+
+def reads_buckets(rows: DataFrame) -> bool:
+    """True if ``rows`` are computed from a bucketed table, of which a task scans whole buckets."""
+    tables = (source.catalogTable() for source in _stored_sources(rows))
+    return any(table.isDefined() and table.get().bucketSpec().isDefined() for table in tables)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.schema import TRACK
-from wakeline.sources.folders import input_bytes
+from wakeline.schema import TABLES, TRACK
+from wakeline.sources.buckets import bucket_count, bucket_files
+from wakeline.sources.folders import input_bytes, literal_pattern
 from wakeline.sources.versions import current_version, new_version
 
 # A table stored by track is partitioned by this column. With n folders, its values are n to 2n - 1,
@@ -59,19 +60,31 @@ def read_result(
     return spark.read.load(current_version(spark, path), file_format, schema, **options)
 
 
-def _folder_of(animal: str | int, trip: str | int, folders: int) -> Column:
-    return F.expr(f"{folders} + int(pmod(xxhash64(bigint({animal}), bigint({trip})), {folders}))")
+def _folder_of(animal: str | int, trip: str | int, folders: int) -> str:
+    return f"{folders} + int(pmod(xxhash64(bigint({animal}), bigint({trip})), {folders}))"
 
 
-def in_track_folders(rows: DataFrame) -> DataFrame:
-    """Bring together the rows that belong in the same folder of a table stored by track.
+def track_folder_sql(rows: DataFrame) -> str:
+    """SQL for the folder of each row in a table stored by track.
 
     A folder per track would mean millions of tiny files, so tracks share folders by hash, and the
-    folders grow in number with the input. Rebalancing spreads that of a very long track over
-    several tasks.
+    folders grow in number with the input.
     """
     wanted = max(input_bytes(rows) // INPUT_BYTES_PER_FOLDER, MIN_FOLDERS)
-    folder = _folder_of(*TRACK, max(count for count in FOLDER_COUNTS if count <= wanted))
+    return _folder_of(*TRACK, max(count for count in FOLDER_COUNTS if count <= wanted))
+
+
+def possible_folders(animal: int, trip: int) -> list[Column]:
+    """The folder of a track for each number of folders that a writer can choose."""
+    return [F.expr(_folder_of(animal, trip, count)) for count in FOLDER_COUNTS]
+
+
+def in_track_folders(rows: DataFrame) -> DataFrame:
+    """Bring together the rows that belong in the same folder of a table stored by track.
+
+    Rebalancing spreads the folder of a very long track over several tasks.
+    """
+    folder = F.expr(track_folder_sql(rows))
     return rows.withColumn(TRACK_FOLDER, folder).hint("rebalance", TRACK_FOLDER)
 
 
@@ -96,10 +109,12 @@ def read_track(
     file_format: str = "parquet",
     schema: str | None = None,
 ) -> DataFrame:
-    """Read one track of a table stored by track, opening only the folder that holds it."""
-    return (
-        read_result(spark, path, file_format, schema)
-        .where(F.col(TRACK_FOLDER).isin([_folder_of(animal, trip, n) for n in FOLDER_COUNTS]))
-        .where((F.col("peng_number") == animal) & (F.col("trip") == trip))
-        .drop(TRACK_FOLDER)
-    )
+    """Read one track of a table stored by track, opening only its own folder or bucket."""
+    folder = current_version(spark, path)
+    if bucket_count(spark, folder):
+        files = map(literal_pattern, bucket_files(spark, folder, animal, trip))
+        nearby = spark.read.schema(TABLES["fixes"]).parquet(*files)
+    else:
+        in_folder = F.col(TRACK_FOLDER).isin(possible_folders(animal, trip))
+        nearby = read_result(spark, path, file_format, schema).where(in_folder).drop(TRACK_FOLDER)
+    return nearby.where((F.col("peng_number") == animal) & (F.col("trip") == trip))

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schema import TABLES
+from wakeline.sources.buckets import bucket_count, register
 from wakeline.sources.versions import current_version, is_stored
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``, a file or a folder, or a job's result so named."""
-    path = f"{tables_dir}/{name}"
-    files = current_version(spark, path) if is_stored(spark, path) else f"{path}.parquet"
-    return spark.read.schema(TABLES[name]).parquet(files)
+    """Read ``<tables_dir>/<name>.parquet``, a file or a folder, or a job's result so named.
+
+    A result that is bucketed by track is read as such.
+    """
+    path, reader = f"{tables_dir}/{name}", spark.read.schema(TABLES[name])
+    if not is_stored(spark, path):
+        return reader.parquet(f"{path}.parquet")
+    files = current_version(spark, path)
+    if bucket_count(spark, files):
+        return spark.table(register(spark, files))
+    return reader.parquet(files)
