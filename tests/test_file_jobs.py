@@ -17,6 +17,7 @@ from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
 from wakeline.queries import datasets_sql, logger_sql, tracks
 from wakeline.schema import LABELLED, TRACK
+from wakeline.sources import text_files
 from wakeline.sources.batch_table import BatchTable
 from wakeline.sources.landing import Landing
 from wakeline.sources.sinks import TRACK_FOLDER, read_result, read_track
@@ -51,23 +52,25 @@ def same_as_tables(tmp_path_factory) -> str:
     )
 
 
-def test_lines_are_numbered_in_file_order_across_blocks(spark, landing_dir, configure):
-    configure("spark.sql.files.maxPartitionBytes", 3000)
-    configure("spark.sql.files.openCostInBytes", 100)
+def test_lines_are_numbered_in_file_order_across_blocks(spark, landing_dir, monkeypatch):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 3000)
     assert_same_rows(read_lines(spark, landing_dir), numbered(logger_texts()))
 
 
 def test_the_listing_has_every_file_even_an_empty_one(spark, landing_dir):
-    listed = dict(list_files(spark, landing_dir).collect())
+    listed = {row.file_name: row for row in list_files(spark, landing_dir).collect()}
     assert set(listed) == set(logger_texts())
-    assert str(listed["viaje1_newpeng03.csv"]) == "1970-01-01 00:00:01"
+    assert str(listed["viaje1_newpeng03.csv"].uploaded_at) == "1970-01-01 00:00:01"
+    assert all(listed[name].n_bytes == Path(landing_dir, name).stat().st_size for name in listed)
 
 
-def test_files_older_than_the_listed_ones_are_not_opened(spark, tmp_path):
-    # The oldest file only pretends to be compressed, so opening it would fail.
-    folder = write_files(tmp_path, {"old.gz": ["made up"], "a": ["1"], "b": ["2"], "c": ["3"]})
+def test_unlisted_files_are_not_opened(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": ["1"], "b": ["2"], "c": ["3"]})
+    (tmp_path / "broken").symlink_to(tmp_path / "nowhere")
     listing = list_files(spark, folder).where("file_name IN ('a', 'c')")
     assert_same_rows(read_lines(spark, folder, listing=listing), [("a", 1, "1"), ("c", 1, "3")])
+    with pytest.raises(OSError, match="Cannot read broken"):
+        read_lines(spark, folder)
 
 
 def test_inventory_is_written_as_csv_and_text(spark, landing_dir, tmp_path):

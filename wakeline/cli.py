@@ -4,19 +4,24 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning.grid import GRID
+from wakeline.operators.outings import LONGEST_PAUSE_HOURS, Colony
 from wakeline.plans.analysis import analyse_files, save_stages
 from wakeline.plans.charts import map_stages
 from wakeline.plans.datasets import compose_archive
 from wakeline.plans.ingest import check_files, ingest_files, salvage_lines
 from wakeline.plans.modelling import tune_network
-from wakeline.plans.resume import ResumableAnalysis
+from wakeline.plans.outings import cut_outings
+from wakeline.plans.resume import analyse_folder
 from wakeline.plans.season import report_trips, score_files
+from wakeline.plans.selection import CANDIDATES, select_model
 from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
+from wakeline.plans.track_table import store_track_table
 from wakeline.queries import datasets, evaluation, logger, models, searches, streams, tracks
 from wakeline.schema import FEATURES, LABEL, LINE
 from wakeline.session import build_session
@@ -31,13 +36,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def _resume(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Analyse only the files that earlier runs into the same output folder have not finished."""
-    analysis = ResumableAnalysis(spark, output_dir)
-    analysis.run(folder)
-    return analysis.ledger()
-
-
 def _upsert(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Merge a folder's files into a store of tracks; a newer export replaces its whole track."""
     store = TrackStore(spark, output_dir)
@@ -48,7 +46,7 @@ def _upsert(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
 JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "study": run_study,
     "analyse": analyse_files,
-    "resume": _resume,
+    "resume": analyse_folder,
     "upsert": _upsert,
     "stages": save_stages,
     "maps": map_stages,
@@ -80,13 +78,30 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         command.add_argument("folder", help="the folder of input files")
         command.add_argument("output_dir", help="the folder under which the results are stored")
-    tune = commands.add_parser("tune", help=_summary(tune_network))
-    tune.add_argument("table", help="labelled rows, such as the table 'dataset' of another job")
-    tune.add_argument("output_dir", help="the folder for the scores and the model")
+
+    def on_table(name: str, job: Callable, table: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
+        command.add_argument("table", help=f"Parquet rows, such as another job's '{table}'")
+        command.add_argument("output_dir", help="the folder under which the results are stored")
+        return command
+
+    arrange = on_table("arrange", store_track_table, "fixes")
+    arrange.add_argument("--name", help="the name of the table in the catalog")
+    outings = on_table("outings", cut_outings, "fixes")
+    outings.add_argument(
+        "--colony", type=float, nargs=3, default=astuple(Colony()), metavar=("LON", "LAT", "KM")
+    )
+    outings.add_argument("--pause", type=float, default=LONGEST_PAUSE_HOURS, metavar="HOURS")
+    tune = on_table("tune", tune_network, "dataset")
     tune.add_argument("--grid", type=json.loads, default=GRID, help="JSON: each setting's values")
-    tune.add_argument("--features", nargs="+", default=FEATURES, help="the input columns")
-    tune.add_argument("--label", default=LABEL, help="the column to predict")
-    tune.add_argument("--ids", nargs="+", default=LINE, help="the columns that identify a row")
+    select = on_table("select", select_model, "dataset")
+    select.add_argument(
+        "--candidates", type=json.loads, default=CANDIDATES, help="JSON: family and params by name"
+    )
+    for command in (tune, select):
+        command.add_argument("--features", nargs="+", default=FEATURES, help="the input columns")
+        command.add_argument("--label", default=LABEL, help="the column to predict")
+        command.add_argument("--ids", nargs="+", default=LINE, help="the columns naming a row")
     score = commands.add_parser("score", help=_summary(score_files))
     score.add_argument("folder", help="the folder of input files")
     score.add_argument("models", help="saved models, such as the table 'model' of another job")
@@ -99,6 +114,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.command in JOBS:
+        return JOBS[options.command](spark, options.folder, options.output_dir)
+    if options.command == "query":
+        return QUERIES[options.name](spark, options.tables_dir)
+    if options.command == "score":
+        return score_files(spark, options.folder, _read(spark, options.models), options.output_dir)
+
+    rows = _read(spark, options.table)
+    if options.command == "arrange":
+        return store_track_table(rows, options.output_dir, options.name)
+    if options.command == "outings":
+        return cut_outings(rows, options.output_dir, Colony(*options.colony), options.pause)
+    columns = options.features, options.label, options.ids
+    if options.command == "tune":
+        return tune_network(rows, options.output_dir, options.grid, *columns).ranking
+    return select_model(rows, options.output_dir, options.candidates, *columns).ranking
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     options = _parser().parse_args(arguments)
@@ -106,14 +140,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:32}{_summary(query)}" for name, query in QUERIES.items()))
         return
     spark = build_session(options.master, dict(each.split("=", 1) for each in options.set))
-    if options.command in JOBS:
-        JOBS[options.command](spark, options.folder, options.output_dir).show()
-    elif options.command == "tune":
-        settings = options.grid, options.features, options.label, options.ids
-        tune_network(_read(spark, options.table), options.output_dir, *settings).ranking.show()
-    elif options.command == "score":
-        score_files(spark, options.folder, _read(spark, options.models), options.output_dir).show()
-    elif options.save:
-        QUERIES[options.name](spark, options.tables_dir).write.parquet(options.save)
+    result = _run(spark, options)
+    if options.command == "query" and options.save:
+        result.write.parquet(options.save)
     else:
-        QUERIES[options.name](spark, options.tables_dir).show()
+        result.show()

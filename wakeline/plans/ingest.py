@@ -12,13 +12,17 @@ from wakeline.sources.logger import (
     LoggerFiles,
     accepted_lines,
     find_failures,
-    judge_lines,
+    judge_every_line,
+    read_failures,
     rejected_lines,
 )
-from wakeline.sources.scratch import materialize
 from wakeline.sources.sinks import small_table, write_by_track, write_report, write_table
 from wakeline.sources.text_files import LineSource
 
+FAILURE_LOG_SCHEMA = (
+    "analysis_date date, file_name string, step string, reason string, line_no bigint, error string"
+)
+
 
 def write_animal_counts(listing: DataFrame, output_dir: str) -> DataFrame:
     """Write each animal's files and trips to the CSV table ``trips_per_animal``."""
@@ -47,13 +51,12 @@ def write_failure_log(failures: DataFrame, output_dir: str) -> DataFrame:
 
 def check_files(spark: SparkSession, source: Landing | LineSource, output_dir: str) -> DataFrame:
     """Log the files that cannot be analysed, without analysing the others."""
-    landing = Landing.of(spark, source)
-    return write_failure_log(find_failures(landing.all_lines(), landing.all_names()), output_dir)
+    return write_failure_log(find_failures(Landing.of(spark, source)), output_dir)
 
 
 def read_latest_exports(landing: Landing, output_dir: str) -> LoggerFiles:
     """Parse the listed files, log the unreadable ones, and keep the latest export of each track."""
-    files = LoggerFiles.parse(landing.listed_lines())
+    files = LoggerFiles.read(landing)
     latest, _ = side_by_side(
         landing.listing.sparkSession,
         lambda: files.one_per_track(landing.listing),
@@ -65,7 +68,7 @@ def read_latest_exports(landing: Landing, output_dir: str) -> LoggerFiles:
 def ingest_files(spark: SparkSession, source: Landing | LineSource, output_dir: str) -> DataFrame:
     """Store the rows of all readable files by track in ``fixes``, and log the other files."""
     landing = Landing.of(spark, source)
-    files = LoggerFiles.parse(landing.all_lines())
+    files = LoggerFiles.read(landing, listed_only=False)
     stored, _ = side_by_side(
         spark,
         lambda: write_by_track(files.fixes(), f"{output_dir}/fixes", LINE),
@@ -75,11 +78,15 @@ def ingest_files(spark: SparkSession, source: Landing | LineSource, output_dir:
 
 
 def salvage_lines(spark: SparkSession, source: Landing | LineSource, output_dir: str) -> DataFrame:
-    """Store the sound lines in ``accepted`` and the others in ``quarantine``, which is returned."""
-    judged = materialize(judge_lines(Landing.of(spark, source).all_lines()))
-    quarantine, _ = side_by_side(
+    """Store the sound lines in ``accepted`` and the others in ``quarantine``, which is returned.
+
+    Files that cannot be read at all are logged in ``failures``.
+    """
+    scan = Landing.of(spark, source).scan(judge_every_line, listed_only=False)
+    quarantine, *_ = side_by_side(
         spark,
-        lambda: write_table(rejected_lines(judged), f"{output_dir}/quarantine"),
-        lambda: write_by_track(accepted_lines(judged), f"{output_dir}/accepted", LINE),
+        lambda: write_table(rejected_lines(scan.rows), f"{output_dir}/quarantine"),
+        lambda: write_by_track(accepted_lines(scan.rows), f"{output_dir}/accepted", LINE),
+        lambda: write_failure_log(read_failures(scan.unreadable), output_dir),
     )
     return quarantine

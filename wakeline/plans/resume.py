@@ -3,60 +3,121 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.functions.names import is_logger_file
+from wakeline.functions.values import named
+from wakeline.operators.timing import select_track
 from wakeline.plans.analysis import FINAL_SCHEMA, final_rows
+from wakeline.plans.ingest import FAILURE_LOG_SCHEMA, dated
+from wakeline.schema import LINE, TRACK
+from wakeline.session import side_by_side
 from wakeline.sources.batch_table import BATCH, BatchTable
 from wakeline.sources.landing import Landing
-from wakeline.sources.logger import LoggerFiles
+from wakeline.sources.logger import UNREADABLE, LoggerFiles
 from wakeline.sources.scratch import materialize, scratch_scope
+from wakeline.sources.sinks import possible_folders, small_table, track_folder_sql
 from wakeline.sources.text_files import LineSource
 
-_LEDGER = "file_name string, status string, n_rows bigint, step string, error string"
+# The states of a file. One that could not be read is ``UNREADABLE`` and, like a pending one, is
+# taken up by the next run. Faulty content is final.
+PENDING, DONE, FAILED = "pending", "done", "failed"
+
+_LISTED = "file_name string, uploaded_at timestamp_ntz, n_bytes bigint"
+_LEDGER = (
+    f"{_LISTED}, status string, run_number bigint, n_rows bigint, time_travel double,"
+    " step string, reason string, line_no bigint, error string"
+)
 
 
 class ResumableAnalysis:
-    """Keeps the tables ``rows`` and ``ledger`` under an output folder, with one batch per run.
+    """Keeps the tables ``ledger``, ``rows`` and ``failures`` under an output folder.
 
-    A run counts once its batch of the ledger, which is written last, is complete. Rows of a run
-    that stopped before that are never read; the next run takes its number and replaces them.
+    A run writes two batches of the ledger: first the files that are pending, and last what became
+    of them. It counts once that is complete. Rows of a run that stopped before are never read; the
+    next run takes its number and replaces them.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
-        self._rows = BatchTable(spark, f"{output_dir}/rows", FINAL_SCHEMA)
-        self._ledger = BatchTable(spark, f"{output_dir}/ledger", _LEDGER)
+        self._rows = BatchTable(spark, f"{output_dir}/rows", FINAL_SCHEMA, order=(*TRACK, *LINE))
+        self._ledger = BatchTable(spark, f"{output_dir}/ledger", _LEDGER, ["file_name"])
+        self._failures = BatchTable(spark, f"{output_dir}/failures", FAILURE_LOG_SCHEMA)
 
     def _finished_runs(self) -> int:
-        return self._ledger.last_batch() or 0
+        return (self._ledger.last_batch() or 0) // 2
 
-    def run(self, source: Landing | LineSource) -> None:
-        """Analyse the listed logger files that the ledger does not hold yet."""
-        landing, run_number = Landing.of(self._spark, source), self._finished_runs() + 1
-        listed = landing.listing.where(is_logger_file())
+    def take_stock(self, source: Landing | LineSource) -> None:
+        """Enter as pending every logger file, listed now or before, that is not done or failed."""
+        ledger, is_settled = self.ledger(), F.col("status").isin(DONE, FAILED)
+        no_files = small_table(self._spark, [], _LISTED)
+        with scratch_scope(self._spark):
+            listing = Landing.of(self._spark, source).listing.where(is_logger_file())
+            sized = no_files.unionByName(listing, allowMissingColumns=True)
+            listed = sized.select(no_files.columns)
+            new = listed.join(ledger.where(is_settled), "file_name", "left_anti")
+            gone = ledger.where(~is_settled).join(listed, "file_name", "left_anti")
+            pending = materialize(new.union(gone.select(new.columns)))
+            if not pending.isEmpty():
+                batch = 2 * self._finished_runs() + 1
+                self._ledger.upsert(pending.withColumn("status", F.lit(PENDING)), batch)
+
+    def analyse_pending(self, source: LineSource) -> None:
+        """Analyse the files that ``take_stock`` entered, without listing or opening others."""
+        run_number = self._finished_runs() + 1
+        if self._ledger.last_batch() != 2 * run_number - 1:
+            return
+        entered = self._ledger.read_batches([2 * run_number - 1])
+        pending = entered.select("file_name", "uploaded_at", "n_bytes")
         with scratch_scope(self._spark):
-            pending = materialize(listed.join(self._ledger.read(), "file_name", "left_anti"))
-            if pending.isEmpty():
-                return
-            files = LoggerFiles.parse(replace(landing, listing=pending).listed_lines())
-            stored = self._rows.write(final_rows(files), run_number)
-            entries = (
-                pending.join(stored.groupBy("file_name").count(), "file_name", "left")
-                .join(files.failures(pending), "file_name", "left")
-                .selectExpr(
-                    "file_name",
-                    "if(reason IS NULL, 'done', 'failed') AS status",
-                    "zeroifnull(count) AS n_rows",
-                    "step",
-                    "error",
-                )
+            files = LoggerFiles.read(Landing(source, pending))
+            rows = final_rows(files)
+            stored, failures = side_by_side(
+                self._spark,
+                lambda: replace(self._rows, part=track_folder_sql(rows)).write(rows, run_number),
+                lambda: self._failures.write(dated(files.failures(pending)), run_number),
             )
-            self._ledger.write(entries, run_number)
+        totals = named(n_rows=F.count("*"), time_travel=F.max_by("time_travel", "line_no"))
+        status = F.when(F.col("reason").isNull(), DONE).when(F.col("reason") != UNREADABLE, FAILED)
+        outcomes = (
+            pending.join(stored.groupBy("file_name").agg(*totals), "file_name", "left")
+            .join(failures.drop("analysis_date"), "file_name", "left")
+            .fillna({"n_rows": 0})
+            .withColumn("status", status.otherwise(UNREADABLE))
+            .withColumn("run_number", F.lit(run_number).cast("bigint"))
+        )
+        self._ledger.upsert(outcomes, 2 * run_number)
+
+    def run(self, source: Landing | LineSource) -> None:
+        """Take stock, and analyse what is pending."""
+        self.take_stock(source)
+        self.analyse_pending(source.source if isinstance(source, Landing) else source)
 
     def ledger(self) -> DataFrame:
-        """Per handled file: its run, its status, its stored rows and, if it failed, why."""
-        return self._ledger.read().withColumnRenamed(BATCH, "run_number")
+        """Per file: its size, status and last run, its rows and their travel time, or its fault."""
+        return self._ledger.read().drop(BATCH)
+
+    def failures(self) -> DataFrame:
+        """The log of all finished runs. A file has an entry for each run that could not read it."""
+        log = self._failures.read(through=self._finished_runs())
+        return log.withColumnRenamed(BATCH, "run_number")
 
     def rows(self) -> DataFrame:
         """The final rows of all finished runs."""
         return self._rows.read(through=self._finished_runs()).drop(BATCH)
+
+    def track(self, animal: int, trip: int) -> DataFrame:
+        """The final rows of one track, from the one folder of each run that can hold it."""
+        folders = self._spark.range(1).select(possible_folders(animal, trip)).first()
+        rows = self._rows.read(self._finished_runs(), folders)
+        return select_track(rows, animal, trip).drop(BATCH)
+
+
+def analyse_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Analyse only the files that earlier runs into the same output folder have not finished.
+
+    Returns the ledger. A file that cannot be read is logged, and is tried again by the next run.
+    """
+    analysis = ResumableAnalysis(spark, output_dir)
+    analysis.run(folder)
+    return analysis.ledger()

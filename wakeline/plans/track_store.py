@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.skew import GroupTable
 from wakeline.plans.analysis import FINAL_COLUMNS, FINAL_SCHEMA, final_rows
-from wakeline.plans.ingest import dated
+from wakeline.plans.ingest import FAILURE_LOG_SCHEMA, dated
 from wakeline.schema import TRACK
 from wakeline.session import side_by_side
 from wakeline.sources.batch_table import BATCH, BATCHES_PER_SNAPSHOT, BatchTable
@@ -17,9 +17,6 @@ from wakeline.sources.text_files import LineSource
 _EXPORTS = (
     "peng_number bigint, trip bigint, uploaded_at timestamp_ntz, file_name string, n_rows bigint"
 )
-_FAILURES = (
-    "analysis_date date, file_name string, step string, reason string, line_no bigint, error string"
-)
 
 
 class TrackStore:
@@ -34,7 +31,9 @@ class TrackStore:
         self._spark = spark
         self._rows = BatchTable(spark, f"{store_dir}/tracks", FINAL_SCHEMA)
         self._exports = BatchTable(spark, f"{store_dir}/exports", _EXPORTS, TRACK)
-        self._failures = BatchTable(spark, f"{store_dir}/unreadable", _FAILURES, ["file_name"])
+        self._failures = BatchTable(
+            spark, f"{store_dir}/unreadable", FAILURE_LOG_SCHEMA, ["file_name"]
+        )
 
     def _finished_loads(self) -> int:
         return self._exports.last_batch() or 0
@@ -45,7 +44,7 @@ class TrackStore:
         version = F.struct("uploaded_at", "file_name")
         stored = self._exports.read().select(*TRACK, version.alias("stored_version"))
         with scratch_scope(self._spark):
-            files = LoggerFiles.parse(landing.listed_lines())
+            files = LoggerFiles.read(landing)
             newer = materialize(
                 files.latest_exports(landing.listing)
                 .join(stored, list(TRACK), "left")

@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 from wakeline.functions.names import LOGGER_GLOB, is_logger_file
 from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.operators.skew import keep_groups
+from wakeline.sources.folders import spread_if_small
 from wakeline.sources.scratch import materialize
-from wakeline.sources.text_files import LineSource, as_lines, list_files, read_lines
+from wakeline.sources.sinks import small_table
+from wakeline.sources.text_files import (
+    UNREADABLE_SCHEMA,
+    LineParser,
+    LineSource,
+    Scan,
+    list_files,
+    read_lines,
+    scan_files,
+)
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A source of logger lines, with the listing (``file_name``, ``uploaded_at``) of its files."""
+    """A source of logger lines, with the listing (``file_name``, ``uploaded_at``) of its files.
+
+    The listing of a folder also has each file's ``n_bytes``.
+    """
 
     source: LineSource
     listing: DataFrame
@@ -38,16 +51,23 @@ class Landing:
             return names.union(self.source.select("file_name"))
         return names
 
-    def all_lines(self) -> DataFrame:
-        """The lines of all files, listed or not."""
-        return as_lines(self.listing.sparkSession, self.source, LOGGER_GLOB)
-
     def listed_lines(self) -> DataFrame:
         """The lines of the listed files."""
         if isinstance(self.source, DataFrame):
             return keep_groups(self.source, self.listing, ["file_name"], spread_by="line_no")
         return read_lines(self.listing.sparkSession, self.source, LOGGER_GLOB, self.listing)
 
+    def scan(self, parse: LineParser, listed_only: bool = True) -> Scan:
+        """Parse the lines of the logger files and store the result, but never their text.
+
+        Of a folder, only listed files are opened. A table may also have lines of unlisted ones.
+        """
+        if not isinstance(self.source, DataFrame):
+            return scan_files(self.source, self.listing.where(is_logger_file()), parse)
+        lines = self.listed_lines() if listed_only else self.source
+        parsed = materialize(parse(spread_if_small(lines.where(is_logger_file()))))
+        return Scan(parsed, small_table(lines.sparkSession, [], UNREADABLE_SCHEMA))
+
     def in_upload_order(self, parts: int) -> list[Landing]:
         """Cut the logger files into consecutive parts by upload time, then name, for a backfill.
 

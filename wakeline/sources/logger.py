@@ -8,7 +8,7 @@ by line, which salvages damaged files and works on streams.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from wakeline.operators.ordered import Earlier, OrderedGroups
 from wakeline.operators.skew import GroupTable
 from wakeline.schema import LINE, MEASURES, TRACK
 from wakeline.sources.folders import spread_if_small
+from wakeline.sources.landing import Landing
 from wakeline.sources.scratch import materialize
 
 
@@ -55,17 +56,23 @@ FAILURES = {
     "bad_datetime": ("parse_data", "A line has an invalid date or time."),
     "bad_name": ("penguin_original_data", "The file name does not give an animal and a trip."),
 }
+# A file that cannot be read at all fails at the first step, with the system's own message.
+UNREADABLE = "unreadable"
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    """The logger files' lines with text, each with its ``fields`` and whether it ``names_nest``."""
-    lines = lines.where(is_logger_file() & has_text("line"))
-    lines = lines if lines.isStreaming else spread_if_small(lines)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add to each line its ``fields``, their number and whether it ``names_nest``."""
     return lines.withColumn("fields", split_fields("line")).selectExpr(
         "*", "size(fields) AS n_fields", f"get(fields, 1) <=> '{NEST_MARKER}' AS names_nest"
     )
 
 
+def _text_lines(lines: DataFrame) -> DataFrame:
+    """The logger files' lines with text."""
+    lines = lines.where(is_logger_file() & has_text("line"))
+    return lines if lines.isStreaming else spread_if_small(lines)
+
+
 def _by_layout(value: Callable[[Layout], str | int]) -> Column:
     """The SQL value for the layout that the ``names_nest`` column selects."""
     return F.expr(f"if(names_nest, {value(NEST)}, {value(PLAIN)})")
@@ -86,12 +93,19 @@ class LoggerFiles:
 
     parsed: DataFrame
     verdicts: GroupTable
+    unreadable: DataFrame
+
+    @classmethod
+    def read(cls, landing: Landing, listed_only: bool = True) -> LoggerFiles:
+        """Parse the files. The text is scanned once; all later steps read typed columns."""
+        scan = landing.scan(parse_in_both_layouts, listed_only)
+        parsed = scan.rows.where("n_fields > 0")
+        return cls(parsed, GroupTable.store(_judge_files(parsed), ["file_name"]), scan.unreadable)
 
     @classmethod
     def parse(cls, lines: DataFrame) -> LoggerFiles:
-        """Parse a table of lines. The text is scanned once; all later steps read typed columns."""
-        parsed = materialize(parse_in_both_layouts(lines))
-        return cls(parsed, GroupTable.store(_judge_files(parsed), ["file_name"]))
+        """Parse a table of lines."""
+        return cls.read(Landing.of(lines.sparkSession, lines), listed_only=False)
 
     @property
     def readable(self) -> DataFrame:
@@ -108,7 +122,7 @@ class LoggerFiles:
     def only(self, files: DataFrame) -> LoggerFiles:
         """The same parse, narrowed to the files that a stored table names."""
         verdicts = self.verdicts.rows.join(files, "file_name", "left_semi")
-        return LoggerFiles(self.parsed, self.verdicts.narrowed(verdicts))
+        return replace(self, verdicts=self.verdicts.narrowed(verdicts))
 
     def one_per_track(self, listing: DataFrame) -> LoggerFiles:
         """The same parse, narrowed to the ``latest_exports``."""
@@ -145,16 +159,26 @@ class LoggerFiles:
 
     def failures(self, listing: DataFrame) -> DataFrame:
         """The files that give no rows, as ``find_failures`` describes them."""
-        return _failures(self.verdicts.rows, listing)
+        opened = listing.join(self.unreadable, "file_name", "left_anti")
+        return _failures(self.verdicts.rows, opened).union(read_failures(self.unreadable))
 
 
-def find_failures(lines: DataFrame, listing: DataFrame) -> DataFrame:
+def find_failures(landing: Landing) -> DataFrame:
     """The step, reason, first line at fault and error message of each file that gives no rows.
 
-    Files without text are known only from the ``listing``, which may repeat names. This reads no
-    numbers and stores nothing, so it is the cheap way to check a folder.
+    Files without text are known only from the listing. From a table of lines this reads no numbers
+    and stores nothing.
     """
-    return _failures(_judge_files(parse_in_both_layouts(lines)), listing)
+    if not isinstance(landing.source, DataFrame):
+        return LoggerFiles.read(landing).failures(landing.listing)
+    parsed = parse_in_both_layouts(_text_lines(landing.source))
+    return _failures(_judge_files(parsed), landing.all_names())
+
+
+def read_failures(unreadable: DataFrame) -> DataFrame:
+    """The files that a scan could not read, in the form of ``find_failures``."""
+    fault = "'parse_data' AS step", f"'{UNREADABLE}' AS reason", "bigint(NULL) AS line_no"
+    return unreadable.selectExpr("file_name", *fault, "error")
 
 
 def _failures(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
@@ -173,7 +197,7 @@ def _failures(verdicts: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def parse_in_both_layouts(lines: DataFrame) -> DataFrame:
-    """Type each line before its file's layout is known.
+    """Replace each ``line`` by its values, before its file's layout is known.
 
     Numbers are read only under a layout that finds a valid timestamp, which is nearly always one.
     """
@@ -184,8 +208,8 @@ def parse_in_both_layouts(lines: DataFrame) -> DataFrame:
         is_timed = F.col(time).isNotNull()
         for name in MEASURES:
             values[layout.column(name)] = F.when(is_timed, decimal_number(layout.field(name)))
-    timed = _split_lines(lines).withColumns(times)
-    return timed.select(*LINE, "n_fields", "names_nest", *times, *named(**values))
+    timed, carried = _with_fields(lines).withColumns(times), lines.drop("line").columns
+    return timed.select(*carried, "n_fields", "names_nest", *times, *named(**values))
 
 
 def _judge_files(parsed: DataFrame) -> DataFrame:
@@ -227,24 +251,33 @@ def _judge_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Type each line by its own layout. Rejected lines get a ``reason`` and keep their text."""
+def judge_every_line(lines: DataFrame) -> DataFrame:
+    """Type each line by its own layout. Rejected lines get a ``reason`` and keep their text.
+
+    Further columns are kept, and a line without text has the reason ``blank``.
+    """
     texts = {name: _by_layout(lambda layout: layout.field(name)) for name in PLAIN.positions}
     values = {name: decimal_number(name) for name in MEASURES}
     reason = (
-        F.when(F.col("trip").isNull(), "bad_name")
+        F.when(F.col("n_fields") == 0, "blank")
+        .when(F.col("trip").isNull(), "bad_name")
         .when(F.col("n_fields") != _by_layout(lambda layout: layout.width), "field_count")
         .when(F.col("datetime").isNull(), "bad_datetime")
     )
     verdict = named(reason=reason, line=F.when(reason.isNotNull(), F.col("line")))
     return (
-        _split_lines(lines)
+        _with_fields(lines)
         .withColumns(texts)
         .withColumns({**logger_track(), "datetime": logger_timestamp("date", "time"), **values})
-        .select(*TYPED_COLUMNS, *verdict)
+        .select(*TYPED_COLUMNS, *verdict, *lines.drop(*LINE, "line").columns)
     )
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """``judge_every_line`` for the logger files' lines with text, of a table or a stream."""
+    return judge_every_line(_text_lines(lines))
+
+
 def accepted_lines(judged: DataFrame) -> DataFrame:
     """The typed rows among the output of ``judge_lines``."""
     return judged.where("reason IS NULL").select(*TYPED_COLUMNS)
@@ -252,7 +285,7 @@ def accepted_lines(judged: DataFrame) -> DataFrame:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The rejected lines among the output of ``judge_lines``, unchanged and with their reason."""
-    return judged.where("reason IS NOT NULL").select(*LINE, "reason", "line")
+    return judged.where("reason <> 'blank'").select(*LINE, "reason", "line")
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
@@ -279,7 +312,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups.of(lines.where(is_logger_file()), ["file_name"], ["line_no"])
-        .transform(_split_lines, costly=True)
+        .transform(lambda rows: _with_fields(_text_lines(rows)), costly=True)
         .with_columns(content=F.xxhash64("fields"), **flags)
         .keep("names_nest", "content", *flags)
         .with_earlier(previous=Earlier.last(F.col("content")))

@@ -1,44 +1,146 @@
-"""Folders of text files as tables: one row per file, or one numbered row per line."""
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+"""Folders of text files as tables: one row per file, or one numbered row per line.
+
+The listing is a table like any other, so no list of names is ever held by Spark's driver, and a
+filter or a join on it decides which files are opened. Those are read in blocks of a fixed size, so
+no file passes through one task, and a line's block and place there are the same in every attempt.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import micros
 from wakeline.functions.values import named
-from wakeline.operators.skew import GroupTable, keep_groups
+from wakeline.operators.skew import fits_broadcast
+from wakeline.sources.folders import is_folder, qualified
 from wakeline.sources.scratch import materialize
+from wakeline.sources.task_files import block_lines, folder_entries, open_folder
+
+BLOCK_BYTES = 8 * 2**20
+TASK_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading this much of it.
+OPEN_COST_BYTES = 2**19
+READ_ATTEMPTS = 3
+
+UNREADABLE_SCHEMA = "file_name string, error string"
 
 # A table of lines, or the folder of text files that it stands for.
 LineSource = DataFrame | str
 
+# Turns each ``line``, even a null one, into exactly one row, and keeps the other columns.
+LineParser = Callable[[DataFrame], DataFrame]
 
-def _files(spark: SparkSession, pattern: str) -> DataFrameReader:
-    return spark.read.option("pathGlobFilter", pattern)
+Batches = Iterator[pa.RecordBatch]
 
+_LISTING = "file_name string, uploaded_at timestamp_ntz, n_bytes bigint"
+_BLOCK_LINES = "file_name string, _block bigint, _error string, line_no bigint, line binary"
 
-def _file_name(reported: Column | str = "_metadata.file_name") -> Column:
-    """Spark reports names percent-encoded; a plus sign in them is a plus sign, not a blank."""
-    return F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-
-def _indexed_names(files: DataFrame) -> DataFrame:
-    """The names in a scan's file index, which Spark deals straight to its tasks."""
-    spark = files.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    table = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
-    return table.select(_file_name(F.substring_index("value", "/", -1)))
+def _list(_: Batches, folder: str, pattern: str) -> Batches:
+    for page in folder_entries(folder):
+        matching = (entry for entry in page if fnmatchcase(entry.base_name, pattern))
+        files = [entry for entry in matching if entry.type != FileType.Directory]
+        columns = {
+            "file_name": pa.array([file.base_name for file in files], pa.string()),
+            "uploaded_at": pa.array([file.mtime for file in files], pa.timestamp("us")),
+            "n_bytes": pa.array([file.size for file in files], pa.int64()),
+        }
+        yield pa.record_batch(columns)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` and ``uploaded_at`` (modification time, UTC) of the files in a folder.
+    """Store the ``file_name``, ``uploaded_at`` (last change, UTC) and ``n_bytes`` of each file.
 
-    No content is read. Scans skip empty files, so those come from Spark's file index, undated.
+    No file is opened. A folder can only be paged through from its start, which one task does.
     """
-    files = _files(spark, pattern).format("binaryFile").load(folder)
-    in_utc = "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-    dated = files.select(_file_name(), F.expr(in_utc).alias("uploaded_at"))
-    return _indexed_names(files).join(dated, "file_name", "left")
+    if not is_folder(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    lister = partial(_list, folder=qualified(spark, folder), pattern=pattern)
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(lister, _LISTING))
+
+
+def _read_block(
+    file_system: FileSystem, path: str, n_bytes: int, start: int, end: int
+) -> tuple[list[bytes | None], str | None]:
+    """A block's lines, or else one null line and what went wrong in the last attempt."""
+    for _ in range(READ_ATTEMPTS):
+        try:
+            with file_system.open_input_file(path) as file:
+                if file.size() != n_bytes:
+                    return [None], f"It has {file.size()} bytes but was listed with {n_bytes}."
+                return block_lines(file, start, end), None
+        except OSError as error:
+            failure = f"{type(error).__name__}: {error}"
+    return [None], failure
+
+
+def _read_blocks(batches: Batches, folder: str) -> Batches:
+    file_system, path = open_folder(folder)
+    for batch in batches:
+        for name, n_bytes, start, end in zip(*batch.to_pydict().values()):
+            lines, error = _read_block(file_system, f"{path}/{name}", n_bytes, start, end)
+            of_block = {"file_name": name, "_block": start, "_error": pa.scalar(error, pa.string())}
+            columns = {column: pa.repeat(value, len(lines)) for column, value in of_block.items()}
+            numbered = {"line_no": np.arange(len(lines)) + 1, "line": pa.array(lines, pa.binary())}
+            yield pa.record_batch(columns | numbered)
+
+
+def _blocks(listing: DataFrame) -> DataFrame:
+    """The byte ranges of the listed files, dealt evenly to enough tasks."""
+    sized = listing.select("file_name", F.zeroifnull("n_bytes").alias("n_bytes"))
+    work = sized.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    starts = F.expr(f"explode(sequence(0L, greatest(n_bytes - 1, 0), {BLOCK_BYTES}))")
+    return (
+        sized.withColumn("start", starts)
+        .withColumn("end", F.least(F.col("start") + BLOCK_BYTES, "n_bytes"))
+        .repartition(max(math.ceil(work / TASK_BYTES), cores))
+    )
+
+
+@dataclass(frozen=True)
+class Scan:
+    """The parsed ``rows`` of the files read in full, and each ``unreadable`` one's ``error``."""
+
+    rows: DataFrame
+    unreadable: DataFrame
+
+
+def scan_files(folder: str, listing: DataFrame, parse: LineParser) -> Scan:
+    """Read the files that some rows of ``list_files`` name, and store only what ``parse`` returns.
+
+    Lines go through the parse with their place in their block as ``line_no``; the lines of the
+    file's earlier blocks are added afterwards, so that it counts all lines from 1. A file that has
+    vanished, has changed its size or cannot be read gives no rows, and does not stop the others.
+    """
+    read = partial(_read_blocks, folder=qualified(listing.sparkSession, folder))
+    lines = _blocks(listing).mapInArrow(read, _BLOCK_LINES)
+    parsed = materialize(parse(lines.withColumn("line", F.col("line").cast("string"))))
+
+    block, file = ["file_name", "_block"], Window.partitionBy("file_name")
+    shift = F.sum("n_lines").over(file.orderBy("_block")) - F.col("n_lines")
+    # Most files are a single sound block, and need no correction.
+    corrections = materialize(
+        parsed.groupBy(*block)
+        .agg(*named(n_lines=F.count("*"), _error=F.min("_error")))
+        .select(*block, *named(_shift=shift, _failure=F.min("_error").over(file)))
+        .where("_shift > 0 OR _failure IS NOT NULL")
+    )
+    small = fits_broadcast(corrections)
+    rows = (
+        parsed.join(F.broadcast(corrections) if small else corrections, block, "left")
+        .where("_failure IS NULL")
+        .withColumn("line_no", F.col("line_no") + F.zeroifnull("_shift"))
+        .drop("_block", "_error", "_shift", "_failure")
+    )
+    return Scan(rows, corrections.selectExpr("file_name", "_failure AS error").dropna().distinct())
 
 
 def read_lines(
@@ -46,38 +148,14 @@ def read_lines(
 ) -> DataFrame:
     """The ``file_name``, ``line_no`` (from 1) and ``line`` of every line in a folder.
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus the
-    lines of the file's earlier blocks, so no file passes through one task.
-
-    A ``listing``, some rows of ``list_files``, selects files. Files older than all of them are not
-    opened, and a join leaves out the other unlisted ones.
+    A ``listing``, some rows of ``list_files``, selects the files instead of the pattern. An
+    unreadable file is an error; use ``scan_files`` to go on without it.
     """
-    block = ["file_name", "block"]
-    scanned = _files(spark, pattern).text(folder, lineSep="\n")
-    if listing is not None:
-        oldest = listing.agg(F.min(F.zeroifnull(micros("uploaded_at")))).first()[0]
-        scanned = scanned.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
-    # Stored first, because the places depend on how this particular scan was split.
-    lines = materialize(
-        scanned.select(
-            _file_name(),
-            *named(
-                block=F.col("_metadata.file_block_start"),
-                place=F.monotonically_increasing_id(),
-                line=F.col("value"),
-            ),
-        )
-    )
-    if listing is not None:
-        lines = keep_groups(lines, listing, ["file_name"], spread_by="place")
-    through_block = F.sum("n_rows").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
-        lines.groupBy(*block)
-        .agg(*named(n_rows=F.count("*"), last_place=F.max("place")))
-        .select(*block, "n_rows", (through_block - F.col("last_place")).alias("shift"))
-    )
-    numbered = GroupTable.store(blocks, block).join(lines, spread_by="place")
-    return numbered.selectExpr("file_name", "place + shift AS line_no", "line")
+    listing = list_files(spark, folder, pattern) if listing is None else listing
+    scan = scan_files(folder, listing, lambda lines: lines)
+    if failure := scan.unreadable.first():
+        raise OSError(f"Cannot read {failure.file_name}. {failure.error}")
+    return scan.rows
 
 
 def as_lines(spark: SparkSession, source: LineSource, pattern: str) -> DataFrame:
