@@ -10,6 +10,7 @@ from tests.odd_tables import at, labelled_rows, write_tables
 from wakeline.learning.network import first_usable_network
 from wakeline.queries import evaluation_sql, logger_sql, models_sql, streams, tracks_sql
 from wakeline.schema import TABLES, TRACK
+from wakeline.sources import batch_table
 from wakeline.sources.batch_table import BatchTable
 from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
@@ -56,6 +57,24 @@ def test_aggregates_survive_late_rows_and_a_crash(spark, odd_dir, tmp_path, job,
     assert_matches_sql(result, statement, odd_dir)
 
 
+def test_means_keep_no_state_and_a_late_fix_touches_only_its_own_bin(spark, tmp_path, monkeypatch):
+    month, opened, load = 28 * 86_400, [], BatchTable._load
+    rows = [(i, 1, 1, at(month * (i // 10) + 60 * i), 0.0, i / 2, None, 0.0) for i in range(70)]
+    folder = write_tables(tmp_path, fixes=rows)
+    fixes, job = read_table(spark, folder, "fixes"), SurfaceMeans(spark, folder)
+    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 3)
+    deliver(job, [fixes.where(f"seq DIV 10 = {number} AND seq != 2") for number in range(7)])
+    monkeypatch.setattr(BatchTable, "_load", lambda t, dirs: opened.append(dirs) or load(t, dirs))
+    result = deliver(job, [fixes.where("seq = 2")])
+
+    assert_matches_sql(result, tracks_sql.SURFACE_MEANS, folder)
+    assert not (tmp_path / "checkpoint" / "state").exists() and len(opened[0]) == 1
+    written = [read_result(spark, f"{folder}/sums/batch-{n}").count() for n in range(8)]
+    assert written == [2] * 7 + [1]
+    under_water = fixes.withColumn("depth", F.lit(9.0))
+    assert_matches_sql(deliver(job, [under_water]), tracks_sql.SURFACE_MEANS, folder)
+
+
 def test_lines_are_neither_lost_nor_doubled(spark, odd_dir, tmp_path):
     job = LineIngest(spark, str(tmp_path))
     accepted = deliver_with_a_crash(job, scattered(spark, odd_dir, "logger_lines"))

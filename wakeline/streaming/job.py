@@ -1,17 +1,17 @@
 """What all streaming jobs share: checkpoints, and micro-batches that can safely be repeated."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.session import unless_set
 from wakeline.sources.batch_table import BATCH, BatchTable
 from wakeline.sources.scratch import scratch_scope
 
-# Rows count however late they come, so state is never dropped and is kept off the heap.
+# Rows count however late they come, so what state there is stays for good, off the heap.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,19 +20,6 @@ STATE_STORE = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie under one output folder.
 
@@ -75,7 +62,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(store_batch)
         )
-        with _unless_set(stream.sparkSession, STATE_STORE):
+        with unless_set(stream.sparkSession, STATE_STORE):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> Self:

@@ -1,35 +1,66 @@
 """Live views of arriving fixes. There is no watermark: a fix counts even if it is weeks late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import bin_number, bin_start
 from wakeline.functions.values import at_surface, finite, has_position, has_time, named, usable
 from wakeline.operators.resample import BIN_MINUTES
 from wakeline.schema import TIME_ORDER, TRACK
-from wakeline.streaming.job import TableJob
+from wakeline.sources.batch_table import BATCH, BatchTable
+from wakeline.sources.scratch import materialize
+from wakeline.streaming.job import StreamJob, TableJob
 
+DAYS_PER_PART = 28
 
-class SurfaceMeans(TableJob):
-    """Five-minute means of each track's surface readings. A batch upserts the bins it changes."""
+_AVERAGED = ("temp", "lon", "lat")
+_BIN = (*TRACK, "bin")
+_SUMS = ", ".join(
+    [
+        *(f"{name} bigint" for name in (*_BIN, "n_fixes")),
+        *(f"{name}_sum double, {name}_count bigint" for name in _AVERAGED),
+    ]
+)
 
-    name = "means"
-    output_mode = "update"
-    keys = (*TRACK, "bin_start")
-    schema = (
-        "peng_number bigint, trip bigint, bin_start timestamp_ntz, n_fixes bigint,"
-        " temp double, lon double, lat double"
-    )
+
+class SurfaceMeans(StreamJob):
+    """Five-minute means of each track's surface readings, from the stored table ``sums``.
+
+    The stream itself has no state, so nothing grows on the executors however long it runs. A batch
+    adds its sums to the stored ones of the bins it touches, and upserts those. The table has a
+    folder per four weeks, and a late fix opens only that of its own time.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        part = f"bin DIV {DAYS_PER_PART * 24 * 60 // BIN_MINUTES}"
+        self._sums = BatchTable(spark, f"{output_dir}/sums", _SUMS, _BIN, part, order=["bin"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        means = {name: F.avg(usable(name)) for name in ("temp", "lon", "lat")}
+        values = (usable(name).alias(name) for name in _AVERAGED)
+        surface = stream.where(has_time() & at_surface())
+        return surface.select(*TRACK, bin_number(BIN_MINUTES).alias("bin"), *values)
+
+    def _with_stored(self, new: DataFrame, batch: int) -> DataFrame:
+        """Add what the batches before this one, and no stopped attempt at it, had in these bins."""
+        touched = (F.collect_set(F.expr(self._sums.part)), F.min("bin"), F.max("bin"))
+        parts, first, last = new.agg(*touched).first()
+        stored = self._sums.read(batch - 1, parts).where(F.col("bin").between(first, last))
+        earlier = stored.drop(BATCH).join(new, list(_BIN), "left_semi")
+        totals = (F.sum(name).alias(name) for name in new.drop(*_BIN).columns)
+        return new.unionByName(earlier).groupBy(*_BIN).agg(*totals)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        sums = {"n_fixes": F.count("*")}
+        for name in _AVERAGED:
+            sums |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
+        new = rows.groupBy(*_BIN).agg(*named(**sums))
+        self._sums.upsert(self._with_stored(materialize(new), batch) if batch else new, batch)
+
+    def result(self) -> DataFrame:
+        means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in _AVERAGED}
         start = bin_start(F.col("bin"), BIN_MINUTES).alias("bin_start")
-        return (
-            stream.where(has_time() & at_surface())
-            .groupBy(*TRACK, bin_number(BIN_MINUTES).alias("bin"))
-            .agg(*named(n_fixes=F.count("*"), **means))
-            .select(*TRACK, start, "n_fixes", *means)
-        )
+        return self._sums.read().select(*TRACK, start, "n_fixes", *named(**means))
 
 
 class TrackStatus(TableJob):
