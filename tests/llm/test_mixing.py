@@ -9,18 +9,34 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, final_plan, odd_rows, prose
 from wakeline.llm.domains import DomainModel
 from wakeline.llm.frames import store
-from wakeline.llm.mixing import classify, fit_mixture, mix_documents, with_rates
+from wakeline.llm.mixing import MixtureWarning, classify, fit_mixture, mix_documents, with_rates
 from wakeline.llm.queries import language_classifier, mixture_rates, read_documents
 
-TWO_DOMAINS = DomainModel(("a", "b"), {})
+pytestmark = pytest.mark.filterwarnings("ignore::wakeline.llm.mixing.MixtureWarning")
 
 
-def fitted_rates(spark, posteriors, **settings):
-    rows = [(n, 100, shares, 0.5) for n, shares in enumerate(posteriors)]
+def fitted(spark, posteriors, n_tokens=None, **settings):
+    """Classified rows of the domains a, b and so on, and the mixture fitted to them."""
+    sizes = n_tokens or [100] * len(posteriors)
+    rows = [(n, size, shares, 0.5) for n, (size, shares) in enumerate(zip(sizes, posteriors))]
     columns = "doc_id long, n_tokens long, posteriors array<double>, draw double"
     members = store(spark.createDataFrame(rows, columns).coalesce(1))
-    mixture = fit_mixture(members, TWO_DOMAINS, **settings)
-    return [row.rate for row in sorted(with_rates(members, mixture).collect())]
+    model = DomainModel(tuple("abcd"[: len(posteriors[0])]), {})
+    return members, fit_mixture(members, model, **settings)
+
+
+def fitted_rates(spark, posteriors, **settings):
+    rated = with_rates(*fitted(spark, posteriors, **settings))
+    return [row.rate for row in sorted(rated.collect())]
+
+
+def bounded_least_squares(tokens, targets):
+    """The totals closest to the targets, by solving exactly for one rate after another."""
+    scaled, rates = tokens / tokens.sum(axis=0), np.zeros(len(tokens))
+    for at in list(range(len(tokens))) * 3000:
+        step = scaled[at] @ (targets - rates @ tokens) / (scaled[at] @ tokens[at])
+        rates[at] = min(max(rates[at] + step, 0), 1)
+    return rates @ tokens
 
 
 def test_soft_members_get_the_rates_that_solve_the_linear_system(spark):
@@ -30,19 +46,47 @@ def test_soft_members_get_the_rates_that_solve_the_linear_system(spark):
     assert rates == pytest.approx([0.2, 0.8], abs=0.002)
 
 
-def test_targets_out_of_reach_leave_the_rates_at_their_bounds(spark):
-    settings = {"weights": {"b": 1}, "total_tokens": 1000, "max_rate": 3.0}
-    assert fitted_rates(spark, [[1.0, 0.0], [0.1, 0.9]], **settings) == pytest.approx([0, 3])
-
-
-def test_a_stray_domain_does_not_shrink_the_whole_mix(spark):
-    rates = fitted_rates(spark, [[1.0, 0.0]] * 9999 + [[0.0, 1.0]])
-    assert rates[0] == pytest.approx(0.9, abs=0.01) and rates[-1] == 1
-
-
-def test_weights_for_an_unknown_domain_are_refused(spark):
+@pytest.mark.parametrize("weights", [(3, 2, 2, 3), (12, 1, 0, 2)], ids=["in reach", "out of reach"])
+def test_totals_equal_those_of_dense_bounded_least_squares(spark, weights):
+    rng = np.random.default_rng(0)
+    posteriors, sizes = rng.dirichlet([0.3] * 4, 30), rng.integers(10, 500, 30)
+    settings = {"weights": dict(zip("abcd", weights)), "token_share": 0.4}
+    members, mixture = fitted(spark, posteriors.tolist(), sizes.tolist(), **settings)
+    rates = np.array([row.rate for row in sorted(with_rates(members, mixture).collect())])
+    tokens = posteriors * sizes[:, None]
+    assert mixture.converged and 0 <= rates.min() and rates.max() <= 1
+    assert mixture.targets.sum() == pytest.approx(0.4 * sizes.sum())
+    assert rates @ tokens == pytest.approx(mixture.expected)
+    assert mixture.expected == pytest.approx(bounded_least_squares(tokens, mixture.targets), abs=2)
+
+
+@pytest.mark.parametrize("n_rare", [0, 1, 24, 26, 1000])
+def test_a_rare_domain_stays_whole_and_never_shrinks_the_mix(spark, n_rare):
+    sizes = [100 * 10_000, 100 * n_rare]
+    _, mixture = fitted(spark, [[1.0, 0.0], [0.0, 1.0]], sizes, token_share=0.5)
+    assert mixture.expected == pytest.approx([sum(sizes) / 2 - sizes[1], sizes[1]])
+
+
+def test_a_missed_target_and_unfinished_descent_are_reported(spark):
+    settings = {"weights": {"a": 1, "b": 1, "c": 2}, "total_tokens": 1200, "max_rate": 3.0}
+    with pytest.warns(MixtureWarning, match="c gets 300 of 600 tokens"):
+        _, mixture = fitted(spark, np.eye(3).tolist(), [1000, 120, 100], **settings)
+    report = [(row[0], *map(round, row[1:5]), row[5]) for row in mixture.report(spark).collect()]
+    assert report == [
+        ("a", 1000, 300, 540, 540, True),
+        ("b", 120, 300, 360, 360, True),
+        ("c", 100, 600, 300, 300, True),
+    ]
+    settings = {"weights": {"a": 34, "b": 66}, "total_tokens": 100, "max_steps": 1}
+    with pytest.warns(MixtureWarning, match="still moved"):
+        assert not fitted(spark, [[0.9, 0.1], [0.2, 0.8]], **settings)[1].converged
+
+
+def test_weights_for_an_unknown_domain_and_a_missing_budget_are_refused(spark):
     with pytest.raises(ValueError, match="must name domains"):
-        fitted_rates(spark, [[1.0, 0.0]], weights={"c": 1})
+        fitted(spark, [[1.0, 0.0]], weights={"c": 1}, total_tokens=9)
+    with pytest.raises(ValueError, match="budget"):
+        fitted(spark, [[1.0, 0.0]])
 
 
 def test_the_classifier_recognises_the_language_of_held_out_documents(spark, medium_dir):
@@ -69,10 +113,11 @@ def test_the_mix_repeats_a_scarce_domain_and_needs_no_shuffle(spark):
 def test_odd_blank_and_empty_tables(spark, rows):
     docs = documents(spark, rows, clashing=True)
     model = language_classifier(docs)
-    members = store(classify(docs, model))
-    mixture = fit_mixture(members, model)
+    clashing = (F.lit("extra").alias(name) for name in ("draw", "n_tokens", "posteriors", "rate"))
+    members = store(classify(docs, model, F.col("`with.dot`"), *clashing))
+    mixture = fit_mixture(members, model, token_share=0.5)
     rated = with_rates(members, mixture).collect()
-    assert len(rated) == len(rows)
+    assert [row["with.dot"] for row in rated] == ["extra"] * len(rows)
     assert all(0 <= row.rate <= 1 and sum(row.posteriors) == pytest.approx(1) for row in rated)
     assert mix_documents(docs, mixture).count() == sum(row.copies for row in rated)
 
@@ -82,3 +127,5 @@ def test_the_query_meets_square_root_shares(spark, medium_dir):
     tokens = np.array([[r.n_tokens * p for _, p in sorted(r.posteriors.items())] for r in rows])
     expected, wanted = np.array([row.rate for row in rows]) @ tokens, np.sqrt(tokens.sum(axis=0))
     assert expected / expected.sum() == pytest.approx(wanted / wanted.sum(), abs=0.002)
+    reported = dict(sorted((row.domain, row.expected_tokens) for row in rows))
+    assert [*reported.values()] == pytest.approx(expected) and all(row.converged for row in rows)

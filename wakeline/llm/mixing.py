@@ -11,36 +11,55 @@ determine every rate: tasks replay them, and no table of rates is rewritten or c
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Texts, flatten
 from wakeline.llm.domains import DomainModel
 from wakeline.llm.frames import per_text, uniform_hash
-
-# Soft members of a scarce domain bring other domains along, so all of it cannot be had in the mix.
-_USABLE_SUPPLY = 0.9
-# A domain with under this share of the greatest weight runs short rather than shrink the mix.
-_MINOR_WEIGHT = 0.05
+from wakeline.sources.sinks import small_table
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class MixtureWarning(UserWarning):
+    """The fitted rates do not give the mix that was asked for."""
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling rates, with the ``targets`` and the ``expected`` token totals by domain."""
+    """Fitted sampling rates, and token totals by domain.
+
+    ``wanted`` is what the weights ask for, ``targets`` what the ``supply`` allows of that, and
+    ``expected`` what the rates give. They have ``converged`` unless the steps ran out first.
+    """
 
     model: DomainModel
+    supply: np.ndarray
+    wanted: np.ndarray
     targets: np.ndarray
     expected: np.ndarray
     first_rate: float
     max_rate: float
     gradients: tuple[np.ndarray, ...] = ()
+    converged: bool = True
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """One row per ``domain`` with its token totals, and whether the rates ``converged``."""
+        totals = self.supply, self.wanted, self.targets, self.expected
+        names = ("supplied_tokens", "wanted_tokens", "target_tokens", "expected_tokens")
+        records = (
+            {"domain": domain, **dict(zip(names, values)), "converged": self.converged}
+            for domain, *values in zip(self.model.domains, *totals)
+        )
+        columns = ", ".join(f"{name} double" for name in names)
+        return small_table(spark, records, f"domain string, {columns}, converged boolean")
 
     def replay(self, posteriors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The posteriors as a matrix, their rates, and the point of the next gradient."""
@@ -75,10 +94,54 @@ def _draw(seed: int) -> Column:
 
 
 def classify(docs: DataFrame, model: DomainModel, *carried: Column, seed: int = 0) -> DataFrame:
-    """The ``carried`` columns, ``doc_id``, ``n_tokens``, ``posteriors`` and a random ``draw``."""
-    draw = _draw(seed).alias("draw")
-    classified = docs.select(*carried, "doc_id", draw, model.membership().alias("membership"))
-    return classified.select("*", "membership.*").drop("membership")
+    """The ``carried`` columns, ``doc_id``, ``n_tokens``, ``posteriors`` and a random ``draw``.
+
+    Every row gets a row, also a repeated one or one without an id. A carried column with one of
+    the other names is replaced.
+    """
+    kept = F.struct(*carried, F.lit(0).alias("draw")).alias("carried")
+    own = F.struct("doc_id", _draw(seed).alias("draw")).alias("own")
+    classified = docs.select(kept, own, model.membership().alias("membership"))
+    taken = ("doc_id", "draw", "n_tokens", "posteriors")
+    names = (name for name in classified.schema["carried"].dataType.names if name not in taken)
+    extras = (F.col("carried")[name].alias(name) for name in names)
+    return classified.select(*extras, "own.*", "membership.*")
+
+
+def capped_targets(wanted: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Give no domain more than ``most``, and share what it lacks among the others in proportion."""
+    targets, capped = wanted, np.zeros(len(wanted), bool)
+    while (over := targets > most).any():
+        capped |= over
+        rest, others = wanted.sum() - most[capped].sum(), wanted[~capped].sum()
+        targets = np.where(capped, most, wanted * (rest / others if others else 0))
+    return targets
+
+
+def _shares(
+    model: DomainModel, weights: Mapping[str, float] | None, supply: np.ndarray
+) -> np.ndarray:
+    if weights is None:
+        shares = np.sqrt(supply)
+    elif set(weights) <= set(model.domains) and min(weights.values(), default=-1) >= 0:
+        shares = np.array([weights.get(domain, 0.0) for domain in model.domains])
+    else:
+        raise ValueError(f"Weights must not be negative, and must name domains of {model.domains}.")
+    return shares / (shares.sum() or 1)
+
+
+def _descend(members: DataFrame, mixture: Mixture, tolerance: float, max_steps: int) -> Mixture:
+    allowed, ahead, steps_at_rest = tolerance * mixture.supply, mixture.expected, 0
+    # Momentum brings the totals to rest for one step whenever it turns round, so it takes two.
+    while (np.abs(mixture.expected - mixture.targets) > allowed).any() and steps_at_rest < 2:
+        if len(mixture.gradients) == max_steps:
+            return replace(mixture, converged=False)
+        gradient = (ahead - mixture.targets) / mixture.supply.clip(min=1e-9)
+        stepped = replace(mixture, gradients=(*mixture.gradients, gradient))
+        expected, ahead = _totals(members, stepped)
+        at_rest = (np.abs(expected - mixture.expected) <= allowed / 100).all()
+        mixture, steps_at_rest = replace(stepped, expected=expected), (steps_at_rest + 1) * at_rest
+    return mixture
 
 
 def fit_mixture(
@@ -86,51 +149,48 @@ def fit_mixture(
     model: DomainModel,
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
+    token_share: float | None = None,
     max_rate: float = 1.0,
-    tolerance: float = 1e-3,
+    tolerance: float = 5e-4,
     max_steps: int = 200,
 ) -> Mixture:
-    """Fit the rates of a stored result of ``classify``.
+    """Fit the rates of a stored result of ``classify`` to a budget of tokens.
+
+    The budget is either ``total_tokens`` or a ``token_share`` of all. ``weights`` divide it, and a
+    domain left out gets none. By default they follow the square root of each domain's supply, which
+    lifts the small ones. A domain that cannot give its part at ``max_rate`` gives what it can, and
+    the others make up the rest, so a rare domain never shrinks the mix.
 
-    ``weights`` are relative, and a domain left out gets none. By default they follow the square
-    root of each domain's supply, which lifts the small ones. ``total_tokens`` defaults to nine
-    tenths of what the scarcest of the weighty domains allows. Descent ends when the totals miss
-    their targets by less than ``tolerance`` of the total, or have stopped moving because they are
-    as close as the rates can bring them.
+    Descent ends when every total is within ``tolerance`` times its supply of its target, or when
+    they are as close as the rates can bring them. A ``MixtureWarning`` says if a domain gets less
+    than was wanted or ``max_steps`` did not suffice; ``Mixture.report`` has the figures.
     """
-    n_domains = len(model.domains)
-    supply, _ = _totals(members, Mixture(model, np.zeros(n_domains), np.zeros(n_domains), 1.0, 1.0))
-    if weights is None:
-        shares = np.sqrt(supply)
-    elif set(weights) <= set(model.domains) and min(weights.values(), default=-1) >= 0:
-        shares = np.array([weights.get(domain, 0.0) for domain in model.domains])
-    else:
-        raise ValueError(f"Weights must not be negative, and must name domains of {model.domains}.")
-    if not (supply.any() and shares.any()):
-        return Mixture(model, 0 * supply, 0 * supply, 0.0, max_rate)
-
-    shares = shares / shares.sum()
-    if total_tokens is None:
-        weighty = shares >= _MINOR_WEIGHT * shares.max()
-        total_tokens = _USABLE_SUPPLY * max_rate * (supply[weighty] / shares[weighty]).min()
-    first_rate = min(total_tokens / supply.sum(), max_rate)
-    ahead = first_rate * supply
-    mixture = Mixture(model, total_tokens * shares, ahead, first_rate, max_rate)
-    while len(mixture.gradients) < max_steps:
-        if np.abs(mixture.expected - mixture.targets).sum() <= tolerance * total_tokens:
-            break
-        gradient = (ahead - mixture.targets) / supply.clip(min=1e-9)
-        stepped = replace(mixture, gradients=(*mixture.gradients, gradient))
-        expected, ahead = _totals(members, stepped)
-        moved = np.abs(expected - mixture.expected).sum()
-        mixture = replace(stepped, expected=expected)
-        if moved <= tolerance * total_tokens / 100:
-            break
+    if (total_tokens is None) == (token_share is None):
+        raise ValueError("Give the budget either as total_tokens or as token_share.")
+    unknown = [np.zeros(len(model.domains))] * 4
+    supply, _ = _totals(members, Mixture(model, *unknown, first_rate=1.0, max_rate=1.0))
+    budget = token_share * supply.sum() if total_tokens is None else total_tokens
+    wanted = budget * _shares(model, weights, supply)
+    targets = capped_targets(wanted, max_rate * supply)
+    rate = targets.sum() / (supply.sum() or 1)
+    even = Mixture(model, supply, wanted, targets, rate * supply, rate, max_rate)
+    mixture = _descend(members, even, tolerance, max_steps)
+
+    faults = [
+        f"{model.domains[at]} gets {mixture.expected[at]:.0f} of {wanted[at]:.0f} tokens"
+        for at in np.flatnonzero(wanted - mixture.expected > tolerance * supply)
+    ]
+    faults += [] if mixture.converged else [f"the rates still moved after {max_steps} steps"]
+    if faults:
+        warnings.warn(f"The mix is off: {'; '.join(faults)}.", MixtureWarning, stacklevel=2)
     return mixture
 
 
 def with_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add to classified rows their ``rate`` and ``copies``, the rate rounded by their draw."""
+    """Add to classified rows their ``rate`` and ``copies``, the rate rounded by their draw.
+
+    Repeated rows get the same, a null id makes no difference, and columns so named are replaced.
+    """
 
     @F.arrow_udf("double")
     def rate(posteriors: pa.Array) -> pa.Array:

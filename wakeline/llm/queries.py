@@ -26,6 +26,9 @@ from wakeline.sources.scratch import temporary_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 
+# The share of all tokens that a mix of the languages keeps.
+MIX_SHARE = 0.5
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table ``documents``: doc_id, text, lang, source and n_chars."""
@@ -93,13 +96,23 @@ def minhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's language shares, and its rate in a mix that lifts the small languages."""
+    """Each document's language shares, and its rate in a mix that lifts the small languages.
+
+    Beside its likeliest ``domain`` stand that domain's token totals, which show any missed target.
+    """
     docs = read_documents(spark, tables_dir)
     model = language_classifier(docs)
     members = store(classify(docs, model, F.col("source")))
-    posteriors = F.map_from_arrays(F.lit(list(model.domains)), "posteriors").alias("posteriors")
-    rated = with_rates(members, fit_mixture(members, model))
-    return rated.select("doc_id", "source", "n_tokens", posteriors, "rate", "copies")
+    mixture = fit_mixture(members, model, token_share=MIX_SHARE)
+    domains = F.lit(list(model.domains))
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+    rated = with_rates(members, mixture).withColumns(
+        {"domain": domains[likeliest], "posteriors": F.map_from_arrays(domains, "posteriors")}
+    )
+    # The classifier bounds the number of domains.
+    report = F.broadcast(mixture.report(spark))
+    own = ("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
+    return rated.join(report, "domain").select(*own, *report.columns)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
