@@ -7,6 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import documents, odd_rows, prose
 from wakeline.llm import tokenization
 from wakeline.llm.queries import read_documents, stored_tokens
-from wakeline.llm.token_store import Codec, TokenStore, write_token_store
+from wakeline.llm.token_store import Codec, TokenStore, train_codec, write_token_store
 from wakeline.llm.tokenization import ID_TYPE, DocumentEncoder, tokenizer_file
 
 WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
@@ -73,6 +74,19 @@ def test_the_dictionary_shrinks_short_documents(spark, tmp_path, encoder, medium
     assert sizes[0] < 0.8 * sizes[1]
 
 
+def test_long_or_uniform_texts_get_a_dictionary_and_only_a_tiny_corpus_none(spark, encoder):
+    corpora = [
+        [(n, prose(n, 3000)) for n in range(40)],
+        [(1, prose(1, 50_000))],
+        [(1, "again and again")] * 9000 + [(2, "x" * 99_999)] * 9,
+        [(1, "a few words")],
+    ]
+    trained = [bool(train_codec(documents(spark, rows), encoder).dictionary) for rows in corpora]
+    assert trained == [True, True, True, False]
+    with pytest.raises(zstandard.ZstdError):
+        train_codec(documents(spark, corpora[0]), encoder, dictionary_bytes=1)
+
+
 def test_one_document_is_read_without_the_others(spark, tmp_path, encoder, plain_ids):
     rows = [(n, prose(n, 30)) for n in range(100)]
     stored = write_token_store(documents(spark, rows), str(tmp_path), encoder)

@@ -25,19 +25,21 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import binary_array, offsets_of, run_starts, size_bounded
-from wakeline.llm.frames import broadcast_if_small, uniform_hash, use_small_batches, whole_text
+from wakeline.llm.arrays import binary_array, offsets_of, ranges, run_starts, size_bounded
+from wakeline.llm.frames import broadcast_if_small, use_small_batches, whole_text
 from wakeline.llm.tokenization import ID_TYPE, DocumentEncoder
-from wakeline.sources.folders import hadoop_path
+from wakeline.sources.folders import hadoop_path, qualified
 from wakeline.sources.sinks import small_table
+from wakeline.sources.task_files import open_folder
 
-# The dictionary helps short documents, so it learns from those. This also bounds the sample.
-SHORT_TEXT_BYTES = 4096
+# The dictionary learns from slices of id arrays of at most this size, which bounds its sample.
+SLICE_BYTES = 2048
+# Zstandard cannot train on less than a few slices.
+MIN_SAMPLE_BYTES = 8 * SLICE_BYTES
 
 _READ_IDS = 2**20
 _INDEX = "doc_id long, shard string, offset long, size long, start_in_shard long, n_tokens long"
@@ -67,47 +69,42 @@ class Codec:
         return zstandard.ZstdCompressionDict(self.dictionary) if self.dictionary else None
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("file:"):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder)
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def _serialize(batches: Batches, encoder: DocumentEncoder, codec: Codec) -> Batches:
+def _slices(batches: Batches, encoder: DocumentEncoder, codec: Codec) -> Batches:
+    """Cut the serialized ids of each text into slices, each with its ``place`` in the text."""
+    slice_ids = SLICE_BYTES // codec.id_bytes
     for batch in batches:
         for _, ids, offsets in encoder.encode(batch["text"]):
-            yield pa.record_batch({"ids": binary_array(ids.astype(codec.id_type), offsets)})
+            counts = -(-np.diff(offsets) // slice_ids)
+            places = ranges(0 * counts, counts)
+            cuts = np.append(np.repeat(offsets[:-1], counts) + places * slice_ids, len(ids))
+            serialized = binary_array(ids.astype(codec.id_type), cuts)
+            yield pa.record_batch({"place": places, "ids": serialized})
 
 
 def train_codec(
     docs: DataFrame,
     encoder: DocumentEncoder,
-    sample_documents: int = 2048,
+    sample_slices: int = 2048,
     dictionary_bytes: int = 2**16,
 ) -> Codec:
-    """Train the dictionary on at most ``sample_documents`` short texts, chosen by their hashes.
+    """Train the dictionary on at most ``sample_slices`` slices of the ids of random rows.
 
-    A corpus too small to train on gets an empty dictionary.
+    Rows of any length are drawn. Their first slices are taken before their second, and so on, so a
+    few long texts fill the sample as well as many short ones. Only a corpus with less than
+    ``MIN_SAMPLE_BYTES`` of ids in its sample gets an empty dictionary.
     """
     plain = Codec(b"", 2 if encoder.largest_id < 2**16 else 4)
-    share = 4 * sample_documents / max(docs.count(), 1)
     sample = (
-        docs.select(whole_text().alias("text"), uniform_hash("doc_id", "text").alias("draw"))
-        .where((F.col("draw") < share) & (F.octet_length("text") <= SHORT_TEXT_BYTES))
-        .orderBy("draw")
-        .limit(sample_documents)
-        .mapInArrow(partial(_serialize, encoder=encoder, codec=plain), "ids binary")
+        docs.select(whole_text().alias("text"))
+        .sample(min(1.25 * sample_slices / max(docs.count(), 1), 1.0), seed=0)
+        .mapInArrow(partial(_slices, encoder=encoder, codec=plain), "place long, ids binary")
+        .orderBy("place", F.xxhash64("ids"))
+        .limit(sample_slices)
     )
     arrays = sample.toArrow()["ids"].to_pylist()
-    try:
-        dictionary = zstandard.train_dictionary(dictionary_bytes, arrays, k=256, d=6)
-    except zstandard.ZstdError:
+    if sum(map(len, arrays)) < MIN_SAMPLE_BYTES:
         return plain
+    dictionary = zstandard.train_dictionary(dictionary_bytes, arrays, k=256, d=6)
     return Codec(dictionary.as_bytes(), plain.id_bytes)
 
 
@@ -117,7 +114,7 @@ def _write_shard(batches: Batches, folder: str, encoder: DocumentEncoder, codec:
     if first is None:
         return
     compressor = zstandard.ZstdCompressor(dict_data=codec.shared_dictionary(), write_checksum=True)
-    file_system, path = _file_system(folder)
+    file_system, path = open_folder(folder)
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
     ids_written = 0
     with file_system.open_output_stream(f"{path}/{name}") as shard:
@@ -152,7 +149,7 @@ def write_token_store(
     spark = docs.sparkSession
     use_small_batches(spark)
     codec = codec or train_codec(docs, encoder)
-    shards = _qualified(spark, f"{folder}/shards")
+    shards = qualified(spark, f"{folder}/shards")
     file_system, location = hadoop_path(spark, shards)
     file_system.mkdirs(location)
 
@@ -193,7 +190,7 @@ def _adjacent_frames(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _read_frames(batches: Batches, folder: str, codec: Codec) -> Batches:
     decompressor = zstandard.ZstdDecompressor(dict_data=codec.shared_dictionary())
-    file_system, path = _file_system(folder)
+    file_system, path = open_folder(folder)
     fingerprint = codec.fingerprint
     for entries in chain.from_iterable(map(_adjacent_frames, batches)):
         name, ends = entries["shard"][0].as_py(), offsets_of(entries["size"].to_numpy()).tolist()
@@ -234,6 +231,6 @@ class TokenStore:
         entries = self.index()
         if doc_ids is not None:
             entries = entries.where(F.col("doc_id").isin(list(doc_ids)))
-        shards = _qualified(self._spark, f"{self._folder}/shards")
+        shards = qualified(self._spark, f"{self._folder}/shards")
         decompress = partial(_read_frames, folder=shards, codec=self.codec)
         return entries.mapInArrow(decompress, "doc_id long, start long, ids binary")
