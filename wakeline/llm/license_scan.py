@@ -1,115 +1,52 @@
 """Finding the licence of every file: its own notice, or else the nearest licence file above it.
 
-Notices and templates are sparse TF-IDF vectors of words and word pairs. Spark brings equal notices
-together, and a task looks each one's terms up in an inverted index of the templates. So terms never
-become rows, and a task holds those of one notice at a time.
+A file's own licence takes no shuffle: an SPDX tag is read as it stands, and otherwise the text is
+compared with templates (``license_matching``). Only paths and verdicts enter the joins by which
+folders inherit.
 """
 
-import math
-import re
-from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.frames import broadcast_if_small, store, use_small_batches, whole_text
-from wakeline.llm.license_templates import PROPRIETARY, TEMPLATES
+from wakeline.llm.arrays import text_blocks
+from wakeline.llm.frames import store, use_small_batches, whole_text
+from wakeline.llm.license_matching import TemplateIndex
+from wakeline.llm.license_templates import PROPRIETARY, Template, standard_templates
 from wakeline.operators.skew import look_up
 
-LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([._-].*)?$"
+# A licence file is so named in any case, or in capitals with a qualifier, as in LICENSE-2.0,
+# MIT-LICENSE and COPYING.LESSER. Its only extension may be that of a plain document.
+_STEM = "(?:(?:UN)?LICEN[SC]E|COPYING)"
+_QUALIFIED = rf"(?:[A-Z0-9]+[-_])?{_STEM}(?:[-_v0-9][\w+-]*)?(?:\.(?:[0-9]|[A-Z]{{2}})[\w+-]*)*"
+_CODE_IN_CAPITALS = r"\.(?:BAS|BAT|CPP|CS|FOR|JS|PAS|PHP|PY|SQL)$"
+LICENSE_FILE = (
+    rf"^(?!.*{_CODE_IN_CAPITALS})(?:(?i:{_STEM})|{_QUALIFIED})(?i:\.(?:txt|md|markdown|rst))?$"
+)
 
-# A passage without one of these is no licence notice.
-_CUE = "(?i)licen[sc]e|rights reserved|permission|redistribut|public domain"
-# Paragraphs end at a line without letters or digits, such as an empty line of a comment.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-# A word is a run of letters, or a version number.
-_WORD = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)?")
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?\)*"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?: +(?:AND|OR|WITH) +{_SPDX_ID})*+)"
 
-_MATCH = pa.struct({"template": pa.int32(), "license": pa.string(), "cosine": pa.float64()})
+_MATCH = pa.struct({"license": pa.string(), "cosine": pa.float64()})
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The lines and paragraphs with a cue, anywhere in the text, and a licence file as a whole."""
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-    pieces = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), whole)
-    return F.when(text.rlike(_CUE), F.array_distinct(F.filter(pieces, lambda p: p.rlike(_CUE))))
+def _closest_template(index: TemplateIndex, is_license_file: Column) -> Column:
+    @F.arrow_udf("struct<license: string, cosine: double>")
+    def closest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for strings, whole in batches:
+            for rows, texts in text_blocks(strings):
+                found = index.identify(texts, whole[rows].to_numpy(zero_copy_only=False))
+                yield pa.array([match and tuple(match) for match in found], _MATCH)
 
+    return closest(whole_text(), is_license_file)
 
-def _term_frequencies(passage: str) -> dict[str, float]:
-    """The damped frequency of each word and word pair."""
-    words = _WORD.findall(passage.lower())
-    counts = Counter([*words, *map(" ".join, pairwise(words))])
-    return {term: 1 + math.log(count) for term, count in counts.items()}
 
-
-class _TemplateIndex:
-    """For each term of the templates, its ``idf`` and its weights in their unit vectors."""
-
-    def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
-        self.licenses = [name for name, _ in templates]
-        spread = Counter(term for _, wording in templates for term in _term_frequencies(wording))
-        self.idf = {t: 1 + math.log((1 + len(templates)) / (1 + n)) for t, n in spread.items()}
-        self.postings = defaultdict(list)
-        for number, (_, wording) in enumerate(templates):
-            for term, weight in self._known_weights(wording).items():
-                self.postings[term].append((number, weight))
-
-    def _known_weights(self, passage: str) -> dict[str, float]:
-        """The part of a passage's unit vector that lies on terms of the templates."""
-        weights = _term_frequencies(passage)
-        known = {term: tf * self.idf[term] for term, tf in weights.items() if term in self.idf}
-        norm = math.hypot(*(weights | known).values())
-        return {term: weight / norm for term, weight in known.items()}
-
-    def matches(self, passage: str, min_cosine: float) -> list[tuple[int, str, float]]:
-        """The number, licence and cosine of the templates that reach ``min_cosine``."""
-        products = defaultdict(float)
-        for term, own in self._known_weights(passage).items():
-            for number, weight in self.postings[term]:
-                products[number] += own * weight
-        cosines = ((number, round(product, 9)) for number, product in products.items())
-        return [(n, self.licenses[n], cosine) for n, cosine in cosines if cosine >= min_cosine]
-
-
-def template_cosines(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float = 0.0
-) -> DataFrame:
-    """For rows of ``digest`` and ``passage``, the ``cosine`` to each template that shares a term.
-
-    The inverse document frequency is taken over the templates, so that it stresses what tells
-    licences apart. A term of no template, such as an author's name, has the lowest, 1. Cosines
-    under ``min_cosine`` give no row, nor does a null passage or one without words.
-    """
-    use_small_batches(passages.sparkSession)
-    index = _TemplateIndex(templates)
-
-    @F.arrow_udf("array<struct<template: int, license: string, cosine: double>>")
-    def matches(texts: pa.Array) -> pa.Array:
-        found = [index.matches(text.as_py() or "", min_cosine) for text in texts]
-        return pa.array(found, pa.list_(_MATCH))
-
-    return passages.select("digest", F.inline(matches("passage")))
-
-
-def _best(*more: str) -> Column:
+def _best() -> Column:
     """A grant beats a bare reservation of rights; then the higher cosine, then the first name."""
-    order = F.struct(F.col("license") == PROPRIETARY, -F.col("cosine"), "license", *more)
-    return F.min_by(F.struct("license", "cosine", *more), order).alias("best")
-
-
-def _own_licenses(
-    scanned: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
-) -> DataFrame:
-    """The best match of each file that has one. A notice in many files is compared only once."""
-    notices = scanned.select("row", F.explode("passages").alias("passage"))
-    notices = notices.withColumn("digest", F.unhex(F.md5("passage")))
-    cosines = template_cosines(notices.drop("row").distinct(), templates, min_cosine)
-    matches = cosines.groupBy("digest").agg(_best())
-    matched = look_up(notices, store(matches.select("digest", "best.*")), "digest")
-    return store(matched.groupBy("row").agg(_best()).select("row", "best.*"))
+    order = F.struct(F.col("license") == PROPRIETARY, -F.col("cosine"), "license", "path")
+    return F.min_by(F.struct("license", "cosine", "path"), order).alias("best")
 
 
 def _inherited_licenses(files: DataFrame) -> DataFrame:
@@ -118,7 +55,7 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
         files.where("is_license_file")
         .fillna({"license": "NOASSERTION", "cosine": 0.0})
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(_best("path"))
+        .agg(_best())
     )
     ancestors = (
         files.select("folder")
@@ -134,35 +71,38 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = 0.6
+    files: DataFrame, templates: Sequence[Template] | None = None, margin: float = 0.01
 ) -> DataFrame:
     """Give each row of ``doc_id``, ``path`` and ``text`` its licence.
 
     Returns ``doc_id``, ``path``, ``license``, the ``cosine`` of the match, ``origin`` (``notice``,
     ``license_file``, ``inherited`` or ``none``) and ``declared_in``, the path of the deciding file.
-    ``templates`` are pairs of licence and wording; every task holds their index.
+    ``templates`` default to ``standard_templates``; every task holds their index.
+
+    A file's own notice comes first, whether at its top or anywhere else. Its first SPDX tag counts
+    as written, with a cosine of 1. Otherwise the longest passage decides that matches a template
+    with a lead of ``margin`` over any other licence; then the higher cosine, then the first name,
+    but any grant beats "all rights reserved". A licence file is compared whole. If it matches
+    nothing it still shields its folder from those above, as ``NOASSERTION``.
 
-    A file's own notice comes first, whether at its top or anywhere else. A licence file that
-    matches no template still shields its folder from those above, as ``NOASSERTION``. Of several
-    matches the highest cosine wins, then the first name, but any grant beats "all rights reserved".
     A null path inherits nothing, and a null or empty text can only inherit. Repeated rows and null
     ids each get their row.
     """
+    use_small_batches(files.sparkSession)
+    index = TemplateIndex(standard_templates() if templates is None else templates, margin)
     steps = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     parents = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True)
-    scanned = store(
-        files.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            "path",
-            F.array_join(F.array_prepend(parents, "."), "/").alias("folder"),
-            is_license_file.alias("is_license_file"),
-            _passages(whole_text(), is_license_file).alias("passages"),
-        )
+    scanned = files.select(
+        "doc_id",
+        "path",
+        F.array_join(F.array_prepend(parents, "."), "/").alias("folder"),
+        is_license_file.alias("is_license_file"),
+        F.regexp_extract(whole_text(), _SPDX_TAG, 1).alias("tag"),
+        _closest_template(index, is_license_file).alias("closest"),
     )
-    own = broadcast_if_small(_own_licenses(scanned, templates, min_cosine))
-    matched = scanned.drop("passages").join(own, "row", "left")
+    own = F.expr("if(tag = '', closest, (tag AS license, 1D AS cosine))")
+    matched = store(scanned.withColumn("own", own).select(*scanned.columns[:-2], "own.*"))
     return look_up(matched, _inherited_licenses(matched), "folder", "left").selectExpr(
         "doc_id",
         "path",
