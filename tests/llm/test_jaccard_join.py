@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import assert_matches_sql, documents, odd_rows, prose, words_of
-from wakeline.llm import set_blocks, shingles
+from wakeline.llm import jaccard_join, set_blocks, shingles, tiles
 from wakeline.llm.components import connected_components
 from wakeline.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from wakeline.llm.prefixes import signatures
@@ -103,9 +103,29 @@ def test_hot_shingles_and_families_of_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(shingles, "_POSTINGS_PER_CELL", 400)
     monkeypatch.setattr(shingles, "_PROBE_BITS", 2)
     monkeypatch.setattr(set_blocks, "BLOCK_SETS", 8)
+    monkeypatch.setattr(tiles, "STRIP_ROWS", 8)
     assert_as_all_pairs(spark, variants(9, 400), 3, 90)
 
 
+def test_texts_of_stock_paragraphs_are_told_apart_before_tokens_are_attached(spark, monkeypatch):
+    rng, stock = random.Random(0), [prose(seed, 25) for seed in range(60)]
+    picks = [rng.sample(stock, 8) for _ in range(4000)]
+    picks[1::100] = [[*each, "one more"] for each in picks[::100]]
+    verified, attach = [], jaccard_join.facing_blocks
+
+    def attach_and_count(pairs, blocks):
+        facing = attach(pairs, blocks)
+        verified.append(facing.selectExpr("sum(size(sets_a) * size(sets_b))").first()[0])
+        return facing
+
+    monkeypatch.setattr(jaccard_join, "facing_blocks", attach_and_count)
+    rows = list(enumerate(map(" ".join, picks)))
+    assert_as_all_pairs(spark, rows[:500], 5, 80)
+    groups = dict(jaccard_groups(documents(spark, rows)).select("doc_id", "component_id").collect())
+    assert all(groups[n] == groups[n + 1] for n in range(0, 4000, 100))
+    assert verified[0] < 500 / 4 and verified[1] < 4000 / 4
+
+
 def test_salted_joins_give_the_same_groups(spark, configure, as_if_huge):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     copies = [(7 * n + 1, [prose(90, 90), ""][n % 2]) for n in range(200)]

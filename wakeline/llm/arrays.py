@@ -153,6 +153,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def parity_bitmaps(hashes: np.ndarray, offsets: np.ndarray, n_bits: int) -> np.ndarray:
+    """For each item, as 64-bit words, a bitmap in which each of its hashes has flipped one bit."""
+    words = np.zeros((len(offsets) - 1, n_bits // 64), np.uint64)
+    word, bit = np.divmod(hashes % n_bits, 64)
+    places = word.view(np.int64) + words.shape[1] * owners(offsets)
+    np.bitwise_xor.at(words.reshape(-1), places, 1 << bit)
+    return words.view(np.int64)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view whose element i is the eight bytes from ``data[i]`` on, as a little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

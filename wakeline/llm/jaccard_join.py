@@ -3,10 +3,13 @@
 1. Documents with the same set collapse into one representative.
 2. All shingles are counted. A set with too few shared ones can have no partner and drops out.
 3. The others get prefix signatures of single rare tokens and combined frequent ones (``prefixes``).
-4. Sets that meet the same set in many signatures form a *family*. Candidates are pairs of families,
-   so a thousand variants of one text never become half a million rows.
-5. Families are cut into blocks of bounded size, and each candidate pair of blocks is verified by a
-   matrix product. It gives back at most one row per set: its links and a spanning edge.
+4. Alike sets that meet the same set in many signatures form a *family*, which is cut into blocks of
+   bounded size. So a thousand variants of one text never become half a million rows.
+5. Where a signature holds several families, its sets are screened tile by tile on parity bitmaps.
+   Two bitmaps differ in no more bits than their sets in tokens, so no link is lost, and texts that
+   merely share boilerplate are told apart before any token is attached.
+6. The blocks of each family, and those of the sets that pass, are verified in pairs by a matrix
+   product. It gives back at most one row per set: its links and a spanning edge.
 """
 
 import math
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.arrays import flatten, matrix_rows, mix, parity_bitmaps
 from wakeline.llm.components import connected_components
 from wakeline.llm.frames import (
     broadcast_if_small,
@@ -28,13 +32,18 @@ from wakeline.llm.frames import (
     use_small_batches,
     whole_text,
 )
+from wakeline.llm.odd_sketch import Sketcher, distance, distances
 from wakeline.llm.prefixes import signatures
-from wakeline.llm.set_blocks import block_count, local_roots, overlaps
+from wakeline.llm.set_blocks import block_count, facing_blocks, local_roots, overlaps
 from wakeline.llm.shingles import Cells, summarise_sets, with_shared_shingles
+from wakeline.llm.tiles import screen_buckets
 from wakeline.operators.skew import look_up, salted_join
 
 # A set joins the family of the least set that leads at least this share of its signatures.
 _FAMILY_SHARE = 1 / 8
+# A set unlike the rest of that family goes with those that agree with it in so many MinHashes.
+_KINSHIP = Sketcher(n_bands=1, band_size=12, reach=0)
+_BITMAP_BITS = 2048
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,69 +53,74 @@ def _index_sets(sets: pa.Table, shared: list[np.ndarray], threshold: Fraction) -
     live = [at for at, size in enumerate(sizes) if len(shared[at]) >= math.ceil(threshold * size)]
     lists = partial(pa.array, type=pa.list_(pa.int64()))
     signed = [signatures(shared[at], sizes[at], threshold) for at in live]
+    sets, tokens = sets.take(pa.array(live, pa.int64())), lists([shared[at] for at in live])
+
+    values, offsets = flatten(tokens)
+    hashes, size = mix(values.view(np.uint64)), sets["size"].to_numpy()
+    # Two linked sets differ in no more shared tokens than their slacks add up to.
+    spare = (1 - threshold) / (1 + threshold)
+    slack = -(-size * spare.numerator // spare.denominator) - (size - np.diff(offsets))
     return (
-        sets.take(pa.array(live, pa.int64()))
-        .append_column("tokens", lists([shared[at] for at in live]))
+        sets.append_column("tokens", tokens)
         .append_column("signatures", lists(signed))
+        .append_column("bitmap", matrix_rows(parity_bitmaps(hashes, offsets, _BITMAP_BITS)))
+        .append_column("slack", pa.array(slack))
+        .append_column("kin", pa.array(_KINSHIP.bands(_KINSHIP.samples(hashes, offsets))[:, 0]))
     )
 
 
 def _meetings(indexed: DataFrame) -> DataFrame:
     """The postings of signatures that several sets have, each with the least of those sets."""
     postings = indexed.selectExpr(
-        "key", "size", "size(signatures) AS n_signatures", "explode(signatures) AS signature"
+        "key", "size(signatures) AS n_signatures", "explode(signatures) AS signature"
     )
     lists = postings.groupBy("signature").agg(F.expr("min(key) leader"), F.expr("count(*) n_rows"))
     leaders = store(lists.where("n_rows > 1"))
     return store(salted_join(postings, leaders.drop("n_rows"), "signature", sizes=leaders))
 
 
-def _families(meetings: DataFrame) -> DataFrame:
-    votes = meetings.groupBy("key", "size", "n_signatures", "leader").count()
-    chosen = F.expr(f"min(if(count >= {_FAMILY_SHARE} * n_signatures, leader, key)) AS family")
-    return store(votes.groupBy("key", "size").agg(chosen))
+def _families(indexed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The ``family`` of each set that meets any, with its ``size``, ``bitmap`` and ``slack``."""
+    votes = meetings.groupBy("key", "n_signatures", "leader").count()
+    chosen = F.expr(f"min(if(count >= {_FAMILY_SHARE} * n_signatures, leader, key)) AS leader")
+    summaries = indexed.select("key", "size", "bitmap", "slack", "kin")
+    voters = store(votes.groupBy("key").agg(chosen).join(summaries, "key"))
+    typical = F.min_by("bitmap", F.xxhash64("key")).alias("typical")
+    parties = store(voters.groupBy("leader").agg(typical, F.count("*").alias("n_rows")))
+    alike = distance("bitmap", "typical") <= F.least(F.col("size") / 2, F.lit(_BITMAP_BITS / 3))
+    family = F.when(alike, F.col("leader")).otherwise(F.col("kin")).alias("family")
+    judged = salted_join(voters, parties, "leader", sizes=parties)
+    return store(judged.select("key", "size", "bitmap", "slack", family))
 
 
-def _candidate_families(meetings: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of families, a family with itself too, in which sets of fitting sizes meet."""
-    present = (
-        meetings.join(families, "key")
-        .groupBy("signature", "family")
-        .agg(F.expr("min(size) least"), F.expr("max(size) most"), F.expr("count(*) n_sets"))
-    )
-    numerator, denominator = threshold.as_integer_ratio()
-    return (
-        present.alias("a")
-        .join(present.alias("b"), "signature")
-        .where("a.family < b.family OR a.family = b.family AND a.n_sets > 1")
-        .where(f"{denominator} * least(a.most, b.most) >= {numerator} * greatest(a.least, b.least)")
-        .selectExpr("a.family AS family_a", "b.family AS family_b")
-        .distinct()
-    )
+def _may_link(sets: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return distances(sets["bitmap"][a], sets["bitmap"][b]) <= sets["slack"][a] + sets["slack"][b]
 
 
-def _candidate_blocks(indexed: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidate_blocks(indexed: DataFrame) -> DataFrame:
     """Pairs of blocks of sets, such that every two similar sets face each other in exactly one."""
     meetings = _meetings(indexed)
-    families = _families(meetings)
-    sizes = store(families.groupBy("family").agg(block_count().alias("n_parts")))
-    place = ("key", "family", "pmod(xxhash64(key), n_parts) AS part")
-    places = broadcast_if_small(store(look_up(families, sizes, "family").selectExpr(*place)))
-    blocks = store(
-        indexed.join(places, "key")
-        .groupBy("family", "part")
-        .agg(F.collect_list(F.struct("key", "size", "copies", "tokens")).alias("sets"))
+    families = _families(indexed, meetings)
+    sizes = store(families.groupBy("family").agg(block_count().alias("n"), F.expr("count(*) sets")))
+    block = F.expr("xxhash64(family, pmod(xxhash64(key), n))")
+    placed = store(look_up(families, sizes.drop("sets"), "family").withColumn("block", block))
+
+    within = (
+        sizes.where("sets > 1")
+        .selectExpr("family", "explode(sequence(0L, n - 1)) AS part")
+        .repartition("family", "part")
+        .selectExpr("family", "part", "explode(sequence(0L, part)) AS other")
+        .selectExpr("xxhash64(family, part) AS a", "xxhash64(family, other) AS b")
     )
+    postings = meetings.withColumnRenamed("signature", "bucket")
+    across = screen_buckets(postings, placed, "family", ["bitmap", "slack"], _may_link)
+    pairs = store(within.union(across))
 
-    pairs = _candidate_families(meetings, places, threshold)
-    parts = broadcast_if_small(sizes.selectExpr("family", "explode(sequence(0L, n_parts - 1))"))
-    for side in "ab":
-        pairs = pairs.join(parts.toDF(f"family_{side}", f"part_{side}"), f"family_{side}")
-    pairs = pairs.where("family_a < family_b OR part_a <= part_b")
-    for side in "ab":
-        block = [f"family_{side}", f"part_{side}"]
-        pairs = pairs.join(blocks.toDF(*block, side), block)
-    return pairs.selectExpr("family_a = family_b AND part_a = part_b AS same", "a", "b")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("block")).distinct()
+    seats = broadcast_if_small(store(placed.select("key", "block").join(wanted, "block")))
+    sets = F.collect_list(F.struct("key", "size", "copies", "tokens"))
+    blocks = store(indexed.join(seats, "key").groupBy("block").agg(sets.alias("sets")))
+    return facing_blocks(pairs, blocks).selectExpr("a = b AS same", "sets_a a", "sets_b b")
 
 
 def _verify_pair(a: pa.Array, b: pa.Array, same: bool, threshold: Fraction) -> np.ndarray:
@@ -131,30 +145,37 @@ def _verify(batches: Batches, threshold: Fraction) -> Batches:
         yield pa.record_batch(dict(zip(("a", "b", "n_links"), np.concatenate(found, axis=1))))
 
 
-def _link_sets(texts: DataFrame, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+def _link_sets(
+    docs: DataFrame, unique_ids: bool, width: int, similarity: float
+) -> tuple[DataFrame, DataFrame]:
     """Return the documents with their set's digest, and the non-empty sets with their groups."""
     threshold = Fraction(similarity).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the similarity must lie above 0 and up to 1.")
-    use_small_batches(texts.sparkSession)
+    use_small_batches(docs.sparkSession)
+    key = row_key(unique_ids).alias("key")
+    texts = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
     summaries = store(summarise_sets(texts, width))
-    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
     sets = store(
         summaries.where("size > 0")
         .groupBy("digest", "size")
-        .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
+        .agg(first, F.count("*").alias("copies"), F.min_by("probes", "key").alias("probes"))
         .withColumn("key", F.col("first.key"))
     )
+    copies = store(summaries.select("key").distinct().join(sets, "key", "left_anti"))
+    distinct = texts if unique_ids else texts.dropDuplicates(["key"])
     indexed = with_shared_shingles(
-        texts,
+        distinct.join(broadcast_if_small(copies), "key", "left_anti"),
         sets.select("key", "size", "copies"),
         width,
-        Cells.plan(summaries),
+        Cells.plan(sets),
         partial(_index_sets, threshold=threshold),
-        "key long, size long, copies long, tokens array<long>, signatures array<long>",
+        "key long, size long, copies long, tokens array<long>, signatures array<long>,"
+        " bitmap array<long>, slack long, kin long",
     )
     verify = partial(_verify, threshold=threshold)
-    candidates = _candidate_blocks(store(indexed), threshold)
+    candidates = _candidate_blocks(store(indexed))
     links = store(candidates.mapInArrow(verify, "a long, b long, n_links long"))
 
     roots = connected_components(links).withColumnRenamed("node", "key")
@@ -178,11 +199,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     A similarity exactly at the threshold links. Texts without words, null ones too, link with
     nothing. Repeated rows link with each other. Rows without an id take part like any other, and
-    ``component_id`` is null only if no row of the group has an id.
+    ``component_id`` is null only if no row of the group has an id. A text is never split, and
+    needs up to 16 bytes of working memory per byte of prose.
     """
-    key = row_key(has_unique_ids(docs)).alias("key")
-    texts = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
-    summaries, sets = _link_sets(texts, width, similarity)
+    summaries, sets = _link_sets(docs, has_unique_ids(docs), width, similarity)
     return salted_join(summaries, sets, "digest", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -197,10 +217,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     Of rows with the same id and text one stays, even if the text has no words.
     """
     unique_ids = has_unique_ids(docs)
-    key = row_key(unique_ids).alias("key")
-    texts = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
-    summaries, sets = _link_sets(texts, width, similarity)
+    summaries, sets = _link_sets(docs, unique_ids, width, similarity)
     losers = store(salted_join(summaries, sets, "digest").where("key <> first.key").select("key"))
-    rows = docs.select(key, F.struct("*").alias("row"))
+    rows = docs.select(row_key(unique_ids).alias("key"), F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(losers), "key", "left_anti")
     return (kept if unique_ids else kept.dropDuplicates(["key"])).select("row.*")

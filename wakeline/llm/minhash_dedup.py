@@ -32,7 +32,7 @@ from wakeline.llm.frames import (
     whole_text,
 )
 from wakeline.llm.odd_sketch import Sketcher, distance, distances
-from wakeline.llm.set_blocks import block_count, local_roots, overlaps
+from wakeline.llm.set_blocks import block_count, facing_blocks, local_roots, overlaps
 from wakeline.llm.shingles import shingle_sets
 from wakeline.llm.tiles import screen_buckets
 from wakeline.operators.skew import look_up, salted_join
@@ -62,7 +62,7 @@ def _sketch(batches: Batches, width: int, sketcher: Sketcher) -> Batches:
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """The ``key`` of each set in each ``bucket`` that holds several, and the bucket's ``leader``."""
+    """The ``key`` of each set in each ``bucket`` that holds several, and its ``leader``."""
     postings = sets.select("key", F.explode("buckets").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(F.expr("min(key) leader"), F.expr("count(*) n_rows"))
     shared = store(buckets.where("n_rows > 1"))
@@ -82,7 +82,7 @@ def _place_in_blocks(sets: DataFrame, postings: DataFrame, reach: int) -> DataFr
     )
     pivots = store(followers.groupBy("pivot").agg(block_count().alias("n_blocks")))
     block = F.xxhash64("pivot", F.pmod(F.xxhash64("key"), "n_blocks")).alias("block")
-    return store(look_up(followers, pivots, "pivot").select("key", "size", "sketch", "pivot", block))
+    return store(look_up(followers, pivots, "pivot").select(*followers.columns, block))
 
 
 def _full_sets(texts: DataFrame, seats: DataFrame, width: int) -> DataFrame:
@@ -135,28 +135,18 @@ def _open_block_pairs(
     postings: DataFrame, placed: DataFrame, roots: DataFrame, reach: int, threshold: Fraction
 ) -> DataFrame:
     """The blocks of sets that share a bucket and have near sketches, but are not yet connected."""
-    rooted = placed.join(roots.withColumnRenamed("node", "key"), "key", "left")
-    members = postings.drop("leader").join(rooted.withColumn("root", F.nvl("root", "key")), "key")
-    largest = F.max(F.struct(F.col("count").alias("n_settled"), F.col("root").alias("main")))
-    buckets = store(
-        members.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n_rows"), largest.alias("largest"))
-        .select("bucket", "n_rows", "largest.*")
-        .where("n_settled < n_rows")
-    )
 
     def may_link(sets: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        smaller, larger = (pick(sets["size"][a], sets["size"][b]) for pick in (np.fmin, np.fmax))
-        passed = (sets["root"][a] != sets["root"][b]) & (sets["block"][a] != sets["block"][b])
-        passed &= threshold.denominator * smaller >= threshold.numerator * larger
+        sizes = sets["size"][a], sets["size"][b]
+        smaller, larger = np.minimum(*sizes), np.maximum(*sizes)
+        passed = threshold.denominator * smaller >= threshold.numerator * larger
+        passed &= sets["block"][a] != sets["block"][b]
         passed[passed] = distances(sets["sketch"][a[passed]], sets["sketch"][b[passed]]) <= reach
         return passed
 
-    in_open = salted_join(members, buckets, "bucket", sizes=buckets)
-    settled = in_open.withColumn("settled", F.expr("root = main"))
-    return store(screen_buckets(settled, "block", ["root", "size", "sketch"], may_link))
+    rooted = placed.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "key")))
+    return store(screen_buckets(postings, rooted, "root", ["size", "sketch"], may_link))
 
 
 def _links_between_blocks(
@@ -164,10 +154,8 @@ def _links_between_blocks(
 ) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("block")).distinct()
     seats = placed.select("key", "block").join(wanted, "block")
-    blocks = store(_full_sets(texts, seats, width))
-    for side, sizes in [(s, pairs.groupBy(s).agg(F.expr("count(*) n_rows"))) for s in "ab"]:
-        pairs = salted_join(pairs, blocks.toDF(side, f"sets_{side}"), side, sizes=sizes)
-    return _confirm(pairs.select("sets_a", "sets_b"), threshold)
+    facing = facing_blocks(pairs, store(_full_sets(texts, seats, width)))
+    return _confirm(facing.select("sets_a", "sets_b"), threshold)
 
 
 def _components(

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import GOLDEN, mix
+from wakeline.llm.arrays import GOLDEN, mix, parity_bitmaps
 
 SKETCH_BITS = 512
 
@@ -66,7 +66,7 @@ class Sketcher:
         raise ValueError(f"{max_samples} samples are too few for a miss rate of {miss_rate}.")
 
     def samples(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each set and permutation, a hash of the permutation and of the set's least element."""
+        """For each set and permutation, a hash of its number and of the set's least element."""
         numbers = np.arange(1, self.n_bands * self.band_size + 1, dtype=np.uint64)
         seeds = mix(numbers * GOLDEN)
         elements, filled = shingles.astype(np.uint32), np.flatnonzero(np.diff(offsets))
@@ -82,8 +82,5 @@ class Sketcher:
 
     def sketches(self, samples: np.ndarray) -> np.ndarray:
         """Each set's parity bitmap, as 64-bit words."""
-        words = np.zeros((len(samples), SKETCH_BITS // 64), np.uint64)
-        word, bit = np.divmod(samples % SKETCH_BITS, 64)
-        places = word.view(np.int64) + words.shape[1] * np.arange(len(samples))[:, None]
-        np.bitwise_xor.at(words.reshape(-1), places.reshape(-1), 1 << bit.reshape(-1))
-        return words.view(np.int64)
+        offsets = np.arange(len(samples) + 1) * samples.shape[1]
+        return parity_bitmaps(samples.reshape(-1), offsets, SKETCH_BITS)

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flatten, owners
+from wakeline.operators.skew import salted_join
 
 BLOCK_TOKENS = 2**18
 BLOCK_SETS = 512
@@ -18,6 +19,17 @@ def block_count() -> Column:
     return F.ceil(F.sum(F.greatest(F.col("size") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS))))
 
 
+def facing_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``sets_a`` and ``sets_b`` to stored pairs of the blocks ``a`` and ``b``.
+
+    ``blocks`` has a ``block`` and its ``sets``. One that faces very many others is salted.
+    """
+    uses = {side: pairs.groupBy(side).agg(F.count("*").alias("n_rows")) for side in "ab"}
+    for side, sizes in uses.items():
+        pairs = salted_join(pairs, blocks.toDF(side, f"sets_{side}"), side, sizes=sizes)
+    return pairs
+
+
 def overlaps(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
     """The intersection sizes between two blocks of sets, each a list of distinct tokens."""
     left, right = flatten(a), flatten(b)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flatten, offsets_of, ranges, size_bounded
+from wakeline.llm.frames import store
+from wakeline.operators.skew import look_up
 
 STRIP_ROWS = 1024
 
@@ -61,25 +63,50 @@ def _numbers(field: pa.Array) -> np.ndarray:
     return field.to_numpy()
 
 
+def _in_mixed_buckets(members: DataFrame, group: str) -> DataFrame:
+    """The members of buckets with several groups, ``settled`` if theirs is the largest there.
+
+    Of buckets with the very same members, such as those of one shared passage, one is enough.
+    """
+    largest = F.max(F.struct("n_settled", F.col(group).alias("main"))).alias("largest")
+    buckets = store(
+        members.groupBy("bucket", group)
+        .agg(F.count("*").alias("n_settled"), F.bit_xor(F.xxhash64("key")).alias("roll"))
+        .groupBy("bucket")
+        .agg(F.sum("n_settled").alias("n_rows"), F.bit_xor("roll").alias("roll"), largest)
+        .where("largest.n_settled < n_rows")
+        .groupBy("roll", "n_rows", "largest.n_settled", "largest.main")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    mixed = look_up(members, buckets, "bucket")
+    return mixed.withColumn("settled", F.col(group) == F.col("main")).drop(group)
+
+
 def screen_buckets(
-    members: DataFrame, label: str, fields: Sequence[str], passes: PairTest
+    postings: DataFrame, sets: DataFrame, group: str, fields: Sequence[str], passes: PairTest
 ) -> DataFrame:
-    """The distinct labels ``a`` <= ``b`` of the pairs that share a bucket and pass a test.
+    """The distinct blocks ``a`` <= ``b`` of the sets that share a bucket and pass a test.
 
-    Each member has a ``bucket``, a ``key`` that is unique there, and the bucket's ``n_rows``. Two
-    members that are both ``settled`` are not compared; ``n_settled`` counts those of the bucket and
-    must be less than ``n_rows``. The test sees the ``label`` and the further ``fields``.
+    ``postings`` give the ``key`` of each set in each ``bucket``. The stored ``sets`` have that
+    key, a ``block``, the column ``group`` and the ``fields`` that the test sees. Two sets of one
+    group are not tested, and those of a bucket's largest group never even meet.
     """
-    names = [label, *fields]
+    names = ["block", group, *fields]
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = batch["strips"].flatten().flatten()
             values = {name: _numbers(flat.field(name)) for name in names}
+            blocks, numbers = np.unique(values["block"], return_inverse=True)
             for left, right in _facing_pairs(batch["strips"]):
+                apart = values[group][left] != values[group][right]
+                left, right = left[apart], right[apart]
                 if (passed := passes(values, left, right)).any():
-                    labels = values[label][[left[passed], right[passed]]]
-                    a, b = np.unique(np.sort(labels, axis=0), axis=1)
-                    yield pa.record_batch({"a": a, "b": b})
+                    sides = numbers[left[passed]], numbers[right[passed]]
+                    found = np.unique(np.minimum(*sides) * len(blocks) + np.maximum(*sides))
+                    a, b = np.divmod(found, len(blocks))
+                    yield pa.record_batch({"a": blocks[a], "b": blocks[b]})
 
+    grouped = postings.select("bucket", "key").join(sets.select("key", group), "key")
+    members = _in_mixed_buckets(grouped, group).join(sets, "key")
     return _tiles(members, names).mapInArrow(screen, "a long, b long").distinct()
