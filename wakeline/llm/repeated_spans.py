@@ -28,6 +28,7 @@ from wakeline.llm.suffix_sort import (
     distinct_segments,
     unique_windows,
 )
+from wakeline.operators.skew import salted_join
 from wakeline.session import shuffle_partitions
 
 # A bucket is crowded if it has more than this share of a task's segments, and more than the floor.
@@ -212,27 +213,12 @@ def _runs_by_text(runs: DataFrame, name: str) -> DataFrame:
     return by_text.agg(F.sort_array(F.collect_list("run")).alias(name))
 
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
-    """Remove each UTF-8 byte inside a string of ``min_bytes`` bytes that also starts elsewhere.
-
-    Elsewhere may be the same text, even overlapping; no match crosses the end of a text. Every
-    occurrence goes, the first too, so there are no ties. Hashes only route: bytes decide equality.
-
-    Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (the maximal byte ranges as
-    start and exclusive end) and ``kept``, the remaining bytes. These are binary because a range may
-    end inside a character. Null, empty and short texts lose nothing. Repeated rows are copies of
-    each other, and a row without an id is treated like any other.
-    """
-    if min_bytes < DIGIT_BYTES:
-        raise ValueError(f"min_bytes must be at least {DIGIT_BYTES}.")
-    use_small_batches(docs.sparkSession)
-    key = row_key(has_unique_ids(docs)).alias("key")
-    texts = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
-
+def _remove_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut texts that have distinct keys. Of one that is ``repeated``, no window is unique."""
     buckets = _leading_pass(texts, min_bytes)
     shared = buckets.where("n_runs > 1")
     n_segments = shared.agg(F.sum("n_runs")).first()[0] or 0
-    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_tasks = shuffle_partitions(texts.sparkSession)
     limit = max(_CROWDED_FLOOR, n_segments // (_BUCKETS_PER_TASK * n_tasks))
     over_limit = shared.where(F.col("n_runs") > limit).select("bucket")
     crowded = np.sort(over_limit.toArrow()["bucket"].to_numpy())
@@ -251,12 +237,39 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
         .mapInArrow(partial(_sort_buckets, depth=min_bytes), "key long, run long")
     )
 
-    unique = "sort_array(concat(coalesce(lone, array()), coalesce(sorted_out, array()))) AS unique"
+    unique = "sort_array(concat(coalesce(lone, array()), coalesce(sorted_out, array())))"
     return (
         with_lone.join(_runs_by_text(sorted_out, "sorted_out"), "key", "left")
-        .selectExpr("doc_id", "text", unique)
+        .selectExpr("key AS doc_id", "text", f"if(repeated, array(), {unique}) AS unique")
         .mapInArrow(
             partial(_cut_texts, depth=min_bytes),
             "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
         )
     )
+
+
+def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+    """Remove each UTF-8 byte inside a string of ``min_bytes`` bytes that also starts elsewhere.
+
+    Elsewhere may be the same text, even overlapping; no match crosses the end of a text. Every
+    occurrence goes, the first too, so there are no ties. Hashes only route: bytes decide equality.
+
+    Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (the maximal byte ranges as
+    start and exclusive end) and ``kept``, the remaining bytes. These are binary because a range may
+    end inside a character. Null, empty and short texts lose nothing. Repeated rows are copies of
+    each other, and a row without an id is treated like any other.
+    """
+    if min_bytes < DIGIT_BYTES:
+        raise ValueError(f"min_bytes must be at least {DIGIT_BYTES}.")
+    use_small_batches(docs.sparkSession)
+    unique_ids = has_unique_ids(docs)
+    key = row_key(unique_ids).alias("key")
+    texts = docs.select(key, whole_text().alias("text"))
+    if unique_ids:
+        return _remove_spans(texts.withColumn("repeated", F.lit(False)), min_bytes)
+
+    # Rows with the same id and text share a key, so they go through the joins as one.
+    distinct = store(texts.groupBy("key", "text").agg(F.expr("count(*) > 1 AS repeated")))
+    results = _remove_spans(distinct, min_bytes).withColumnRenamed("doc_id", "key")
+    rows = store(docs.select(key, F.col("doc_id").cast("long")))
+    return salted_join(rows, results, "key").drop("key")
