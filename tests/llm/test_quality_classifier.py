@@ -1,15 +1,29 @@
 """The attention network, and the quality classifier's accuracy on held-out labels."""
 
+import math
+import random
+import re
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, final_plan, odd_rows, prose
 from wakeline.llm import attention
+from wakeline.llm.arrays import Texts, mix
 from wakeline.llm.attention import AttentionModel
-from wakeline.llm.quality_classifier import fit_quality_model, keep_good_documents, score_quality
-from wakeline.llm.queries import quality_scores, trained_quality_model
+from wakeline.llm.quality_classifier import (
+    PAIR_BINS,
+    describe_passages,
+    fit_quality_model,
+    keep_good_documents,
+    score_quality,
+)
+from wakeline.llm.queries import quality_scores, read_documents, trained_quality_model
 
 # Deliberately corrupted text, made up for these tests.
 JUNK = "BUY!! NOW$$$ " * 40
@@ -28,6 +42,68 @@ def model(labelled):
     return fit_quality_model(*labelled)
 
 
+def plain_features(text: bytes):
+    """The features of each passage, counted one at a time."""
+    words = [(match.start(), match[0]) for match in re.finditer(rb"\S+", text)]
+    runs = [tuple(word for _, word in words[at : at + 4]) for at in range(len(words) - 3)]
+    repeated = {at + k for at, run in enumerate(runs) if runs.count(run) > 1 for k in range(4)}
+    n_passages = max(math.ceil(len(text) / 512), 1)
+    for start, end in pairwise(n * len(text) // n_passages for n in range(n_passages + 1)):
+        passage = text[start:end]
+        kinds = (rb"[a-z\x80-\xff]", b"[A-Z]", b"[0-9]", b" ", rb"[\t-\r]", b"[.,;:]", b"[!?]")
+        signs = [len(re.findall(kind, passage)) for kind in kinds]
+        places = [at for at, (first, _) in enumerate(words) if start <= first < end]
+        own = [words[at][1] for at in places]
+        counts = [
+            *(sum(a <= len(word) <= b for word in own) for a, b in ((1, 1), (1, 3), (21, 999))),
+            sum(a == b for a, b in pairwise(own)),
+            len(own) - len(set(own)),
+            len(repeated.intersection(places)),
+        ]
+        pairs = np.array([256 * a + b for a, b in pairwise(passage.lower())], np.uint64)
+        bins = Counter((mix(pairs) % PAIR_BINS).tolist())
+        yield [
+            *(math.sqrt(n / max(len(passage), 1)) for n in (*signs, len(passage) - sum(signs))),
+            *(n / max(len(own), 1) for n in counts),
+            math.log1p(sum(map(len, own)) / max(len(own), 1)),
+            len(passage) / 512,
+            *(math.sqrt(bins[at] / max(len(pairs), 1)) for at in range(PAIR_BINS)),
+        ]
+
+
+def plain_score(model, passages):
+    weights, pooled, total = model.weights, 0, 0
+    for features in passages:
+        inputs = (np.array(features) - model.centre) / model.scale
+        encoded = np.tanh(inputs @ weights["encode"] + weights["encode_bias"])
+        gate = 1 / (1 + np.exp(-encoded @ weights["gate"]))
+        weight = math.exp(np.tanh(encoded @ weights["content"]) * gate @ weights["attend"])
+        pooled, total = pooled + weight * encoded, total + weight
+    return 1 / (1 + math.exp(-pooled @ weights["score"] / total - weights["score_bias"][0]))
+
+
+def test_features_and_scores_equal_those_of_plain_loops(model):
+    texts = ["", "a", prose(1, 300), f"Él 12\t{'x' * 30} no no. " * 30 + JUNK, prose(2, 90) + JUNK]
+    features, bags = describe_passages(Texts.of(pa.array(texts)))
+    plain = [list(plain_features(text.encode())) for text in texts]
+    assert features == pytest.approx(np.concatenate(plain), abs=1e-6)
+    expected = [plain_score(model, passages) for passages in plain]
+    assert model.score(features, bags)[0] == pytest.approx(expected, abs=1e-5)
+
+
+def test_scrambled_letters_are_rejected_once_some_were_labelled_bad(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet").where("quality = 1")
+    good = read_documents(spark, medium_dir).join(labels, "doc_id").orderBy("doc_id").collect()
+    rng = random.Random(0)
+    # Deliberately corrupted for this test: the shape of every word stays, but not its letters.
+    bad = [re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), row.text) for row in good]
+    rows = [(2 * n + 1, row.text) for n, row in enumerate(good)]
+    docs = documents(spark, rows + [(2 * n, text) for n, text in enumerate(bad)])
+    known = docs.where(f"doc_id < {len(good)}").selectExpr("doc_id", "doc_id % 2 AS quality")
+    unseen = score_quality(docs.where(f"doc_id >= {len(good)}"), fit_quality_model(docs, known))
+    assert np.mean([(row.score >= 0.5) == row.doc_id % 2 for row in unseen.collect()]) > 0.95
+
+
 def test_the_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
     shapes = attention._initial_weights(3, rng)

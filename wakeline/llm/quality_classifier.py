@@ -1,8 +1,9 @@
 """Scoring the quality of documents from all their passages, learned from document labels alone.
 
-Every passage is described by the make-up of its characters and words, which holds across languages.
-The attention network of ``attention`` learns which passages decide, so a stretch of junk can sink a
-long document where an average over the text would hide it.
+Every passage is described by the make-up of its characters and words, which holds across languages,
+and by its hashed pairs of characters, which tell language from well-formed gibberish. The attention
+network of ``attention`` learns which passages decide, so a stretch of junk can sink a long document
+where an average over the text would hide it.
 """
 
 import numpy as np
@@ -11,23 +12,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import (
+    BLOCK_BYTES,
     GOLDEN,
     Texts,
-    flatten,
+    binary_array,
     in_range,
     in_repeated_window,
     list_array,
+    mix,
     offsets_of,
     owners,
     ranges,
     run_starts,
+    size_bounded,
     sums,
 )
 from wakeline.llm.attention import AttentionModel
 from wakeline.llm.frames import per_text, store
 
 PASSAGE_BYTES = 512
-N_FEATURES = 16
+PAIR_BINS = 48
+N_FEATURES = 16 + PAIR_BINS
+
+# Training samples travel to the driver in half precision.
+_SAMPLE_TYPE = np.dtype("<f2")
 
 
 def _passage_offsets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -44,9 +52,16 @@ def _any_of(data: np.ndarray, signs: bytes) -> np.ndarray:
     return np.logical_or.reduce([data == sign for sign in signs])
 
 
-def describe_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Return a row of features for every passage, and the offsets of each text's rows."""
-    cuts, bags = _passage_offsets(texts)
+def _pair_profiles(texts: Texts, cuts: np.ndarray) -> np.ndarray:
+    """For each passage, the square roots of its byte pairs' shares among the hash bins."""
+    data, passage = texts.lowered().data.astype(np.uint16), owners(cuts)
+    bin_of_pair = (mix(np.arange(2**16, dtype=np.uint64)) % PAIR_BINS).astype(np.uint8)
+    cells = passage[1:] * PAIR_BINS + bin_of_pair[data[:-1] << 8 | data[1:]]
+    counts = np.bincount(cells[passage[1:] == passage[:-1]], minlength=(len(cuts) - 1) * PAIR_BINS)
+    return np.sqrt(counts.reshape(-1, PAIR_BINS) / (np.diff(cuts) - 1).clip(min=1)[:, None])
+
+
+def _describe(texts: Texts, cuts: np.ndarray) -> np.ndarray:
     data, words = texts.data, texts.words()
     word_cuts = np.searchsorted(words.starts, cuts)
     n_bytes, n_words = np.diff(cuts), np.diff(word_cuts)
@@ -79,12 +94,27 @@ def describe_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         np.log1p(sums(words.lengths, word_cuts) / n_words.clip(min=1)),
         n_bytes / PASSAGE_BYTES,
     ]
-    return np.stack(features, axis=1, dtype=np.float32), bags
+    return np.column_stack([*features, _pair_profiles(texts, cuts)]).astype(np.float32)
+
+
+def describe_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Return a row of features for every passage, and the offsets of each text's rows.
+
+    A text longer than a block is described in stretches of that size, which bounds the working
+    memory. Its runs of words count as repeated if their own stretch repeats them.
+    """
+    cuts, bags = _passage_offsets(texts)
+    features = np.empty((len(cuts) - 1, N_FEATURES), np.float32)
+    for passages in size_bounded(cuts, BLOCK_BYTES):
+        own = cuts[passages.start : passages.stop + 1]
+        stretch = Texts(texts.data[own[0] : own[-1]], texts.offsets.clip(own[0], own[-1]) - own[0])
+        features[passages] = _describe(stretch, own - own[0])
+    return features, bags
 
 
-def _feature_lists(texts: Texts) -> pa.Array:
+def _packed_features(texts: Texts) -> pa.Array:
     features, bags = describe_passages(texts)
-    return list_array(features.reshape(-1), bags * N_FEATURES)
+    return binary_array(features.astype(_SAMPLE_TYPE), bags)
 
 
 def fit_quality_model(
@@ -103,19 +133,21 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    features = per_text(_feature_lists, "array<float>").alias("features")
+    features = per_text(_packed_features, "binary").alias("features")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     bags = store(sample.select("doc_id", "label", features))
 
-    passages = bags.groupBy("doc_id").agg((F.sum(F.size("features")) / N_FEATURES).alias("n"))
+    n_passages = F.sum(F.length("features")) / (N_FEATURES * _SAMPLE_TYPE.itemsize)
+    passages = bags.groupBy("doc_id").agg(n_passages.alias("n"))
     so_far = F.sum("n").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     fitting = passages.where(F.col("n") <= max_passages).select("doc_id", so_far.alias("so_far"))
     within = F.broadcast(fitting.where(F.col("so_far") <= max_passages))
     table = bags.join(within, "doc_id", "left_semi").toArrow().sort_by("doc_id")
 
-    values, offsets = flatten(table["features"].combine_chunks())
-    instances = values.reshape(-1, N_FEATURES)
-    return AttentionModel.fit(instances, offsets // N_FEATURES, table["label"].to_numpy())
+    packed = Texts.of(table["features"].combine_chunks())
+    instances = packed.data.view(_SAMPLE_TYPE).reshape(-1, N_FEATURES)
+    offsets = packed.offsets // (N_FEATURES * _SAMPLE_TYPE.itemsize)
+    return AttentionModel.fit(instances, offsets, table["label"].to_numpy())
 
 
 def quality(model: AttentionModel) -> Column:
