@@ -7,8 +7,10 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows
 from tests.llm.test_jaccard_join import by_all_pairs
-from wakeline.llm.frames import store
+from wakeline.llm.frames import store, use_small_batches
 from wakeline.llm.queries import read_documents
+from wakeline.llm.stages import run_stages
+from wakeline.session import SMALL_ARROW_BATCHES
 
 
 def stage_results(spark, docs, tables_dir):
@@ -50,6 +52,41 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, small_dir,
     assert_packed(mixed, sequences, plain_ids)
 
 
+@pytest.mark.filterwarnings("ignore::wakeline.llm.mixing.MixtureWarning")
+def test_every_stage_takes_the_odd_rows_directly(spark, small_dir, plain_ids):
+    docs = store(documents(spark, odd_rows(), clashing=True))
+    raw = docs.collect()
+    *filtered, sequences = (s(spark, docs, small_dir).collect() for _, s in corpus_pipeline.STAGES)
+    good, distinct, diverse, mixed = map(Counter, filtered)
+    assert all(Counter(raw)[row] == count for kept in (good, mixed) for row, count in kept.items())
+    texts = [row.text or "" for row in distinct.elements()]
+    assert sorted(texts) == sorted({row.text or "" for row in raw})
+    assert diverse == Counter(set(raw))
+    assert_packed(raw, sequences, plain_ids)
+
+
+def test_a_restart_skips_finished_stages_and_nothing_is_left_behind(
+    spark, tmp_path, shared_dir, configure
+):
+    calls = []
+
+    def halve(spark, docs, tables_dir):
+        use_small_batches(spark)
+        calls.append(store(docs).count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return store(docs).where(f"id < {calls[-1] // 2}")
+
+    (batch_bytes,) = SMALL_ARROW_BATCHES
+    configure(batch_bytes, "1m")
+    spark.conf.unset(batch_bytes)
+    before, stages = (set(shared_dir.iterdir()), spark.conf.getAll), [("a", halve), ("b", halve)]
+    with pytest.raises(InterruptedError):
+        run_stages(spark.range(8), stages, "", str(tmp_path))
+    assert run_stages(spark.range(8), stages, "", str(tmp_path)).count() == 2
+    assert calls == [8, 4, 4] and (set(shared_dir.iterdir()), spark.conf.getAll) == before
+
+
 @pytest.fixture
 def empty_tables(spark, small_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):

@@ -1,7 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Texts, text_blocks
 from wakeline.operators.skew import fits_broadcast
+from wakeline.session import SMALL_ARROW_BATCHES, unless_set
 from wakeline.sources.scratch import temporary_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def whole_text() -> Column:
@@ -39,21 +38,14 @@ def uniform_hash(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new folder, by default a temporary one in the shared folder.
 
-
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and release the shuffle files that took."""
+    The shuffle files that this takes are released, unless the session says to keep them.
+    """
     spark = rows.sparkSession
-    path = temporary_folder(spark)
-    with _releasing_shuffles(spark):
+    path = path or temporary_folder(spark)
+    with unless_set(spark, _SHUFFLE_CLEANUP):
         writer = rows.write.mode("append").option("parquet.enable.dictionary", False)
         writer.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
@@ -67,11 +59,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def use_small_batches(spark: SparkSession) -> None:
     """Unless the session has a limit of its own, limit Arrow batches to 4 MiB from now on.
 
-    Spark's default suits short rows. A task holds several copies of a batch outside the JVM's heap,
-    which for whole texts comes to hundreds of megabytes. Results are lazy, so the limit must stay.
+    Kernels on whole texts need the limit, and their results are lazy, so it must stay. Sessions
+    from ``build_session`` have it from the start and are never changed.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+    for name, value in SMALL_ARROW_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def per_text(kernel: Callable[[Texts], pa.Array], result_type: str) -> Column:
