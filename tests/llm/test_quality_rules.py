@@ -10,6 +10,7 @@ from tests.llm.corpora import documents, odd_rows, prose, words_of
 from wakeline.llm.frames import store
 from wakeline.llm.quality_rules import (
     BASE_COUNTS,
+    SIGNALS,
     apply_quality_rules,
     keep_passing,
     measure,
@@ -79,6 +80,23 @@ def test_sketches_of_two_halves_merge_and_give_quartiles_within_a_percent(spark,
     assert [bounds.word_length_low, bounds.word_length_high] == pytest.approx(quartiles, rel=0.01)
 
 
+def test_verdicts_equal_those_by_exact_quartiles_except_right_at_a_bound(spark, medium_dir):
+    judged = apply_quality_rules(read_documents(spark, medium_dir)).toPandas()
+    judged = judged[~judged.base_failed]
+    for (lang, _), own in judged.groupby(["lang", "source"]):
+        peers = next(g for g in (own, judged[judged.lang == lang], judged) if len(g) >= 50)
+        surely_in, surely_out = True, False
+        for signal in SIGNALS:
+            low, high = np.quantile(peers.eval(signal.formula), [0.25, 0.75], method="inverted_cdf")
+            values, margin = own.eval(signal.formula), 4 * max(high - low, signal.least_spread)
+            beyond = np.maximum(values - high, (low - values) * signal.two_sided) - margin
+            # Each quartile is sketched within a percent, and a bound weighs them by five and four.
+            doubt = 0.09 * high + 1e-5
+            surely_in, surely_out = surely_in & (beyond < -doubt), surely_out | (beyond > doubt)
+        assert own.kept[surely_in].all() and not own.kept[surely_out].any()
+        assert (~surely_in & ~surely_out).sum() <= 1 + len(own) / 20
+
+
 def test_stored_thresholds_filter_other_documents(spark):
     known = documents(spark, [(6 * n + 2, prose(n, 80)) for n in range(60)])
     bounds = store(thresholds(sketch(measure(known))))

@@ -59,7 +59,7 @@ def _small_conversations(rows: DataFrame) -> DataFrame:
 
 
 def _large_conversations(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """The same for conversations of any size, which are cut into parts by the bytes before a row."""
+    """The same for conversations of any size, cut into parts by the bytes before a row."""
     stored = store(rows.withColumn("copy", F.monotonically_increasing_id()))
     content = F.unhex(F.md5(F.concat_ws(":", "conv_id", F.length("role"), "role", "text")))
     placed = store(

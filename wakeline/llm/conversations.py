@@ -29,7 +29,7 @@ def plain_turns(turns: DataFrame) -> DataFrame:
 
 
 def joined_sha256(parts: DataFrame, keys: Sequence[str], separator: str) -> DataFrame:
-    """Per group of the integer ``keys``, the ``sha256`` of its ``text`` joined in order of ``part``.
+    """Per group of integer ``keys``, the ``sha256`` of its ``text`` joined in order of ``part``.
 
     SHA-256 cannot be computed in parallel, so the parts of a group stream past one task. It holds
     one batch of them at a time, however large the group.

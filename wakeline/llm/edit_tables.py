@@ -164,7 +164,9 @@ class EditTables:
             choices.append(moves)
         return choices[::-1]
 
-    def repair(self, symbols: Sequence[int], state: int = START, ahead: int | None = None) -> Repair:
+    def repair(
+        self, symbols: Sequence[int], state: int = START, ahead: int | None = None
+    ) -> Repair:
         """Repair symbols from ``state`` on. ``ahead`` is the vector after them if more follow."""
         vector, gained, boundaries = ahead or 0, 0, []
         for number, block in reversed(self._blocks(symbols)):

@@ -90,7 +90,7 @@ def _prefixes(steps: DataFrame) -> DataFrame:
 
 
 def _end_lists(prefixes: DataFrame) -> DataFrame:
-    """For each distinct whole conversation, its last ``node`` and the ids that have it, in parts."""
+    """For each distinct conversation, its last ``node`` and the ids that have it, in parts."""
     wholes = prefixes.groupBy("conv_id").agg(F.max(F.struct("depth", "node")).alias("last"))
     part = F.shiftright("conv_id", END_LIST_BITS).alias("part")
     ids = F.sort_array(F.collect_list("conv_id")).alias("conv_ids")

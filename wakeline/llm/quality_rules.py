@@ -168,7 +168,8 @@ def apply_quality_rules(docs: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
     """Measure and judge every row by the thresholds of the table itself, reading texts once.
 
     A null language or source is a group of its own. Null and empty texts have no words and fail
-    the base rules. Repeated rows and null ids count and are judged like any other.
+    the base rules. Repeated rows and null ids count and are judged like any other. A text is never
+    split, and needs up to 24 bytes of working memory per byte of prose.
     """
     measured = store(measure(docs, "doc_id"))
     return judge(measured, store(thresholds(store(sketch(measured, signals)), signals)), signals)
