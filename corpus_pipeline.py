@@ -14,16 +14,22 @@ from wakeline.llm.mixing import classify, fit_mixture, mix_documents
 from wakeline.llm.packing import pack_documents
 from wakeline.llm.quality_classifier import keep_good_documents
 from wakeline.llm.queries import (
+    MIX_SHARE,
     TOKENIZER,
     language_classifier,
     read_documents,
     trained_quality_model,
 )
+from wakeline.llm.stages import run_stages
 from wakeline.llm.tokenization import DocumentEncoder, tokenizer_file
+from wakeline.sources.scratch import temporary_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that score below 0.5. Only the text counts, and without labels all stay."""
+    """Drop the rows that score below 0.5. Without labels, all stay.
+
+    Only the text counts, so repeated rows share their fate and null ids make no difference.
+    """
     return keep_good_documents(docs, trained_quality_model(spark, sf_dir))
 
 
@@ -33,21 +39,30 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked at 0.8 on five-word shingles keep one row, with the least id."""
+    """Of each group linked at 0.8 on five-word shingles keep one row, with the least id.
+
+    A row with a null id stays only if its group has no other. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages until token shares follow the square root of the supply.
+    """Keep half of the tokens, in shares that follow the square root of each language's supply.
 
-    No row is repeated. A row without a language gets its shares from its text, like all others.
+    No row is added: a language with too few tokens stays whole, and the others make up for it. A
+    row without a language or an id gets its shares from its text, like all others, and repeated
+    rows share their fate.
     """
     model = language_classifier(docs)
-    return mix_documents(docs, fit_mixture(store(classify(docs, model)), model))
+    members = store(classify(docs, model))
+    return mix_documents(docs, fit_mixture(members, model, token_share=MIX_SHARE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, ended by id 1, into sequences of 2,048 ids padded with id 0."""
+    """Pack every row, ended by id 1, into sequences of 2,048 ids padded with id 0.
+
+    Repeated rows are each packed, and a null id is listed as null among its sequence's ids.
+    """
     return pack_documents(docs, DocumentEncoder(spark, tokenizer_file(TOKENIZER), end_id=1))
 
 
@@ -60,9 +75,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet under its stage's name.
+
+    Run again with the same ``output_dir``, it goes on after the last finished stage. Without one,
+    the results lie in the shared folder until the application ends.
+    """
+    folder = output_dir or temporary_folder(spark)
+    return run_stages(read_documents(spark, sf_dir), STAGES, sf_dir, folder)
