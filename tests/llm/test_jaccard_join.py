@@ -107,6 +107,19 @@ def test_hot_shingles_and_families_of_many_blocks(spark, monkeypatch):
     assert_as_all_pairs(spark, variants(9, 400), 3, 90)
 
 
+def test_postings_for_very_many_cells_arrive_by_way_of_regions(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_POSTINGS_PER_CELL", 100)
+    monkeypatch.setattr(shingles, "_MAX_DIRECT_CELLS", 10)
+    assert_as_all_pairs(spark, variants(6, 300), 3, 90)
+
+
+def test_parcels_stay_full_with_the_cells_of_a_hundred_terabytes():
+    cells, nothing = 3 * 10**7, np.zeros(0)
+    keys = np.random.default_rng(0).integers(0, 2**62, 2**18)
+    parcels = shingles.Cells(cells, nothing, nothing).parcels(keys % cells, keys, keys)
+    assert len(keys) / len(parcels) > 40
+
+
 def test_texts_of_stock_paragraphs_are_told_apart_before_tokens_are_attached(spark, monkeypatch):
     rng, stock = random.Random(0), [prose(seed, 25) for seed in range(60)]
     picks = [rng.sample(stock, 8) for _ in range(4000)]

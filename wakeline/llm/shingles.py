@@ -2,7 +2,9 @@
 
 A shingle is a 64-bit hash of consecutive words. To count them, postings are dealt into *cells* of
 bounded size, first by shingle and then back by document. The postings that a block of texts has for
-one cell travel as one packed row, which costs a fraction of a row for each.
+one cell travel as one packed row, a *parcel*, which costs a fraction of a row for each. A large
+corpus has more cells than a block has postings. Its parcels therefore go to *regions* of cells
+first, where those of many blocks are packed anew for the single cells.
 """
 
 import math
@@ -38,6 +40,8 @@ FREQUENCY_SHIFT = 55
 
 _POSTINGS_PER_CELL = 2**19
 _POSTING_BLOCK_BYTES = 2 * 2**20
+# With more cells than this, a block would have only a handful of postings for each.
+_MAX_DIRECT_CELLS = 2**15
 # A cell tells its shingles apart by this many of their high bytes; its number stands for the rest.
 _NAME_BYTES = 6
 # One posting in 2^12 is looked at to learn which shingles would overfill a cell.
@@ -46,6 +50,8 @@ _MAX_HOT_SHINGLES = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
+_PARCEL = "cell int, keys binary, shingles binary"
+
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, ascending, and their offsets. A short text is one shingle."""
@@ -118,17 +124,37 @@ class Cells:
         order = np.argsort(shingles)
         return cls(n_cells, shingles[order], hot["frequency"].to_numpy()[order])
 
+    @property
+    def per_region(self) -> int:
+        """The number of consecutive cells whose postings first travel together."""
+        return 1 if self.count <= _MAX_DIRECT_CELLS else math.isqrt(self.count)
+
+    @property
+    def parcel_columns(self) -> str:
+        """The schema of ``parcels``."""
+        return _PARCEL if self.per_region == 1 else f"{_PARCEL}, cells binary"
+
     def parcels(self, cell: np.ndarray, keys: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
-        """Pack postings into one row for each cell that has any."""
-        order = np.argsort(cell.astype(np.min_scalar_type(self.count)), kind="stable")
-        firsts = np.flatnonzero(run_starts(cell[order]))
-        offsets = np.append(firsts, len(cell))
-        columns = {
-            "cell": cell[order[firsts]].astype(np.int32),
-            "keys": binary_array(keys[order], offsets),
-            "shingles": binary_array(shingles.take(order, axis=0), offsets),
-        }
-        return pa.record_batch(columns)
+        """Pack postings into one row for each cell, or each region, that has any."""
+        addresses = {} if self.per_region == 1 else {"cells": cell.astype(np.int32)}
+        return _pack(cell // self.per_region, keys=keys, shingles=shingles, **addresses)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Bring the postings of ``parcels`` to their cells. Several tasks may share a region."""
+        if self.per_region > 1:
+            tasks = shuffle_partitions(parcels.sparkSession)
+            salt = F.pmod(F.xxhash64("keys"), math.ceil(4 * tasks * self.per_region / self.count))
+            by_region = parcels.repartition("cell", salt).sortWithinPartitions("cell")
+            parcels = by_region.mapInArrow(_repack, _PARCEL)
+        return _by_cell(parcels)
+
+
+def _pack(cell: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(cell.astype(np.min_scalar_type(cell.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(run_starts(cell[order]))
+    offsets = np.append(firsts, len(cell))
+    packed = {name: binary_array(of.take(order, axis=0), offsets) for name, of in fields.items()}
+    return pa.record_batch({"cell": cell[order[firsts]].astype(np.int32), **packed})
 
 
 def _unpack(parcels: pa.Table, column: str) -> np.ndarray:
@@ -136,6 +162,13 @@ def _unpack(parcels: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint8), *chunks])
 
 
+def _repack(batches: Batches) -> Batches:
+    for parcels in map(pa.table, batches):
+        keys = _unpack(parcels, "keys").view(np.int64)
+        shingles = _unpack(parcels, "shingles").reshape(len(keys), -1)
+        yield _pack(_unpack(parcels, "cells").view(np.int32), keys=keys, shingles=shingles)
+
+
 def _post(batches: Batches, width: int, cells: Cells) -> Batches:
     for batch in batches:
         for rows, texts in text_blocks(batch["text"], _POSTING_BLOCK_BYTES):
@@ -201,8 +234,7 @@ def with_shared_shingles(
         ascending = (np.sort(shingles[start:end]) for start, end in bounds)
         return finish(rows.drop_columns("cell"), [each[run_starts(each)] for each in ascending])
 
-    parcel_columns = "cell int, keys binary, shingles binary"
-    postings = texts.mapInArrow(partial(_post, width=width, cells=cells), parcel_columns)
-    shared = _by_cell(postings).applyInArrow(count_cell, parcel_columns)
+    postings = texts.mapInArrow(partial(_post, width=width, cells=cells), cells.parcel_columns)
+    shared = cells.deliver(postings).applyInArrow(count_cell, cells.parcel_columns)
     homes = wanted.withColumn("cell", F.pmod("key", F.lit(cells.count)).cast("int"))
-    return _by_cell(homes).cogroup(_by_cell(shared)).applyInArrow(gather, result_columns)
+    return _by_cell(homes).cogroup(cells.deliver(shared)).applyInArrow(gather, result_columns)
