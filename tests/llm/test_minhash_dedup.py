@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import assert_matches_sql, documents, odd_rows, prose
 from tests.llm.test_jaccard_join import by_all_pairs, variants
 from wakeline.llm import minhash_dedup, set_blocks, tiles
-from wakeline.llm.minhash_dedup import minhash_groups
+from wakeline.llm.minhash_dedup import drop_minhash_duplicates, minhash_groups
 from wakeline.llm.odd_sketch import Sketcher, distance_distribution, distances
 from wakeline.llm.queries import minhash_duplicates
 from wakeline.llm.queries_sql import KEPT_NEAR_DUPLICATES
@@ -19,7 +19,7 @@ def assert_as_all_pairs(spark, rows, width, percent, clashing=False):
     result = minhash_groups(documents(spark, rows, clashing), width, percent / 100)
     groups = by_all_pairs(rows, width, percent)
     expected = ((doc_id, size, least, doc_id == least) for doc_id, size, least, _ in groups)
-    assert Counter(map(tuple, result.collect())) == Counter(expected)
+    assert Counter(row[:4] for row in result.collect()) == Counter(expected)
 
 
 def edited(text, n_copies, n_edits):
@@ -74,6 +74,25 @@ def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatc
     assert {row.component_id for row in minhash_groups(docs).collect()} == {0}
 
 
+def test_the_estimates_show_how_far_a_chain_of_links_has_led(spark):
+    words = [f"word{number}" for number in range(1400)]
+    chain = [(n, " ".join(words[50 * n : 50 * n + 1000])) for n in range(9)]
+    groups = minhash_groups(documents(spark, [*chain, (9, chain[0][1]), (10, "alone")]), width=1)
+    rows = sorted(groups.collect())
+    assert [row.component_id for row in rows] == [0] * 10 + [10]
+    # The higher the similarity, the more precise its estimate.
+    for row, exact in zip(rows, [*((1000 - 50 * n) / (1000 + 50 * n) for n in range(9)), 1, 1]):
+        assert row.estimated_similarity == pytest.approx(exact, abs=0.2 * (1 - exact) ** 0.5)
+
+
+def test_dropping_keeps_the_least_id_of_each_group_unchanged(spark):
+    text, other = prose(1, 200), prose(2, 200)
+    rows = [(9, text), (4, text + " more"), (None, text), (7, other), (7, other)]
+    docs = documents(spark, [*rows, (1, ""), (2, None), (None, prose(3, 50))], clashing=True)
+    kept = drop_minhash_duplicates(docs).orderBy("doc_id").collect()
+    assert [row.doc_id for row in kept] == [None, 1, 2, 4, 7] and set(kept) <= set(docs.collect())
+
+
 def test_odd_rows_and_clashing_columns(spark):
     longer = [(None, prose(8, 61)), (20, prose(9, 61)), (21, prose(10, 199_990))]
     assert_as_all_pairs(spark, odd_rows() + longer, 1, 60, clashing=True)

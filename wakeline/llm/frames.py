@@ -56,6 +56,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def without_keys(docs: DataFrame, losers: DataFrame, unique_ids: bool) -> DataFrame:
+    """One unchanged row for each ``row_key`` that is not a ``key`` of the stored ``losers``."""
+    rows = docs.select(row_key(unique_ids).alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(losers), "key", "left_anti")
+    return (kept if unique_ids else kept.dropDuplicates(["key"])).select("row.*")
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Unless the session has a limit of its own, limit Arrow batches to 4 MiB from now on.
 

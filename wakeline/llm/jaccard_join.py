@@ -31,6 +31,7 @@ from wakeline.llm.frames import (
     store,
     use_small_batches,
     whole_text,
+    without_keys,
 )
 from wakeline.llm.odd_sketch import Sketcher, distance, distances
 from wakeline.llm.prefixes import signatures
@@ -219,6 +220,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     unique_ids = has_unique_ids(docs)
     summaries, sets = _link_sets(docs, unique_ids, width, similarity)
     losers = store(salted_join(summaries, sets, "digest").where("key <> first.key").select("key"))
-    rows = docs.select(row_key(unique_ids).alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_small(losers), "key", "left_anti")
-    return (kept if unique_ids else kept.dropDuplicates(["key"])).select("row.*")
+    return without_keys(docs, losers, unique_ids)

@@ -30,6 +30,7 @@ from wakeline.llm.frames import (
     store,
     use_small_batches,
     whole_text,
+    without_keys,
 )
 from wakeline.llm.odd_sketch import Sketcher, distance, distances
 from wakeline.llm.set_blocks import block_count, facing_blocks, local_roots, overlaps
@@ -37,6 +38,9 @@ from wakeline.llm.shingles import shingle_sets
 from wakeline.llm.tiles import screen_buckets
 from wakeline.operators.skew import look_up, salted_join
 
+MAX_SAMPLES = 256
+MISS_RATE = 1e-6
+
 Batches = Iterator[pa.RecordBatch]
 
 _SKETCHED = (
@@ -172,18 +176,64 @@ def _components(
     )
 
 
+def _grouped_sets(sets: DataFrame, roots: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The sets that have copies or links, each with the first row of its group."""
+    members = roots.toDF("key", "root").union(roots.selectExpr("root key", "root").distinct())
+    grouped = store(
+        sets.join(members, "key", "left")
+        .where("root IS NOT NULL OR copies > 1")
+        .selectExpr("digest", "first", "sketch", "coalesce(root, key) AS root")
+    )
+    heads = grouped.groupBy("root").agg(F.min(F.struct("first", "sketch")).alias("head"))
+    return store(
+        salted_join(grouped, heads, "root").select(
+            "digest",
+            F.col("head.first.doc_id").alias("first_id"),
+            F.col("head.first.key").alias("first_key"),
+            sketcher.similarity("sketch", "head.sketch").alias("estimate"),
+        )
+    )
+
+
+def _grouped_rows(
+    docs: DataFrame, unique_ids: bool, width: int, similarity: float, sketcher: Sketcher
+) -> DataFrame:
+    """Each row's ``key``, ``doc_id`` and ``size`` and, unless it is alone, its group."""
+    if width < 1:
+        raise ValueError("Shingles need a word.")
+    use_small_batches(docs.sparkSession)
+    key = row_key(unique_ids).alias("key")
+    rows = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
+    sketched = store(rows.mapInArrow(partial(_sketch, width=width, sketcher=sketcher), _SKETCHED))
+
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
+    summaries = (F.any_value(name).alias(name) for name in ("size", "buckets", "sketch"))
+    sets = store(
+        sketched.where("size > 0")
+        .groupBy("digest")
+        .agg(first, F.count("*").alias("copies"), *summaries)
+        .withColumn("key", F.col("first.key"))
+    )
+    texts = rows if unique_ids else rows.dropDuplicates(["key"])
+    threshold = Fraction(similarity).limit_denominator(10_000)
+    roots = _components(texts, sets, width, sketcher.reach, threshold)
+    return look_up(sketched, _grouped_sets(sets, roots, sketcher), "digest", "left")
+
+
 def minhash_groups(
     docs: DataFrame,
     width: int = 5,
     similarity: float = 0.8,
-    max_samples: int = 256,
-    miss_rate: float = 1e-6,
+    max_samples: int = MAX_SAMPLES,
+    miss_rate: float = MISS_RATE,
 ) -> DataFrame:
     """Group the documents whose sets of ``width``-word shingles reach this Jaccard similarity.
 
     Words are split at ASCII white space, with A-Z in lower case; a text of fewer words is one
     shingle. Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least
-    id that links lead to, its own included) and ``kept`` (true if that is its own id).
+    id that links lead to, its own included), ``kept`` (true if that is its own id) and the
+    sketches' ``estimated_similarity`` to the kept document, which is low where only a chain of
+    links leads to it.
 
     Every link is confirmed on the full sets, and a similarity exactly at the threshold links. The
     bands and the sketches each overlook such a pair with a chance of at most ``miss_rate``. More
@@ -194,36 +244,27 @@ def minhash_groups(
     are kept, only if no row of their group has an id. Further columns are ignored, and an empty
     table gives no rows. A text of any length is taken whole, at some tens of bytes per word.
     """
-    if width < 1:
-        raise ValueError("Shingles need a word.")
     sketcher = Sketcher.tuned(similarity, max_samples, miss_rate)
-    use_small_batches(docs.sparkSession)
-    unique_ids = has_unique_ids(docs)
-    key = row_key(unique_ids).alias("key")
-    rows = docs.select(key, F.col("doc_id").cast("long"), whole_text().alias("text"))
-    sketched = store(rows.mapInArrow(partial(_sketch, width=width, sketcher=sketcher), _SKETCHED))
-
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
-    sets = store(
-        sketched.where("size > 0")
-        .groupBy("digest")
-        .agg(first, *(F.any_value(name).alias(name) for name in ("size", "buckets", "sketch")))
-        .withColumn("key", F.col("first.key"))
-    )
-    texts = rows if unique_ids else rows.dropDuplicates(["key"])
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    roots = _components(texts, sets, width, sketcher.reach, threshold)
-
-    linked = store(
-        sets.join(roots.withColumnRenamed("node", "key"), "key", "left").selectExpr(
-            "digest", "first", "coalesce(root, key) AS root"
-        )
-    )
-    names = linked.groupBy("root").agg(F.min("first.doc_id").alias("least_id"))
-    named_sets = salted_join(linked.drop("first"), names, "root")
-    return salted_join(sketched, named_sets, "digest", "left").selectExpr(
+    return _grouped_rows(docs, has_unique_ids(docs), width, similarity, sketcher).selectExpr(
         "doc_id",
         "size AS n_shingles",
-        "coalesce(least_id, doc_id) AS component_id",
-        "doc_id <=> coalesce(least_id, doc_id) AS kept",
+        "coalesce(first_id, doc_id) AS component_id",
+        "doc_id <=> coalesce(first_id, doc_id) AS kept",
+        "coalesce(estimate, 1D) AS estimated_similarity",
     )
+
+
+def drop_minhash_duplicates(
+    docs: DataFrame,
+    width: int = 5,
+    similarity: float = 0.8,
+    max_samples: int = MAX_SAMPLES,
+    miss_rate: float = MISS_RATE,
+) -> DataFrame:
+    """Of each group of ``minhash_groups`` keep one row with the least id, its columns unchanged.
+
+    Of rows with the same id and text one stays, even if the text has no words.
+    """
+    sketcher, unique_ids = Sketcher.tuned(similarity, max_samples, miss_rate), has_unique_ids(docs)
+    grouped = _grouped_rows(docs, unique_ids, width, similarity, sketcher)
+    return without_keys(docs, store(grouped.where("key <> first_key").select("key")), unique_ids)

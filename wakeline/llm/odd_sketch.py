@@ -84,3 +84,8 @@ class Sketcher:
         """Each set's parity bitmap, as 64-bit words."""
         offsets = np.arange(len(samples) + 1) * samples.shape[1]
         return parity_bitmaps(samples.reshape(-1), offsets, SKETCH_BITS)
+
+    def similarity(self, a: str, b: str) -> Column:
+        """The Jaccard similarity that two columns of sketches suggest; 0 if they look unrelated."""
+        differing_samples = -SKETCH_BITS / 4 * F.log(1 - 2 * distance(a, b) / SKETCH_BITS)
+        return F.greatest(1 - differing_samples / (self.n_bands * self.band_size), F.lit(0.0))

@@ -92,7 +92,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group at a similarity of 0.85 on three-word shingles, found by MinHash."""
-    return minhash_groups(read_documents(spark, tables_dir), width=3, similarity=0.85)
+    groups = minhash_groups(read_documents(spark, tables_dir), width=3, similarity=0.85)
+    return groups.drop("estimated_similarity")
 
 
 def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
