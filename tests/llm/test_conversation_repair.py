@@ -13,9 +13,11 @@ from tests.llm.dialogues import (
     conversations,
     odd_turns,
     plain_repair,
+    sha256,
 )
-from wakeline.llm.conversation_repair import repair_conversations, repair_report
+from wakeline.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from wakeline.llm.edit_tables import PADDING, TRUNCATED, UNUSABLE, EditCosts, EditTables
+from wakeline.llm.frames import store
 
 
 def searched(symbols, costs):
@@ -78,6 +80,19 @@ def test_a_conversation_with_a_third_of_all_rows_is_repaired_in_parts(spark, as_
     assert_as_plain_repair(spark, rows, part_bytes=1000)
 
 
+def test_repaired_turns_are_numbered_through_all_parts(spark):
+    rows = chatter(3, [90, 1, *[5] * 20], n_texts=40)
+    repaired = store(repair_conversations(conversations(spark, rows), part_bytes=1000))
+    table = sorted(repaired_turns(repaired).collect())
+    assert repaired.where("conv_id = 0").count() > 3
+    for conv_id, before in by_conversation(rows).items():
+        own = [row for row in table if row.conv_id == conv_id]
+        texts = {turn: text for turn, _, text in before}
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert all(row.text == texts.get(row.source_turn, "") for row in own)
+        assert sha256("\n".join(f"{r.role}:{r.text}" for r in own)) == plain_repair(before)[-1]
+
+
 def test_odd_rows_whole_and_in_parts(spark):
     assert_as_plain_repair(spark, odd_turns())
     assert_as_plain_repair(spark, odd_turns(), part_bytes=70)

@@ -20,7 +20,7 @@ from wakeline.llm.arrays import flatten
 from wakeline.llm.conversations import EMPTY_SHA256, TURN_ORDER, joined_sha256, plain_turns
 from wakeline.llm.edit_tables import START, STATES, EditCosts, EditTables
 from wakeline.llm.frames import store
-from wakeline.operators.ordered import Earlier, OrderedGroups
+from wakeline.operators.ordered import Earlier, OrderedGroups, rows_before
 from wakeline.operators.skew import keep_groups, look_up, salted_join
 
 PART_BYTES = 4 * 2**20
@@ -197,6 +197,20 @@ def repair_conversations(
     return repaired_whole(others).union(in_parts)
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """A stored result of ``repair_conversations`` as a table of turns like the one it was given.
+
+    ``turn`` counts from 0 without gaps. ``source_turn`` is the former number, null if inserted.
+    """
+    cut = repaired.where("NOT whole")
+    first = F.sum(F.size("turns")).over(rows_before(["conv_id"], ["part"])).alias("first")
+    placed = cut.join(cut.select("conv_id", "part", first), ["conv_id", "part"])
+    parts = repaired.where("whole").unionByName(placed, allowMissingColumns=True)
+    return parts.select("conv_id", "first", F.posexplode("turns")).selectExpr(
+        "conv_id", "zeroifnull(first) + pos AS turn", "col.role", "col.text", "col.turn source_turn"
+    )
+
+
 def repair_report(repaired: DataFrame) -> DataFrame:
     """One row per conversation of ``repair_conversations``: its counts, audit and a checksum.
 
