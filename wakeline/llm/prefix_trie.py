@@ -31,7 +31,8 @@ class PrefixTrie:
     the subtree: ``n_leaves``, and ``saved_tokens``, the UTF-8 bytes of text that need not be
     repeated if the members of each node share it.
 
-    ``ends`` lists the ``conv_ids`` that end at a node, ascending, in parts of bounded size.
+    ``ends`` lists the ``conv_ids`` that end at a node, ascending, in parts of bounded size. A part
+    is ``whole`` if the node has no other.
     """
 
     nodes: DataFrame
@@ -41,7 +42,9 @@ class PrefixTrie:
         """The nodes with ``ends_sha256``, a checksum of the ids ending there, joined by commas."""
         node = ["conv_id", "depth"]
         text = F.array_join(F.col("conv_ids").cast("array<string>"), ",").alias("text")
-        digests = joined_sha256(self.ends.select(*node, "part", text), node, ",")
+        parts = self.ends.select(*node, "part", "whole", text)
+        at_once = parts.where("whole").select(*node, F.sha2("text", 256).alias("sha256"))
+        digests = at_once.union(joined_sha256(parts.where("NOT whole"), node, ","))
         joined = self.nodes.join(digests, node, "left").fillna({"sha256": EMPTY_SHA256})
         return joined.withColumnRenamed("sha256", "ends_sha256")
 
@@ -156,9 +159,10 @@ def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Pr
     weighted = _weighted_prefixes(prefixes, sequences)
     passing = weighted.groupBy("node").agg(*named(least=F.min("conv_id"), n_rows=F.count("*")))
     shared = store(passing.where("n_rows > 1"))
-    placed_ends = (
-        ends.join(sequences.rows.selectExpr("end AS node", "conv_id"), "node")
+    placed_ends = store(
+        ends.join(sequences.rows.selectExpr("end AS node", "conv_id", "weight"), "node")
         .join(shared, "node", "left")
-        .selectExpr("coalesce(least, conv_id) AS conv_id", "depth", "part", "conv_ids")
+        .withColumn("whole", F.size("conv_ids") == F.col("weight"))
+        .selectExpr("coalesce(least, conv_id) AS conv_id", "depth", "part", "whole", "conv_ids")
     )
     return PrefixTrie(_aggregate(weighted, shared, sequences.sizes), placed_ends)
