@@ -44,6 +44,9 @@ MAX_FETCHED_BYTES = 4 * 2**20
 
 _PARTIAL = "stack int, part int, sums binary"
 
+# The measured time of a hidden unit, relative to one with relu.
+_UNIT_COSTS = {"identity": 0.2, "tanh": 1.8, "relu": 1.0}
+
 
 @dataclass(frozen=True)
 class ShardedRows:
@@ -165,9 +168,9 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, int],
 
 
 def _cost(stack: Stack) -> float:
-    """The rough time per row, in hidden units. Linear networks collapse and cost little."""
-    units = len(stack.alpha) * (3 + (0 if stack.activation == "identity" else stack.hidden_size))
-    return 2 * units if stack.solver == "lbfgs" else units + 150
+    """The rough time per row, in hidden units. Small batches add a fixed cost per stack."""
+    units = len(stack.alpha) * (5 + _UNIT_COSTS[stack.activation] * stack.hidden_size)
+    return 2 * units + 50 if stack.solver == "lbfgs" else units + 230
 
 
 def _partial(stack: int, part: int, sums: np.ndarray) -> pa.RecordBatch:
