@@ -13,7 +13,7 @@ from dataclasses import astuple
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -117,6 +117,12 @@ class NetworkModel(_Stage, Model, HasFeaturesCol, HasPredictionCol):
     )
     outputBias = _param("outputBias", TypeConverters.toFloat, "the bias of the output")
 
+    @classmethod
+    def of(cls, network: Network) -> NetworkModel:
+        """A network's layers, which take vectors that are scaled already."""
+        weights = {"units": network.units.tolist(), "outputBias": network.output_bias}
+        return cls(activation=network.activation, **weights)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         activation, units, bias = map(self.getOrDefault, ("activation", "units", "outputBias"))
         inputs = _inputs(self.getFeaturesCol(), len(units[0]) - 2)
@@ -125,6 +131,14 @@ class NetworkModel(_Stage, Model, HasFeaturesCol, HasPredictionCol):
         return dataset.withColumn(self.getPredictionCol(), F.nanvl(predicted, F.lit(None)))
 
 
+def as_pipeline(network: Network) -> PipelineModel:
+    """A network with its scaler as a model of ``pyspark.ml`` that takes unscaled rows."""
+    names, scaler = list(network.scaler.features), network.scaler
+    mean, scale = ([values[name] for name in names] for values in (scaler.mean, scaler.scale))
+    scaling = FeatureScalerModel(inputCols=names, mean=mean, scale=scale)
+    return PipelineModel([scaling, NetworkModel.of(network)])
+
+
 class _Regressor(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
     """Learns from the rows whose vector and label are finite, and fails if there is none."""
 
@@ -145,8 +159,7 @@ class _Regressor(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCo
         raise ValueError("There is no complete row to learn from.")
 
     def _model_of(self, network: Network) -> NetworkModel:
-        weights = {"units": network.units.tolist(), "outputBias": network.output_bias}
-        return self._copyValues(NetworkModel(activation=network.activation, **weights))
+        return self._copyValues(NetworkModel.of(network))
 
 
 class RidgeRegressor(_Regressor):

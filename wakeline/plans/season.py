@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +14,14 @@ from wakeline.operators.activity import summarise_trips
 from wakeline.operators.cleaning import CLEAN, with_verdicts
 from wakeline.operators.distributions import speed_boxes
 from wakeline.operators.dives import numbered_dives
-from wakeline.operators.evaluation import degree_errors, error_degrees
+from wakeline.operators.evaluation import PREDICTED, degree_errors, error_degrees
 from wakeline.operators.kinematics import surface_tracks, with_speeds
 from wakeline.operators.lines import line_pieces
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.resample import bin_means
 from wakeline.plans.analysis import final_rows
 from wakeline.plans.ingest import read_latest_exports
-from wakeline.schema import LINE, TIME_ORDER, TRACK
+from wakeline.schema import FEATURES, LINE, TIME_ORDER, TRACK
 from wakeline.session import side_by_side
 from wakeline.sources.landing import Landing
 from wakeline.sources.scratch import materialize
@@ -78,24 +79,35 @@ def report_trips(spark: SparkSession, source: Landing | LineSource, output_dir:
     return write_table(trips, f"{output_dir}/trips")
 
 
+def _predict(rows: DataFrame, models: DataFrame | PipelineModel) -> tuple[DataFrame, Column]:
+    """The rows with finite inputs and their predictions, and an array of the model's id, if any."""
+    if isinstance(models, PipelineModel):
+        no_id = F.lit(None).cast("bigint").alias("model_id")
+        predicted = models.transform(rows.where(all_finite(FEATURES)))
+        return predicted.select(*rows.columns, no_id, PREDICTED), F.array(no_id)
+    networks = [network] if (network := first_usable_network(models)) else []
+    model_ids = F.lit([each.model_id for each in networks]).cast("array<bigint>")
+    return with_predictions(rows.where(all_finite(model_features(models))), networks), model_ids
+
+
 def score_files(
-    spark: SparkSession, source: Landing | LineSource, models: DataFrame, output_dir: str
+    spark: SparkSession,
+    source: Landing | LineSource,
+    models: DataFrame | PipelineModel,
+    output_dir: str,
 ) -> DataFrame:
-    """Apply the first usable saved model to the cleaned rows in the study area.
+    """Apply a stored model to the cleaned rows in the study area.
 
-    Stores each scored row by track in ``predictions``, and each track's errors in ``track_errors``.
-    Without a usable model both are empty.
+    That is the first usable one in a table of saved models, or a pipeline of any family, which has
+    no ``model_id``. Stores each scored row by track in ``predictions``, and each track's errors in
+    ``track_errors``. Without a usable model both are empty.
     """
     files = read_latest_exports(Landing.of(spark, source), output_dir)
-    final, network = side_by_side(
-        spark, lambda: materialize(final_rows(files)), lambda: first_usable_network(models)
-    )
-    networks = [network] if network else []
-    scorable = final.where(in_study_area() & all_finite(model_features(models)))
-    predicted = with_predictions(scorable, networks).withColumn("ae_deg", error_degrees())
+    final = materialize(final_rows(files))
+    predicted, model_ids = _predict(final.where(in_study_area()), models)
+    predicted = predicted.withColumn("ae_deg", error_degrees())
     scored = write_by_track(predicted, f"{output_dir}/predictions", LINE)
 
-    model_ids = F.lit([each.model_id for each in networks]).cast("array<bigint>")
     tracks = files.readable.select(*TRACK, "file_name", F.explode(model_ids).alias("model_id"))
     summaries = (
         _per_track(final, n_rows=F.count("*")),

@@ -24,11 +24,11 @@ from wakeline.learning.estimators import (
 from wakeline.operators.dataset import FOLDS, ROW_ID, with_random_folds
 from wakeline.operators.evaluation import PREDICTED
 from wakeline.plans.modelling import MIN_SCORED_ROWS
+from wakeline.plans.pipelines import load_pipeline, save_pipeline
 from wakeline.schema import FEATURES, LABEL
 from wakeline.session import side_by_side
 from wakeline.sources.scratch import materialize, scratch_scope
-from wakeline.sources.sinks import small_table, write_report, write_table
-from wakeline.sources.versions import current_version, new_version
+from wakeline.sources.sinks import read_result, small_table, write_report, write_table
 
 FAMILIES = {"linear": RidgeRegressor, "trees": TreeRegressor, "network": NetworkRegressor}
 
@@ -156,8 +156,7 @@ def select_model(
 
     def validate_and_save(name: str) -> list[DataFrame]:
         best, unseen = families[name].cross_validate(scaled)
-        with new_version(spark, f"{output_dir}/models/{name}") as folder:
-            PipelineModel([scaler, best]).save(folder)
+        save_pipeline(spark, PipelineModel([scaler, best]), f"{output_dir}/models/{name}")
         return unseen
 
     with scratch_scope(spark):
@@ -172,6 +171,9 @@ def select_model(
     return Selection(store_ranking(ranking), predictions)
 
 
-def load_selected(spark: SparkSession, output_dir: str, family: str) -> PipelineModel:
-    """A family's best model, as ``select_model`` last saved it."""
-    return PipelineModel.load(current_version(spark, f"{output_dir}/models/{family}"))
+def load_selected(spark: SparkSession, output_dir: str, family: str | None = None) -> PipelineModel:
+    """The winning model, or a family's best, as ``select_model`` last saved it."""
+    if family is None:
+        ranking = read_result(spark, f"{output_dir}/ranking").collect()
+        family = min(ranking, key=lambda row: row.rank_test_score).family
+    return load_pipeline(spark, f"{output_dir}/models/{family}")
