@@ -5,9 +5,11 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PolynomialExpansion
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.least_squares import complete_frame, linear_r2, r2
-from tests.odd_tables import labelled_rows, write_tables
+from tests.odd_tables import labelled_rows, logger_texts, write_tables
+from tests.test_file_jobs import write_files
+from wakeline.cli import main
 from wakeline.learning.estimators import (
     FeatureScaler,
     NetworkRegressor,
@@ -19,9 +21,13 @@ from wakeline.learning.network import with_predictions
 from wakeline.learning.shards import sharded
 from wakeline.learning.training import EarlyStopping, Fit, held_out_scores, train
 from wakeline.operators.dataset import FOLDS, Scaler, complete_rows, with_random_folds
+from wakeline.plans.pipelines import export_network
+from wakeline.plans.season import score_files
 from wakeline.plans.selection import FAMILIES, load_selected, select_model
+from wakeline.queries import logger_sql
 from wakeline.queries.models import model_family_selection
 from wakeline.schema import FEATURES
+from wakeline.sources.landing import Landing
 from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
 
@@ -133,6 +139,25 @@ def test_each_familys_best_is_saved_with_its_scaler(spark, selected, rows):
     best = {row.family: row.settings for row in reversed(ranking)}
     assert loaded["trees"].stages[-1].getMaxDepth() == int(best["trees"]["maxDepth"])
     assert loaded["network"].stages[-1].getOrDefault("activation") == best["network"]["activation"]
+    assert load_selected(spark, folder).uid == loaded[ranking[0].family].uid
+
+
+def test_selected_trees_score_raw_files_from_the_command_line(spark, selected, tmp_path):
+    folder, _, saved = selected
+    landing = write_files(tmp_path / "landing", logger_texts())
+    main(["score", landing, f"{folder}/models/trees", str(tmp_path)])
+    scored = read_result(spark, f"{tmp_path}/predictions")
+    again = saved["trees"].transform(scored.drop("direction_pred"))
+    assert scored.count() > 100
+    assert_same_rows(scored, again.select(scored.columns), tolerance=0)
+
+
+def test_an_exported_network_gives_each_track_the_errors_of_the_stored(spark, odd_dir, tmp_path):
+    model = export_network(read_table(spark, odd_dir, "saved_models"), str(tmp_path))
+    landing = Landing(*(read_table(spark, odd_dir, n) for n in ("logger_lines", "logger_files")))
+    errors = score_files(spark, landing, model, str(tmp_path))
+    expected = f"SELECT * REPLACE (NULL AS model_id) FROM ({logger_sql.TRACK_PREDICTION_ERRORS})"
+    assert_same_rows(errors, run_sql(expected, odd_dir)[1])
 
 
 def test_the_callers_candidates_and_columns_with_a_constant_label(spark, tmp_path):

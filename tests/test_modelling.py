@@ -210,7 +210,7 @@ def test_the_whole_study(spark, medium_dir, tmp_path):
     charts = {row.chart: row[1:] for row in contents.collect()}
     assert {name for name in stored if not name.startswith("search/fits/")} == {
         *("trips_per_animal", "summary", "failures", "final", "dataset", "unscaled", "scaled"),
-        *("search/ranking", "search/winners", "search/model", "search/settings"),
+        *("search/fit_log", "search/ranking", "search/winners", "search/model", "search/settings"),
         *("tests/model", "tests/settings", "tests/evaluated", "tests/score", "results"),
         *(f"charts/{name}" for name in (*charts, "temperature_densities", "contents")),
     }

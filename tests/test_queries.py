@@ -66,6 +66,7 @@ STATEMENTS = {
     datasets.scaler_fit: datasets_sql.FEATURE_STATISTICS,
     datasets.kfold_assign: datasets_sql.CONSECUTIVE_FOLDS,
     models.saved_model_scoring: models_sql.MODEL_PREDICTIONS,
+    models.exported_model_scoring: models_sql.SCORABLE_ROW_PREDICTIONS,
     models.saved_model_leaderboard: models_sql.MODEL_LEADERBOARD,
     models.saved_model_feature_reliance: models_sql.FEATURE_RELIANCE,
     models.direction_persistence: models_sql.PERSISTENCE_ERRORS,
@@ -160,6 +161,7 @@ def test_time_zone_and_ansi_mode_change_no_result(spark, odd_dir, configure, que
         datasets.scaler_fit,
         datasets.kfold_assign,
         models.saved_model_scoring,
+        models.exported_model_scoring,
         models.trajectory_forecast,
         streams.stream_five_minute_means,
         streams.stream_track_speeds,

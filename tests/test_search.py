@@ -1,15 +1,19 @@
 """The parameter search: its stopping rule, and taking it up in the middle of its fits."""
 
+from itertools import accumulate
+
 import pytest
 
 from tests.odd_tables import labelled_rows
+from wakeline.cli import main
 from wakeline.learning import search, shards, training
 from wakeline.learning.grid import Settings
-from wakeline.learning.search import GridSearch
+from wakeline.learning.search import Budget, GridSearch
 from wakeline.learning.shards import sharded
 from wakeline.learning.training import EarlyStopping, Fit, held_out_scores, train
 from wakeline.operators.dataset import FOLDS, Scaler
 from wakeline.plans import modelling
+from wakeline.queries.models import search_learning_curves
 from wakeline.schema import TABLES
 
 QUICK, SLOW = Settings("identity", hidden_size=5), Settings("tanh", 0.0005, 10, 0.001, "adam")
@@ -45,8 +49,8 @@ def jobs(monkeypatch):
 def stop_search(rows, path, candidates, n_jobs):
     save, saves = GridSearch._save_running, []
 
-    def save_and_stop(self, fits):
-        saves.append(save(self, fits))
+    def save_and_stop(*arguments):
+        saves.append(save(*arguments))
         if len(saves) == n_jobs:
             raise InterruptedError
 
@@ -99,3 +103,64 @@ def test_a_checkpoint_does_not_count_under_another_rule(rows, tmp_path, jobs):
     stop_search(rows, tmp_path, [SLOW], n_jobs=1)
     scores(rows, tmp_path, [SLOW], EarlyStopping(max_passes=10))
     assert jobs == [(0, FOLDS), (0, FOLDS), (10, FOLDS)]
+
+
+def test_validating_ahead_trains_no_pass_in_vain_and_changes_nothing(rows, monkeypatch):
+    def trained(check_job_rows: float) -> list[Fit]:
+        monkeypatch.setattr(training, "CHECK_JOB_ROWS", check_job_rows)
+        fits = [Fit.start(QUICK, fold, fold) for fold in range(FOLDS)]
+        train(rows, fits)
+        return fits
+
+    for ahead, along in zip(trained(0), trained(float("inf"))):
+        assert ahead.curve == along.curve and (ahead.best_weights == along.best_weights).all()
+        assert ahead.passes == ahead.curve[-1].passes == along.passes - 10
+
+
+def test_the_log_says_how_each_fit_ended(rows, tmp_path):
+    reckless = Settings(solver="sgd", learning_rate_init=50)
+    log = GridSearch(rows, str(tmp_path), EarlyStopping(tolerance=0.01, max_passes=50))
+    ended = log.run([QUICK, Settings("relu", 0.0005, 5, 0.0001, "adam"), reckless]).collect()
+    outcomes = {(row.candidate, row.status, row.score is not None) for row in ended}
+    assert outcomes == {(0, "converged", True), (1, "exhausted", True), (2, "diverged", False)}
+
+
+def test_a_paused_search_ranks_what_has_finished_and_saves_no_model_yet(table, tmp_path):
+    grid = {"activation": ["identity"], "hidden_size": [5], "learning_rate_init": [0.01, 0.0001]}
+
+    def tune(folder: str, **budget: float) -> modelling.SearchOutcome:
+        arguments = {"stopping": EarlyStopping(10, 1, 0.01, 60), "budget": Budget(**budget)}
+        return modelling.tune_network(table, f"{tmp_path}/{folder}", grid, **arguments)
+
+    paused = tune("sittings", jobs=6)
+    assert paused.paused and not (tmp_path / "sittings" / "model").exists()
+    assert dict(paused.ranking.select("candidate", "rank_test_score").collect()) == {0: 1, 1: None}
+    running = paused.fit_log.where("status = 'running'").select("candidate", "passes", "score")
+    assert running.collect() == [(1, 50, None)] * FOLDS
+
+    finished, calm = tune("sittings"), tune("calm")
+    assert not finished.paused and (tmp_path / "sittings" / "model").exists()
+    assert dict(finished.ranking.select("candidate", "run_number").collect()) == {0: 1, 1: 2}
+    first, second = (each.fit_log.drop("run_number").collect() for each in (finished, calm))
+    assert first == second
+
+
+def test_the_command_line_pauses_when_its_minutes_are_up(table, tmp_path, capsys):
+    table.write.parquet(f"{tmp_path}/rows")
+    options = ["--grid", "{}", "--ids", "row_id", "--minutes", "0"]
+    main(["tune", f"{tmp_path}/rows", f"{tmp_path}/tuned", *options])
+    assert "|running|    5|" in capsys.readouterr().out
+
+
+def test_curves_run_unbroken_through_the_pause_and_end_by_the_rule(spark, odd_dir, empty_dir):
+    fits = search_learning_curves(spark, odd_dir).toPandas().groupby(["candidate", "fold"])
+    assert len(fits) == 4 * FOLDS and fits.run_number.max().max() == 2
+    for _, fit in fits:
+        fit = fit.sort_values("passes")
+        scores = fit.validation_r2.tolist()
+        stale = [new < best + 0.001 for new, best in zip(scores[1:], accumulate(scores, max))]
+        ends = [end for end in range(2, len(stale) + 1) if all(stale[end - 2 : end])]
+        assert fit.passes.tolist() == list(range(10, 10 * len(fit) + 1, 10))
+        assert (ends, *set(fit.status)) in [([len(stale)], "converged"), ([], "exhausted")]
+        assert fit.is_best.tolist() == [at == scores.index(max(scores)) for at in range(len(fit))]
+    assert search_learning_curves(spark, empty_dir).isEmpty()

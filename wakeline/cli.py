@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning.grid import GRID
+from wakeline.learning.search import Budget
 from wakeline.operators.outings import LONGEST_PAUSE_HOURS, Colony
 from wakeline.plans.analysis import analyse_files, save_stages
 from wakeline.plans.charts import map_stages
@@ -16,6 +18,7 @@ from wakeline.plans.datasets import compose_archive
 from wakeline.plans.ingest import check_files, ingest_files, salvage_lines
 from wakeline.plans.modelling import tune_network
 from wakeline.plans.outings import cut_outings
+from wakeline.plans.pipelines import holds_pipeline, load_pipeline
 from wakeline.plans.resume import analyse_folder
 from wakeline.plans.season import report_trips, score_files
 from wakeline.plans.selection import CANDIDATES, select_model
@@ -94,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     outings.add_argument("--pause", type=float, default=LONGEST_PAUSE_HOURS, metavar="HOURS")
     tune = on_table("tune", tune_network, "dataset")
     tune.add_argument("--grid", type=json.loads, default=GRID, help="JSON: each setting's values")
+    tune.add_argument(
+        "--minutes", type=float, default=math.inf, help="pause after so long; run again to go on"
+    )
     select = on_table("select", select_model, "dataset")
     select.add_argument(
         "--candidates", type=json.loads, default=CANDIDATES, help="JSON: family and params by name"
@@ -104,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--ids", nargs="+", default=LINE, help="the columns naming a row")
     score = commands.add_parser("score", help=_summary(score_files))
     score.add_argument("folder", help="the folder of input files")
-    score.add_argument("models", help="saved models, such as the table 'model' of another job")
+    score.add_argument("models", help="another job's 'model', or one of the 'models' of 'select'")
     score.add_argument("output_dir", help="the folder under which the results are stored")
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
@@ -120,7 +126,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "query":
         return QUERIES[options.name](spark, options.tables_dir)
     if options.command == "score":
-        return score_files(spark, options.folder, _read(spark, options.models), options.output_dir)
+        load = load_pipeline if holds_pipeline(spark, options.models) else _read
+        return score_files(spark, options.folder, load(spark, options.models), options.output_dir)
 
     rows = _read(spark, options.table)
     if options.command == "arrange":
@@ -129,7 +136,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return cut_outings(rows, options.output_dir, Colony(*options.colony), options.pause)
     columns = options.features, options.label, options.ids
     if options.command == "tune":
-        return tune_network(rows, options.output_dir, options.grid, *columns).ranking
+        budget = Budget(seconds=60 * options.minutes)
+        search = tune_network(rows, options.output_dir, options.grid, *columns, budget=budget)
+        return search.fit_log.groupBy("status").count() if search.paused else search.ranking
     return select_model(rows, options.output_dir, options.candidates, *columns).ranking
 
 

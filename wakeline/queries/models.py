@@ -7,12 +7,16 @@ from wakeline.learning import forecasts, linear, scoring
 from wakeline.learning.baselines import persistence_errors
 from wakeline.learning.grid import GRID
 from wakeline.learning.network import first_usable_network
+from wakeline.learning.search import Budget
 from wakeline.operators.dataset import complete_rows
+from wakeline.operators.search_results import learning_curves
 from wakeline.plans import modelling
 from wakeline.plans.datasets import split_dataset
+from wakeline.plans.pipelines import export_network
 from wakeline.plans.reports import write_model_predictions
 from wakeline.plans.selection import select_model
 from wakeline.sources.scratch import new_folder
+from wakeline.sources.sinks import small_table
 from wakeline.sources.tables import read_table
 
 _PREDICTION = ("row_id", "split", "direction", "direction_pred")
@@ -26,6 +30,12 @@ _NARROW_GRID = {
     "solver": ("adam",),
 }
 _WIDENED_GRID = _NARROW_GRID | {"activation": ("identity", "tanh", "relu")}
+_SOLVER_GRID = {
+    "hidden_size": (10,),
+    "learning_rate_init": (0.01, 0.001),
+    "solver": ("sgd", "adam"),
+}
+_FIRST_SITTING = Budget(jobs=4)
 
 
 def _feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +100,14 @@ def custom_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.where(F.lit(has_enough_rows)).select(*GRID, "run_number", *_SCORES)
 
 
+def search_learning_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every fit of a search over solvers learned, with the search paused once in mid-fit."""
+    rows, output_dir = _feature_rows(spark, tables_dir), new_folder(spark, "paused-search")
+    modelling.tune_network(rows, output_dir, _SOLVER_GRID, budget=_FIRST_SITTING)
+    search = modelling.tune_network(rows, output_dir, _SOLVER_GRID)
+    return learning_curves(search.fit_log, _SOLVER_GRID)
+
+
 def model_family_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a linear model, boosted trees and networks predict for unseen folds, and their ranks."""
     selection = select_model(_feature_rows(spark, tables_dir), new_folder(spark, "selection"))
@@ -112,6 +130,14 @@ def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_model_predictions(rows, models, new_folder(spark, "scoring"))
 
 
+def exported_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the first usable stored network predicts once saved and loaded as a PipelineModel."""
+    model = export_network(_saved_models(spark, tables_dir), new_folder(spark, "export"))
+    if model is None:
+        return small_table(spark, [], "row_id bigint, direction_pred double")
+    return model.transform(_feature_rows(spark, tables_dir)).select("row_id", "direction_pred")
+
+
 def saved_model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored networks ranked by their error on the labelled rows."""
     return scoring.rank_models(_feature_rows(spark, tables_dir), _saved_models(spark, tables_dir))

@@ -44,6 +44,10 @@ FIRST_MODEL_PREDICTIONS = f"""
             THEN 180 * abs(direction - direction_pred) END AS ae_deg
     FROM feature_rows LEFT JOIN ({USABLE} ORDER BY model_id LIMIT 1) ON true"""
 
+SCORABLE_ROW_PREDICTIONS = f"""
+    SELECT row_id, {PREDICTION} AS direction_pred
+    FROM feature_rows JOIN ({USABLE} ORDER BY model_id LIMIT 1) ON {SCORABLE}"""
+
 _RMSE = f"180 * sqrt(avg((direction - ({PREDICTION})) ** 2))"
 _WITHOUT_EACH_FEATURE = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, {_RMSE} AS rmse_deg
