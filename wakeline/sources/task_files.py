@@ -19,24 +19,33 @@ _READ_AHEAD_BYTES = 2**14
 
 def open_folder(folder: str) -> tuple[FileSystem, str]:
     """The file system of a fully qualified Hadoop path, and the path as it understands it."""
-    if folder.startswith("file:"):
+    if is_mounted(folder):
         return LocalFileSystem(), folder.removeprefix("file:")
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
+def is_mounted(folder: str) -> bool:
+    """True if a fully qualified Hadoop path lies in the machines' own file system."""
+    return folder.startswith("file:")
+
+
 def folder_entries(folder: str) -> Iterator[list[FileInfo]]:
-    """The entries of a folder, page by page. A mounted folder is never held in memory whole."""
+    """The entries of a folder, page by page.
+
+    A mounted folder is never held in memory whole, and gives only names, for ``describe`` to
+    examine. Other file systems send sizes and times along.
+    """
     file_system, path = open_folder(folder)
-    if not isinstance(file_system, LocalFileSystem):
+    if not is_mounted(folder):
         entries = file_system.get_file_info(FileSelector(path))
         yield from map(list, batched(entries, ENTRIES_PER_PAGE))
         return
     with os.scandir(os.fsencode(path)) as names:
         for page in batched(names, ENTRIES_PER_PAGE):
-            yield [_describe(file_system, entry.path.decode(errors="replace")) for entry in page]
+            yield [FileInfo(entry.path.decode(errors="replace")) for entry in page]
 
 
-def _describe(file_system: FileSystem, path: str) -> FileInfo:
+def describe(file_system: FileSystem, path: str) -> FileInfo:
     """An entry that cannot be examined is listed without a size, and fails when it is read."""
     try:
         return file_system.get_file_info(path)

@@ -6,22 +6,29 @@ no file passes through one task, and a line's block and place there are the same
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.values import named
 from wakeline.operators.skew import fits_broadcast
+from wakeline.session import shuffle_partitions
 from wakeline.sources.folders import is_folder, qualified
 from wakeline.sources.scratch import materialize
-from wakeline.sources.task_files import block_lines, folder_entries, open_folder
+from wakeline.sources.task_files import (
+    block_lines,
+    describe,
+    folder_entries,
+    is_mounted,
+    open_folder,
+)
 
 BLOCK_BYTES = 8 * 2**20
 TASK_BYTES = 128 * 2**20
@@ -43,27 +50,43 @@ _LISTING = "file_name string, uploaded_at timestamp_ntz, n_bytes bigint"
 _BLOCK_LINES = "file_name string, _block bigint, _error string, line_no bigint, line binary"
 
 
+def _listed(entries: Iterable[FileInfo]) -> pa.RecordBatch:
+    files = [entry for entry in entries if entry.type != FileType.Directory]
+    columns = {
+        "file_name": pa.array([file.base_name for file in files], pa.string()),
+        "uploaded_at": pa.array([file.mtime for file in files], pa.timestamp("us")),
+        "n_bytes": pa.array([file.size for file in files], pa.int64()),
+    }
+    return pa.record_batch(columns)
+
+
 def _list(_: Batches, folder: str, pattern: str) -> Batches:
     for page in folder_entries(folder):
-        matching = (entry for entry in page if fnmatchcase(entry.base_name, pattern))
-        files = [entry for entry in matching if entry.type != FileType.Directory]
-        columns = {
-            "file_name": pa.array([file.base_name for file in files], pa.string()),
-            "uploaded_at": pa.array([file.mtime for file in files], pa.timestamp("us")),
-            "n_bytes": pa.array([file.size for file in files], pa.int64()),
-        }
-        yield pa.record_batch(columns)
+        yield _listed(entry for entry in page if fnmatchcase(entry.base_name, pattern))
+
+
+def _examine(batches: Batches, folder: str) -> Batches:
+    file_system, path = open_folder(folder)
+    for batch in batches:
+        names = batch["file_name"].to_pylist()
+        yield _listed(describe(file_system, f"{path}/{name}") for name in names)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Store the ``file_name``, ``uploaded_at`` (last change, UTC) and ``n_bytes`` of each file.
 
-    No file is opened. A folder can only be paged through from its start, which one task does.
+    No file is opened. A folder's names can only be paged through from its start, which one task
+    does. The slow part in a mounted folder, a request per file for its size, is shared among many.
     """
     if not is_folder(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
-    lister = partial(_list, folder=qualified(spark, folder), pattern=pattern)
-    return materialize(spark.range(1, numPartitions=1).mapInArrow(lister, _LISTING))
+    folder = qualified(spark, folder)
+    lister = partial(_list, folder=folder, pattern=pattern)
+    listing = spark.range(1, numPartitions=1).mapInArrow(lister, _LISTING)
+    if is_mounted(folder):
+        names = listing.select("file_name").repartition(shuffle_partitions(spark), "file_name")
+        listing = names.mapInArrow(partial(_examine, folder=folder), _LISTING)
+    return materialize(listing)
 
 
 def _read_block(
