@@ -1,5 +1,6 @@
 """Analysing a landing folder over several runs, any of which may be stopped."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import is_logger_file
 from wakeline.functions.values import named
+from wakeline.operators.skew import look_up
 from wakeline.operators.timing import select_track
 from wakeline.plans.analysis import FINAL_SCHEMA, final_rows
 from wakeline.plans.ingest import FAILURE_LOG_SCHEMA, dated
@@ -20,13 +22,13 @@ from wakeline.sources.sinks import possible_folders, small_table, track_folder_s
 from wakeline.sources.text_files import LineSource
 
 # The states of a file. One that could not be read is ``UNREADABLE`` and, like a pending one, is
-# taken up by the next run. Faulty content is final.
+# taken up by the next run. The other two states hold until the file changes.
 PENDING, DONE, FAILED = "pending", "done", "failed"
 
 _LISTED = "file_name string, uploaded_at timestamp_ntz, n_bytes bigint"
 _LEDGER = (
-    f"{_LISTED}, status string, run_number bigint, n_rows bigint, time_travel double,"
-    " step string, reason string, line_no bigint, error string"
+    f"{_LISTED}, status string, replaced boolean, run_number bigint, n_rows bigint,"
+    " time_travel double, step string, reason string, line_no bigint, error string"
 )
 
 
@@ -36,6 +38,9 @@ class ResumableAnalysis:
     A run writes two batches of the ledger: first the files that are pending, and last what became
     of them. It counts once that is complete. Rows of a run that stopped before are never read; the
     next run takes its number and replaces them.
+
+    A file in a folder is analysed again if its size or time has changed, say because its upload
+    went on or a bad line was mended. It is then ``replaced``, and only its latest rows count.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -48,16 +53,24 @@ class ResumableAnalysis:
         return (self._ledger.last_batch() or 0) // 2
 
     def take_stock(self, source: Landing | LineSource) -> None:
-        """Enter as pending every logger file, listed now or before, that is not done or failed."""
+        """Enter as pending every logger file that is new, has changed or was never read."""
         ledger, is_settled = self.ledger(), F.col("status").isin(DONE, FAILED)
         no_files = small_table(self._spark, [], _LISTED)
+        version = F.struct("uploaded_at", "n_bytes")
+        known = ledger.select("file_name", "status", "replaced", version.alias("known"))
+        has_changed = F.col("n_bytes").isNotNull() & (version != F.col("known"))
         with scratch_scope(self._spark):
             listing = Landing.of(self._spark, source).listing.where(is_logger_file())
             sized = no_files.unionByName(listing, allowMissingColumns=True)
             listed = sized.select(no_files.columns)
-            new = listed.join(ledger.where(is_settled), "file_name", "left_anti")
+            due = (
+                listed.join(known, "file_name", "left")
+                .where(F.isnull("status") | ~is_settled | has_changed)
+                .withColumn("replaced", (is_settled | F.col("replaced")).eqNullSafe(True))
+                .drop("status", "known")
+            )
             gone = ledger.where(~is_settled).join(listed, "file_name", "left_anti")
-            pending = materialize(new.union(gone.select(new.columns)))
+            pending = materialize(due.union(gone.select(due.columns)))
             if not pending.isEmpty():
                 batch = 2 * self._finished_runs() + 1
                 self._ledger.upsert(pending.withColumn("status", F.lit(PENDING)), batch)
@@ -68,7 +81,7 @@ class ResumableAnalysis:
         if self._ledger.last_batch() != 2 * run_number - 1:
             return
         entered = self._ledger.read_batches([2 * run_number - 1])
-        pending = entered.select("file_name", "uploaded_at", "n_bytes")
+        pending = entered.select("file_name", "uploaded_at", "n_bytes", "replaced")
         with scratch_scope(self._spark):
             files = LoggerFiles.read(Landing(source, pending))
             rows = final_rows(files)
@@ -102,21 +115,32 @@ class ResumableAnalysis:
         log = self._failures.read(through=self._finished_runs())
         return log.withColumnRenamed(BATCH, "run_number")
 
+    def _current_rows(self, folders: Iterable[int] | None = None) -> DataFrame:
+        runs = self._finished_runs()
+        rows = self._rows.read(runs, folders)
+        replaced = self._ledger.read(through=2 * runs).where("replaced")
+        if replaced.isEmpty():
+            return rows.drop(BATCH)
+        last_runs = materialize(replaced.select("file_name", "run_number"))
+        is_latest = F.coalesce("run_number", BATCH) == F.col(BATCH)
+        marked = look_up(rows, last_runs, "file_name", "left")
+        return marked.where(is_latest).drop(BATCH, "run_number")
+
     def rows(self) -> DataFrame:
-        """The final rows of all finished runs."""
-        return self._rows.read(through=self._finished_runs()).drop(BATCH)
+        """The final rows of every file, from the last finished run that read it."""
+        return self._current_rows()
 
     def track(self, animal: int, trip: int) -> DataFrame:
         """The final rows of one track, from the one folder of each run that can hold it."""
         folders = self._spark.range(1).select(possible_folders(animal, trip)).first()
-        rows = self._rows.read(self._finished_runs(), folders)
-        return select_track(rows, animal, trip).drop(BATCH)
+        return select_track(self._current_rows(folders), animal, trip)
 
 
 def analyse_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Analyse only the files that earlier runs into the same output folder have not finished.
 
     Returns the ledger. A file that cannot be read is logged, and is tried again by the next run.
+    So is one that has changed since it was analysed.
     """
     analysis = ResumableAnalysis(spark, output_dir)
     analysis.run(folder)
