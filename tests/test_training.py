@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests.least_squares import linear_r2
 from tests.odd_tables import labelled_rows
@@ -102,6 +103,20 @@ def test_a_diverging_fit_gets_no_score_and_harms_no_other(rows):
     assert score > 0.8 and no_score is None
 
 
+def test_an_extreme_row_in_one_shard_does_not_ruin_the_average(rows, monkeypatch):
+    def score() -> float | None:
+        fit = Fit.start(Settings("identity", hidden_size=10, solver="sgd"), held_out=0)
+        train(training, [fit])
+        return fit.best_r2 if fit.curve and not fit.diverged else None
+
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 500)
+    gradient = F.when(F.col("row_id") == 40, 3e4).otherwise(F.col("temp_gradient"))
+    with sharded(rows.withColumn("temp_gradient", gradient), Scaler.fit(rows)) as training:
+        assert score() == pytest.approx(linear_r2(rows.toPandas()), abs=0.1)
+        monkeypatch.setattr("wakeline.learning.training.RATE_SHARES", ())
+        assert score() is None
+
+
 def test_a_fit_that_diverges_after_a_good_check_gets_neither_score_nor_model(rows):
     fit = Fit.start(Settings(solver="sgd"), held_out=0)
     with sharded(rows, Scaler.fit(rows)) as training:
