@@ -136,13 +136,13 @@ def test_a_stopped_run_leaves_no_trace(spark, landing_dir, same_as_tables, tmp_p
     analysis.run(second)
     finished = analysis.rows().collect()
 
-    def stop_before_the_ledger(table, rows, batch):
-        if table.path.endswith("ledger"):
+    def stop_before_the_outcomes(table, rows, batch):
+        if table.path.endswith("ledger") and "run_number" in rows.columns:
             raise InterruptedError
         return write(table, rows, batch)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchTable, "write", stop_before_the_ledger)
+        patch.setattr(BatchTable, "write", stop_before_the_outcomes)
         analysis.run(first)
     assert (tmp_path / "rows" / "batch-2").exists()
     assert_same_rows(analysis.rows(), finished)
