@@ -66,3 +66,24 @@ def test_upserts_count_only_when_complete_and_survive_snapshots(spark, tmp_path,
     assert_same_rows(table.read(through=0), [(0, 0), (1, 0)])
     opened = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert opened == {"snapshot-1", "batch-2"}
+
+
+def test_a_read_as_of_a_batch_lists_only_the_latest_folders(spark, tmp_path, monkeypatch):
+    listed, find = [], batch_table.current_versions
+
+    def find_and_note(*arguments):
+        listed.extend(found := find(*arguments))
+        return found
+
+    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
+    upserted = BatchTable(spark, f"{tmp_path}/upserted", "id bigint", keys=["id"])
+    appended = BatchTable(spark, f"{tmp_path}/appended", "id bigint")
+    for batch in range(7):
+        row = spark.range(batch, batch + 1, numPartitions=1)
+        upserted.upsert(row, batch)
+        appended.write(row, batch)
+    assert appended.read(through=5).count() == 6
+
+    monkeypatch.setattr(batch_table, "current_versions", find_and_note)
+    assert_same_rows(upserted.read(through=6), [(n, n) for n in range(7)])
+    assert sorted(listed) == ["batch-4", "batch-5", "batch-6", "snapshot-5"]

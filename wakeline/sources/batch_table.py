@@ -34,8 +34,9 @@ class BatchTable:
     part: str | None = None
     order: Sequence[str] = ()
 
-    def _complete(self, kind: str, through: int | None = None) -> dict[int, str]:
-        stored = current_versions(self.spark, self.path, f"{kind}-*")
+    def _complete(self, kind: str, through: int | None = None, since: int = 0) -> dict[int, str]:
+        numbers = range(since, through + 1) if since else "*"
+        stored = current_versions(self.spark, self.path, (f"{kind}-{n}" for n in numbers))
         numbered = {folder_number(name): folder for name, folder in stored.items()}
         return {n: folder for n, folder in numbered.items() if through is None or n <= through}
 
@@ -94,8 +95,11 @@ class BatchTable:
     def _merge(
         self, through: int | None, snapshots_through: int | None, parts: Iterable[int] | None = None
     ) -> DataFrame:
-        snapshots = self._complete("snapshot", snapshots_through)
-        stored = self._complete("batch", through) | snapshots
+        # If one of the last batches has a snapshot, the older folders are not even listed.
+        since = max((through or 0) - BATCHES_PER_SNAPSHOT, 0)
+        if not (snapshots := self._complete("snapshot", snapshots_through, since)) and since:
+            snapshots, since = self._complete("snapshot", snapshots_through), 0
+        stored = self._complete("batch", through, since) | snapshots
         folders = [folder for n, folder in stored.items() if n >= max(snapshots, default=n)]
         if parts is not None:
             pattern = f"part={{{','.join(map(str, parts))}}}"

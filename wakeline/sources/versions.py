@@ -4,7 +4,7 @@ Each write goes to a new sub-folder, ``version-<n>``, and replaces the earlier o
 complete. So a failed rerun leaves the last good result in place, and readers never see half of one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -29,9 +29,13 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     file_system.createNewFile(marker)
 
 
-def current_versions(spark: SparkSession, folder: str, pattern: str) -> dict[str, str]:
-    """The current version of each result in a folder whose name matches a glob pattern."""
-    markers = matching_paths(spark, folder, f"{pattern}/version-*/{_COMPLETE}")
+def current_versions(spark: SparkSession, folder: str, patterns: Iterable[str]) -> dict[str, str]:
+    """The current version of each result in a folder whose name matches one of some glob patterns.
+
+    If those are all plain names, the folder itself is not listed.
+    """
+    alternatives = ",".join(f"{pattern}/version-*" for pattern in patterns)
+    markers = matching_paths(spark, folder, f"{{{alternatives}}}/{_COMPLETE}")
     versions = sorted((marker.rpartition("/")[0] for marker in markers), key=folder_number)
     return {version.split("/")[-2]: version for version in versions}
 
