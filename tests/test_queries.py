@@ -89,6 +89,7 @@ STATEMENTS = {
     searches.cv_remaining_fits: searches_sql.REMAINING_FITS,
     streams.stream_logger_ingest: logger_sql.ACCEPTED_LINES,
     streams.stream_five_minute_means: tracks_sql.SURFACE_MEANS,
+    streams.stream_means_backfill: tracks_sql.SURFACE_MEANS,
     streams.stream_track_status: tracks_sql.TRACK_STATUS,
     streams.stream_track_speeds: tracks_sql.SPEEDS_WITHOUT_POSITIONS,
     streams.stream_direction_scoring: models_sql.FIRST_MODEL_PREDICTIONS,

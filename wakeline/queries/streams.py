@@ -25,6 +25,12 @@ def stream_five_minute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, tables_dir, "fixes")).result()
 
 
+def stream_means_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five-minute means after replaying the fixes as they arrived, so late ones revise them."""
+    job = SurfaceMeans(spark, new_folder(spark, "surface-means"))
+    return replay(job, read_table(spark, tables_dir, "fixes"), arrival="seq")
+
+
 def stream_track_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each track's readings, last contact and last surface position, from a stream of fixes."""
     job = TrackStatus(spark, new_folder(spark, "track-status"))
