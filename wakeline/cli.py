@@ -84,23 +84,23 @@ def _parser() -> argparse.ArgumentParser:
 
     def on_table(name: str, job: Callable, table: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
-        command.add_argument("table", help=f"Parquet rows, such as another job's '{table}'")
+        command.add_argument("table", help=f"Parquet rows, such as {table}")
         command.add_argument("output_dir", help="the folder under which the results are stored")
         return command
 
-    arrange = on_table("arrange", store_track_table, "fixes")
+    arrange = on_table("arrange", store_track_table, "the 'fixes' of 'trips' or 'outings'")
     arrange.add_argument("--name", help="the name of the table in the catalog")
-    outings = on_table("outings", cut_outings, "fixes")
+    outings = on_table("outings", cut_outings, "the 'fixes' of 'trips' or 'arrange'")
     outings.add_argument(
         "--colony", type=float, nargs=3, default=astuple(Colony()), metavar=("LON", "LAT", "KM")
     )
     outings.add_argument("--pause", type=float, default=LONGEST_PAUSE_HOURS, metavar="HOURS")
-    tune = on_table("tune", tune_network, "dataset")
+    tune = on_table("tune", tune_network, "another job's 'dataset'")
     tune.add_argument("--grid", type=json.loads, default=GRID, help="JSON: each setting's values")
     tune.add_argument(
         "--minutes", type=float, default=math.inf, help="pause after so long; run again to go on"
     )
-    select = on_table("select", select_model, "dataset")
+    select = on_table("select", select_model, "another job's 'dataset'")
     select.add_argument(
         "--candidates", type=json.loads, default=CANDIDATES, help="JSON: family and params by name"
     )
