@@ -16,11 +16,11 @@ from wakeline.operators.evaluation import PREDICTED
 from wakeline.schema import FEATURES, model_columns, unit_fields
 from wakeline.sources.sinks import small_table, write_table
 
-# Each activation overwrites its argument.
+# Each activation overwrites its argument. NumPy compares faster with an array than with a scalar.
 ACTIVATIONS = {
     "identity": lambda inputs: inputs,
     "tanh": lambda inputs: np.tanh(inputs, out=inputs),
-    "relu": lambda inputs: np.maximum(inputs, 0, out=inputs),
+    "relu": lambda inputs: np.maximum(inputs, np.zeros(inputs.shape[1:], inputs.dtype), out=inputs),
 }
 
 
