@@ -38,6 +38,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, t
     assert encoded(encoder, texts) == [[*plain_ids(text), encoder.end_id] for text in texts]
 
 
+def test_new_words_keep_their_ids_whatever_they_are_strung_together_with(encoder, plain_ids):
+    endings = [first + second for first in set(FRAGMENTS) for second in set(FRAGMENTS)]
+    texts = [f" {stem}{ending}" for ending in sorted(endings) for stem in ("x", "żó", "\xa0", "7")]
+    assert encoded(encoder, texts) == [[*plain_ids(text), encoder.end_id] for text in texts]
+
+
 def test_a_full_word_table_starts_anew(spark, plain_ids, monkeypatch):
     monkeypatch.setattr(tokenization, "_TABLE_SLOTS", 256)
     small = DocumentEncoder(spark, tokenizer_file("byte_bpe_50k.json"), 3)

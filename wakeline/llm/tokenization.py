@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -38,6 +39,13 @@ _TABLE_IDS = 8 * 2**20
 _BLOCK_BYTES = 2**18
 _ENCODE_BATCH = 1024
 
+# A blank, a character that is no white space, and no further blank. Such words get the same ids
+# when strung together in lines, which saves the library's considerable cost per call.
+_PLAIN_WORD = r"^ [A-Za-z\xc3-\xdf][^ ]*$"
+_WORDS_PER_LINE = 64
+# How byte-level vocabularies spell a blank.
+_BLANK = "Ġ"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -104,7 +112,7 @@ class _WordTable:
             pending = pending[(met[:, 0] != low[pending]) | (met[:, 1] != high[pending])]
         return slots, rows[:, 2].astype(np.int64)
 
-    def keep(self, ids: array, sizes: list[int]) -> np.ndarray:
+    def keep(self, ids: array, sizes: np.ndarray) -> np.ndarray:
         """Take in the ids of some words, laid end to end, and return the words' values."""
         offsets = self.n_ids + offsets_of(sizes)
         self.n_ids = offsets[-1]
@@ -133,16 +141,37 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._known = _WordTable(np.min_scalar_type(largest_id))
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False).items()
+        self._opens_word = np.zeros(largest_id + 1, bool)
+        self._opens_word[[number for token, number in vocabulary if token[:1] == _BLANK]] = True
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode words, add their ids to those of the table, and return their values."""
+    def _encode_each(self, words: pa.Array) -> tuple[array, np.ndarray]:
         ids, sizes = array("I"), []
         for some in batched(words.to_numpy(zero_copy_only=False), _ENCODE_BATCH):
             strings = [word.decode(errors="replace") for word in some]
             for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
                 ids.extend(encoding.ids)
                 sizes.append(len(encoding))
-        return self._known.keep(ids, sizes)
+        return ids, np.array(sizes, np.int64)
+
+    def _encode_plain(self, words: pa.Array) -> tuple[array, np.ndarray]:
+        """The same for plain words. Their blanks tell them apart, unless the model lacks some."""
+        if self._by_word and len(words):
+            texts = Texts.of(words)
+            cuts = np.append(texts.offsets[:-1:_WORDS_PER_LINE], len(texts.data))
+            ids, _ = self._encode_each(binary_array(texts.data, cuts))
+            firsts = np.flatnonzero(self._opens_word[np.asarray(ids)])
+            if len(firsts) == len(words):
+                return ids, np.diff(firsts, append=len(ids))
+        return self._encode_each(words)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode words, add their ids to those of the table, and return their values."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        values = np.zeros(len(words), np.int64)
+        values[plain] = self._known.keep(*self._encode_plain(words.filter(plain)))
+        values[~plain] = self._known.keep(*self._encode_each(words.filter(~plain)))
+        return values
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if not self._known.room or self._known.n_ids > _TABLE_IDS:
