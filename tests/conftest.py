@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
+from wakeline.learning import training
 from wakeline.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from wakeline.schema import TABLES
 from wakeline.session import build_session
@@ -59,6 +60,19 @@ def as_if_huge(configure: Callable[[str, object], None]) -> None:
     configure(BROADCAST_BYTES_SETTING, 0)
 
 
+@pytest.fixture
+def jobs(monkeypatch: pytest.MonkeyPatch) -> list[tuple[int, int]]:
+    """The first pass and the number of fits of every training job."""
+    seen, advance = [], training._advance
+
+    def advance_and_note(rows, fits, passes):
+        seen.append((passes.start, len(fits)))
+        return advance(rows, fits, passes)
+
+    monkeypatch.setattr(training, "_advance", advance_and_note)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.least_squares import complete_frame, linear_r2, r2
 from tests.odd_tables import labelled_rows, write_tables
-from wakeline.learning import search
+from wakeline.learning import search, sittings
 from wakeline.learning.grid import Settings
 from wakeline.learning.scoring import score_rows
 from wakeline.learning.training import EarlyStopping
@@ -141,7 +141,7 @@ def test_a_stopped_search_on_other_columns_goes_on_from_stored_fits(spark, tmp_p
         if len(saved) == 1:
             raise InterruptedError
 
-    monkeypatch.setattr(search, "SAVE_SECONDS", 0)
+    monkeypatch.setattr(sittings, "SAVE_SECONDS", 0)
     monkeypatch.setattr(search.GridSearch, "_save", save_and_stop_once)
     with pytest.raises(InterruptedError):
         tune(rows)
@@ -208,10 +208,11 @@ def test_the_whole_study(spark, medium_dir, tmp_path):
     stored = {str(version.parent.relative_to(tmp_path)) for version in tmp_path.rglob("version-1")}
     contents = read_result(spark, f"{tmp_path}/charts/contents")
     charts = {row.chart: row[1:] for row in contents.collect()}
-    assert {name for name in stored if not name.startswith("search/fits/")} == {
+    assert {name for name in stored if not name.startswith(("search/fits/", "tests/fits/"))} == {
         *("trips_per_animal", "summary", "failures", "final", "dataset", "unscaled", "scaled"),
         *("search/fit_log", "search/ranking", "search/winners", "search/model", "search/settings"),
         *("tests/model", "tests/settings", "tests/evaluated", "tests/score", "results"),
+        "prepared",
         *(f"charts/{name}" for name in (*charts, "temperature_densities", "contents")),
     }
 

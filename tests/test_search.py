@@ -6,10 +6,11 @@ import pytest
 
 from tests.odd_tables import labelled_rows
 from wakeline.cli import main
-from wakeline.learning import search, shards, training
+from wakeline.learning import shards, sittings, training
 from wakeline.learning.grid import Settings
-from wakeline.learning.search import Budget, GridSearch
+from wakeline.learning.search import GridSearch
 from wakeline.learning.shards import sharded
+from wakeline.learning.sittings import Budget
 from wakeline.learning.training import EarlyStopping, Fit, held_out_scores, train
 from wakeline.operators.dataset import FOLDS, Scaler
 from wakeline.plans import modelling
@@ -33,19 +34,6 @@ def rows(table, configure):
         yield training_rows
 
 
-@pytest.fixture
-def jobs(monkeypatch):
-    """The first pass and the number of fits of every training job."""
-    seen, advance = [], training._advance
-
-    def advance_and_note(rows, fits, passes):
-        seen.append((passes.start, len(fits)))
-        return advance(rows, fits, passes)
-
-    monkeypatch.setattr(training, "_advance", advance_and_note)
-    return seen
-
-
 def stop_search(rows, path, candidates, n_jobs):
     save, saves = GridSearch._save_running, []
 
@@ -55,7 +43,7 @@ def stop_search(rows, path, candidates, n_jobs):
             raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(search, "SAVE_SECONDS", 0)
+        patch.setattr(sittings, "SAVE_SECONDS", 0)
         patch.setattr(GridSearch, "_save_running", save_and_stop)
         GridSearch(rows, str(path), SHORT).run(candidates)
 

@@ -10,7 +10,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning.grid import GRID
-from wakeline.learning.search import Budget
+from wakeline.learning.sittings import Budget
 from wakeline.operators.outings import LONGEST_PAUSE_HOURS, Colony
 from wakeline.plans.analysis import analyse_files, save_stages
 from wakeline.plans.charts import map_stages
@@ -96,10 +96,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     outings.add_argument("--pause", type=float, default=LONGEST_PAUSE_HOURS, metavar="HOURS")
     tune = on_table("tune", tune_network, "another job's 'dataset'")
-    tune.add_argument("--grid", type=json.loads, default=GRID, help="JSON: each setting's values")
-    tune.add_argument(
-        "--minutes", type=float, default=math.inf, help="pause after so long; run again to go on"
-    )
+    for command in (tune, commands.choices["study"]):
+        command.add_argument(
+            "--grid", type=json.loads, default=GRID, help="JSON: each setting's values"
+        )
+        command.add_argument(
+            "--minutes", type=float, default=math.inf, help="train so long; run again to go on"
+        )
     select = on_table("select", select_model, "another job's 'dataset'")
     select.add_argument(
         "--candidates", type=json.loads, default=CANDIDATES, help="JSON: family and params by name"
@@ -120,7 +123,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _progress(spark: SparkSession, search_dir: str) -> DataFrame:
+    print("Paused; run the same command again to go on. The fits of the search:")
+    return read_result(spark, f"{search_dir}/fit_log").groupBy("status").count()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.command == "study":
+        budget = Budget(seconds=60 * options.minutes)
+        results = run_study(spark, options.folder, options.output_dir, options.grid, budget)
+        return _progress(spark, f"{options.output_dir}/search") if results.isEmpty() else results
     if options.command in JOBS:
         return JOBS[options.command](spark, options.folder, options.output_dir)
     if options.command == "query":
@@ -138,7 +150,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "tune":
         budget = Budget(seconds=60 * options.minutes)
         search = tune_network(rows, options.output_dir, options.grid, *columns, budget=budget)
-        return search.fit_log.groupBy("status").count() if search.paused else search.ranking
+        return _progress(spark, options.output_dir) if search.paused else search.ranking
     return select_model(rows, options.output_dir, options.candidates, *columns).ranking
 
 

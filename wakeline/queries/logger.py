@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.learning.sittings import Budget
 from wakeline.plans import analysis, charts, ingest, season
 from wakeline.plans.datasets import compose_archive
 from wakeline.plans.resume import ResumableAnalysis
@@ -120,3 +121,11 @@ def study_chart_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "study")
     run_study(spark, _landing(spark, tables_dir), output_dir)
     return read_result(spark, f"{output_dir}/charts/contents")
+
+
+def study_in_sittings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study over two network sizes, paused in its search and finished from stored state."""
+    landing, output_dir = _landing(spark, tables_dir), new_folder(spark, "study")
+    grid = {"hidden_size": (5, 10)}
+    run_study(spark, landing, output_dir, grid, Budget(jobs=3))
+    return run_study(spark, landing, output_dir, grid)

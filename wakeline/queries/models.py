@@ -7,7 +7,7 @@ from wakeline.learning import forecasts, linear, scoring
 from wakeline.learning.baselines import persistence_errors
 from wakeline.learning.grid import GRID
 from wakeline.learning.network import first_usable_network
-from wakeline.learning.search import Budget
+from wakeline.learning.sittings import Budget
 from wakeline.operators.dataset import complete_rows
 from wakeline.operators.search_results import learning_curves
 from wakeline.plans import modelling
