@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.dialogues import by_conversation, conversations, odd_turns, plain_trie
 from wakeline.llm import prefix_trie
 from wakeline.llm.prefix_trie import build_prefix_trie
@@ -60,3 +62,41 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_no_nodes(spark):
     assert_as_plain_trie(spark, [])
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_texts_rebuild_every_conversation_and_no_leaf_lies_inside_another(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    made = branching(3, [150, *(n % 5 + 1 for n in range(90))])
+    rows = odd_turns() + [(100 + conv_id, *rest) for conv_id, *rest in made]
+    sequences = {c: [t[1:] for t in own] for c, own in by_conversation(rows, by_digest).items()}
+    turns = conversations(spark, rows)
+    trie = build_prefix_trie(turns)
+
+    found = trie.with_texts(turns).collect()
+    nodes = {(node.conv_id, node.depth): node for node in found}
+
+    def path(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return [*path(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    ends = trie.ends.collect()
+    assert {c: path(end.conv_id, end.depth) for end in ends for c in end.conv_ids} == sequences
+    assert len(found) == len(plain_trie(sequences)) and nodes[-1, 0].text is None
+
+    def is_covered(c, own):
+        others = ((d, other) for d, other in sequences.items() if other[: len(own)] == own)
+        return any(len(other) > len(own) or d < c for d, other in others)
+
+    kept = {c for c, own in sequences.items() if not is_covered(c, own)}
+    leaves = trie.leaf_turns(turns)
+    assert leaves.columns == turns.columns and len(kept) < len(sequences) - 20
+    assert Counter(leaves.collect()) == Counter(r for r in turns.collect() if r.conv_id in kept)
+
+
+def test_a_trie_of_turnless_conversations_has_a_textless_root_and_no_leaf_turns(spark):
+    turns = conversations(spark, [])
+    trie = build_prefix_trie(turns, spark.range(4, 6).toDF("conv_id"))
+    assert trie.with_texts(turns).select("conv_id", "depth", "text").collect() == [(4, 0, None)]
+    assert trie.leaf_turns(turns).isEmpty()

@@ -16,7 +16,7 @@ from wakeline.functions.values import named
 from wakeline.llm.conversations import EMPTY_SHA256, joined_sha256, plain_turns
 from wakeline.llm.frames import store
 from wakeline.operators.ordered import Earlier, OrderedGroups
-from wakeline.operators.skew import GroupSizes, GroupTable, salted_join
+from wakeline.operators.skew import GroupSizes, GroupTable, keep_groups, salted_join
 
 # The ids in one row of an end list differ only in so many low bits.
 END_LIST_BITS = 16
@@ -48,13 +48,45 @@ class PrefixTrie:
         joined = self.nodes.join(digests, node, "left").fillna({"sha256": EMPTY_SHA256})
         return joined.withColumnRenamed("sha256", "ends_sha256")
 
+    def with_texts(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn; both are null for the root.
+
+        ``turns`` is the table that the trie was built from. With ``ends``, the result holds every
+        conversation whole, but a shared opening only once. A null role or text has become empty.
+        Equal texts collapse before they are shuffled, and one at very many nodes is salted.
+        """
+        places = _in_order(_steps(turns, None)).rows.select("conv_id", "depth", "content")
+        nodes = store(self.nodes.join(places, ["conv_id", "depth"], "left"))
+        texts = plain_turns(turns).select("role", "text").distinct()
+        joined = salted_join(nodes, texts.withColumn("content", _content()), "content", "left")
+        return joined.drop("content")
+
+    def leaf_turns(self, turns: DataFrame) -> DataFrame:
+        """The rows of ``turns`` that remain without copies and mere openings of conversations.
+
+        Of the identical conversations at a leaf, the one with the least id stays, with all its rows
+        and columns unchanged, repeated rows too. Rows without a ``conv_id`` go.
+        """
+        leaves = store(self.nodes.where("n_children = 0").select("conv_id"))
+        rows = turns.select(F.col("conv_id").cast("long"), "turn", F.struct("*").alias("row"))
+        return keep_groups(rows, leaves, ["conv_id"], spread_by="turn").select("row.*")
+
+
+def _content() -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
+
+
+def _in_order(steps: DataFrame) -> OrderedGroups:
+    """The steps of each conversation, numbered by their ``depth``."""
+    ordered = OrderedGroups.of(steps, ["conv_id"], ["is_turn", "turn", "content", "copy"])
+    return ordered.with_earlier(depth=Earlier.count())
+
 
 def _steps(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     """Each turn as a digest and a size, and a step to the root for every conversation."""
-    content = F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
     described = named(
         is_turn=F.lit(True),
-        content=content,
+        content=_content(),
         copy=F.monotonically_increasing_id(),
         n_bytes=F.octet_length("text"),
     )
@@ -84,8 +116,7 @@ def _prefixes(steps: DataFrame) -> DataFrame:
     halves = {name: F.xxhash64(F.lit(name), "depth", "content") for name in ("high", "low")}
     digits = (F.lpad(F.hex(own.bitwiseXOR(F.col(name))), 16, "0") for name, own in halves.items())
     return store(
-        OrderedGroups.of(steps, ["conv_id"], ["is_turn", "turn", "content", "copy"])
-        .with_earlier(depth=Earlier.count())
+        _in_order(steps)
         .with_earlier(**{name: _earlier_xor(own) for name, own in halves.items()})
         .with_columns(node=F.unhex(F.concat(*digits)))
         .rows.select("conv_id", "depth", "turn", "n_bytes", "node")
