@@ -22,6 +22,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, but a path in a ``viewfs`` mount table is traced to where it leads."""
+    file_system, location = hadoop_path(spark, path)
+    if file_system.getUri().getScheme() == "viewfs":
+        return file_system.resolvePath(location).toString()
+    return qualified(spark, path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists and is a folder."""
     file_system, location = hadoop_path(spark, path)

@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import batched
+from urllib.parse import quote
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
@@ -21,7 +22,9 @@ def open_folder(folder: str) -> tuple[FileSystem, str]:
     """The file system of a fully qualified Hadoop path, and the path as it understands it."""
     if is_mounted(folder):
         return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+    # Hadoop writes a path's characters as they are, but Arrow takes a URI.
+    root = re.match("[^/]*(//[^/]*)?", folder)[0]
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + quote(folder.removeprefix(root)))
 
 
 def is_mounted(folder: str) -> bool:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.values import named
 from wakeline.operators.skew import fits_broadcast
 from wakeline.session import shuffle_partitions
-from wakeline.sources.folders import is_folder, qualified
+from wakeline.sources.folders import is_folder, resolved
 from wakeline.sources.scratch import materialize
 from wakeline.sources.task_files import (
     block_lines,
@@ -80,7 +80,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """
     if not is_folder(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
-    folder = qualified(spark, folder)
+    folder = resolved(spark, folder)
     lister = partial(_list, folder=folder, pattern=pattern)
     listing = spark.range(1, numPartitions=1).mapInArrow(lister, _LISTING)
     if is_mounted(folder):
@@ -143,7 +143,7 @@ def scan_files(folder: str, listing: DataFrame, parse: LineParser) -> Scan:
     file's earlier blocks are added afterwards, so that it counts all lines from 1. A file that has
     vanished, has changed its size or cannot be read gives no rows, and does not stop the others.
     """
-    read = partial(_read_blocks, folder=qualified(listing.sparkSession, folder))
+    read = partial(_read_blocks, folder=resolved(listing.sparkSession, folder))
     lines = _blocks(listing).mapInArrow(read, _BLOCK_LINES)
     parsed = materialize(parse(lines.withColumn("line", F.col("line").cast("string"))))
 
