@@ -92,6 +92,7 @@ STATEMENTS = {
     streams.stream_means_backfill: tracks_sql.SURFACE_MEANS,
     streams.stream_track_status: tracks_sql.TRACK_STATUS,
     streams.stream_track_speeds: tracks_sql.SPEEDS_WITHOUT_POSITIONS,
+    streams.stream_track_table: tracks_sql.TRACED_FIXES,
     streams.stream_direction_scoring: models_sql.FIRST_MODEL_PREDICTIONS,
     streams.stream_error_monitor: evaluation_sql.RUN_ERRORS,
 }
@@ -166,6 +167,7 @@ def test_time_zone_and_ansi_mode_change_no_result(spark, odd_dir, configure, que
         models.trajectory_forecast,
         streams.stream_five_minute_means,
         streams.stream_track_speeds,
+        streams.stream_track_table,
         streams.stream_direction_scoring,
     ]
 )

@@ -24,7 +24,12 @@ from wakeline.plans.season import report_trips, score_files
 from wakeline.plans.selection import CANDIDATES, select_model
 from wakeline.plans.study import run_study
 from wakeline.plans.track_store import TrackStore
-from wakeline.plans.track_table import store_track_table
+from wakeline.plans.track_table import (
+    add_delivery,
+    compact_track_table,
+    open_track_table,
+    store_track_table,
+)
 from wakeline.queries import datasets, evaluation, logger, models, searches, streams, tracks
 from wakeline.schema import FEATURES, LABEL, LINE
 from wakeline.session import build_session
@@ -89,7 +94,14 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     arrange = on_table("arrange", store_track_table, "the 'fixes' of 'trips' or 'outings'")
-    arrange.add_argument("--name", help="the name of the table in the catalog")
+    add = on_table("add", add_delivery, "the 'fixes' of 'trips' or 'outings'")
+    add.add_argument("delivery", help="a name for these readings, such as their date")
+    compact = commands.add_parser("compact", help=_summary(compact_track_table))
+    compact.add_argument("output_dir", help="the output folder of 'arrange'")
+    for command in (arrange, compact):
+        command.add_argument("--buckets", type=int, help="the number of buckets")
+    for command in (arrange, add, compact):
+        command.add_argument("--name", help="the name of the table in the catalog")
     outings = on_table("outings", cut_outings, "the 'fixes' of 'trips' or 'arrange'")
     outings.add_argument(
         "--colony", type=float, nargs=3, default=astuple(Colony()), metavar=("LON", "LAT", "KM")
@@ -140,10 +152,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "score":
         load = load_pipeline if holds_pipeline(spark, options.models) else _read
         return score_files(spark, options.folder, load(spark, options.models), options.output_dir)
+    if options.command == "compact":
+        compact_track_table(spark, options.output_dir, options.buckets)
+        return open_track_table(spark, options.output_dir, options.name)
 
     rows = _read(spark, options.table)
     if options.command == "arrange":
-        return store_track_table(rows, options.output_dir, options.name)
+        return store_track_table(rows, options.output_dir, options.name, options.buckets)
+    if options.command == "add":
+        add_delivery(rows, options.output_dir, options.delivery)
+        return open_track_table(spark, options.output_dir, options.name)
     if options.command == "outings":
         return cut_outings(rows, options.output_dir, Colony(*options.colony), options.pause)
     columns = options.features, options.label, options.ids

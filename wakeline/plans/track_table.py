@@ -1,6 +1,7 @@
 """Storing the readings once by track and time, so that later jobs need not shuffle them."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,14 +9,30 @@ from pyspark.sql.types import StructType
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.pieces import PIECE, dealt_by_piece
 from wakeline.schema import TABLES, TIME_ORDER, TRACK
-from wakeline.session import shuffle_partitions
-from wakeline.sources.buckets import check_replaceable, mark_buckets, register
-from wakeline.sources.folders import input_bytes
+from wakeline.session import shuffle_partitions, unless_set
+from wakeline.sources.buckets import (
+    DELIVERIES,
+    bucket_count,
+    check_replaceable,
+    delivery_folders,
+    mark_buckets,
+    read_buckets,
+    register,
+)
+from wakeline.sources.folders import hadoop_path, input_bytes, matching_paths, reads_buckets
 from wakeline.sources.scratch import scratch_scope
 from wakeline.sources.versions import current_version, new_version
 
 INPUT_BYTES_PER_BUCKET = 128 * 2**20
 
+# A compacted table has an empty file in this sub-folder for each delivery that it has absorbed.
+_ABSORBED = "_absorbed"
+_DELIVERY_NAME = re.compile("[a-z0-9][a-z0-9_.-]*")
+
+# Rows that already have the right buckets are not shuffled. Left to itself, Spark would then scan
+# them file by file, and merge nothing.
+_WHOLE_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 
 def _bucket_count(fixes: DataFrame) -> int:
     """A job on the table runs one task per bucket, so they are as many as a shuffle would have."""
@@ -24,6 +41,20 @@ def _bucket_count(fixes: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def _write_buckets(fixes: DataFrame, folder: str, n_buckets: int) -> None:
+    spark, columns = fixes.sparkSession, StructType.fromDDL(TABLES["fixes"]).names
+    with scratch_scope(spark):
+        tracks = OrderedGroups.of(fixes.select(columns), TRACK, TIME_ORDER)
+        placed = tracks.short.repartition(n_buckets, *TRACK)
+        if tracks.long is not None:
+            placed = placed.unionByName(dealt_by_piece(tracks.long).drop(PIECE))
+        mark_buckets(spark, folder, n_buckets)
+        target = register(spark, folder)
+        with unless_set(spark, _WHOLE_BUCKETS if reads_buckets(fixes) else {}):
+            placed.select(columns).write.insertInto(target)
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": target})
+
+
 def store_track_table(
     fixes: DataFrame, output_dir: str, name: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
@@ -39,18 +70,58 @@ def store_track_table(
     spark = fixes.sparkSession
     if name is not None:
         check_replaceable(spark, name)
-    n_buckets = n_buckets or _bucket_count(fixes)
-    columns = StructType.fromDDL(TABLES["fixes"]).names
-    with scratch_scope(spark), new_version(spark, f"{output_dir}/fixes") as folder:
-        tracks = OrderedGroups.of(fixes.select(columns), TRACK, TIME_ORDER)
-        placed = tracks.short.repartition(n_buckets, *TRACK)
-        if tracks.long is not None:
-            placed = placed.unionByName(dealt_by_piece(tracks.long).drop(PIECE))
-        mark_buckets(spark, folder, n_buckets)
-        placed.select(columns).write.insertInto(register(spark, folder))
+    with new_version(spark, f"{output_dir}/fixes") as folder:
+        _write_buckets(fixes, folder, n_buckets or _bucket_count(fixes))
     return open_track_table(spark, output_dir, name)
 
 
 def open_track_table(spark: SparkSession, output_dir: str, name: str | None = None) -> DataFrame:
-    """Make what ``store_track_table`` last stored known to a session, under ``name`` if given."""
-    return spark.table(register(spark, current_version(spark, f"{output_dir}/fixes"), name))
+    """Make the stored table and its deliveries known to a session, under ``name`` if given."""
+    return read_buckets(spark, current_version(spark, f"{output_dir}/fixes"), name)
+
+
+def _current_table(spark: SparkSession, output_dir: str) -> tuple[str, int]:
+    """The folder of the table and its number of buckets."""
+    folder = current_version(spark, f"{output_dir}/fixes")
+    if (n_buckets := bucket_count(spark, folder)) is None:
+        raise ValueError(f"{folder} is not bucketed by track.")
+    return folder, n_buckets
+
+
+def is_absorbed(spark: SparkSession, output_dir: str, delivery: str) -> bool:
+    """True if a compaction has merged this delivery into the table."""
+    table, _ = _current_table(spark, output_dir)
+    return bool(matching_paths(spark, f"{table}/{_ABSORBED}", delivery))
+
+
+def add_delivery(fixes: DataFrame, output_dir: str, delivery: str) -> None:
+    """Add new or late readings to a stored track table, of which nothing is read or rewritten.
+
+    They get the table's buckets, so jobs still need no shuffle, and they count for whoever opens
+    the table once they are completely written. Their ``seq`` must be new to the table. Adding under
+    the same name again replaces the delivery, so a retry doubles no rows; that is refused once a
+    compaction has absorbed it. A table takes one writer at a time.
+    """
+    spark = fixes.sparkSession
+    if not _DELIVERY_NAME.fullmatch(delivery):
+        raise ValueError(f"The name of a delivery must match {_DELIVERY_NAME.pattern}.")
+    if is_absorbed(spark, output_dir, delivery):
+        raise ValueError(f"The delivery {delivery} has been absorbed and cannot be replaced.")
+    table, n_buckets = _current_table(spark, output_dir)
+    with new_version(spark, f"{table}/{DELIVERIES}/{delivery}") as folder:
+        _write_buckets(fixes, folder, n_buckets)
+
+
+def compact_track_table(spark: SparkSession, output_dir: str, n_buckets: int | None = None) -> None:
+    """Merge a track table and its deliveries into a new version with few, sorted files.
+
+    Only long tracks are shuffled, unless a table that has grown is given another ``n_buckets``.
+    """
+    table, stored_buckets = _current_table(spark, output_dir)
+    earlier = (path.rpartition("/")[2] for path in matching_paths(spark, table, f"{_ABSORBED}/*"))
+    with new_version(spark, f"{output_dir}/fixes") as folder:
+        # Writing the rows completes the version, so its list of deliveries must come first.
+        for delivery in [*earlier, *delivery_folders(spark, table)]:
+            file_system, marker = hadoop_path(spark, f"{folder}/{_ABSORBED}/{delivery}")
+            file_system.createNewFile(marker)
+        _write_buckets(read_buckets(spark, table), folder, n_buckets or stored_buckets)

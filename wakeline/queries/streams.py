@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.learning.network import first_usable_network
+from wakeline.operators.fates import trace_fixes
 from wakeline.schema import TRACK
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.tables import read_table
@@ -10,6 +11,7 @@ from wakeline.streaming.logger import LineIngest
 from wakeline.streaming.models import DirectionScoring, ErrorMonitor, LinearRefit, NetworkLearning
 from wakeline.streaming.sources import replay, stream_table
 from wakeline.streaming.speeds import LiveSpeeds
+from wakeline.streaming.track_table import TrackTableFeed
 from wakeline.streaming.tracks import SurfaceMeans, TrackStatus
 
 
@@ -43,6 +45,12 @@ def stream_track_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay(job, read_table(spark, tables_dir, "fixes"), arrival="seq")
 
 
+def stream_track_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the analysis makes of each reading, from a track table that grew as they arrived."""
+    job = TrackTableFeed(spark, new_folder(spark, "track-table"))
+    return trace_fixes(replay(job, read_table(spark, tables_dir, "fixes"), arrival="seq"))
+
+
 def stream_direction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the first usable stored network predicts for a stream of feature rows."""
     network = first_usable_network(read_table(spark, tables_dir, "saved_models"))

@@ -2,17 +2,24 @@
 
 Spark keeps such a layout in its catalog, which may last only as long as the session. The folder
 therefore records its number of buckets itself, and any session can register it again.
+
+Readings that came later lie in sub-folders with the same buckets, one per *delivery*. They are
+registered as partitions, and Spark then gives one task the same bucket of all of them.
 """
 
 from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schema import TABLES, TIME_ORDER, TRACK
 from wakeline.sources.folders import hadoop_path, matching_paths, qualified
-from wakeline.sources.versions import folder_number
+from wakeline.sources.versions import current_versions, folder_number
+
+# The sub-folder of a bucketed folder that holds its deliveries, each with its own versions.
+DELIVERIES = "_deliveries"
 
 _MARKER = "_buckets-"
+_FIRST_PARTITION = "_stored"
 
 
 def mark_buckets(spark: SparkSession, folder: str, n_buckets: int) -> None:
@@ -26,36 +33,65 @@ def bucket_count(spark: SparkSession, folder: str) -> int | None:
     return max(map(folder_number, matching_paths(spark, folder, f"{_MARKER}*")), default=None)
 
 
+def delivery_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """By name, the current version of each completely written delivery to a bucketed folder."""
+    return dict(sorted(current_versions(spark, f"{folder}/{DELIVERIES}", ["*"]).items()))
+
+
 def bucket_files(spark: SparkSession, folder: str, animal: int, trip: int) -> list[str]:
     """The files of the bucket that holds a track. Spark prunes only buckets of a single column."""
     bucket = f"pmod(hash(bigint({animal:d}), bigint({trip:d})), {bucket_count(spark, folder)})"
-    return matching_paths(spark, folder, f"part-*_{spark.sql(f'SELECT {bucket}').first()[0]:05d}.*")
+    pattern = f"part-*_{spark.sql(f'SELECT {bucket}').first()[0]:05d}.*"
+    parts = [folder, *delivery_folders(spark, folder).values()]
+    return [file for part in parts for file in matching_paths(spark, part, pattern)]
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def register(spark: SparkSession, folder: str, name: str | None = None) -> str:
     """Enter a bucketed folder in the catalog, and return the name of the table.
 
     Without a ``name`` it gets one that is its own. A given name is taken from any table that had
-    it, but never from one whose files Spark would delete with it.
+    it, but never from one whose files Spark would delete with it. If the folder has deliveries,
+    the table has one more column, ``delivery``.
     """
     folder, n_buckets = qualified(spark, folder), bucket_count(spark, folder)
     if n_buckets is None:
         raise ValueError(f"{folder} is not bucketed by track.")
+    added = delivery_folders(spark, folder)
     if name is None:
-        name = f"wakeline_{sha256(f'{folder}/{n_buckets}'.encode()).hexdigest()[:32]}"
+        name = f"wakeline_{sha256(repr((folder, n_buckets, added)).encode()).hexdigest()[:32]}"
     else:
         check_replaceable(spark, name)
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
+    statements = [
         f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({TABLES["fixes"]}) USING parquet
+        {"PARTITIONED BY (delivery string)" if added else ""}
         CLUSTERED BY ({", ".join(TRACK)}) SORTED BY ({", ".join(TRACK + TIME_ORDER)})
-        INTO {n_buckets} BUCKETS LOCATION '{location}'""",
-        {"name": name},
-    )
+        INTO {n_buckets} BUCKETS LOCATION {_quoted(folder)}"""
+    ]
+    if added:
+        partitions = " ".join(
+            f"PARTITION (delivery = {_quoted(delivery)}) LOCATION {_quoted(part)}"
+            for delivery, part in {_FIRST_PARTITION: folder, **added}.items()
+        )
+        statements += [
+            f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}",
+            # Until it has been measured, Spark takes a partitioned table to be boundless.
+            "ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS NOSCAN",
+        ]
+    for statement in statements:
+        spark.sql(statement, {"name": name})
     return name
 
 
+def read_buckets(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Register a bucketed folder, and return its fixes together with those of its deliveries."""
+    return spark.table(register(spark, folder, name)).drop("delivery")
+
+
 def check_replaceable(spark: SparkSession, name: str) -> None:
     """Refuse a name that belongs to a view, or to a table that owns its files."""
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakeline.schema import TABLES, TRACK
-from wakeline.sources.buckets import bucket_count, bucket_files
+from wakeline.sources.buckets import bucket_count, bucket_files, read_buckets
 from wakeline.sources.folders import input_bytes, literal_pattern
 from wakeline.sources.versions import current_version, new_version
 
@@ -55,9 +55,14 @@ def write_report(spark: SparkSession, path: str, entries: Mapping[str, Any]) ->
 def read_result(
     spark: SparkSession, path: str, file_format: str = "parquet", schema: str | None = None
 ) -> DataFrame:
-    """Read the current version of a stored result. Without a schema, CSV columns are text."""
-    options = _OPTIONS.get(file_format, {})
-    return spark.read.load(current_version(spark, path), file_format, schema, **options)
+    """Read the current version of a stored result. Without a schema, CSV columns are text.
+
+    A result that is bucketed by track is read as such, with all its deliveries.
+    """
+    folder = current_version(spark, path)
+    if bucket_count(spark, folder):
+        return read_buckets(spark, folder)
+    return spark.read.load(folder, file_format, schema, **_OPTIONS.get(file_format, {}))
 
 
 def _folder_of(animal: str | int, trip: str | int, folders: int) -> str:

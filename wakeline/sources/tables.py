@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schema import TABLES
-from wakeline.sources.buckets import bucket_count, register
+from wakeline.sources.buckets import bucket_count, read_buckets
 from wakeline.sources.versions import current_version, is_stored
 
 
@@ -17,5 +17,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         return reader.parquet(f"{path}.parquet")
     files = current_version(spark, path)
     if bucket_count(spark, files):
-        return spark.table(register(spark, files))
+        return read_buckets(spark, files)
     return reader.parquet(files)
