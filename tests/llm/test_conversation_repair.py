@@ -15,9 +15,18 @@ from tests.llm.dialogues import (
     plain_repair,
     sha256,
 )
+from wakeline.llm import conversation_repair
 from wakeline.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
-from wakeline.llm.edit_tables import PADDING, TRUNCATED, UNUSABLE, EditCosts, EditTables
+from wakeline.llm.edit_tables import (
+    PADDING,
+    TRUNCATED,
+    UNUSABLE,
+    EditCosts,
+    EditTables,
+    followed_by,
+)
 from wakeline.llm.frames import store
+from wakeline.operators.pieces import Cuts
 
 
 def searched(symbols, costs):
@@ -42,6 +51,14 @@ def test_block_look_ups_find_the_least_of_the_cheapest_audits(costs):
         assert (repair.cost, repair.audit) == searched(symbols, costs)
 
 
+def test_the_effects_of_two_stretches_compose_to_that_of_both():
+    tables, rng = EditTables(), random.Random(1)
+    for _ in range(200):
+        first, second = (rng.choices(range(PADDING), k=rng.randint(0, 9)) for _ in range(2))
+        composed = followed_by(tables.effect(first), tables.effect(second))
+        assert (composed == tables.effect(first + second)).all()
+
+
 def test_the_tables_stay_small_and_free_insertions_are_refused():
     assert len(EditTables().vectors) < 100
     assert EditTables().repair([UNUSABLE] * 1000).cost == 4000
@@ -80,6 +97,35 @@ def test_a_conversation_with_a_third_of_all_rows_is_repaired_in_parts(spark, as_
     assert_as_plain_repair(spark, rows, part_bytes=1000)
 
 
+def test_many_parts_are_chained_in_spans_of_bounded_size(spark, monkeypatch):
+    effects = conversation_repair._effects
+
+    def effects_of_few(parts):
+        if len(parts) > 3:
+            raise MemoryError
+        return effects(parts)
+
+    monkeypatch.setattr(conversation_repair, "PARTS_PER_SPAN", 3)
+    monkeypatch.setattr(conversation_repair, "_effects", effects_of_few)
+    rows = chatter(4, [120, 60, 31, 9, 4, 1], n_texts=400) + [(0, 50, "user", "long " * 900)]
+    assert_as_plain_repair(spark, rows, part_bytes=200)
+
+
+def test_a_long_conversation_is_cut_without_fetching_a_text(spark, as_if_huge, monkeypatch):
+    fetched, with_pieces = [], Cuts.with_pieces
+    monkeypatch.setattr(
+        Cuts, "with_pieces", lambda cuts, rows: fetched.append(cuts) or with_pieces(cuts, rows)
+    )
+    rows = [(0, n, ("user", "assistant")[n % 3 % 2], f"Turn {n % 170}.") for n in range(200)]
+    assert_as_plain_repair(spark, rows + rows[:30], part_bytes=1000)
+    assert fetched and not any("string" in str(cuts.fetched.schema) for cuts in fetched)
+
+
+def test_a_long_conversation_without_turn_numbers_is_ordered_by_its_texts(spark, as_if_huge):
+    rows = [(0, None, *row[2:]) for row in chatter(5, [240], n_texts=150)]
+    assert_as_plain_repair(spark, [*rows, (0, 0, "assistant", "Last.")], part_bytes=1000)
+
+
 def test_repaired_turns_are_numbered_through_all_parts(spark):
     rows = chatter(3, [90, 1, *[5] * 20], n_texts=40)
     repaired = store(repair_conversations(conversations(spark, rows), part_bytes=1000))

@@ -3,10 +3,12 @@
 Spark orders the rows, flags their faults and rebuilds the turns; Python sees one symbol per row and
 returns the edits (``edit_tables``). A conversation too large for one row is cut into *parts*. Each
 part is first reduced to its effect on every cost vector. Chaining these small tables tells it the
-state it begins in and the costs after it, so that all parts are repaired in parallel.
+state it begins in and the costs after it, so that all parts are repaired in parallel. The tables are
+chained in *spans* of bounded size, and the spans likewise, so no task sees all of them.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -24,6 +26,7 @@ from wakeline.operators.ordered import Earlier, OrderedGroups, rows_before
 from wakeline.operators.skew import keep_groups, look_up, salted_join
 
 PART_BYTES = 4 * 2**20
+PARTS_PER_SPAN = 1024
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
@@ -33,6 +36,9 @@ _INITIALS = {"s": edit_tables.SYSTEM, "u": edit_tables.USER, "a": edit_tables.AS
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _SENTENCE_ENDS = (".", "!", "?")
 
+_SPAN = ["conv_id", "span"]
+_EFFECTS = "conv_id long, part long, effect array<int>"
+_CONTEXTS = "conv_id long, part long, state int, ahead int"
 _REPAIR = "struct<audit: string, cost: long, turns: array<struct<source: int, role: int>>>"
 _TURN_TYPE = pa.struct({"source": pa.int32(), "role": pa.int32()})
 _REPAIR_TYPE = pa.struct({"audit": pa.string(), "cost": pa.int64(), "turns": pa.list_(_TURN_TYPE)})
@@ -58,15 +64,30 @@ def _small_conversations(rows: DataFrame) -> DataFrame:
     return copies.withColumns({**previous, "seen": F.expr("copy > 1"), "part": F.expr("0L")})
 
 
+def _with_tie_ranks(rows: DataFrame) -> DataFrame:
+    """Add ``tie``, which orders the stored rows that share a turn number by role and text.
+
+    A conversation can then be cut at numbers alone. Only the distinct rows of turn numbers with
+    several contents are sorted by their texts.
+    """
+    rows = rows.withColumn("slot", F.concat_ws(":", "conv_id", "turn"))
+    differs = F.expr("min(xxhash64(content)) < max(xxhash64(content)) AS differs")
+    contested = store(rows.groupBy("slot").agg(differs).where("differs").select("slot"))
+    if contested.isEmpty():
+        return rows.drop("slot").withColumn("tie", F.lit(0))
+    rows = rows.withColumn("entry", F.concat(F.col("slot").cast("binary"), "content"))
+    rivals = keep_groups(rows, contested, ["slot"], "copy").select("slot", "entry", "role", "text")
+    ranked = OrderedGroups.of(store(rivals.distinct()), ["slot"], ["role", "text"])
+    ranks = store(ranked.with_earlier(tie=Earlier.count()).rows.select("entry", "tie"))
+    return store(look_up(rows, ranks, "entry", "left").drop("slot", "entry"))
+
+
 def _large_conversations(rows: DataFrame, part_bytes: int) -> DataFrame:
     """The same for conversations of any size, cut into parts by the bytes before a row."""
-    stored = store(rows.withColumn("copy", F.monotonically_increasing_id()))
     content = F.unhex(F.md5(F.concat_ws(":", "conv_id", F.length("role"), "role", "text")))
-    placed = store(
-        OrderedGroups.of(stored, ["conv_id"], [*TURN_ORDER, "copy"])
-        .with_earlier(**_previous_row(), offset=Earlier.sum(_row_bytes()))
-        .rows.withColumn("content", content)
-    )
+    stored = store(rows.withColumns({"content": content, "copy": F.monotonically_increasing_id()}))
+    ordered = OrderedGroups.of(_with_tie_ranks(stored), ["conv_id"], ["turn", "tie", "copy"])
+    placed = store(ordered.with_earlier(**_previous_row(), offset=Earlier.sum(_row_bytes())).rows)
     contents = placed.groupBy("content").agg(*named(first=F.min("offset"), n_rows=F.count("*")))
     repeated = store(contents.where("n_rows > 1"))
     return salted_join(placed, repeated, "content", "left", sizes=repeated).withColumns(
@@ -100,21 +121,50 @@ def _diagnosed_parts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fault", fault).groupBy("conv_id", "part").agg(*summary)
 
 
+def _alone() -> dict[str, Column]:
+    """The context of a whole conversation."""
+    return {"state": F.lit(START), "ahead": F.lit(None).cast("int")}
+
+
+def _effects(parts: pa.Table) -> np.ndarray:
+    return flatten(parts["effect"].combine_chunks())[0].reshape(len(parts), -1, 1 + len(STATES))
+
+
+def _compose_effects(parts: pa.Table) -> pa.Table:
+    """The parts of one span as a single part, numbered by the span."""
+    effect = reduce(edit_tables.followed_by, _effects(parts.sort_by("part")))
+    span = parts.select(_SPAN).slice(0, 1).rename_columns(["conv_id", "part"])
+    return span.append_column("effect", pa.array([effect.reshape(-1)], pa.list_(pa.int32())))
+
+
 def _chain_effects(parts: pa.Table) -> pa.Table:
-    """For the parts of one conversation, the cost vector after each and the state before it."""
+    """From the state before one span and the cost vector after it, those of each of its parts."""
     parts = parts.sort_by("part")
-    effects = flatten(parts["effect"].combine_chunks())[0].reshape(len(parts), -1, 1 + len(STATES))
-    ahead = [*accumulate(effects[:0:-1], lambda vector, of: of[vector, 0], initial=0)][::-1]
+    effects, before, after = _effects(parts), parts["state"][0].as_py(), parts["ahead"][0].as_py()
+    ahead = [*accumulate(effects[:0:-1], lambda v, of: of[v, 0], initial=after or 0)][::-1]
     exits = effects[np.arange(len(parts)), ahead, 1:]
-    states = [*accumulate(exits[:-1], lambda state, of: of[state], initial=START)]
+    states = [*accumulate(exits[:-1], lambda state, of: of[state], initial=before)]
     return (
-        parts.drop_columns("effect")
+        parts.select(["conv_id", "part"])
         .append_column("state", pa.array(states, pa.int32()))
-        .append_column("ahead", pa.array([*ahead[:-1], None], pa.int32()))
+        .append_column("ahead", pa.array([*ahead[:-1], after], pa.int32()))
     )
 
 
-def _in_context(parts: DataFrame, tables: EditTables) -> DataFrame:
+def _contexts(effects: DataFrame, last_part: int) -> DataFrame:
+    """Each part's context. That of its span is found in the same way, one level up."""
+    spans = effects.withColumn("span", F.expr(f"part DIV {PARTS_PER_SPAN}"))
+    if last_part < PARTS_PER_SPAN:
+        placed = spans.withColumns(_alone())
+    else:
+        spans = store(spans)
+        composed = spans.groupBy(_SPAN).applyInArrow(_compose_effects, _EFFECTS)
+        outer = _contexts(composed, last_part // PARTS_PER_SPAN)
+        placed = spans.join(outer.withColumnRenamed("part", "span"), _SPAN)
+    return placed.groupBy(_SPAN).applyInArrow(_chain_effects, _CONTEXTS)
+
+
+def _in_context(parts: DataFrame, tables: EditTables, last_part: int) -> DataFrame:
     """Add to stored parts the ``state`` they begin in and the cost vector ``ahead`` of them."""
 
     @F.arrow_udf("array<int>")
@@ -123,12 +173,8 @@ def _in_context(parts: DataFrame, tables: EditTables) -> DataFrame:
             effects = [tables.effect(each).reshape(-1) for each in symbols.to_pylist()]
             yield pa.array(effects, pa.list_(pa.int32()))
 
-    contexts = (
-        parts.select("conv_id", "part", effect("rows.symbol").alias("effect"))
-        .groupBy("conv_id")
-        .applyInArrow(_chain_effects, "conv_id long, part long, state int, ahead int")
-    )
-    return parts.join(contexts, ["conv_id", "part"])
+    effects = parts.select("conv_id", "part", effect("rows.symbol").alias("effect"))
+    return parts.join(_contexts(effects, last_part), ["conv_id", "part"])
 
 
 def _repaired(parts: DataFrame, tables: EditTables, whole: bool) -> DataFrame:
@@ -185,16 +231,16 @@ def repair_conversations(
     large = store(sizes.where(F.col("n_bytes") > part_bytes))
 
     def repaired_whole(small: DataFrame) -> DataFrame:
-        alone = {"state": F.lit(START), "ahead": F.lit(None).cast("int")}
-        parts = _diagnosed_parts(_small_conversations(small)).withColumns(alone)
+        parts = _diagnosed_parts(_small_conversations(small)).withColumns(_alone())
         return _repaired(parts, tables, whole=True)
 
-    if large.isEmpty():
+    (most_bytes,) = large.agg(F.max("n_bytes")).first()
+    if most_bytes is None:
         return repaired_whole(rows)
     cut = _large_conversations(keep_groups(rows, large, ["conv_id"], "turn"), part_bytes)
-    in_parts = _repaired(_in_context(store(_diagnosed_parts(cut)), tables), tables, whole=False)
+    in_context = _in_context(store(_diagnosed_parts(cut)), tables, most_bytes // part_bytes)
     others = look_up(rows, large, "conv_id", "left").where("n_bytes IS NULL")
-    return repaired_whole(others).union(in_parts)
+    return repaired_whole(others).union(_repaired(in_context, tables, whole=False))
 
 
 def repaired_turns(repaired: DataFrame) -> DataFrame:

@@ -89,6 +89,13 @@ def _end_state(state: int, move: Move) -> int:
     return move.states[-1] if move.states else state
 
 
+def followed_by(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The ``EditTables.effect`` of two neighbouring stretches together, from that of each."""
+    between = first[second[:, 0]]
+    exits = np.take_along_axis(second[:, 1:], between[:, 1:], axis=1)
+    return np.column_stack([between[:, 0], exits])
+
+
 class EditTables:
     """The transitions between normalised cost vectors, which are known by their numbers.
 
