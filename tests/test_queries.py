@@ -169,6 +169,7 @@ def test_time_zone_and_ansi_mode_change_no_result(spark, odd_dir, configure, que
         streams.stream_track_speeds,
         streams.stream_track_table,
         streams.stream_direction_scoring,
+        streams.stream_error_monitor,
     ]
 )
 def test_query_matches_sql_on_empty_tables(spark, empty_dir, query):

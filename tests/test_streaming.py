@@ -14,9 +14,10 @@ from wakeline.sources import batch_table
 from wakeline.sources.batch_table import BatchTable
 from wakeline.sources.sinks import read_result
 from wakeline.sources.tables import read_table
+from wakeline.streaming.errors import ErrorMonitor
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.logger import LineIngest
-from wakeline.streaming.models import DirectionScoring, ErrorMonitor, LinearRefit, NetworkLearning
+from wakeline.streaming.models import DirectionScoring, LinearRefit, NetworkLearning
 from wakeline.streaming.sources import deliver, stream_table
 from wakeline.streaming.speeds import LiveSpeeds
 from wakeline.streaming.tracks import SurfaceMeans, TrackStatus

@@ -7,8 +7,9 @@ from wakeline.operators.fates import trace_fixes
 from wakeline.schema import TRACK
 from wakeline.sources.scratch import new_folder
 from wakeline.sources.tables import read_table
+from wakeline.streaming.errors import ErrorMonitor
 from wakeline.streaming.logger import LineIngest
-from wakeline.streaming.models import DirectionScoring, ErrorMonitor, LinearRefit, NetworkLearning
+from wakeline.streaming.models import DirectionScoring, LinearRefit, NetworkLearning
 from wakeline.streaming.sources import replay, stream_table
 from wakeline.streaming.speeds import LiveSpeeds
 from wakeline.streaming.track_table import TrackTableFeed

@@ -1,4 +1,4 @@
-"""Scoring, monitoring and learning on arriving rows."""
+"""Scoring and learning on arriving rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from wakeline.learning.saved_state import SavedState
 from wakeline.learning.shards import sharded
 from wakeline.learning.training import EarlyStopping, Fit, train
 from wakeline.operators.dataset import Scaler, complete_rows
-from wakeline.operators.evaluation import PREDICTED, RUN, degree_errors, error_degrees, r2
+from wakeline.operators.evaluation import PREDICTED, degree_errors, error_degrees, r2
 from wakeline.schema import FEATURES, LABEL, TABLES, TRACK
 from wakeline.session import side_by_side
 from wakeline.sources.batch_table import BATCH
@@ -53,23 +53,6 @@ class DirectionScoring(TableJob):
         )
 
 
-class ErrorMonitor(TableJob):
-    """The errors and R2 of each test run so far. A redelivered prediction never counts again."""
-
-    name = "errors"
-    output_mode = "update"
-    keys = (RUN,)
-    schema = "test_number bigint, n_rows bigint, mae_deg double, rmse_deg double, r2 double"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(all_finite([LABEL, PREDICTED]))
-            .dropDuplicates([RUN, "row_id"])
-            .groupBy(RUN)
-            .agg(*named(**degree_errors(), r2=r2()))
-        )
-
-
 class LinearRefit(StreamJob):
     """Stores after each batch, as a saved ``model``, the exact linear fit to all rows so far.
 
