@@ -11,19 +11,24 @@ from wakeline.functions.values import named
 from wakeline.operators.skew import GroupTable
 from wakeline.schema import LABELLED, LINE, TRACK
 from wakeline.sources.scratch import materialize
+from wakeline.sources.text_files import Scan, read_headers, scan_files
 
 
 def _final_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_final_file() & has_text("line"))
 
 
+def _column_names(header: str) -> Column:
+    return F.expr(f"transform(split({header}, ','), n -> {trimmed('n')})")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its number of lines, and the number and column ``names`` of the first one."""
     return lines.groupBy("file_name").agg(
         *named(
             n_rows=F.count("*"),
             header_line=F.min("line_no"),
-            names=F.expr(f"transform(split(min_by(line, line_no), ','), n -> {trimmed('n')})"),
+            names=_column_names("min_by(line, line_no)"),
         )
     )
 
@@ -32,23 +37,56 @@ def _cell_value(cell: str) -> Column:
     return decimal_number(trimmed(cell))
 
 
+def _places(columns: Sequence[str]) -> dict[str, Column]:
+    """Where each column first stands among ``names``, from 0; -1 if it is absent."""
+    return {f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in columns}
+
+
+def _values(columns: Sequence[str]) -> Column:
+    values = (_cell_value(f"get(cells, {name}_at)").alias(name) for name in columns)
+    # Filters on a generator's output stay above it, so they do not parse the line again.
+    return F.inline(F.array(F.struct(*values)))
+
+
 def read_final_files(lines: DataFrame, columns: Sequence[str] = LABELLED) -> DataFrame:
     """The data lines of all final files as one table, with the track taken from the file name.
 
     A value is null if the file lacks its column, the line lacks its field, or it is no number.
     """
     lines = _final_lines(lines)
-    places = {f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in columns}
-    files = _headers(lines).withColumns({**final_track(), **places}).drop("names")
-    values = (_cell_value(f"get(cells, {name}_at)").alias(name) for name in columns)
-    # Filters on a generator's output stay above it, so they do not parse the line again.
-    parsed_once = F.inline(F.array(F.struct(*values)))
+    files = _headers(lines).withColumns(final_track() | _places(columns)).drop("names")
     return (
         GroupTable.store(files, ["file_name"])
         .join(lines, spread_by="line_no")
         .where("line_no > header_line")
         .withColumn("cells", F.split("line", ","))
-        .select(*LINE, *TRACK, track_label(), parsed_once)
+        .select(*LINE, *TRACK, track_label(), _values(columns))
+    )
+
+
+def scan_final_files(folder: str, listing: DataFrame, columns: Sequence[str] = LABELLED) -> Scan:
+    """``read_final_files`` for the files that some rows of ``list_files`` name.
+
+    The headers are read first, and the places of a file's columns travel with each of its blocks.
+    So lines are parsed where they are read: none is shuffled or stored as text. A file that cannot
+    be read at either step gives no rows, and is reported as ``unreadable``.
+    """
+    places = _places(columns)
+    headers = materialize(
+        read_headers(folder, listing.where(is_final_file()))
+        .withColumn("names", _column_names("line"))
+        .select("file_name", "n_bytes", "error", *named(header_line=F.col("line_no"), **places))
+    )
+
+    def parse(lines: DataFrame) -> DataFrame:
+        cells = lines.withColumns({"cells": F.split("line", ","), "has_text": has_text("line")})
+        return cells.select(*lines.drop("line", *places).columns, "has_text", _values(columns))
+
+    scan = scan_files(folder, headers.dropna(subset="header_line"), parse, ["header_line", *places])
+    rows = scan.rows.where("has_text AND line_no > header_line").withColumns(final_track())
+    return Scan(
+        rows.select(*LINE, *TRACK, track_label(), *columns),
+        scan.unreadable.union(headers.select("file_name", "error").dropna()),
     )
 
 

@@ -7,7 +7,7 @@ import codecs
 import os
 import re
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -76,3 +76,11 @@ def block_lines(file: NativeFile, start: int, end: int) -> list[bytes]:
         return []
     text = text[:-1] if text.endswith(b"\n") else text + _rest_of_line(file)
     return (text if start else text.removeprefix(codecs.BOM_UTF8)).split(b"\n")
+
+
+def first_text_line(file: NativeFile) -> tuple[int, bytes] | None:
+    """The number, from 1, and the text of the first line that is not only ASCII white space."""
+    size, step = file.size(), _READ_AHEAD_BYTES
+    blocks = (block_lines(file, start, min(start + step, size)) for start in range(0, size, step))
+    numbered = enumerate(chain.from_iterable(blocks), 1)
+    return next(((number, line) for number, line in numbered if line.strip()), None)

@@ -6,7 +6,7 @@ no file passes through one task, and a line's block and place there are the same
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.functions.values import named
 from wakeline.operators.skew import fits_broadcast
@@ -25,6 +26,7 @@ from wakeline.sources.scratch import materialize
 from wakeline.sources.task_files import (
     block_lines,
     describe,
+    first_text_line,
     folder_entries,
     is_mounted,
     open_folder,
@@ -47,7 +49,9 @@ LineParser = Callable[[DataFrame], DataFrame]
 Batches = Iterator[pa.RecordBatch]
 
 _LISTING = "file_name string, uploaded_at timestamp_ntz, n_bytes bigint"
+_BLOCK = ["file_name", "n_bytes", "start", "end"]
 _BLOCK_LINES = "file_name string, _block bigint, _error string, line_no bigint, line binary"
+_HEADERS = "file_name string, n_bytes bigint, line_no bigint, line binary, error string"
 
 
 def _listed(entries: Iterable[FileInfo]) -> pa.RecordBatch:
@@ -89,43 +93,74 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return materialize(listing)
 
 
-def _read_block(
-    file_system: FileSystem, path: str, n_bytes: int, start: int, end: int
-) -> tuple[list[bytes | None], str | None]:
-    """A block's lines, or else one null line and what went wrong in the last attempt."""
+def _try_reading[T](
+    file_system: FileSystem, path: str, n_bytes: int, read: Callable[[pa.NativeFile], T]
+) -> tuple[T | None, str | None]:
+    """What ``read`` takes from a listed file, or else what went wrong in the last attempt."""
     for _ in range(READ_ATTEMPTS):
         try:
             with file_system.open_input_file(path) as file:
                 if file.size() != n_bytes:
-                    return [None], f"It has {file.size()} bytes but was listed with {n_bytes}."
-                return block_lines(file, start, end), None
+                    return None, f"It has {file.size()} bytes but was listed with {n_bytes}."
+                return read(file), None
         except OSError as error:
             failure = f"{type(error).__name__}: {error}"
-    return [None], failure
+    return None, failure
 
 
 def _read_blocks(batches: Batches, folder: str) -> Batches:
     file_system, path = open_folder(folder)
     for batch in batches:
-        for name, n_bytes, start, end in zip(*batch.to_pydict().values()):
-            lines, error = _read_block(file_system, f"{path}/{name}", n_bytes, start, end)
+        blocks, carried = batch.select(_BLOCK).to_pydict(), batch.drop_columns(_BLOCK)
+        for at, (name, n_bytes, start, end) in enumerate(zip(*blocks.values())):
+            read = partial(block_lines, start=start, end=end)
+            lines, error = _try_reading(file_system, f"{path}/{name}", n_bytes, read)
+            lines = [None] if error else lines
             of_block = {"file_name": name, "_block": start, "_error": pa.scalar(error, pa.string())}
             columns = {column: pa.repeat(value, len(lines)) for column, value in of_block.items()}
             numbered = {"line_no": np.arange(len(lines)) + 1, "line": pa.array(lines, pa.binary())}
-            yield pa.record_batch(columns | numbered)
+            of_file = {c: pa.repeat(carried[c][at], len(lines)) for c in carried.column_names}
+            yield pa.record_batch(columns | numbered | of_file)
 
 
-def _blocks(listing: DataFrame) -> DataFrame:
-    """The byte ranges of the listed files, dealt evenly to enough tasks."""
-    sized = listing.select("file_name", F.zeroifnull("n_bytes").alias("n_bytes"))
-    work = sized.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
-    cores = listing.sparkSession.sparkContext.defaultParallelism
+def _read_headers(batches: Batches, folder: str) -> Batches:
+    file_system, path = open_folder(folder)
+    kinds = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.string())
+    for batch in batches:
+        for name, n_bytes in zip(*batch.to_pydict().values()):
+            header, error = _try_reading(file_system, f"{path}/{name}", n_bytes, first_text_line)
+            values = (name, n_bytes, *(header or (None, None)), error)
+            columns = [pa.array([value], kind) for value, kind in zip(values, kinds)]
+            yield pa.record_batch(columns, [*batch.column_names, "line_no", "line", "error"])
+
+
+def _sized(listing: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return listing.select("file_name", F.zeroifnull("n_bytes").alias("n_bytes"), *carry)
+
+
+def _dealt(reads: DataFrame, n_bytes: int) -> DataFrame:
+    """Deal reads that cost so many bytes together evenly to enough tasks."""
+    cores = reads.sparkSession.sparkContext.defaultParallelism
+    return reads.repartition(max(math.ceil(n_bytes / TASK_BYTES), cores))
+
+
+def _blocks(files: DataFrame) -> DataFrame:
+    """The byte ranges of some files."""
+    work = files.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
     starts = F.expr(f"explode(sequence(0L, greatest(n_bytes - 1, 0), {BLOCK_BYTES}))")
-    return (
-        sized.withColumn("start", starts)
-        .withColumn("end", F.least(F.col("start") + BLOCK_BYTES, "n_bytes"))
-        .repartition(max(math.ceil(work / TASK_BYTES), cores))
-    )
+    end = F.least(F.col("start") + BLOCK_BYTES, "n_bytes")
+    return _dealt(files.withColumn("start", starts).withColumn("end", end), work)
+
+
+def read_headers(folder: str, listing: DataFrame) -> DataFrame:
+    """Each listed file's ``n_bytes``, and the ``line_no`` and ``line`` of its first line with text.
+
+    Only the start of a file is read. Both are null if it has no text, or if ``error`` says why it
+    cannot be read. The result is lazy, so that only what is parsed from it need be stored.
+    """
+    read = partial(_read_headers, folder=resolved(listing.sparkSession, folder))
+    headers = _dealt(_sized(listing), listing.count() * OPEN_COST_BYTES).mapInArrow(read, _HEADERS)
+    return headers.withColumn("line", F.col("line").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -136,15 +171,19 @@ class Scan:
     unreadable: DataFrame
 
 
-def scan_files(folder: str, listing: DataFrame, parse: LineParser) -> Scan:
+def scan_files(
+    folder: str, listing: DataFrame, parse: LineParser, carry: Sequence[str] = ()
+) -> Scan:
     """Read the files that some rows of ``list_files`` name, and store only what ``parse`` returns.
 
     Lines go through the parse with their place in their block as ``line_no``; the lines of the
     file's earlier blocks are added afterwards, so that it counts all lines from 1. A file that has
     vanished, has changed its size or cannot be read gives no rows, and does not stop the others.
+    The columns ``carry`` of the listing reach the parse with each line of their file.
     """
     read = partial(_read_blocks, folder=resolved(listing.sparkSession, folder))
-    lines = _blocks(listing).mapInArrow(read, _BLOCK_LINES)
+    schema = StructType([*StructType.fromDDL(_BLOCK_LINES), *(listing.schema[c] for c in carry)])
+    lines = _blocks(_sized(listing, carry)).mapInArrow(read, schema)
     parsed = materialize(parse(lines.withColumn("line", F.col("line").cast("string"))))
 
     block, file = ["file_name", "_block"], Window.partitionBy("file_name")
@@ -179,8 +218,3 @@ def read_lines(
     if failure := scan.unreadable.first():
         raise OSError(f"Cannot read {failure.file_name}. {failure.error}")
     return scan.rows
-
-
-def as_lines(spark: SparkSession, source: LineSource, pattern: str) -> DataFrame:
-    """Pass a table of lines through, or read the files of a folder that match ``pattern``."""
-    return source if isinstance(source, DataFrame) else read_lines(spark, source, pattern)
