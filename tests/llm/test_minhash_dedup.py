@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import assert_matches_sql, documents, odd_rows, prose
 from tests.llm.test_jaccard_join import by_all_pairs, variants
-from wakeline.llm import minhash_dedup, set_blocks, tiles
+from wakeline.llm import crowds, minhash_dedup, set_blocks, tiles
 from wakeline.llm.minhash_dedup import drop_minhash_duplicates, minhash_groups
 from wakeline.llm.odd_sketch import Sketcher, distance_distribution, distances
 from wakeline.llm.queries import minhash_duplicates
@@ -74,6 +76,62 @@ def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatc
     assert {row.component_id for row in minhash_groups(docs).collect()} == {0}
 
 
+def test_a_shared_passage_leaves_few_pairs_of_blocks_and_every_link(spark, monkeypatch):
+    n_pairs, links = [], minhash_dedup._links_between_blocks
+
+    def count_and_link(texts, placed, pairs, *settings):
+        n_pairs.append(pairs.count())
+        return links(texts, placed, pairs, *settings)
+
+    monkeypatch.setattr(crowds, "CROWD_ROWS", 8)
+    monkeypatch.setattr(minhash_dedup, "_links_between_blocks", count_and_link)
+    # Only the texts with the shortest endings of their own are similar enough.
+    own_words = [22] * 300 + list(range(16, 0, -1))
+    rows = [(n, f"{prose(0, 90)} {prose(n + 1, own)}") for n, own in enumerate(own_words)]
+    assert_as_all_pairs(spark, rows, 3, 85)
+    assert sum(n_pairs) < 100
+
+
+def test_thinning_keeps_both_ends_of_every_link_between_components(spark, monkeypatch):
+    rng, threshold = random.Random(0), Fraction(4, 5)
+    sets = {
+        key: {*rng.sample(range(21), 20), *range(100 * (key // 2 + 1), 10**6)[: rng.randrange(9)]}
+        for key in range(80)
+    }
+    postings = {(key % 3, key) for key in sets} | {(3, key) for key in range(4)}
+    described = [(key, len(own), key // 2, sorted(own)) for key, own in sets.items()]
+    table = spark.createDataFrame(described, "key long, size long, root long, shingles array<long>")
+    monkeypatch.setattr(crowds, "CROWD_ROWS", 5)
+    thinned = crowds.thin_crowds(
+        spark.createDataFrame(sorted(postings), "bucket long, key long"),
+        table.drop("shingles"),
+        lambda seats: seats.join(table.select("key", "shingles"), "key"),
+        threshold,
+    )
+    needed = {
+        (bucket, a)
+        for (bucket, a), (other, b) in permutations(postings, 2)
+        if bucket == other and a // 2 != b // 2
+        if bucket == 3 or len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    }
+    kept = set(map(tuple, thinned.collect()))
+    assert len(needed) > 20 and needed <= kept < postings
+    # Components share 21 shingles, which are four fifths of a set of at most 26.
+    assert kept == {(bucket, key) for bucket, key in postings if bucket == 3 or len(sets[key]) < 27}
+
+
+def test_a_large_block_is_not_copied_for_each_lone_set_that_faces_it(spark):
+    blocks = [(50, list(range(1000, 1100))), *((n, [n]) for n in range(101) if n != 50)]
+    pairs = [sorted((50, block)) for block, _ in blocks[1:]]
+    facing = set_blocks.facing_bundles(
+        spark.createDataFrame(pairs, "a long, b long"),
+        spark.createDataFrame(blocks, "block long, sets array<long>"),
+        spark.createDataFrame([(n, len(own) / 64) for n, own in blocks], "block long, load double"),
+    ).collect()
+    assert [row.sets_a for row in facing] == [blocks[0][1]] * 2
+    assert sorted(n for row in facing for n in row.sets_b) == [n for n, _ in blocks[1:]]
+
+
 def test_the_estimates_show_how_far_a_chain_of_links_has_led(spark):
     words = [f"word{number}" for number in range(1400)]
     chain = [(n, " ".join(words[50 * n : 50 * n + 1000])) for n in range(9)]

@@ -5,8 +5,9 @@
 2. Each set follows a *pivot*: the least leader of its buckets whose sketch is near its own. The
    followers of a pivot are cut into *blocks* of bounded size, and each block is confirmed on full
    sets together with its pivot. So a group of near copies of any size costs linear work.
-3. Only buckets that still span several components are left. Their sketches are compared tile by
-   tile, and the blocks of near ones are confirmed against each other. No bucket is capped.
+3. Only buckets that still span several components are left. Crowded ones shed the sets that
+   provably link with no other component there (``crowds``). The remaining sketches are compared
+   tile by tile, and the blocks of near ones are confirmed against each other. No bucket is capped.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Texts, list_array, matrix_rows, text_blocks
 from wakeline.llm.components import connected_components
+from wakeline.llm.crowds import thin_crowds
 from wakeline.llm.frames import (
     broadcast_if_small,
     has_unique_ids,
@@ -33,7 +35,7 @@ from wakeline.llm.frames import (
     without_keys,
 )
 from wakeline.llm.odd_sketch import Sketcher, distance, distances
-from wakeline.llm.set_blocks import block_count, facing_blocks, local_roots, overlaps
+from wakeline.llm.set_blocks import block_count, block_load, facing_bundles, local_roots, overlaps
 from wakeline.llm.shingles import shingle_sets
 from wakeline.llm.tiles import screen_buckets
 from wakeline.operators.skew import look_up, salted_join
@@ -89,19 +91,21 @@ def _place_in_blocks(sets: DataFrame, postings: DataFrame, reach: int) -> DataFr
     return store(look_up(followers, pivots, "pivot").select(*followers.columns, block))
 
 
-def _full_sets(texts: DataFrame, seats: DataFrame, width: int) -> DataFrame:
-    """For seats of ``key`` and ``block``, each block's ``sets`` with all their shingles."""
+def _with_shingles(texts: DataFrame, seats: DataFrame, width: int) -> DataFrame:
+    """Add to rows with a ``key`` all ``shingles`` of its text."""
 
     def shingle_lists(block: Texts) -> pa.Array:
         shingles, offsets = shingle_sets(block, width)
         return list_array(shingles.view(np.int64), offsets)
 
-    return (
-        texts.join(broadcast_if_small(store(seats)), "key")
-        .select("block", "key", per_text(shingle_lists, "array<long>").alias("shingles"))
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("key", "shingles")).alias("sets"))
-    )
+    seated = texts.join(broadcast_if_small(store(seats)), "key")
+    return seated.select(*seats.columns, per_text(shingle_lists, "array<long>").alias("shingles"))
+
+
+def _full_sets(texts: DataFrame, seats: DataFrame, width: int) -> DataFrame:
+    """For seats of ``key`` and ``block``, each block's ``sets`` with all their shingles."""
+    blocks = _with_shingles(texts, seats, width).groupBy("block")
+    return blocks.agg(F.collect_list(F.struct("key", "shingles")).alias("sets"))
 
 
 def _spanning_links(a: pa.StructArray, b: pa.StructArray, threshold: Fraction) -> np.ndarray:
@@ -136,7 +140,7 @@ def _links_around_pivots(
 
 
 def _open_block_pairs(
-    postings: DataFrame, placed: DataFrame, roots: DataFrame, reach: int, threshold: Fraction
+    postings: DataFrame, rooted: DataFrame, reach: int, threshold: Fraction
 ) -> DataFrame:
     """The blocks of sets that share a bucket and have near sketches, but are not yet connected."""
 
@@ -148,8 +152,6 @@ def _open_block_pairs(
         passed[passed] = distances(sets["sketch"][a[passed]], sets["sketch"][b[passed]]) <= reach
         return passed
 
-    rooted = placed.join(roots.withColumnRenamed("node", "key"), "key", "left")
-    rooted = store(rooted.withColumn("root", F.coalesce("root", "key")))
     return store(screen_buckets(postings, rooted, "root", ["size", "sketch"], may_link))
 
 
@@ -157,9 +159,10 @@ def _links_between_blocks(
     texts: DataFrame, placed: DataFrame, pairs: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("block")).distinct()
-    seats = placed.select("key", "block").join(wanted, "block")
-    facing = facing_blocks(pairs, store(_full_sets(texts, seats, width)))
-    return _confirm(facing.select("sets_a", "sets_b"), threshold)
+    seats = store(placed.select("key", "block", "size").join(wanted, "block"))
+    loads = store(seats.groupBy("block").agg(block_load().alias("load")))
+    blocks = store(_full_sets(texts, seats.drop("size"), width))
+    return _confirm(facing_bundles(pairs, blocks, loads), threshold)
 
 
 def _components(
@@ -168,7 +171,10 @@ def _components(
     postings = _shared_buckets(sets)
     placed = _place_in_blocks(sets, postings, reach)
     roots = connected_components(_links_around_pivots(texts, placed, width, threshold))
-    pairs = _open_block_pairs(postings, placed, roots, reach, threshold)
+    rooted = placed.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "key")))
+    thinned = thin_crowds(postings, rooted, partial(_with_shingles, texts, width=width), threshold)
+    pairs = _open_block_pairs(thinned, rooted, reach, threshold)
     if pairs.isEmpty():
         return roots
     return connected_components(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flatten, owners
-from wakeline.operators.skew import salted_join
+from wakeline.llm.frames import store
+from wakeline.operators.skew import look_up, salted_join
 
 BLOCK_TOKENS = 2**18
 BLOCK_SETS = 512
@@ -14,9 +15,14 @@ BLOCK_SETS = 512
 _MATRIX_CELLS = 2**22
 
 
+def block_load() -> Column:
+    """An aggregate: how many times a group of sets, each with its ``size``, fills a block."""
+    return F.sum(F.greatest(F.col("size") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS)))
+
+
 def block_count() -> Column:
     """An aggregate: the number of blocks that a group of sets, each with its ``size``, fills."""
-    return F.ceil(F.sum(F.greatest(F.col("size") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS))))
+    return F.ceil(block_load())
 
 
 def facing_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -30,6 +36,34 @@ def facing_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     return pairs
 
 
+def facing_bundles(pairs: DataFrame, blocks: DataFrame, loads: DataFrame) -> DataFrame:
+    """Rows of ``sets_a`` and ``sets_b`` in which the blocks ``a`` and ``b`` of each pair meet.
+
+    For blocks of very unequal ``load``. The smaller of a pair is the guest of the larger, whose
+    guests are bundled to about a block's size. So a large block is copied once per bundle, not once
+    for each of thousands of lone sets. All three tables are stored.
+    """
+    for side in "ab":
+        pairs = store(look_up(pairs, loads.toDF(side, f"load_{side}"), side))
+    visits = pairs.selectExpr(
+        "if(load_a >= load_b, a, b) AS host",
+        "if(load_a >= load_b, b, a) AS guest",
+        "least(load_a, load_b) AS load",
+    )
+    hosts = store(visits.groupBy("host").agg(F.ceil(F.sum("load")).alias("n_bundles")))
+    bundle = F.pmod(F.xxhash64("guest"), "n_bundles").alias("bundle")
+    seats = look_up(visits, hosts, "host").select("host", bundle, "guest")
+    bundles = (
+        salted_join(seats, blocks.toDF("guest", "sets"), "guest")
+        .repartition("host", "bundle")
+        .groupBy("host", "bundle")
+        .agg(F.flatten(F.collect_list("sets")).alias("sets_b"))
+    )
+    every_bundle = F.expr("explode(sequence(0L, n_bundles - 1))")
+    copies = blocks.toDF("host", "sets_a").join(hosts, "host").withColumn("bundle", every_bundle)
+    return bundles.join(copies.hint("merge"), ["host", "bundle"]).select("sets_a", "sets_b")
+
+
 def overlaps(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
     """The intersection sizes between two blocks of sets, each a list of distinct tokens."""
     left, right = flatten(a), flatten(b)
