@@ -3,8 +3,8 @@
 Spark orders the rows, flags their faults and rebuilds the turns; Python sees one symbol per row and
 returns the edits (``edit_tables``). A conversation too large for one row is cut into *parts*. Each
 part is first reduced to its effect on every cost vector. Chaining these small tables tells it the
-state it begins in and the costs after it, so that all parts are repaired in parallel. The tables are
-chained in *spans* of bounded size, and the spans likewise, so no task sees all of them.
+state it begins in and the costs after it, so that all parts are repaired in parallel. The tables
+are chained in *spans* of bounded size, and the spans likewise, so no task sees all of them.
 """
 
 from collections.abc import Iterator
