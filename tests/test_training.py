@@ -12,8 +12,16 @@ from tests.odd_tables import labelled_rows
 from wakeline.learning import shards
 from wakeline.learning.grid import CANDIDATES, GRID, Settings, candidates_of, setting_columns
 from wakeline.learning.shards import sharded
-from wakeline.learning.solvers import Shard, Stack, check_and_train
-from wakeline.learning.training import EarlyStopping, Fit, held_out_scores, train, training_jobs
+from wakeline.learning.solvers import SOLVERS, Shard, Stack, check_and_train
+from wakeline.learning.training import (
+    EarlyStopping,
+    Fit,
+    _run_stacked,
+    _train_shard,
+    held_out_scores,
+    train,
+    training_jobs,
+)
 from wakeline.operators.dataset import Scaler, complete_rows
 from wakeline.schema import TABLES
 from wakeline.sources.tables import read_table
@@ -117,6 +125,33 @@ def test_an_extreme_row_in_one_shard_does_not_ruin_the_average(rows, monkeypatch
         assert score() is None
 
 
+def test_only_the_network_that_blew_up_is_trained_again(monkeypatch):
+    def descend_and_note(stack, *arguments):
+        trained.append(len(stack.alpha))
+        return descend(stack, *arguments)
+
+    stack, shard = two_networks("relu", "sgd")
+    stack = replace(stack, learning_rate=np.array([[0.001], [50]]))
+    trained, descend = [], SOLVERS["sgd"]
+    with np.errstate(all="ignore"):
+        first_attempt = check_and_train(stack, shard, range(2))
+        monkeypatch.setitem(SOLVERS, "sgd", descend_and_note)
+        sums = _train_shard(stack, shard, range(2), 1.0)
+    assert trained == [2, 1, 1] and (sums[0] == first_attempt[0]).all()
+
+
+def test_a_few_costly_networks_are_shared_among_the_cores(rows, monkeypatch):
+    def size(stack, _):
+        return np.full((len(stack.alpha), 1), float(len(stack.alpha)))
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    costly = [Fit.start(Settings("tanh")) for _ in range(6)]
+    cheap = [Fit.start(Settings("identity", hidden_size=5)) for _ in range(18)]
+    with sharded(rows, Scaler.fit(rows), networks=24) as training:
+        sizes = _run_stacked(training, size, {fit: fit.state for fit in costly + cheap})
+    assert {sizes[fit].item() / training.shards for fit in costly} == {2}
+
+
 def test_a_fit_that_diverges_after_a_good_check_gets_neither_score_nor_model(rows):
     fit = Fit.start(Settings(solver="sgd"), held_out=0)
     with sharded(rows, Scaler.fit(rows)) as training:
