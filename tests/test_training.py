@@ -12,12 +12,12 @@ from tests.odd_tables import labelled_rows
 from wakeline.learning import shards
 from wakeline.learning.grid import CANDIDATES, GRID, Settings, candidates_of, setting_columns
 from wakeline.learning.shards import sharded
-from wakeline.learning.solvers import SOLVERS, Shard, Stack, check_and_train
+from wakeline.learning.solvers import UPDATES, Shard, Stack, check_and_train, check_and_train_each
 from wakeline.learning.training import (
     EarlyStopping,
     Fit,
     _run_stacked,
-    _train_shard,
+    _train_shards,
     held_out_scores,
     train,
     training_jobs,
@@ -63,6 +63,39 @@ def test_a_held_out_fold_has_no_influence_on_its_network(solver):
     assert (before[1] == after[1]).all() and not np.allclose(before[0], after[0])
 
 
+@pytest.mark.parametrize("activation", GRID["activation"])
+@pytest.mark.parametrize("solver", GRID["solver"])
+def test_shards_that_step_together_give_what_each_gives_alone(activation, solver):
+    stack, whole = two_networks(activation, solver)
+    cuts = [(0, 500, 50), (7, 259, 20), (100, 499, 0), (3, 9, 6), (1, 500, 50)]
+    uneven = [Shard(whole.matrix[:, start:stop], validating) for start, stop, validating in cuts]
+    for shard, sums in zip(uneven, check_and_train_each(stack, uneven, range(3)), strict=True):
+        assert (sums == check_and_train(stack, shard, range(3))).all()
+
+
+def test_sgd_and_adam_in_one_stack_give_what_each_gives_alone():
+    stack, shard = two_networks("relu", np.array(["adam", "sgd"]))
+    together = check_and_train(stack, shard, range(3), haste=2)
+    for at, solver in enumerate(stack.solver):
+        alone = check_and_train(replace(stack, solver=solver), shard, range(3), haste=2)
+        assert (together[at] == alone[at]).all()
+
+
+def test_a_task_takes_several_shards_if_cores_are_few_and_no_fit_changes(rows, monkeypatch):
+    def trained(cores: int) -> tuple[int, list]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits = [Fit.start(Settings(solver=solver), held_out=2) for solver in GRID["solver"]]
+        with sharded(rows, scaler) as training:
+            train(training, fits, EarlyStopping(max_passes=3))
+            tasks = training.packed.rdd.getNumPartitions()
+        return tasks, [(fit.curve, fit.state.tolist()) for fit in fits]
+
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 600)
+    scaler = Scaler.fit(rows)
+    (few, together), (many, apart) = trained(2), trained(8)
+    assert (few, many) == (2, 7) and together == apart
+
+
 def test_every_solver_learns_from_several_shards(rows, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 1500)
     fits = [Fit.start(Settings(solver=solver), held_out=1) for solver in GRID["solver"]]
@@ -132,11 +165,11 @@ def test_only_the_network_that_blew_up_is_trained_again(monkeypatch):
 
     stack, shard = two_networks("relu", "sgd")
     stack = replace(stack, learning_rate=np.array([[0.001], [50]]))
-    trained, descend = [], SOLVERS["sgd"]
+    trained, descend = [], UPDATES["sgd"]
     with np.errstate(all="ignore"):
         first_attempt = check_and_train(stack, shard, range(2))
-        monkeypatch.setitem(SOLVERS, "sgd", descend_and_note)
-        sums = _train_shard(stack, shard, range(2), 1.0)
+        monkeypatch.setitem(UPDATES, "sgd", descend_and_note)
+        (sums,) = _train_shards(stack, [shard], range(2), 1.0)
     assert trained == [2, 1, 1] and (sums[0] == first_attempt[0]).all()
 
 
