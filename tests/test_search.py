@@ -105,6 +105,14 @@ def test_validating_ahead_trains_no_pass_in_vain_and_changes_nothing(rows, monke
         assert ahead.passes == ahead.curve[-1].passes == along.passes - 10
 
 
+def test_a_lone_small_network_is_validated_ahead_as_its_steps_cost_more(rows, monkeypatch):
+    fit, cores = Fit.start(QUICK), rows.packed.sparkSession.sparkContext.defaultParallelism
+    cost_of_units = QUICK.hidden_size * EarlyStopping().passes_per_check * rows.n_rows
+    monkeypatch.setattr(training, "CHECK_JOB_ROWS", 4 * cost_of_units / cores)
+    train(rows, [fit])
+    assert fit.passes == fit.curve[-1].passes
+
+
 def test_the_log_says_how_each_fit_ended(rows, tmp_path):
     reckless = Settings(solver="sgd", learning_rate_init=50)
     log = GridSearch(rows, str(tmp_path), EarlyStopping(tolerance=0.01, max_passes=50))
