@@ -4,12 +4,13 @@ from itertools import groupby
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import at, write_tables
 from wakeline.functions.geodesy_arrays import geodesic_km
-from wakeline.operators import jumps
+from wakeline.operators import jumps, kernels
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.operators.skew import GROUP_ROWS_SETTING
 from wakeline.operators.thinning import thin_lines
@@ -62,6 +63,53 @@ def test_a_stuck_clock_takes_no_pass_per_piece(spark, tmp_path, as_if_huge):
     assert passes.call_count <= 4
 
 
+def test_a_few_pieces_do_not_take_a_task_per_shuffle_partition(
+    spark, tmp_path, as_if_huge, configure
+):
+    def deal_and_note(*arguments):
+        dealt = deal(*arguments)
+        tasks.append(dealt.rdd.getNumPartitions())
+        return dealt
+
+    configure("spark.sql.shuffle.partitions", 64)
+    fixes = [(i, 1, 1, at(60 * i), 0.0, 1.0, -61.0, -63.0) for i in range(90)]
+    folder, tasks, deal = write_tables(tmp_path, fixes=fixes), [], kernels.dealt_by_piece
+    with patch.object(kernels, "dealt_by_piece", deal_and_note):
+        assert_same_rows(tracks.iterated_speed_filter(spark, folder), filtered_one_by_one(folder))
+    assert 0 < max(tasks) <= 13
+
+
+def test_many_rejected_stretches_are_judged_in_a_few_geodesic_calls():
+    # Made-up faults: strays near and far, repeated times, and a longitude beyond all reason.
+    random, n = np.random.default_rng(0), 1500
+    micros = np.cumsum(random.choice([0, 60_000_000], n, p=[0.1, 0.9]))
+    lon, lat = np.full(n, -61.0), -63 + random.choice([0, 0.001, 0.5, 1.0], n)
+    lat[0], lat[700:740], lon[900] = -63, 10, 1e300
+    times = pa.array(micros, pa.timestamp("us"))
+    fixes = pa.table({"seq": np.arange(n), "datetime": times, "lon": lon, "lat": lat})
+    with patch.object(jumps, "geodesic_km", wraps=geodesic_km) as calls:
+        judged = jumps._follow_anchors(60, fixes, np.arange(n) == 0)
+
+    expected, anchor = [(None, True)], 0
+    for fix in range(1, n):
+        km = geodesic_km(lon[[anchor]], lat[[anchor]], lon[[fix]], lat[[fix]]).item()
+        kept = km < 60 * (micros[fix] - micros[anchor]) / 3.6e9
+        expected.append((anchor, kept))
+        anchor = fix if kept else anchor
+    assert list(zip(judged["anchor_seq"].to_pylist(), judged["kept"].to_pylist())) == expected
+    assert calls.call_count < 20
+
+
+@pytest.mark.parametrize("degrees", [1e-7, 0.01, 4.0, 60.0])
+def test_a_hop_just_at_the_limit_is_decided_by_the_geodesic(degrees):
+    lon, lat = np.array([-61, -61 + degrees]), np.array([-63, -63 + degrees])
+    times = pa.array([0, 3_600_000_000], pa.timestamp("us"))
+    fixes, hop = pa.table({"datetime": times, "lon": lon, "lat": lat}), np.array([[0], [1]])
+    km = geodesic_km(lon[:1], lat[:1], lon[1:], lat[1:]).item()
+    limits = km * (1 - 1e-12), km * (1 + 1e-12)
+    assert [jumps._Hops(fixes, each).are_possible(*hop).item() for each in limits] == [False, True]
+
+
 def widest_offset(points: np.ndarray) -> float:
     """How far the points stray from the segment between the first and the last of them."""
     span, away = points[-1] - points[0], points - points[0]

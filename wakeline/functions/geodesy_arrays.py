@@ -31,6 +31,15 @@ def geodesic_km(
     return EQUATOR_RADIUS_KM * length
 
 
+def points_in_space(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    """One row of earth-centred x, y and z in km for each position on the WGS-84 ellipsoid."""
+    lon, lat = np.radians(lon), np.radians(lat)
+    height = np.sin(lat)
+    normal = EQUATOR_RADIUS_KM / np.sqrt(1 - ECCENTRICITY_2 * height**2)
+    from_axis, z = normal * np.cos(lat), (1 - ECCENTRICITY_2) * normal * height
+    return np.column_stack([from_axis * np.cos(lon), from_axis * np.sin(lon), z])
+
+
 def _long_geodesic(reduced1: np.ndarray, reduced2: np.ndarray, dlon: np.ndarray) -> np.ndarray:
     lower, higher = np.sort(np.abs([reduced1, reduced2]), axis=0)
     far, near = np.sin(higher), -np.sign(reduced1 * reduced2) * np.sin(lower)

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from wakeline.functions.geodesy_arrays import geodesic_km
+from wakeline.functions.geodesy_arrays import geodesic_km, points_in_space
 from wakeline.operators.cleaning import SPEED_LIMIT
 from wakeline.operators.kernels import Kernel, extend_sorted_groups
 from wakeline.operators.kinematics import POSITION, positioned_tracks
 from wakeline.operators.ordered import rows_before
-from wakeline.operators.pieces import PIECE, share
+from wakeline.operators.pieces import PIECE, share, tasks_for
 from wakeline.schema import TIME_ORDER, TRACK
 from wakeline.sources.scratch import materialize
 
@@ -27,6 +27,14 @@ _ADDED = "anchor_seq bigint, speed double, kept boolean"
 _PIECE = [*TRACK, PIECE]
 _FIX = [*TIME_ORDER, *POSITION]
 
+# So many fixes after each jump are tried for all jumps at once.
+_LOOK_AHEAD = 16
+
+# A geodesic is never shorter than its chord and, up to this length, within the ratio of it.
+_STRAIGHT_KM = 500
+_CHORD_RATIO = 1.001
+_ROUNDING_KM = 1e-9
+
 
 def filter_jumps(fixes: DataFrame, speed_limit: float = SPEED_LIMIT) -> DataFrame:
     """Mark each timed surface position as ``kept`` if it is reachable from its anchor.
@@ -42,11 +50,13 @@ def filter_jumps(fixes: DataFrame, speed_limit: float = SPEED_LIMIT) -> DataFram
 
 
 def _filter_pieces(pieces: DataFrame, kernel: Kernel) -> DataFrame:
-    def run(entries: DataFrame) -> DataFrame:
+    def run(entries: DataFrame, n_pieces: int) -> DataFrame:
         """Filter the listed pieces, each with its entry put in front of it."""
         own = pieces.join(entries, _PIECE, "left_semi").withColumn("own", F.lit(True))
         front = entries.where("entry IS NOT NULL").selectExpr(*_PIECE, "entry.*", "false AS own")
-        return extend_sorted_groups(own.unionByName(front), _PIECE, TIME_ORDER, kernel, _ADDED)
+        # Even a task without rows pays for starting Python, and later rounds have few pieces.
+        rows, tasks = own.unionByName(front), tasks_for(pieces.sparkSession, n_pieces)
+        return extend_sorted_groups(rows, _PIECE, TIME_ORDER, kernel, _ADDED, tasks)
 
     def last_fixes(rows: DataFrame) -> DataFrame:
         """Per piece, the first fix at its latest time: any later one at that time is a repeat."""
@@ -56,52 +66,85 @@ def _filter_pieces(pieces: DataFrame, kernel: Kernel) -> DataFrame:
     entry = F.last("exit", ignorenulls=True).over(rows_before(TRACK, [PIECE]))
     guessed = last_fixes(pieces).withColumnRenamed("new_exit", "exit")
     state = share(guessed.withColumns({"entry": entry, "stale": F.lit(True)}))
-    while not (stale := state.where("stale")).isEmpty():
+    while n_stale := (stale := state.where("stale")).count():
         # A piece that keeps nothing has no exit, so an anchor crosses many such pieces at once.
         state = share(
-            state.join(last_fixes(run(stale).where("kept AND own")), _PIECE, "left")
+            state.join(last_fixes(run(stale, n_stale).where("kept AND own")), _PIECE, "left")
             .withColumn("exit", F.expr("if(stale, new_exit, exit)"))
             .withColumns({"entry": entry, "stale": ~entry.eqNullSafe(F.col("entry"))})
             .drop("new_exit")
         )
-    return run(state).where("own").drop("own")
+    return run(state, state.count()).where("own").drop("own")
+
+
+class _Hops:
+    """Hops between the fixes of a table, each from the row ``origin`` to the row ``target``."""
+
+    def __init__(self, fixes: pa.Table, speed_limit: float) -> None:
+        self._lon, self._lat = (fixes[name].to_numpy() for name in POSITION)
+        self._time, self._limit = fixes["datetime"].cast(pa.int64()).to_numpy(), speed_limit
+        # A huge longitude has no precise point, so its hops are always left to the geodesic.
+        lon = np.where(np.abs(self._lon) <= 360, self._lon, np.nan)
+        self._points = points_in_space(lon.astype(float), self._lat.astype(float))
+
+    def _seconds(self, origin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        elapsed = (self._time[target] - self._time[origin]) / MICROS_PER_SECOND
+        return np.where(elapsed > 0, elapsed, np.nan)
+
+    def speeds(self, origin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The speeds in km/h along the geodesic; NaN if no time has passed."""
+        km = geodesic_km(self._lon[origin], self._lat[origin], self._lon[target], self._lat[target])
+        return km * SECONDS_PER_HOUR / self._seconds(origin, target)
+
+    def are_possible(self, origin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Which ``speeds`` are under the limit. The cheap chord settles all but the close calls."""
+        line = self._points.take(target, 0) - self._points.take(origin, 0)
+        chord = np.sqrt(np.einsum("ij,ij->i", line, line))
+        reach = self._seconds(origin, target) * (self._limit / SECONDS_PER_HOUR)
+        possible = chord * _CHORD_RATIO + _ROUNDING_KM < np.minimum(reach, _STRAIGHT_KM)
+        close = (reach > 0) & ~(possible | (chord > reach * _CHORD_RATIO + _ROUNDING_KM))
+        if close.any():
+            possible[close] = self.speeds(origin[close], target[close]) < self._limit
+        return possible
+
+    def first_possible(self, origin: int, start: int, end: int) -> int:
+        """The first target from ``start`` on that can be reached, or else ``end``."""
+        while start < end:
+            targets = np.arange(start, min(origin + 8 * (start - origin), end))
+            if (possible := self.are_possible(np.full_like(targets, origin), targets)).any():
+                return start + int(possible.argmax())
+            start += len(targets)
+        return end
 
 
 def _follow_anchors(speed_limit: float, fixes: pa.Table, starts: np.ndarray) -> pa.Table:
-    """Judge whole tracks. Only the stretches after a rejected fix need a search of their own."""
-    seq, lon, lat = (fixes[name].to_numpy() for name in ("seq", *POSITION))
-    time = fixes["datetime"].cast(pa.int64()).to_numpy()
-
-    def speeds(origin: np.ndarray, target: np.ndarray) -> np.ndarray:
-        km = geodesic_km(lon[origin], lat[origin], lon[target], lat[target])
-        elapsed = (time[target] - time[origin]) / MICROS_PER_SECOND
-        return km * SECONDS_PER_HOUR / np.where(elapsed > 0, elapsed, np.nan)
+    """Judge whole tracks. Only a long stretch of rejected fixes needs a search of its own.
 
-    rows = np.arange(len(seq))
+    A *jump* cannot be reached from the fix before it. If that fix is kept, it stays the anchor up
+    to the next fix that can, where the track *resumes*.
+    """
+    hops, rows = _Hops(fixes, speed_limit), np.arange(len(starts))
     anchor = np.where(starts, rows, rows - 1)
-    speed = speeds(anchor, rows)
-    jumps = np.flatnonzero(~starts & ~(speed < speed_limit))
-    track_ends = np.append(np.flatnonzero(starts), len(seq))[np.cumsum(starts)[jumps]]
-    speeds_past_jump = speeds(jumps - 1, np.minimum(jumps + 1, len(seq) - 1))
+    jumps = np.flatnonzero(~starts & ~hops.are_possible(anchor, rows))
+    ends = np.append(np.flatnonzero(starts), len(rows))[np.cumsum(starts)[jumps]]
+
+    resumes, searching = jumps + 1, jumps + 1 < ends
+    for _ in range(_LOOK_AHEAD):
+        at = np.flatnonzero(searching)
+        searching[at] = ~hops.are_possible(jumps[at] - 1, resumes[at])
+        resumes += searching
+        searching &= resumes < ends
 
     settled = 0
-    for jump, end, next_speed in zip(jumps, track_ends, speeds_past_jump):
-        if jump < settled:
-            continue
-        settled, ahead = jump + 1, np.array([next_speed])
-        while settled < end:
-            reachable = np.flatnonzero(ahead < speed_limit)
-            taken = reachable[0] + 1 if reachable.size else ahead.size
-            anchor[settled : settled + taken] = jump - 1
-            speed[settled : settled + taken] = ahead[:taken]
-            settled += taken
-            if reachable.size:
-                break
-            targets = rows[settled : min(settled + 8 * taken, end)]
-            ahead = speeds(np.full_like(targets, jump - 1), targets)
+    for jump, resume, end, is_open in zip(*(a.tolist() for a in (jumps, resumes, ends, searching))):
+        if jump >= settled:
+            last = hops.first_possible(jump - 1, resume, end) if is_open else resume
+            settled = min(last + 1, end)
+            anchor[jump:settled] = jump - 1
 
+    speed = hops.speeds(anchor, rows)
     return (
-        fixes.append_column("anchor_seq", pa.array(seq[anchor], mask=starts))
+        fixes.append_column("anchor_seq", pa.array(fixes["seq"].to_numpy()[anchor], mask=starts))
         .append_column("speed", pa.array(speed, mask=np.isnan(speed)))
         .append_column("kept", pa.array(starts | (speed < speed_limit)))
     )
