@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,13 @@ BLOCK_BYTES = 8 * 2**20
 TASK_BYTES = 128 * 2**20
 # Opening a file takes about as long as reading this much of it.
 OPEN_COST_BYTES = 2**19
+# Tasks are even and each has its own cost, so opening files justifies only so many for each core.
+OPENING_WAVES = 2
 READ_ATTEMPTS = 3
 
+# Small blocks share an Arrow batch up to this size: a batch costs more than a small file's lines.
+BATCH_BYTES = 2**20
+
 UNREADABLE_SCHEMA = "file_name string, error string"
 
 # A table of lines, or the folder of text files that it stands for.
@@ -108,19 +114,38 @@ def _try_reading[T](
     return None, failure
 
 
+def _bundles(batches: Batches) -> Batches:
+    """Cut lists of blocks into runs that end with the block that fills ``BATCH_BYTES``."""
+    for blocks in batches:
+        first = n_bytes = 0
+        for stop, size in enumerate(np.subtract(blocks["end"], blocks["start"]).tolist(), 1):
+            n_bytes += size
+            if n_bytes >= BATCH_BYTES or stop == len(blocks):
+                yield blocks[first:stop]
+                first, n_bytes = stop, 0
+
+
 def _read_blocks(batches: Batches, folder: str) -> Batches:
     file_system, path = open_folder(folder)
-    for batch in batches:
-        blocks, carried = batch.select(_BLOCK).to_pydict(), batch.drop_columns(_BLOCK)
-        for at, (name, n_bytes, start, end) in enumerate(zip(*blocks.values())):
-            read = partial(block_lines, start=start, end=end)
-            lines, error = _try_reading(file_system, f"{path}/{name}", n_bytes, read)
-            lines = [None] if error else lines
-            of_block = {"file_name": name, "_block": start, "_error": pa.scalar(error, pa.string())}
-            columns = {column: pa.repeat(value, len(lines)) for column, value in of_block.items()}
-            numbered = {"line_no": np.arange(len(lines)) + 1, "line": pa.array(lines, pa.binary())}
-            of_file = {c: pa.repeat(carried[c][at], len(lines)) for c in carried.column_names}
-            yield pa.record_batch(columns | numbered | of_file)
+
+    def read(name: str, n_bytes: int, start: int, end: int) -> tuple[list, str | None]:
+        lines_of = partial(block_lines, start=start, end=end)
+        lines, error = _try_reading(file_system, f"{path}/{name}", n_bytes, lines_of)
+        return [None] if error else lines, error
+
+    for blocks in _bundles(batches):
+        lines, errors = zip(*map(read, *blocks.select(_BLOCK).to_pydict().values()))
+        counts = np.array(list(map(len, lines)))
+        block = np.arange(len(blocks)).repeat(counts)
+        columns = {
+            "file_name": blocks["file_name"].take(block),
+            "_block": blocks["start"].take(block),
+            "_error": pa.array(errors, pa.string()).take(block),
+            "line_no": np.arange(len(block)) - (counts.cumsum() - counts)[block] + 1,
+            "line": pa.array(list(chain.from_iterable(lines)), pa.binary()),
+        }
+        carried = blocks.drop_columns(_BLOCK).column_names
+        yield pa.record_batch(columns | {name: blocks[name].take(block) for name in carried})
 
 
 def _read_headers(batches: Batches, folder: str) -> Batches:
@@ -138,18 +163,19 @@ def _sized(listing: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return listing.select("file_name", F.zeroifnull("n_bytes").alias("n_bytes"), *carry)
 
 
-def _dealt(reads: DataFrame, n_bytes: int) -> DataFrame:
-    """Deal reads that cost so many bytes together evenly to enough tasks."""
+def _dealt(reads: DataFrame, n_files: int, n_bytes: int = 0) -> DataFrame:
+    """Deal the reads of so many files and bytes evenly to enough tasks."""
     cores = reads.sparkSession.sparkContext.defaultParallelism
-    return reads.repartition(max(math.ceil(n_bytes / TASK_BYTES), cores))
+    opening = min(n_files * OPEN_COST_BYTES // TASK_BYTES, OPENING_WAVES * cores)
+    return reads.repartition(max(math.ceil(n_bytes / TASK_BYTES), opening, cores))
 
 
 def _blocks(files: DataFrame) -> DataFrame:
     """The byte ranges of some files."""
-    work = files.agg(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+    work = files.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     starts = F.expr(f"explode(sequence(0L, greatest(n_bytes - 1, 0), {BLOCK_BYTES}))")
     end = F.least(F.col("start") + BLOCK_BYTES, "n_bytes")
-    return _dealt(files.withColumn("start", starts).withColumn("end", end), work)
+    return _dealt(files.withColumn("start", starts).withColumn("end", end), *work)
 
 
 def read_headers(folder: str, listing: DataFrame) -> DataFrame:
@@ -159,7 +185,7 @@ def read_headers(folder: str, listing: DataFrame) -> DataFrame:
     cannot be read. The result is lazy, so that only what is parsed from it need be stored.
     """
     read = partial(_read_headers, folder=resolved(listing.sparkSession, folder))
-    headers = _dealt(_sized(listing), listing.count() * OPEN_COST_BYTES).mapInArrow(read, _HEADERS)
+    headers = _dealt(_sized(listing), listing.count()).mapInArrow(read, _HEADERS)
     return headers.withColumn("line", F.col("line").cast("string"))
 
 
