@@ -1,5 +1,6 @@
 """The network trainer: gradients, solvers, shards and held-out rows."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -14,6 +15,7 @@ from wakeline.learning.grid import CANDIDATES, GRID, Settings, candidates_of, se
 from wakeline.learning.shards import sharded
 from wakeline.learning.solvers import UPDATES, Shard, Stack, check_and_train, check_and_train_each
 from wakeline.learning.training import (
+    NO_FOLD,
     EarlyStopping,
     Fit,
     _run_stacked,
@@ -54,6 +56,30 @@ def test_gradients_equal_finite_differences(activation):
     assert gradient == pytest.approx(np.hstack(differences) / 2e-6, abs=1e-6)
 
 
+@pytest.mark.parametrize("activation", ["tanh", "relu"])
+def test_a_further_batch_reuses_the_hidden_units_and_spares_earlier_results(activation):
+    fits = [Fit.start(Settings(activation), draw) for draw in range(2)]
+    stack, shard = two_networks(activation)
+    stack = replace(stack, hidden_size=50, state=np.stack([f.state for f in fits], 1, dtype=float))
+    weights, (first, second) = stack.state[0], shard.batches(0, 500, 250)
+    earlier = stack.objective(weights, first)
+    tracemalloc.start()
+    later = stack.objective(2 * weights, second)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < len(fits) * stack.hidden_size * second.labels.nbytes / 2
+    assert (np.hstack(earlier) == np.hstack(replace(stack).objective(weights, first))).all()
+    assert (np.hstack(later) == np.hstack(replace(stack).objective(2 * weights, second))).all()
+
+
+@pytest.mark.parametrize("solver", GRID["solver"])
+def test_a_network_without_a_held_out_fold_is_the_same_beside_one_that_has_one(solver):
+    stack, shard = two_networks(solver=solver)
+    stack = replace(stack, held_out=np.array([[NO_FOLD], [3]]))
+    together, alone = (check_and_train(s, shard, range(2)) for s in (stack, stack.only([0])))
+    assert (together[0] == alone[0]).all()
+
+
 @pytest.mark.parametrize("solver", GRID["solver"])
 def test_a_held_out_fold_has_no_influence_on_its_network(solver):
     stack, shard = two_networks(solver=solver)
