@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PolynomialExpansion
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.least_squares import complete_frame, linear_r2, r2
@@ -84,6 +86,27 @@ def test_incomplete_rows_are_not_learned_from_and_get_no_prediction(spark, odd_d
         FeatureScaler().fit(odd.where("lon IS NULL"))
 
 
+def test_a_scan_of_the_training_rows_converts_each_vector_once(spark, capsys):
+    vectors = [Vectors.dense(1, 2), Vectors.dense(np.inf, 0), None, Vectors.sparse(2, {1: 5})]
+    records = [(at, vector, 0.5) for at, vector in enumerate(vectors)]
+    table = spark.createDataFrame(records, ["row_id", "features", "direction"])
+    usable, inputs = RidgeRegressor()._training_rows(table)
+    usable.explain()
+    assert capsys.readouterr().out.count("UDF(") == 1
+    assert usable.select("row_id", *inputs.features).collect() == [(0, 1, 2), (3, 0, 5)]
+
+
+def test_a_score_takes_each_prediction_once_and_leaves_out_the_missing(spark):
+    def predict(number):
+        calls.add(1)
+        return {0: None, 1: float("nan")}.get(number, number + 1.0)
+
+    calls = spark.sparkContext.accumulator(0)
+    labelled = spark.range(7).withColumn("direction", F.col("id").cast("double"))
+    scored = labelled.withColumn("direction_pred", F.udf(predict, "double")("id"))
+    assert R2Evaluator().evaluate(scored) == pytest.approx(0.5) and calls.value == 7
+
+
 def test_networks_fitted_together_equal_those_fitted_alone(rows):
     scaled, network = FeatureScaler().fit(rows).transform(rows), NetworkRegressor(maxPasses=10)
     maps = [{network.solver: "sgd"}, {network.hiddenSize: 3, network.maxPasses: 4}]

@@ -100,9 +100,12 @@ class FeatureScalerModel(_Stage, Model, HasInputCols, HasOutputCol, HasHandleInv
         return rows.withColumn(self.getOutputCol(), vectors)
 
 
-def _inputs(vectors: str, size: int) -> dict[str, Column]:
-    """The elements of a column of vectors, by the names under which the models know them."""
-    values = F.when(F.col(vectors).isNotNull(), vector_to_array(F.col(vectors)))
+def _as_array(vectors: str) -> Column:
+    return F.when(F.col(vectors).isNotNull(), vector_to_array(F.col(vectors)))
+
+
+def _inputs(values: Column, size: int) -> dict[str, Column]:
+    """The elements of a column of arrays, by the names under which the models know them."""
     return {f"x{at}": values[at].alias(f"x{at}") for at in range(size)}
 
 
@@ -125,7 +128,7 @@ class NetworkModel(_Stage, Model, HasFeaturesCol, HasPredictionCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         activation, units, bias = map(self.getOrDefault, ("activation", "units", "outputBias"))
-        inputs = _inputs(self.getFeaturesCol(), len(units[0]) - 2)
+        inputs = _inputs(_as_array(self.getFeaturesCol()), len(units[0]) - 2)
         network = Network(1, activation, Scaler.identity(inputs), np.array(units), bias)
         predicted = predictions_of([network], list(inputs.values()))[0]
         return dataset.withColumn(self.getPredictionCol(), F.nanvl(predicted, F.lit(None)))
@@ -151,9 +154,11 @@ class _Regressor(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCo
         vectors, label = self.getFeaturesCol(), self.getLabelCol()
         labelled = dataset.where(F.col(vectors).isNotNull() & all_finite([label]))
         if first := labelled.select(vectors).first():
-            inputs = _inputs(vectors, len(first[0]))
-            rows = labelled.select(*self.getOrDefault("idCols"), vectors, label, *inputs.values())
-            rows = rows.where(all_finite(inputs))
+            kept, values = [*self.getOrDefault("idCols"), vectors, label], f"{self.uid}_values"
+            # Without the generator, Spark would convert the vector anew for each test of an input.
+            rows = labelled.select(*kept, F.explode(F.array(_as_array(vectors))).alias(values))
+            inputs = _inputs(F.col(values), len(first[0]))
+            rows = rows.select(*kept, *inputs.values()).where(all_finite(inputs))
             if np.isfinite(first[0].toArray()).all() or not rows.isEmpty():
                 return rows, Scaler.identity(inputs)
         raise ValueError("There is no complete row to learn from.")
@@ -241,8 +246,8 @@ class TreeRegressor(_Regressor):
 
     def _fit(self, dataset: DataFrame) -> GBTRegressionModel:
         params = {param.name: value for param, value in self.extractParamMap().items()}
-        ids = params.pop("idCols")
-        with trees.validated(self._training_rows(dataset)[0], ids) as rows:
+        ids, (usable, inputs) = params.pop("idCols"), self._training_rows(dataset)
+        with trees.validated(usable.drop(*inputs.features), ids) as rows:
             return rows.boost(GBTRegressor(seed=SEED, **params))
 
 
@@ -253,7 +258,9 @@ class R2Evaluator(_Stage, Evaluator, HasLabelCol, HasPredictionCol):
 
     def _evaluate(self, dataset: DataFrame) -> float:
         columns = self.getLabelCol(), self.getPredictionCol()
-        score = dataset.where(all_finite(columns)).agg(r2_score(*map(F.col, columns))).first()[0]
+        # A filter would have a network predict each row twice: once for it, once for the score.
+        usable = (F.when(all_finite(columns), F.col(name)) for name in columns)
+        score = dataset.agg(r2_score(*usable)).first()[0]
         if score is None:
             raise ValueError("A score needs at least two predicted rows.")
         return score
