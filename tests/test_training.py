@@ -199,6 +199,28 @@ def test_only_the_network_that_blew_up_is_trained_again(monkeypatch):
     assert trained == [2, 1, 1] and (sums[0] == first_attempt[0]).all()
 
 
+def test_a_fit_that_has_overflowed_gets_no_further_job(rows, jobs):
+    fit = Fit.start(Settings(solver="sgd", learning_rate_init=50))
+    with sharded(rows, Scaler.fit(rows)) as training:
+        train(training, [fit])
+    assert fit.diverged and not fit.curve and jobs == [(0, 1)]
+
+
+def test_a_large_search_on_three_shards_fills_eight_cores_and_no_fit_changes(rows, monkeypatch):
+    def trained(networks: int) -> tuple[int, list]:
+        fits = [Fit.start(settings, held_out=2) for settings in CANDIDATES[::10]]
+        with sharded(rows, scaler, networks=networks) as training:
+            train(training, fits, EarlyStopping(max_passes=3))
+            tasks = training.packed.rdd.getNumPartitions()
+        return tasks, [(fit.curve, fit.state.tolist()) for fit in fits]
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 1500)
+    scaler = Scaler.fit(rows)
+    (few, in_one_wave), (many, in_two_waves) = trained(25), trained(5 * len(CANDIDATES))
+    assert (few, many) == (6, 15) and in_one_wave == in_two_waves
+
+
 def test_a_few_costly_networks_are_shared_among_the_cores(rows, monkeypatch):
     def size(stack, _):
         return np.full((len(stack.alpha), 1), float(len(stack.alpha)))
