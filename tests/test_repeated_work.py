@@ -1,13 +1,18 @@
 """The jobs on logger files make no needless pass over their rows. All rows here are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.odd_tables import at, logger_line, write_tables
 from wakeline.operators import ordered, pieces
-from wakeline.plans.analysis import FINAL_SCHEMA
+from wakeline.plans.analysis import FINAL_SCHEMA, ORIGINAL_STAGE, SURFACE_STAGE, save_stages
 from wakeline.plans.datasets import compose_stages
 from wakeline.schema import LINE
+from wakeline.sources.landing import Landing
 from wakeline.sources.sinks import read_result, write_by_track
+from wakeline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -46,8 +51,8 @@ def test_composing_copies_the_final_stage_once_and_draws_no_sample(compose, shar
 
 
 def test_composing_still_looks_for_cuts_in_a_long_file(compose, as_if_huge, samples):
-    numbered = compose([final_row("a", at + 3) for at in range(200)]).select("line_no", "row_no")
-    assert_same_rows(numbered, [(at + 3, at) for at in range(200)])
+    numbered = compose([final_row("a", n + 3) for n in range(200)]).select("line_no", "row_no")
+    assert_same_rows(numbered, [(n + 3, n) for n in range(200)])
     assert samples
 
 
@@ -70,3 +75,46 @@ def test_odd_final_stages_lose_only_empty_columns(
     assert sorted(row.row_no for row in composed.collect()) == numbers
     stored = read_result(spark, f"{tmp_path}/dataset")
     assert set(composed.columns) - set(stored.columns) == left_out
+
+
+@pytest.fixture
+def sparse_lines(spark, tmp_path):
+    """A file with a repeated line and no hop, one that never surfaces, and lines without text."""
+    unplaced, deep = (logger_line((at(0), depth, 1.5, None, None)) for depth in (1.0, 30.0))
+    lines = [
+        *[("viaje1_newpeng1.csv", 1, unplaced)] * 2,
+        ("viaje1_newpeng1.csv", 2, deep),
+        ("viaje1_newpeng2.csv", None, deep),
+        ("viaje1_newpeng3.csv", 1, " "),
+        ("viaje1_newpeng4.csv", 1, None),
+        (None, 1, deep),
+    ]
+    return read_table(spark, write_tables(tmp_path, logger_lines=lines), "logger_lines")
+
+
+def test_the_names_in_a_table_of_lines_take_one_scan(spark, sparse_lines, capsys):
+    Landing.of(spark, sparse_lines).all_names().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_files_that_a_listing_leaves_out_are_still_named(spark, sparse_lines):
+    landing = Landing.of(spark, sparse_lines)
+    narrowed = replace(landing, listing=landing.listing.where("file_name LIKE '%peng1.csv'"))
+    for each in (landing, narrowed):
+        assert_same_rows(each.all_names().distinct(), sparse_lines.select("file_name").distinct())
+
+
+def test_snapshots_are_counted_without_the_deep_readings(spark, sparse_lines, tmp_path):
+    listed = save_stages(spark, sparse_lines, str(tmp_path))
+    assert listed.count() == 14
+    assert_same_rows(
+        listed.where("n_rows > 0").select("file_name", "stage", "n_rows"),
+        [
+            ("viaje1_newpeng1.csv", ORIGINAL_STAGE, 3),
+            ("viaje1_newpeng1.csv", SURFACE_STAGE, 2),
+            ("viaje1_newpeng2.csv", ORIGINAL_STAGE, 1),
+        ],
+    )
+    log = read_result(spark, f"{tmp_path}/failures", "json").select("file_name", "reason")
+    assert_same_rows(log, [("viaje1_newpeng3.csv", "empty"), ("viaje1_newpeng4.csv", "empty")])
+    assert not any(ORIGINAL_STAGE in file for file in listed.inputFiles())
