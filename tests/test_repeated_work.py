@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import StorageLevel
 
 from tests.comparison import assert_same_rows
-from tests.odd_tables import at, logger_line, write_tables
+from tests.odd_tables import at, logger_line, numbered, swim, write_tables
 from wakeline.operators import ordered, pieces
+from wakeline.plans import season
 from wakeline.plans.analysis import FINAL_SCHEMA, ORIGINAL_STAGE, SURFACE_STAGE, save_stages
 from wakeline.plans.datasets import compose_stages
 from wakeline.schema import LINE
@@ -44,15 +46,15 @@ def final_row(file_name, line_no, trip=1, lon=-61.0, gradient=None) -> tuple:
 
 def test_composing_copies_the_final_stage_once_and_draws_no_sample(compose, shared_dir, samples):
     rows = [final_row("a", 9), final_row("a", 4, lon=-62.0), final_row("a", 3), final_row("b", 5)]
-    numbered = compose(rows).select(*LINE, "row_no")
-    assert_same_rows(numbered, [("a", 3, 0), ("a", 9, 2), ("b", 5, 0)])
+    composed = compose(rows).select(*LINE, "row_no")
+    assert_same_rows(composed, [("a", 3, 0), ("a", 9, 2), ("b", 5, 0)])
     assert len(list(shared_dir.iterdir())) == 1
     assert not samples
 
 
 def test_composing_still_looks_for_cuts_in_a_long_file(compose, as_if_huge, samples):
-    numbered = compose([final_row("a", n + 3) for n in range(200)]).select("line_no", "row_no")
-    assert_same_rows(numbered, [(n + 3, n) for n in range(200)])
+    composed = compose([final_row("a", n + 3) for n in range(200)]).select("line_no", "row_no")
+    assert_same_rows(composed, [(n + 3, n) for n in range(200)])
     assert samples
 
 
@@ -118,3 +120,58 @@ def test_snapshots_are_counted_without_the_deep_readings(spark, sparse_lines, tm
     log = read_result(spark, f"{tmp_path}/failures", "json").select("file_name", "reason")
     assert_same_rows(log, [("viaje1_newpeng3.csv", "empty"), ("viaje1_newpeng4.csv", "empty")])
     assert not any(ORIGINAL_STAGE in file for file in listed.inputFiles())
+
+
+def shuffles(rows) -> int:
+    """The shuffles that computing ``rows`` takes, without those behind persisted rows."""
+
+    def below(node) -> int:
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (node.nodeName() == "Exchange") + sum(map(below, children))
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.fixture
+def trip_lines(spark, tmp_path):
+    texts = {f"viaje{n}_newpeng1.csv": list(map(logger_line, swim(n, 40))) for n in range(1, 30)}
+    return read_table(spark, write_tables(tmp_path, logger_lines=numbered(texts)), "logger_lines")
+
+
+def test_trips_are_described_without_sampling_or_shuffling_their_hops_again(
+    spark, trip_lines, tmp_path, samples, monkeypatch
+):
+    operators, seen = ("speed_boxes", "bin_means", "summarise_trips", "line_pieces"), {}
+
+    def noting(operator):
+        def run_and_note(*arguments):
+            rows = operator(*arguments)
+            seen[operator.__name__] = shuffles(rows)
+            return rows
+
+        return run_and_note
+
+    for name in operators:
+        monkeypatch.setattr(season, name, noting(getattr(season, name)))
+    assert season.report_trips(spark, trip_lines, str(tmp_path)).where("n_clean > 0").count() == 29
+    assert seen == dict.fromkeys(operators, 0)
+    assert not any("datetime" in columns for columns in samples)
+
+
+def test_trips_without_any_hop_are_still_reported(spark, sparse_lines, tmp_path):
+    nothing = (0, 0, None, None, None)
+    assert_same_rows(
+        season.report_trips(spark, sparse_lines, str(tmp_path)),
+        [
+            (1, 1, "viaje1_newpeng1.csv", 3, 1, 0.0, *nothing),
+            (2, 1, "viaje1_newpeng2.csv", 1, 1, 0.0, *nothing),
+        ],
+    )
+
+
+def test_shared_rows_stay_on_disk_and_are_released_after_a_failure(spark):
+    groups = ordered.OrderedGroups.of(spark.range(9).selectExpr("id % 2 k", "id"), ["k"], ["id"])
+    with pytest.raises(InterruptedError), groups.computed_once() as shared:
+        assert shared.short.storageLevel == StorageLevel.DISK_ONLY
+        raise InterruptedError
+    assert groups.short.storageLevel == StorageLevel.NONE

logger_trip_report: size and group the tracks once

Symptom: The report sampled its readings twice to size the tracks, and each of its four summaries shuffled the same hops by track again.
Evidence: On 1.2 million lines, the samples read 2,183,744 rows, and regrouping the 756,760 stored hops took five shuffles of 100 MB in all.
Fix: Pass on the sizes known from the files, and keep the hops partitioned and sorted on the executors' disks while the summaries run. Long tracks stay cut into pieces.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1333 -> 777 s, shuffle 3.07 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.67 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3830 -> 2118 s, shuffle 18.46 -> 12.82 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 21.87 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 504 -> 503 MB; with hot keys, at 1 GB of input CPU 1279 -> 1310 s, shuffle 3.07 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.67 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -11,20 +11,24 @@ from wakeline.functions.values import (
     is_finite,
 )
 from wakeline.operators.ordered import Earlier, OrderedGroups
+from wakeline.operators.skew import GroupSizes
 from wakeline.schema import TIME_ORDER, TRACK
 
 
-def find_dives(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) -> OrderedGroups:
+def find_dives(
+    fixes: DataFrame, fishing_depth: float = FISHING_DEPTH, sizes: GroupSizes | None = None
+) -> OrderedGroups:
     """One row per unbroken run of fishing readings, in time order within each track.
 
     Receivers do not work under water, so a dive is placed at the last known surface position.
+    Known ``sizes`` of the tracks can save a scan.
     """
     surface = at_surface(fishing_depth)
     located = surface & has_position()
     readings = fixes.where(has_time() & is_finite("depth"))
     # All readings of one dive have the same number of surface readings before them.
     return (
-        OrderedGroups.of(readings, TRACK, TIME_ORDER)
+        OrderedGroups.of(readings, TRACK, TIME_ORDER, sizes)
         .with_earlier(
             surfacings=Earlier.sum(surface.cast("int")),
             last_lon=Earlier.last(F.when(located, F.col("lon"))),
@@ -43,8 +47,10 @@ def find_dives(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) -> Ordere
     )
 
 
-def numbered_dives(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) -> DataFrame:
+def numbered_dives(
+    fixes: DataFrame, fishing_depth: float = FISHING_DEPTH, sizes: GroupSizes | None = None
+) -> DataFrame:
     """The dives of each track, numbered from 1."""
-    dives = find_dives(fixes, fishing_depth).with_earlier(earlier=Earlier.count())
+    dives = find_dives(fixes, fishing_depth, sizes).with_earlier(earlier=Earlier.count())
     details = ("start_time", "end_time", "n_fixes", "max_depth", "lon", "lat")
     return dives.rows.selectExpr(*TRACK, "earlier + 1 AS dive_no", *details)

@@ -16,6 +16,7 @@ from wakeline.functions.values import (
     usable,
 )
 from wakeline.operators.ordered import Earlier, OrderedGroups
+from wakeline.operators.skew import GroupSizes
 from wakeline.schema import TIME_ORDER, TRACK
 
 POSITION = ("lon", "lat")
@@ -29,10 +30,12 @@ def surface_readings(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) ->
     return surface.select("seq", track_label(), "datetime", "depth", *blanked)
 
 
-def surface_tracks(fixes: DataFrame, fishing_depth: float = FISHING_DEPTH) -> OrderedGroups:
-    """The timed surface fixes of each track, in time order."""
+def surface_tracks(
+    fixes: DataFrame, fishing_depth: float = FISHING_DEPTH, sizes: GroupSizes | None = None
+) -> OrderedGroups:
+    """The timed surface fixes of each track, in time order. Known ``sizes`` can save a scan."""
     surface = fixes.where(has_time() & at_surface(fishing_depth))
-    return OrderedGroups.of(surface, TRACK, TIME_ORDER)
+    return OrderedGroups.of(surface, TRACK, TIME_ORDER, sizes)
 
 
 def positioned_tracks(fixes: DataFrame) -> OrderedGroups:

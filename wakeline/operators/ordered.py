@@ -13,9 +13,11 @@ stays lazy. With one, each step that looks across rows runs a job on the long la
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -225,6 +227,21 @@ class OrderedGroups:
         """The long lane in a form that can be read again without repeating costly work."""
         return materialize(self.long) if self.long_is_costly else self.long
 
+    @contextmanager
+    def computed_once(self) -> Iterator[OrderedGroups]:
+        """Share the rows among the jobs in a block, which then need not shuffle short groups again.
+
+        Those stay partitioned and sorted on the executors' disks; lost parts are recomputed.
+        """
+        long = None if self.long is None else self.stored_long()
+        self.short.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Spark plans with the partitioning of persisted rows only once they are computed.
+            self.short.count()
+            yield replace(self, long=long, long_is_costly=False)
+        finally:
+            self.short.unpersist()
+
 
 def _limit_and_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: GroupSizes | None
