@@ -9,11 +9,18 @@ from tests.comparison import assert_same_rows
 from tests.odd_tables import at, logger_line, numbered, swim, write_tables
 from wakeline.operators import ordered, pieces
 from wakeline.plans import season
-from wakeline.plans.analysis import FINAL_SCHEMA, ORIGINAL_STAGE, SURFACE_STAGE, save_stages
+from wakeline.plans.analysis import (
+    FINAL_SCHEMA,
+    ORIGINAL_STAGE,
+    SURFACE_STAGE,
+    judged_hops,
+    save_stages,
+)
 from wakeline.plans.datasets import compose_stages
 from wakeline.schema import LINE
 from wakeline.sources.landing import Landing
-from wakeline.sources.sinks import read_result, write_by_track
+from wakeline.sources.logger import LoggerFiles
+from wakeline.sources.sinks import TRACK_FOLDER, read_result, write_by_track
 from wakeline.sources.tables import read_table
 
 
@@ -175,3 +182,13 @@ def test_shared_rows_stay_on_disk_and_are_released_after_a_failure(spark):
         assert shared.short.storageLevel == StorageLevel.DISK_ONLY
         raise InterruptedError
     assert groups.short.storageLevel == StorageLevel.NONE
+
+
+def test_hops_reach_their_track_folders_in_one_shuffle(spark, odd_dir, configure):
+    configure("spark.sql.shuffle.partitions", 20)
+    files = LoggerFiles.parse(read_table(spark, odd_dir, "logger_lines"))
+    hops = judged_hops(files, by_folder=True)
+    assert shuffles(hops) == 1
+    places = set(hops.selectExpr("spark_partition_id() AS task", TRACK_FOLDER).collect())
+    assert len(places) == len({place.task for place in places}) > 1
+    assert_same_rows(hops.drop(TRACK_FOLDER), judged_hops(files), tolerance=0)
